@@ -1,0 +1,3 @@
+SELECT station_id, row_number() OVER (ORDER BY first_row_no) AS position, n_points, sum_total,
+    ntile(2) OVER (ORDER BY first_row_no)::INT AS written_in_run
+FROM series_figures JOIN selected_ids USING (station_id)

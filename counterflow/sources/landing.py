@@ -1,0 +1,83 @@
+"""File transfers that run inside tasks. They stream, so a file's size does not matter."""
+
+import hashlib
+import uuid
+from collections.abc import Iterable, Iterator
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.parse import urlparse
+from urllib.request import urlopen
+
+from pyarrow import fs
+
+CHUNK_BYTES = 2**20
+TIMEOUT_SECONDS = 120
+
+
+class BrokenDownload(Exception):
+    """The answer ended before it was complete."""
+
+
+def land_url(url: str, folder: str, name: str) -> tuple[int | None, int | None]:
+    """Download into `folder`. Returns the status (none without a complete answer) and the bytes landed."""
+    try:
+        answer = urlopen(url, timeout=TIMEOUT_SECONDS)
+    except HTTPError as refusal:
+        return refusal.code, None
+    except (OSError, HTTPException, ValueError):
+        return None, None
+    with answer:
+        try:
+            return answer.status or 200, land(_chunks(answer), folder, name)
+        except BrokenDownload:
+            return None, None
+
+
+def land(chunks: Iterable[bytes], folder: str, name: str) -> int:
+    """Write under a hidden name of its own, then rename, so a failed or repeated task never exposes a part."""
+    storage, root = _open_storage(folder)
+    storage.create_dir(root)
+    partial = f"{root}/.{uuid.uuid4().hex}.partial"
+    output = storage.open_output_stream(partial, compression=None)
+    try:
+        with output:
+            n_bytes = sum(output.write(chunk) for chunk in chunks)
+    except BrokenDownload:
+        storage.delete_file(partial)
+        raise
+    storage.move(partial, f"{root}/{name}")
+    return n_bytes
+
+
+def size_and_digest(folder: str, name: str) -> tuple[int | None, str | None]:
+    """The size and SHA-256 of a landed file, or nothing if there is none."""
+    storage, root = _open_storage(folder)
+    found = storage.get_file_info(f"{root}/{name}")
+    if not found.is_file:
+        return None, None
+    digest = hashlib.sha256()
+    with storage.open_input_stream(found.path, compression=None) as content:
+        while chunk := content.read(CHUNK_BYTES):
+            digest.update(chunk)
+    return found.size, digest.hexdigest()
+
+
+def _chunks(answer) -> Iterator[bytes]:
+    n_bytes = 0
+    try:
+        while chunk := answer.read(CHUNK_BYTES):
+            n_bytes += len(chunk)
+            yield chunk
+    except (OSError, HTTPException) as error:
+        raise BrokenDownload from error
+    announced = answer.headers.get("Content-Length", "")
+    if announced.isdigit() and int(announced) != n_bytes:
+        raise BrokenDownload
+
+
+def _open_storage(folder: str) -> tuple[fs.FileSystem, str]:
+    """Open a Hadoop path through Arrow, which knows the `s3a` scheme as `s3`."""
+    location = urlparse(folder)
+    if location.scheme in ("", "file"):
+        return fs.LocalFileSystem(), location.path
+    return fs.FileSystem.from_uri(location._replace(scheme="s3").geturl() if location.scheme == "s3a" else folder)
