@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterflow.operators.joins import lookup_join
-from counterflow.workspace import checkpointed
+from counterflow.workspace import checkpointed, staged
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     merges = []
     links = _simplified(links)
     while not links.isEmpty():
-        leaders = _leaders(links, seed=len(merges))
+        leaders = _leaders(links, pass_no=len(merges))
         links = _simplified(_relabelled(_relabelled(links, "a", leaders), "b", leaders))
         merges.append(leaders)
 
@@ -26,7 +26,7 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
         return labelled
     final = merges.pop()
     while merges:
-        final = checkpointed(_relabelled(merges.pop(), "leader", final))
+        final = staged(_relabelled(merges.pop(), "leader", final))
     return _relabelled(labelled, "component", final)
 
 
@@ -35,13 +35,15 @@ def _simplified(links: DataFrame) -> DataFrame:
     return checkpointed(undirected.where(F.col("a") != F.col("b")).distinct())
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
+def _leaders(links: DataFrame, pass_no: int) -> DataFrame:
+    """For each node, the one with the lowest lot among itself and its neighbours.
+
+    The first pass goes by id, which at once collapses the usual input of stars around their lowest id.
+    """
+    lot = F.xxhash64(F.lit(pass_no), "choice") if pass_no else F.col("choice")
     ends = F.array("a", "b")
     choices = links.withColumn("node", F.explode(ends)).withColumn("choice", F.explode(ends))
-    return checkpointed(
-        choices.groupBy("node").agg(F.min_by("choice", F.xxhash64(F.lit(seed), "choice")).alias("leader"))
-    )
+    return staged(choices.groupBy("node").agg(F.min_by("choice", lot).alias("leader")))
 
 
 def _relabelled(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 A period has `valid_from` (included) and `valid_to` (excluded, null while open). It is covered exactly by
 a few aligned blocks of 1, 2, 4, ... seconds, and an instant lies in one block of each size. An instant
 is inside a period if and only if they share a block, which turns containment into an equi-join.
+
+Spark's size estimates do not count exploded rows, so these joins are told to shuffle, not to broadcast.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from counterflow.functions.clock import at_hour, date_of, to_seconds
 from counterflow.operators.joins import lookup_join
+from counterflow.session import shuffle_partitions
 from counterflow.workspace import checkpointed
 
 # 2**38 seconds after 1970 lies beyond the year 9999.
@@ -30,7 +33,7 @@ def overlapping_periods(periods: DataFrame, key: str, owner: str, row_id: str) -
     starts = _enclosing_blocks(usable, "valid_from").select(*block, F.col(owner).alias("_rival"), row.alias("later"))
     clashes = (
         covers.drop("earlier").distinct()
-        .join(starts.drop("later").distinct(), block)
+        .join(starts.drop("later").distinct().hint("merge"), block)
         .where(F.col("_holder") != F.col("_rival"))
     )
 
@@ -38,8 +41,8 @@ def overlapping_periods(periods: DataFrame, key: str, owner: str, row_id: str) -
         return F.struct(f"{side}.valid_from", f"{side}.{row_id}")
 
     return (
-        clashes.join(covers, [*block, "_holder"])
-        .join(starts, [*block, "_rival"])
+        clashes.join(covers.hint("merge"), [*block, "_holder"])
+        .join(starts.hint("merge"), [*block, "_rival"])
         .where(start_order("earlier") < start_order("later"))
         .select(key, "earlier", "later")
     )
@@ -55,7 +58,7 @@ def entry_changes(periods: DataFrame, key: str, entry: Column) -> DataFrame:
     instants = periods.select(key, F.explode(F.array("valid_from", "valid_to")).alias("since")).dropna().distinct()
     return (
         _enclosing_blocks(instants, "since")
-        .join(best, [key, "_level", "_block"], "left")
+        .join(best.hint("merge"), [key, "_level", "_block"], "left")
         .groupBy(key, "since")
         .agg(F.max("entry").alias("entry"))
     )
@@ -119,7 +122,9 @@ def _enclosing_blocks(rows: DataFrame, instant: str) -> DataFrame:
 
 
 def _at_every_level(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL))))
+    """One copy of each row per block size, with the rows dealt out first since the work multiplies here."""
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession))
+    return spread.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL))))
 
 
 def _block_of(seconds: Column) -> Column:

@@ -11,6 +11,7 @@ from counterflow.workspace import checkpointed
 
 ROWS_PER_SALT = 200_000
 MOST_SALTED_KEYS = 100_000
+STREAM_SALTS = 16
 
 _FIELD_BYTES = 16
 _UNIT_BYTES = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
@@ -19,13 +20,16 @@ _UNIT_BYTES = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `facts` to a table with few rows per key (inner, left, left_semi or left_anti).
 
-    The lookup is computed and measured first. It is broadcast only if it fits the session's
-    `spark.sql.autoBroadcastJoinThreshold`; otherwise both sides are shuffled, with hot keys salted.
+    A lookup is broadcast only within the session's `spark.sql.autoBroadcastJoinThreshold`. Unless the sizes
+    of its input files already show that it fits, it is computed and measured. If it really is too large,
+    both sides are shuffled, with hot keys salted.
     """
-    lookup = checkpointed(lookup)
-    if _measured_bytes(lookup) <= _broadcast_limit(lookup.sparkSession):
-        return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, on, how)
+    limit = _broadcast_limit(lookup.sparkSession)
+    if _planned_bytes(lookup) > limit:
+        lookup = checkpointed(lookup)
+        if _measured_bytes(lookup) > limit:
+            return salted_join(facts, lookup, on, how)
+    return facts.join(F.broadcast(lookup), list(on), how)
 
 
 def salted_join(
@@ -38,28 +42,35 @@ def salted_join(
     """Shuffle join that gives each hot key of `facts` one task per `rows_per_salt` rows.
 
     Only the lookup rows of hot keys are copied. The list of those keys is the one thing broadcast: two
-    numbers for each of at most `MOST_SALTED_KEYS` keys. Any other key joins unsalted.
+    numbers for each of at most `MOST_SALTED_KEYS` keys. A stream cannot be counted beforehand, so there
+    every key gets `STREAM_SALTS` tasks.
     """
-    key_hash = F.xxhash64(*on)
-    hot_keys = checkpointed(
-        facts.groupBy(key_hash.alias("_key"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(MOST_SALTED_KEYS)
-    )
+    if facts.isStreaming:
+        facts, lookup = (rows.withColumn("_salts", F.lit(STREAM_SALTS)) for rows in (facts, lookup))
+    else:
+        # Equal keys only hash alike if their types are equal too.
+        key_hash = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
+        hot_keys = checkpointed(
+            facts.groupBy(key_hash.alias("_key"))
+            .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+            .where(F.col("_salts") > 1)
+            .orderBy(F.desc("_salts"))
+            .limit(MOST_SALTED_KEYS)
+        )
+        facts, lookup = (
+            rows.join(F.broadcast(hot_keys), key_hash == F.col("_key"), "left").drop("_key") for rows in (facts, lookup)
+        )
+
     n_salts = F.coalesce("_salts", F.lit(1))
+    # Salting by input partition also spreads rows that are exact copies of each other.
+    spread = facts.withColumn("_salt", F.spark_partition_id() % n_salts).drop("_salts")
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).drop("_salts")
+    return spread.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
-    def with_salt(rows, salt):
-        marked = rows.join(F.broadcast(hot_keys), key_hash == F.col("_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
-    # Equal keys only hash alike if their types are equal too.
-    lookup = lookup.withColumns({name: F.col(name).try_cast(facts.schema[name].dataType) for name in on})
-    # Salting by input partition also spreads rows that are exact copies of each other.
-    spread = with_salt(facts, F.spark_partition_id() % n_salts)
-    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+def _planned_bytes(rows: DataFrame) -> int:
+    """The size by which Spark chooses a join, as `explain("cost")` prints it."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def _measured_bytes(rows: DataFrame) -> int:

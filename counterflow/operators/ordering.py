@@ -3,25 +3,43 @@
 A plain window sorts each group in one task. Here the rows are first cut into ranges of the sort order,
 so a large group covers many slices. Windows then run inside a slice, and one summary row per slice
 carries the result across the cuts.
+
+Group columns (`by`) must not be null, and few rows should tie in `order`, as ties cannot be cut apart.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from counterflow.workspace import checkpointed
 
+Order = Sequence[Column | str]
+
 
-def with_row_number(rows: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of each group from 1, or all rows if `by` is empty."""
-    counted = with_preceding(rows, order, by, sums={name: F.lit(1)})
-    return counted.withColumn(name, F.col(name) + 1)
+def with_row_number(rows: DataFrame, name: str, order: Order, by: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each group from 1, or all rows if `by` is empty.
+
+    The rows are shuffled and sorted once. A row's number is its place in its slice plus a shift that is
+    the same for all rows of its group in that slice.
+    """
+    group = list(by) or ["_all"]
+    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    sliced = _fixed_slices(in_order.withColumn("_place", F.monotonically_increasing_id()))
+    n_before = F.zeroifnull(F.sum("_n_rows").over(_up_to(Window.partitionBy(*group).orderBy("_slice"), -1)))
+    shifts = (
+        sliced.groupBy(*group, "_slice")
+        .agg(F.count("*").alias("_n_rows"), F.min("_place").alias("_first_place"))
+        .select(*group, "_slice", (n_before + 1 - F.col("_first_place")).alias("_shift"))
+    )
+    return sliced.join(shifts, [*group, "_slice"], "left").select(
+        *rows.columns, (F.col("_place") + F.col("_shift")).alias(name)
+    )
 
 
 def with_preceding(
     rows: DataFrame,
-    order: Sequence[Column | str],
+    order: Order,
     by: Sequence[str] = (),
     *,
     sums: Mapping[str, Column] | None = None,
@@ -31,47 +49,32 @@ def with_preceding(
     """Add aggregates over the rows that come before each row in its group.
 
     `sums` are 0 and `maxima` null on a group's first row; `group_sums` cover the whole group. Each maps
-    a new column name to its input. The `by` columns must not be null, and `order` should be unique
-    within a group, because rows that tie cannot be cut apart.
+    a new column name to its input. The maximum of a struct that starts with the sort order is the
+    previous row.
     """
     sums, maxima, group_sums = sums or {}, maxima or {}, group_sums or {}
-    aggregates = {
-        name: (combine, value, last_row)
-        for named, combine, last_row in (
-            (sums, F.sum, -1),
-            (maxima, F.max, -1),
-            (group_sums, F.sum, Window.unboundedFollowing),
-        )
-        for name, value in named.items()
-    }
-    # Range bounds come from a sample. The checkpoint fixes them for both readers below.
-    sliced = checkpointed(
-        rows.repartitionByRange(*by, *order).withColumns({"_all": F.lit(True), "_slice": F.spark_partition_id()})
-    )
     group = list(by) or ["_all"]
+    sliced = _fixed_slices(rows.repartitionByRange(*by, *order)).withColumns({**sums, **maxima, **group_sums})
+
+    def accumulated(window: WindowSpec) -> list[Column]:
+        return [
+            *(F.sum(name).over(_up_to(window, -1)).alias(name) for name in sums),
+            *(F.max(name).over(_up_to(window, -1)).alias(name) for name in maxima),
+            *(F.sum(name).over(_up_to(window, Window.unboundedFollowing)).alias(name) for name in group_sums),
+        ]
 
     across = Window.partitionBy(*group).orderBy("_slice")
+    crosses_a_cut = F.count("*").over(_up_to(across, Window.unboundedFollowing)) > 1
     carried = (
         sliced.groupBy(*group, "_slice")
-        .agg(*(combine(value).alias(name) for name, (combine, value, _) in aggregates.items()))
-        .select(
-            *group,
-            "_slice",
-            F.count("*").over(_up_to(across, Window.unboundedFollowing)).alias("_n_slices"),
-            F.struct(
-                *(combine(name).over(_up_to(across, last)).alias(name) for name, (combine, _, last) in aggregates.items())
-            ).alias("_carried"),
-        )
-        .where(F.col("_n_slices") > 1)
+        .agg(*(F.sum(name).alias(name) for name in (*sums, *group_sums)), *(F.max(name).alias(name) for name in maxima))
+        .select(*group, "_slice", F.struct(*accumulated(across)).alias("_carried"), crosses_a_cut.alias("_crosses"))
+        .where("_crosses")
     )
-
     inside = Window.partitionBy(*group, "_slice").orderBy(*order)
-    local = sliced.withColumns(
-        {name: combine(value).over(_up_to(inside, last)) for name, (combine, value, last) in aggregates.items()}
-    )
+    local = sliced.select(*rows.columns, "_all", "_slice", *accumulated(inside))
     # Only a slice's first and last group can cross a cut, so at most two rows per slice are broadcast.
-    joined = local.join(F.broadcast(carried), [*group, "_slice"], "left")
-    return joined.select(
+    return local.join(F.broadcast(carried), [*group, "_slice"], "left").select(
         *rows.columns,
         *((F.zeroifnull(f"_carried.{name}") + F.zeroifnull(name)).alias(name) for name in sums),
         *(F.greatest(f"_carried.{name}", name).alias(name) for name in maxima),
@@ -79,7 +82,7 @@ def with_preceding(
     )
 
 
-def top_per_group(rows: DataFrame, n: int, name: str, order: Sequence[Column | str], by: Sequence[str]) -> DataFrame:
+def top_per_group(rows: DataFrame, n: int, name: str, order: Order, by: Sequence[str]) -> DataFrame:
     """Keep and number the first `n` rows of each group.
 
     For `n` below 1000 Spark applies the limit in every task before the shuffle, so a hot group sends
@@ -94,5 +97,15 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: str, values: Se
     return rows.groupBy(*key).agg(*(F.max_by(name, version).alias(name) for name in values))
 
 
-def _up_to(window, last_row: int):
+def has_group_above(rows: DataFrame, by: Sequence[Column | str], n_rows: int) -> bool:
+    """Check whether any group has more than `n_rows` rows."""
+    return not rows.groupBy(*by).agg(F.count("*").alias("_n_rows")).where(F.col("_n_rows") > n_rows).isEmpty()
+
+
+def _fixed_slices(ranges: DataFrame) -> DataFrame:
+    """Range bounds come from a sample, so they are checkpointed before anything reads the slices twice."""
+    return checkpointed(ranges.withColumns({"_all": F.lit(True), "_slice": F.spark_partition_id()}))
+
+
+def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, last_row)

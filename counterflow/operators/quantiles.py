@@ -1,23 +1,39 @@
-"""Exact quantiles that never hold a group's values in one task.
+"""Exact quantiles of groups of any size.
 
 The input is a histogram: one row per group and distinct value, with the value's frequency in `count`.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterflow.functions.numbers import whole_quotient
-from counterflow.operators.ordering import with_preceding
+from counterflow.operators.joins import lookup_join
+from counterflow.operators.ordering import has_group_above, with_preceding
+from counterflow.workspace import checkpointed
 
+VALUES_PER_TASK = 20_000
 
-def exact_medians(histogram: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
-    """One row per group with `n_values` and the median, the mean of the middle two for an even number."""
-    n_values = F.col("n_values")
-    lower = _value_at(value, whole_quotient(n_values + 1, 2))
-    upper = _value_at(value, whole_quotient(n_values + 2, 2))
-    return _placed(histogram, by, value).groupBy(*by, "n_values").agg(((lower + upper) / 2).alias(name))
+
+def with_medians(
+    histogram: DataFrame, by: Sequence[str], medians: Mapping[str, Column], values_per_task: int = VALUES_PER_TASK
+) -> DataFrame:
+    """Add each group's `n_values` and, in turn, the median of each named expression, which may use earlier ones.
+
+    Counts take few distinct values, so even a hot group usually has a short histogram and one window
+    does it all. If the check finds a long one, the groups are sliced instead.
+    """
+    rows = checkpointed(histogram)
+    if has_group_above(rows, by, values_per_task):
+        for name, value in medians.items():
+            rows = lookup_join(rows.drop("n_values"), _sliced_median(rows, by, name, value), by)
+        return rows
+    group = Window.partitionBy(*by)
+    rows = rows.withColumn("n_values", F.sum("count").over(group))
+    for name, value in medians.items():
+        rows = rows.withColumn(name, F.percentile(value, 0.5, F.col("count")).over(group))
+    return rows
 
 
 def exact_percentiles(histogram: DataFrame, by: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
@@ -29,6 +45,12 @@ def exact_percentiles(histogram: DataFrame, by: Sequence[str], value: str, perce
     return _placed(histogram, by, value).groupBy(*by).agg(*picks)
 
 
+def _sliced_median(histogram: DataFrame, by: Sequence[str], name: str, value: Column) -> DataFrame:
+    placed = _placed(histogram.select(*by, value.alias("_value"), "count"), by, "_value")
+    lower, upper = (_value_at("_value", whole_quotient(F.col("n_values") + step, 2)) for step in (1, 2))
+    return placed.groupBy(*by, "n_values").agg(((lower + upper) / 2).alias(name))
+
+
 def _placed(histogram: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     count = F.col("count")
     return with_preceding(histogram, [value], by, sums={"n_lower": count}, group_sums={"n_values": count})

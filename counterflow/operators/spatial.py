@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterflow.operators.joins import lookup_join
-from counterflow.operators.ordering import top_per_group
+from counterflow.operators.ordering import has_group_above, top_per_group
 from counterflow.workspace import checkpointed
 
 TARGETS_PER_CELL = 128
@@ -65,7 +65,8 @@ def nearest_targets(
     contenders = top_per_group(targets, k, "_place", ["target_id"], ["x", "y"])
     targets = checkpointed(contenders.select("target_id", F.col("x").alias("_x"), F.col("y").alias("_y")))
 
-    while cell_size > _FINEST_CELL and _has_crowded_cell(targets, cell_size, max(targets_per_cell, k)):
+    crowd = max(targets_per_cell, k)
+    while cell_size > _FINEST_CELL and has_group_above(targets, [cell_of(cell_size, "_x", "_y")], crowd):
         searches = checkpointed(_narrowed(searches, search, _subcells(targets, cell_size), k, radius))
         cell_size /= _SPLIT
 
@@ -77,10 +78,6 @@ def nearest_targets(
     return top_per_group(reached, k, "_place", ["distance_m", "target_id"], search).drop("_place")
 
 
-def _has_crowded_cell(targets: DataFrame, size: float, most: int) -> bool:
-    return not targets.groupBy(cell_of(size, "_x", "_y")).count().where(F.col("count") > most).isEmpty()
-
-
 def _subcells(targets: DataFrame, size: float) -> DataFrame:
     """The occupied parts of each cell, with the number and the bounding box of their targets."""
     return targets.groupBy(

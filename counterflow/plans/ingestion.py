@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from counterflow.functions.counts import READING_COLUMNS
 from counterflow.sinks.source_store import SourceStore
 from counterflow.sinks.tables import Partitioning, StoredTable, rewritten
-from counterflow.sources.count_files import check_count_files
+from counterflow.sources.count_files import typed_records
 from counterflow.sources.csv_files import CsvFiles
 from counterflow.sources.downloads import describe_landed, download
 from counterflow.sources.loading import read_sources
 from counterflow.sources.manifest import DYNAMIC, TIERS, active_sources
 from counterflow.sources.recordings import succeeded
+from counterflow.workspace import checkpointed
 
 _ATTEMPT_SCHEMA = "source_name string, http_status int, response_id bigint, n_bytes bigint, run_no int"
 
@@ -75,10 +76,11 @@ def refresh_sources(
 
 def load_leniently(files: CsvFiles, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write good records to `<folder>/readings` and bad lines to `<folder>/quarantine`; return both tables."""
-    _, records = check_count_files(files)
+    _, records = typed_records(files)
+    records = checkpointed(records)
     is_good = F.col("reason").isNull()
     readings = records.where(is_good).select(files.key, "line_no", *READING_COLUMNS)
-    quarantine = records.where(~is_good).select(files.key, "line_no", F.col("line").alias("raw_line"), "reason")
+    quarantine = records.where(~is_good).select(files.key, "line_no", "raw_line", "reason")
     return rewritten(readings, folder, "readings"), rewritten(quarantine, folder, "quarantine")
 
 

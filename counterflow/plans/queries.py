@@ -14,7 +14,6 @@ from counterflow.sinks.reports import ReportFolder
 from counterflow.sinks.source_store import SourceStore
 from counterflow.sources import recordings, tables
 from counterflow.sources.manifest import TIERS
-from counterflow.sources.queries import downloaded_files, exported_files
 from counterflow.sources.register_files import read_register_files
 from counterflow.stations import selection
 from counterflow.traffic.queries import select_counts
@@ -61,7 +60,7 @@ def refresh_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all downloads leniently and return the lines set aside, with how many of their file were kept."""
-    readings, quarantine = ingestion.load_leniently(downloaded_files(spark, data_dir), run_folder(spark, "lenient"))
+    readings, quarantine = ingestion.load_leniently(tables.downloaded_files(spark, data_dir), run_folder(spark, "lenient"))
     loaded = readings.groupBy("response_id").agg(F.count("*").alias("n_loaded"))
     return lookup_join(quarantine, loaded, ["response_id"], "left").fillna(0, ["n_loaded"])
 
@@ -69,7 +68,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw register and count files to a published report; one row per published counter."""
     report = publishing.report_from_files(
-        exported_files(spark, data_dir),
+        tables.exported_files(spark, data_dir),
         tables.requests(spark, data_dir),
         tables.manifest(spark, data_dir),
         run_folder(spark, "report"),
@@ -156,7 +155,7 @@ def merge_register_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned register, merge the newer CSV exports into it and return the table."""
     table = archive.current_register(spark, run_folder(spark, "register"))
     table.load(tables.register(spark, data_dir), version="objectid")
-    exported = read_register_files(exported_files(spark, data_dir))
+    exported = read_register_files(tables.exported_files(spark, data_dir))
     table.merge(exported.withColumn("origin", F.struct("export_id", "line_no")), version="origin")
     return table.read()
 

@@ -85,19 +85,12 @@ def monthly_coverage(readings: DataFrame) -> DataFrame:
 
 def daily_activity_sketches(readings: DataFrame) -> DataFrame:
     """One summary of bounded size per date: its readings, and HyperLogLog sketches of what was active."""
-    counter_hour = F.xxhash64("station_id", "reading_date", "hour_of_day")
-    hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("ts"))
-    counter_days = (
-        _with_data(readings)
-        .groupBy("reading_date", "station_id")
-        .agg(F.count("*").alias("n_readings"), F.bit_or(hour_bit).alias("hours"))
-    )
-    active_hours = F.filter(F.sequence(F.lit(0), F.lit(23)), lambda hour: F.getbit("hours", hour) == 1)
+    counter_hour = F.xxhash64("station_id", "reading_date", F.hour("ts"))
     return (
-        counter_days.select("*", F.posexplode(active_hours).alias("nth_hour", "hour_of_day"))
+        _with_data(readings)
         .groupBy("reading_date")
         .agg(
-            F.sum(F.when(F.col("nth_hour") == 0, F.col("n_readings"))).alias("n_readings"),
+            F.count("*").alias("n_readings"),
             F.hll_sketch_agg("station_id", SKETCH_BITS).alias("counters"),
             F.hll_sketch_agg(counter_hour, SKETCH_BITS).alias("counter_hours"),
         )

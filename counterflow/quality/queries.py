@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from counterflow.quality import coverage, deliveries, reconciliation, sensors
+from counterflow.quality import coverage, deliveries, overview, reconciliation, sensors
 from counterflow.sinks.tables import rewritten
 from counterflow.sources import tables
 from counterflow.workspace import run_folder
@@ -78,3 +78,13 @@ def network_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 def coordinate_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported coordinates more than 50 m from the counter's registered place."""
     return reconciliation.coordinate_mismatches(tables.readings(spark, data_dir), tables.register(spark, data_dir))
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sources keep failing, and how old the data is that reports still show for them."""
+    return overview.source_freshness(tables.manifest(spark, data_dir), tables.responses(spark, data_dir))
+
+
+def counter_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each counter's blanks, error codes, outages, stuck hours and spikes in one row."""
+    return overview.counter_health(tables.readings(spark, data_dir))

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from counterflow.functions.clock import DAY_SECONDS, date_of, is_weekend, seconds_between
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.ordering import latest_per_key
-from counterflow.operators.quantiles import exact_medians
+from counterflow.operators.quantiles import with_medians
 from counterflow.traffic.totals import bike_readings
-from counterflow.workspace import checkpointed
 
 
 def stuck_runs(readings: DataFrame, least_readings: int = 4) -> DataFrame:
@@ -54,18 +53,16 @@ def spikes(readings: DataFrame, tolerance: float = 10.0, least_readings: int = 1
     """
     group = ["station_id", "hour_of_day", "is_weekend"]
     judged = bike_readings(readings).withColumns({"hour_of_day": F.hour("ts"), "is_weekend": is_weekend("reading_date")})
-    totals = checkpointed(judged.groupBy(*group, "total").count())
-    medians = exact_medians(totals, group, "total", "median_total").where(F.col("n_values") >= least_readings)
-    offsets = (
-        lookup_join(totals, medians, group)
-        .groupBy(*group, "median_total", F.abs(F.col("total") - F.col("median_total")).alias("offset"))
-        .agg(F.sum("count").alias("count"))
+    total, median = F.col("total"), F.col("median_total")
+    histogram = judged.groupBy(*group, "total").count()
+    too_high = (
+        with_medians(histogram, group, {"median_total": total, "deviation": F.abs(total - median)})
+        .where(F.col("n_values") >= least_readings)
+        .where(total > median + tolerance * F.greatest("deviation", F.lit(1.0)))
+        .drop("count", "n_values")
     )
-    norms = exact_medians(offsets, [*group, "median_total"], "offset", "deviation")
-    return (
-        lookup_join(judged, norms, group)
-        .where(F.col("total") > F.col("median_total") + tolerance * F.greatest("deviation", F.lit(1.0)))
-        .select("row_no", "station_id", "ts", "total", "median_total", "deviation")
+    return lookup_join(judged, too_high, [*group, "total"]).select(
+        "row_no", "station_id", "ts", "total", "median_total", "deviation"
     )
 
 

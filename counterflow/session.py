@@ -3,25 +3,34 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    "spark.app.name": "counterflow",
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Applied only where neither the cluster nor the caller has chosen a value.
+SQL_DEFAULTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("counterflow").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, default in SQL_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, default))
+    return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle width. Steps that cost per file ask for it, or Spark would merge their small tasks."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager

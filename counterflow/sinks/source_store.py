@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterflow.functions.counts import READING_SCHEMA
+from counterflow.functions.numbers import whole_quotient
 from counterflow.functions.text import path_safe
 from counterflow.operators.joins import lookup_join
+from counterflow.session import shuffle_partitions
 from counterflow.sinks.tables import create_if_absent, read_partitioned, replacing_partitions
 
+_LINES_PER_FILE = 500_000
+
 
 class SourceStore:
     """A table with one folder per value of the column `source`.
@@ -25,7 +29,9 @@ class SourceStore:
         """Replace each source in `versions` by the `readings` of its `response_id`; leave the others."""
         versions = versions.select(self.source, "response_id", path_safe(self.source).alias("folder"))
         rows = lookup_join(readings, versions, ["response_id"]).unionByName(versions, allowMissingColumns=True)
-        replacing_partitions(rows.hint("rebalance", "folder"), "folder").parquet(self.path)
+        chunk = whole_quotient(F.zeroifnull("line_no"), _LINES_PER_FILE)
+        spread = rows.repartition(shuffle_partitions(self.spark), "folder", chunk)
+        replacing_partitions(spread, "folder").parquet(self.path)
 
     def read(self) -> tuple[DataFrame, DataFrame]:
         """The `response_id` stored for each source, and all stored readings."""

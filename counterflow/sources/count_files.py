@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from counterflow.functions.clock import parse_timestamp
-from counterflow.functions.counts import COUNTS, READING_COLUMNS, READING_SCHEMA, bike_total
+from counterflow.functions.counts import COUNTS, READING_SCHEMA, bike_total
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.ordering import latest_per_key, with_preceding
 from counterflow.sinks.notices import warn_about
@@ -37,46 +37,26 @@ def bind_count_columns(files: CsvFiles) -> tuple[DataFrame, DataFrame]:
     return layouts, texts.withColumnsRenamed(PUBLISHED_NAMES)
 
 
-def check_count_files(files: CsvFiles) -> tuple[DataFrame, DataFrame]:
-    """Return a `verdict` per file, and all records, typed, with the `reason` why they are bad or null."""
+def typed_records(files: CsvFiles) -> tuple[DataFrame, DataFrame]:
+    """The layout of each file and its records, typed. A bad record also has a `reason` and its `raw_line`."""
     layouts, texts = bind_count_columns(files)
     typed = (F.col(field.name).try_cast(field.dataType) for field in StructType.fromDDL(READING_SCHEMA))
     records = texts.select(files.key, "line_no", "line", _first_fault().alias("reason"), *typed)
+    return layouts, records.withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("line"))).drop("line")
 
-    tallies = (
-        texts.where(F.col("missing_columns").isNull())
-        .withColumn("bad_line", F.when(_first_fault().isNotNull(), F.col("line_no")))
-        .groupBy(files.key)
-        .agg(
-            F.count("*").alias("n_records"),
-            F.count("bad_line").alias("n_bad"),
-            F.min("bad_line").alias("first_bad_line"),
-        )
-    )
-    is_readable = F.col("has_header") & F.col("missing_columns").isNull()
-    verdict = (
-        F.when(~F.col("has_header"), "empty")
-        .when(~is_readable, "missing_column")
-        .when(F.col("n_bad") > 0, "bad_records")
-        .otherwise(VALID)
-    )
-    verdicts = layouts.join(tallies, files.key, "left").select(
-        files.key,
-        verdict.alias("verdict"),
-        "missing_columns",
-        *(F.when(is_readable, F.zeroifnull(name)).alias(name) for name in ("n_records", "n_bad")),
-        "first_bad_line",
-    )
-    return verdicts, records
+
+def validate(files: CsvFiles) -> DataFrame:
+    """A `verdict` per file, with the columns it lacks or the number of its records and of the bad ones."""
+    return _verdicts(files.key, *typed_records(files))
 
 
 def scan_strictly(files: CsvFiles) -> CountScan:
-    """Check every record of every file now, and offer the readings of the files without a fault."""
-    verdicts, records = check_count_files(files)
-    verdicts = checkpointed(verdicts)
-    valid = verdicts.where(F.col("verdict") == VALID).select(files.key)
-    readings = records.select(files.key, "line_no", *READING_COLUMNS)
-    return CountScan(verdicts, lookup_join(readings, valid, [files.key], "left_semi"))
+    """Parse and check every record once, now, and offer the readings of the files without a fault."""
+    layouts, records = typed_records(files)
+    records = checkpointed(records.drop("raw_line"))
+    verdicts = checkpointed(_verdicts(files.key, layouts, records))
+    rejected = verdicts.where(F.col("verdict") != VALID).select(files.key)
+    return CountScan(verdicts, lookup_join(records.drop("reason"), rejected, [files.key], "left_anti"))
 
 
 def read_count_files(files: CsvFiles) -> DataFrame:
@@ -119,6 +99,28 @@ def revision_diff(files: CsvFiles, origins: DataFrame) -> DataFrame:
     )
 
 
+def _verdicts(key: str, layouts: DataFrame, records: DataFrame) -> DataFrame:
+    tallies = records.groupBy(key).agg(
+        F.count("*").alias("n_records"),
+        F.count("reason").alias("n_bad"),
+        F.min(F.when(F.col("reason").isNotNull(), F.col("line_no"))).alias("first_bad_line"),
+    )
+    is_readable = F.col("has_header") & F.col("missing_columns").isNull()
+    verdict = (
+        F.when(~F.col("has_header"), "empty")
+        .when(~is_readable, "missing_column")
+        .when(F.col("n_bad") > 0, "bad_records")
+        .otherwise(VALID)
+    )
+    return layouts.join(tallies, key, "left").select(
+        key,
+        verdict.alias("verdict"),
+        "missing_columns",
+        *(F.when(is_readable, F.zeroifnull(name)).alias(name) for name in ("n_records", "n_bad")),
+        F.when(is_readable, F.col("first_bad_line")).alias("first_bad_line"),
+    )
+
+
 def _first_fault() -> Column:
     """Why a record's text is bad. A missing time or count is no fault; a missing id is."""
     return (

@@ -7,21 +7,10 @@ from counterflow.functions import clock, counts
 from counterflow.functions.counts import COUNTS, READING_COLUMNS
 from counterflow.functions.numbers import parse_whole_number
 from counterflow.sources import count_files, csv_files, loading, manifest, recordings, register_files, tables
-from counterflow.sources.csv_files import CsvFiles
 from counterflow.sources.register_files import LOOKUP_COLUMNS
 from counterflow.stations.selection import select_counts, selected_ids
 
 
-def downloaded_files(spark: SparkSession, data_dir: str) -> CsvFiles:
-    """The body of every successful response as a file, keyed by `response_id`."""
-    return csv_files.from_bodies(tables.responses(spark, data_dir).where(recordings.succeeded()), "response_id")
-
-
-def exported_files(spark: SparkSession, data_dir: str) -> CsvFiles:
-    """The register's CSV exports, keyed by `export_id`."""
-    return csv_files.from_bodies(tables.register_exports(spark, data_dir), "export_id")
-
-
 def merge_source_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered list of sources that a load reads, after dynamic entries have replaced static ones."""
     return manifest.ordered_sources(tables.manifest(spark, data_dir))
@@ -29,19 +18,19 @@ def merge_source_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every valid downloaded count file, in six typed columns."""
-    return count_files.read_count_files(downloaded_files(spark, data_dir))
+    return count_files.read_count_files(tables.downloaded_files(spark, data_dir))
 
 
 def validate_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict for every response: HTTP error, empty, missing column, bad records or valid."""
-    verdicts, _ = count_files.check_count_files(downloaded_files(spark, data_dir))
+    verdicts = count_files.validate(tables.downloaded_files(spark, data_dir))
     responses = tables.responses(spark, data_dir).select("response_id", "url")
     return responses.join(verdicts, "response_id", "left").fillna({"verdict": "http_error"})
 
 
 def feed_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that the publisher added, corrected or withdrew between downloads of a file."""
-    return count_files.revision_diff(downloaded_files(spark, data_dir), tables.responses(spark, data_dir))
+    return count_files.revision_diff(tables.downloaded_files(spark, data_dir), tables.responses(spark, data_dir))
 
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,19 +50,19 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record and column of the register's CSV exports, with id, name and outbound direction cleaned."""
-    entries = register_files.read_register_files(exported_files(spark, data_dir))
+    entries = register_files.read_register_files(tables.exported_files(spark, data_dir))
     return entries.select("export_id", "line_no", *(LOOKUP_COLUMNS.get(name, name) for name in tables.REGISTER_TYPES))
 
 
 def coerce_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exported counter id as written beside the number it is read as, to trace lost ids."""
-    texts = register_files.register_texts(exported_files(spark, data_dir))
+    texts = register_files.register_texts(tables.exported_files(spark, data_dir))
     return texts.select("export_id", "line_no", "id1", parse_whole_number(F.col("id1")).alias("station_id"))
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each downloaded reading's time as written beside the time it is read as, null if malformed."""
-    _, texts = count_files.bind_count_columns(downloaded_files(spark, data_dir))
+    _, texts = count_files.bind_count_columns(tables.downloaded_files(spark, data_dir))
     return texts.where(F.col("missing_columns").isNull()).select(
         "response_id", "line_no", F.col("ts").alias("written"), clock.parse_timestamp(F.col("ts")).alias("ts")
     )

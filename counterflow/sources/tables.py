@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from counterflow.functions.counts import COUNTS, nan_to_null
 from counterflow.functions.text import normalize_direction, strip_name
+from counterflow.sources.csv_files import CsvFiles, from_bodies
+from counterflow.sources.recordings import succeeded
 
 # The published column names of a reading and the names they have in this library.
 PUBLISHED_NAMES = {
@@ -83,9 +85,14 @@ def responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(spark, data_dir, "feed_responses")
 
 
-def register_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw CSV exports of the register; a higher `export_id` is later."""
-    return stored(spark, data_dir, "register_exports")
+def downloaded_files(spark: SparkSession, data_dir: str) -> CsvFiles:
+    """The body of every successful response as a count file, keyed by `response_id`."""
+    return from_bodies(responses(spark, data_dir).where(succeeded()), "response_id")
+
+
+def exported_files(spark: SparkSession, data_dir: str) -> CsvFiles:
+    """Raw CSV exports of the register, keyed by `export_id`; a higher one is later."""
+    return from_bodies(stored(spark, data_dir, "register_exports"), "export_id")
 
 
 def project_counts(published: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

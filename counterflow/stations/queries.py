@@ -55,6 +55,11 @@ def lookup_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.lookup_by_name(tables.register(spark, data_dir), tables.requests(spark, data_dir))
 
 
+def overlooked_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counters of requested sites that the requests miss because of a renaming or a direction swap."""
+    return selection.overlooked_entries(tables.register(spark, data_dir), tables.requests(spark, data_dir))
+
+
 def suggest_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three known sites that each unmatched request may have meant."""
     return suggestions.suggest_sites(tables.register(spark, data_dir), tables.requests(spark, data_dir))

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterflow.functions.text import format_ids, format_mapping_line
+from counterflow.functions.text import format_ids, format_mapping_line, strip_name
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.ordering import with_row_number
 
@@ -93,3 +93,22 @@ def lookup_by_name(register: DataFrame, requests: DataFrame) -> DataFrame:
         F.bool_or(F.col("status").eqNullSafe(CURRENT_STATUS)).alias("is_current"),
         F.count_distinct("direction_out").alias("n_directions"),
     )
+
+
+def overlooked_entries(register: DataFrame, requests: DataFrame) -> DataFrame:
+    """Entries whose counter no request selects, although it shares a site code with a requested entry.
+
+    When a site is renamed or its directions are swapped, an old request goes on matching but silently
+    misses the new counters. Each row gives the name and direction to add, and the likely `reason`.
+    """
+    asked_codes = requested_entries(register, requests).select("abkuerzung").dropna().distinct()
+    related = lookup_join(register.where(F.col("station_id").isNotNull()), asked_codes, ["abkuerzung"], "left_semi")
+    missed = lookup_join(related, selected_ids(register, requests), ["station_id"], "left_anti")
+
+    reversed_sites = requests.select("site_name", F.col("direction_out").alias("inbound"), F.lit(True).alias("swapped"))
+    names = requests.select("site_name", F.lit(True).alias("named"))
+    missed = missed.withColumn("inbound", strip_name("richtung_in"))
+    missed = lookup_join(missed, reversed_sites.distinct(), ["site_name", "inbound"], "left")
+    missed = lookup_join(missed, names.distinct(), ["site_name"], "left")
+    reason = F.when(F.col("swapped"), "swapped").when(F.col("named"), "other_direction").otherwise("other_name")
+    return missed.select("objectid", F.col("abkuerzung").alias("site_code"), "station_id", *SITE, reason.alias("reason"))

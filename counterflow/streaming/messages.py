@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from counterflow.functions.counts import READING_SCHEMA, bike_total
 from counterflow.operators.joins import lookup_join
-from counterflow.operators.quantiles import exact_medians
+from counterflow.operators.quantiles import with_medians
 from counterflow.sinks.tables import StoredTable, by_day
 from counterflow.streaming.job import StreamJob
 from counterflow.traffic.totals import bike_readings
@@ -48,8 +48,8 @@ def usual_totals(readings: DataFrame, least_readings: int = 10) -> DataFrame:
     """The exact median bike total per counter and hour of day, where the archive has enough readings."""
     group = ["station_id", "hour_of_day"]
     histogram = bike_readings(readings).withColumn("hour_of_day", F.hour("ts")).groupBy(*group, "total").count()
-    medians = exact_medians(histogram, group, "total", "usual_total")
-    return medians.where(F.col("n_values") >= least_readings).drop("n_values")
+    medians = with_medians(histogram, group, {"usual_total": F.col("total")})
+    return medians.where(F.col("n_values") >= least_readings).select(*group, "usual_total").distinct()
 
 
 class SurgeAlerts(StreamJob):

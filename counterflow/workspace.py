@@ -35,3 +35,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Write `rows` to a new table in shared storage and read it back.
+
+    A checkpoint inherits its plan's size estimate, which multiplies with every join until planning
+    stalls. A written table has its true size, so loops of joins use this instead.
+    """
+    path = run_folder(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
