@@ -1,14 +1,19 @@
 """Helpers shared by the tests."""
 
+import io
 import os
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from counterflow.functions.counts import READING_SCHEMA
 from counterflow.sources.tables import SCHEMAS
 
 
@@ -49,3 +54,32 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     pd.testing.assert_frame_equal(actual.to_pandas(), expected.to_pandas(), rtol=1e-9, atol=1e-9)
     for field in exact_first:
         assert pa.types.is_floating(field.type) or actual[field.name].equals(expected[field.name]), field.name
+
+
+def readings_from(spark: SparkSession, points: list[tuple], file_name: str = "counts") -> DataFrame:
+    """Readings in load order from (station_id, ts, bike_in) tuples; times may be ISO text."""
+    records = [
+        (row_no, file_name, station_id, at(ts) if isinstance(ts, str) else ts, None if bikes is None else float(bikes))
+        for row_no, (station_id, ts, bikes) in enumerate(points)
+    ]
+    padded = [(*record, None, None, None) for record in records]
+    return table_of(spark, padded, f"row_no bigint, file_name string, {READING_SCHEMA}")
+
+
+def table_of(spark: SparkSession, records: list[tuple], schema: str) -> DataFrame:
+    """A small table, handed over through Arrow so that reading it needs no Python worker."""
+    struct = StructType.fromDDL(schema)
+    columns = [dict(zip(struct.names, record, strict=True)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(columns, to_arrow_schema(struct)), struct)
+
+
+def plan_of(table: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain("formatted")
+    return printed.getvalue()
+
+
+def data_files(folder: Path) -> dict[str, int]:
+    """The visible files under a folder with their modification times."""
+    visible = (path for path in folder.rglob("*") if path.is_file() and not path.name.startswith((".", "_")))
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in visible}
