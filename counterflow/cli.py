@@ -13,6 +13,7 @@ from counterflow.catalog import ready_made_queries
 from counterflow.functions.labels import DEFAULT_PREFIX, PAGE_TITLE
 from counterflow.plans import ingestion, publishing
 from counterflow.session import build_session
+from counterflow.sinks.reports import SERIES_FORMATS
 from counterflow.sinks.source_store import SourceStore
 from counterflow.sources import csv_files
 from counterflow.sources.manifest import DYNAMIC, TIERS, manifest_from_config
@@ -47,6 +48,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.output,
         options.prefix,
         options.title,
+        options.format,
     )
     return report.index().orderBy("position")
 
@@ -103,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--output", required=True, help="folder or bucket to publish to")
     report.add_argument("--prefix", default=DEFAULT_PREFIX, help="folder of the report within the output")
     report.add_argument("--title", default=PAGE_TITLE, help="page title in the index")
+    report.add_argument("--format", default="parquet", choices=SERIES_FORMATS, help="file format of the series")
     fetch.add_argument("--landing", required=True, help="folder for the files, shared by all executors")
     refresh.add_argument("--store", required=True, help="folder of the table")
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="see the list command")

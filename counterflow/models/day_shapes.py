@@ -41,9 +41,10 @@ def unusual_days(readings: DataFrame, least_score: float = 4.0) -> DataFrame:
     def standardised(name: str, least_spread: float) -> Column:
         return F.col(name) / F.greatest(F.median(F.abs(name)).over(kind) * _MAD_TO_DEVIATION, F.lit(least_spread))
 
+    score = F.greatest(standardised("shape_excess", 0.03), standardised("volume_change", 0.2))
     most_unusual_first = Window.partitionBy("station_id").orderBy(F.desc("score"), "reading_date")
     return (
-        days.withColumn("score", F.round(F.greatest(standardised("shape_excess", 0.03), standardised("volume_change", 0.2)), 6))
+        days.withColumn("score", F.round(score, 6))
         .where(F.col("score") >= least_score)
         .select(
             "station_id",
@@ -63,7 +64,8 @@ def _shape_distances(readings: DataFrame) -> DataFrame:
     """One row per day with its distance from the normal curve, the median share of each hour."""
     day = Window.partitionBy("station_id", "reading_date")
     same_hour = Window.partitionBy(*_KIND, "hour_of_day")
-    departure = F.abs(F.zeroifnull("own_share") - F.zeroifnull(share(F.col("normal"), F.sum("normal").over(day))))
+    normal_share = share(F.col("normal"), F.sum("normal").over(day))
+    departure = F.abs("shortfall")
     return (
         hour_totals(readings)
         .repartition("station_id")
@@ -71,13 +73,13 @@ def _shape_distances(readings: DataFrame) -> DataFrame:
         .withColumns({"n_hours": F.count("*").over(day), "own_share": share(F.col("bikes"), F.sum("bikes").over(day))})
         .where(F.col("n_hours") >= LEAST_HOURS)
         .withColumn("normal", F.median("own_share").over(same_hour))
-        .withColumn("departure", departure)
+        .withColumn("shortfall", F.zeroifnull(normal_share) - F.zeroifnull("own_share"))
         .groupBy(*_KIND, "reading_date")
         .agg(
             F.sum("bikes").alias("day_total"),
-            F.round(F.sum("departure") / 2, 6).alias("shape_distance"),
-            F.min_by("hour_of_day", F.struct(-F.col("departure"), "hour_of_day")).alias("oddest_hour"),
-            F.max("departure").alias("largest_departure"),
+            F.round(F.sum(F.greatest("shortfall", F.lit(0.0))), 6).alias("shape_distance"),
+            F.min_by("hour_of_day", F.struct(-departure, "hour_of_day")).alias("oddest_hour"),
+            F.max(departure).alias("largest_departure"),
             ((F.min("total") == F.max("total")) | (F.min("total") < 0)).alias("is_frozen_or_negative"),
         )
     )

@@ -32,7 +32,8 @@ def forecast_last_days(readings: DataFrame, horizon: int = 7, least_days: int =
     age = F.col("age")
     days = (
         day_totals(readings)
-        .withColumns({"age": F.row_number().over(counter.orderBy(F.desc("reading_date"))), "n_days": F.count("*").over(counter)})
+        .withColumn("age", F.row_number().over(counter.orderBy(F.desc("reading_date"))))
+        .withColumn("n_days", F.count("*").over(counter))
         .where(F.col("n_days") >= least_days)
         .withColumn("known", F.when(age > horizon, F.col("day_total")))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.ordering import with_row_number
 from counterflow.traffic.totals import day_totals
-from counterflow.workspace import checkpointed
+from counterflow.workspace import checkpointed, staged
 
 
 def traffic_index(readings: DataFrame, n_iterations: int = 20) -> DataFrame:
@@ -21,7 +21,8 @@ def traffic_index(readings: DataFrame, n_iterations: int = 20) -> DataFrame:
     """
     days = checkpointed(day_totals(readings).where(F.col("day_total") > 0))
     dates = days.groupBy("reading_date").agg(F.count("*").alias("n_counters"), F.sum("day_total").alias("bikes"))
-    calendar = checkpointed(with_row_number(dates, "slot", ["reading_date"]).withColumn("slot", F.col("slot").cast("int")))
+    numbered = with_row_number(dates, "slot", ["reading_date"])
+    calendar = staged(numbered.withColumn("slot", F.col("slot").cast("int")))
     counters = checkpointed(
         lookup_join(days, calendar.select("reading_date", "slot"), ["reading_date"])
         .groupBy("station_id")

@@ -1,5 +1,7 @@
 """Grouping counters by the shape of their working day, such as two commuting peaks or one afternoon peak."""
 
+from itertools import islice
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,19 +12,22 @@ from counterflow.traffic.totals import bike_readings
 from counterflow.workspace import checkpointed
 
 HOURS = range(24)
+# The best of this many k-means runs is kept. A run that leaves a cluster empty does not count.
 N_STARTS = 3
+MOST_STARTS = 30
 PROFILES_PER_PARTITION = 100_000
 
 
 def working_day_profiles(readings: DataFrame) -> DataFrame:
     """For each counter that has counted in all 24 hours, the `profile` of each hour's share, Monday to Friday."""
+    by_hour = F.sort_array(F.collect_list(F.struct("hour_of_day", "bikes"))).bikes
     return (
         bike_readings(readings)
         .where(~is_weekend("reading_date"))
         .groupBy("station_id", F.hour("ts").alias("hour_of_day"))
         .agg(F.sum("total").alias("bikes"))
         .groupBy("station_id")
-        .agg(F.sort_array(F.collect_list(F.struct("hour_of_day", "bikes"))).bikes.alias("hours"), F.sum("bikes").alias("bikes"))
+        .agg(by_hour.alias("hours"), F.sum("bikes").alias("bikes"))
         .where((F.size("hours") == len(HOURS)) & (F.col("bikes") > 0))
         .select(
             "station_id",
@@ -61,14 +66,13 @@ def _with_cluster(profiles: DataFrame, n_clusters: int) -> DataFrame:
         return profiles.withColumn("cluster", F.col("profile"))
 
     # MLlib draws its starting points by position, so the layout must follow from the content alone.
-    features = array_to_vector("profile")
     n_partitions = n_shapes // PROFILES_PER_PARTITION + 2
-    training = checkpointed(
-        shapes.repartition(n_partitions, F.xxhash64("profile")).sortWithinPartitions("profile").withColumn("features", features)
-    )
-    fits = [
-        KMeans(k=n_clusters, seed=seed, maxIter=100, tol=1e-6, weightCol="count", predictionCol="cluster").fit(training)
-        for seed in range(N_STARTS)
-    ]
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    laid_out = shapes.repartition(n_partitions, F.xxhash64("profile")).sortWithinPartitions("profile")
+    features = array_to_vector("profile")
+    training = checkpointed(laid_out.withColumn("features", features))
+
+    kmeans = KMeans(k=n_clusters, maxIter=100, tol=1e-6, weightCol="count", predictionCol="cluster")
+    fits = (kmeans.setSeed(seed).fit(training) for seed in range(MOST_STARTS))
+    complete = (fit for fit in fits if all(fit.summary.clusterSizes))
+    best = min(islice(complete, N_STARTS), key=lambda fit: fit.summary.trainingCost)
     return best.transform(profiles.withColumn("features", features)).drop("features")

@@ -12,7 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from counterflow.workspace import checkpointed
+from counterflow.operators.joins import lookup_join
+from counterflow.workspace import staged
 
 Order = Sequence[Column | str]
 
@@ -20,8 +21,8 @@ Order = Sequence[Column | str]
 def with_row_number(rows: DataFrame, name: str, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group from 1, or all rows if `by` is empty.
 
-    The rows are shuffled and sorted once. A row's number is its place in its slice plus a shift that is
-    the same for all rows of its group in that slice.
+    No window sees the rows. A row's number is its place in its sorted slice plus a shift that is the same
+    for all rows of its group in that slice.
     """
     group = list(by) or ["_all"]
     in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
@@ -32,7 +33,7 @@ def with_row_number(rows: DataFrame, name: str, order: Order, by: Sequence[str]
         .agg(F.count("*").alias("_n_rows"), F.min("_place").alias("_first_place"))
         .select(*group, "_slice", (n_before + 1 - F.col("_first_place")).alias("_shift"))
     )
-    return sliced.join(shifts, [*group, "_slice"], "left").select(
+    return lookup_join(sliced, shifts, [*group, "_slice"]).select(
         *rows.columns, (F.col("_place") + F.col("_shift")).alias(name)
     )
 
@@ -103,8 +104,8 @@ def has_group_above(rows: DataFrame, by: Sequence[Column | str], n_rows: int) ->
 
 
 def _fixed_slices(ranges: DataFrame) -> DataFrame:
-    """Range bounds come from a sample, so they are checkpointed before anything reads the slices twice."""
-    return checkpointed(ranges.withColumns({"_all": F.lit(True), "_slice": F.spark_partition_id()}))
+    """Range bounds come from a sample, so the slices are written out before anything reads them twice."""
+    return staged(ranges.withColumns({"_all": F.lit(True), "_slice": F.spark_partition_id()}))
 
 
 def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:

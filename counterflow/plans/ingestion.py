@@ -46,7 +46,8 @@ def land_missing_sources(manifest: DataFrame, folder: str, recorded: DataFrame |
     Files go to `<folder>/files` and a record of each attempt to `<folder>/attempts`, which is all that
     the next run needs. Returns the state of every source tried so far.
     """
-    attempts = StoredTable(manifest.sparkSession, f"{folder}/attempts", _ATTEMPT_SCHEMA, Partitioning("run", F.col("run_no")))
+    by_run = Partitioning("run", F.col("run_no"))
+    attempts = StoredTable(manifest.sparkSession, f"{folder}/attempts", _ATTEMPT_SCHEMA, by_run)
     earlier = attempts.read()
     has_landed = F.col("n_bytes").isNotNull()
     run_no = (earlier.agg(F.max("run_no")).first()[0] or 0) + 1
@@ -69,7 +70,7 @@ def refresh_sources(
 
     Sources that fail are reported and keep their rows, as do all sources of other tiers.
     """
-    usable, readings = read_sources(manifest.where(F.col("tier").isin(_in_order(tiers))), recorded)
+    usable, readings = read_sources(manifest.where(F.col("tier").isin(_in_order(tiers))), recorded=recorded)
     applied_last = F.max_by("response_id", F.col("tier") == DYNAMIC)
     store.replace(usable.groupBy("source_name").agg(applied_last.alias("response_id")), readings)
 

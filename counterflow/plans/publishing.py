@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterflow.functions.counts import READING_COLUMNS
 from counterflow.functions.labels import DEFAULT_PREFIX, PAGE_TITLE
 from counterflow.operators.ordering import with_row_number
 from counterflow.sinks.notices import warn_about
 from counterflow.sinks.reports import ReportFolder
 from counterflow.sources.csv_files import CsvFiles
-from counterflow.sources.loading import union_sources
+from counterflow.sources.loading import load_counts
 from counterflow.sources.manifest import ordered_sources
 from counterflow.sources.register_files import read_register_files
 from counterflow.stations.selection import SITE, select_counts, selected_ids, site_counters, unmatched_requests
 from counterflow.traffic.series import DOCUMENT_SCHEMA, day_documents, distinct_stations, first_appearances, with_total
-from counterflow.workspace import checkpointed
+from counterflow.workspace import staged
 
 _LINES_PER_SOURCE = 2**34
 
@@ -26,21 +25,22 @@ def report_from_files(
     output_dir: str,
     prefix: str = DEFAULT_PREFIX,
     page_title: str = PAGE_TITLE,
+    series_format: str = "parquet",
     recorded: DataFrame | None = None,
 ) -> ReportFolder:
     """The whole job: resolve the requested sites, load their counters from all sources and publish them.
 
     Unknown sites and unusable sources are reported and skipped.
     """
-    register = checkpointed(read_register_files(register_files).select(*SITE, "station_id"))
+    register = staged(read_register_files(register_files).select(*SITE, "station_id"))
     warn_about(unmatched_requests(register, requests), "Unmatched request")
 
     sources = ordered_sources(manifest).select("source_name", "source_ordinal", "url")
     row_no = F.col("source_ordinal") * _LINES_PER_SOURCE + F.col("line_no")
-    loaded = union_sources(sources, recorded).select(row_no.alias("row_no"), *READING_COLUMNS)
+    loaded = load_counts(sources, selected_ids(register, requests), recorded)
 
-    report = ReportFolder(requests.sparkSession, output_dir, prefix, page_title)
-    publish(checkpointed(select_counts(loaded, selected_ids(register, requests))), report)
+    report = ReportFolder(requests.sparkSession, output_dir, prefix, page_title, series_format)
+    publish(loaded.withColumn("row_no", row_no), report)
     return report
 
 
@@ -65,7 +65,7 @@ def resume(readings: DataFrame, report: ReportFolder, run_no: int) -> None:
 def publish_per_prefix(readings: DataFrame, register: DataFrame, requests: DataFrame, report: ReportFolder) -> None:
     """Serve every `report_prefix` in one pass: each series is stored once and each report gets an index."""
     warn_about(unmatched_requests(register, requests), "Unmatched request")
-    wanted = checkpointed(
+    wanted = staged(
         requests.select("report_prefix", *SITE)
         .distinct()
         .join(site_counters(register), list(SITE))

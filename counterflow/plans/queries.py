@@ -60,7 +60,8 @@ def refresh_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all downloads leniently and return the lines set aside, with how many of their file were kept."""
-    readings, quarantine = ingestion.load_leniently(tables.downloaded_files(spark, data_dir), run_folder(spark, "lenient"))
+    files = tables.downloaded_files(spark, data_dir)
+    readings, quarantine = ingestion.load_leniently(files, run_folder(spark, "lenient"))
     loaded = readings.groupBy("response_id").agg(F.count("*").alias("n_loaded"))
     return lookup_join(quarantine, loaded, ["response_id"], "left").fillna(0, ["n_loaded"])
 

@@ -4,6 +4,7 @@ WITH fetched AS (
 ),
 landed AS (SELECT source_name, arg_min(body, tier) AS content FROM fetched WHERE http_status < 400 GROUP BY ALL)
 SELECT entry_no, source_name || '.csv' AS file_name,
-    CASE WHEN http_status < 400 THEN 'landed' WHEN http_status >= 400 THEN 'http_error' ELSE 'no_response' END AS outcome,
+    CASE WHEN http_status < 400 THEN 'landed' WHEN http_status >= 400 THEN 'http_error'
+        ELSE 'no_response' END AS outcome,
     http_status, strlen(content) AS n_bytes, sha256(content) AS sha256
 FROM fetched LEFT JOIN landed USING (source_name)

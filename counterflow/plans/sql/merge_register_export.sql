@@ -8,5 +8,6 @@ SELECT *, 'kept' AS merge_result FROM stored ANTI JOIN exported USING (objectid)
 UNION ALL
 SELECT *,
     CASE WHEN objectid NOT IN (SELECT objectid FROM stored) THEN 'inserted'
-        WHEN objectid IN (SELECT objectid FROM (FROM stored INTERSECT FROM exported)) THEN 'unchanged' ELSE 'updated' END
+        WHEN objectid IN (SELECT objectid FROM (FROM stored INTERSECT FROM exported)) THEN 'unchanged'
+        ELSE 'updated' END
 FROM exported

@@ -1,4 +1,6 @@
-WITH answers AS (SELECT url, min(response_id) AS first_id, max(response_id) AS last_id FROM feed_responses GROUP BY url),
+WITH answers AS (
+    SELECT url, min(response_id) AS first_id, max(response_id) AS last_id FROM feed_responses GROUP BY url
+),
 applied AS (
     SELECT source_name, first_id AS response_id, CASE tier WHEN 'static' THEN 1 ELSE 2 END AS turn
     FROM tier_entries JOIN answers USING (url)

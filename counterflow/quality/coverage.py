@@ -20,7 +20,8 @@ def reading_gaps(readings: DataFrame, shortest_gap: int = HOUR_SECONDS) -> DataF
     `shortest_gap` short lengths.
     """
     step, usual = F.col("step"), F.col("usual_step_seconds")
-    tally = _steps(readings).groupBy("station_id", "step", F.when(step > shortest_gap, F.col("start")).alias("start")).count()
+    start_if_long = F.when(step > shortest_gap, F.col("start"))
+    tally = _steps(readings).groupBy("station_id", "step", start_if_long.alias("start")).count()
     counter = Window.partitionBy("station_id")
     reaches_middle = F.sum("count").over(counter.orderBy("step")) * 2 >= F.sum("count").over(counter)
     return (

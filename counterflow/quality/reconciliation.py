@@ -12,7 +12,8 @@ from counterflow.stations.history import service_periods, service_timeline
 from counterflow.stations.places import counter_places
 from counterflow.traffic.totals import timed
 
-_NEVER = 2**31
+# A day number after every real date.
+_NEVER = 2**31 - 1
 
 
 def register_audit(readings: DataFrame, register: DataFrame) -> DataFrame:
@@ -46,55 +47,43 @@ def network_availability(readings: DataFrame, register: DataFrame) -> DataFrame:
     Periods are never expanded into their days. Each adds 1 where it extends a counter's service and
     takes it away where it ends, and a running sum over the calendar gives the number in service.
     """
-    day_no, end, reported = F.col("day_no"), F.col("end"), F.col("reported")
-    reports = timed(readings).select("station_id", F.unix_date("reading_date").alias("day_no"), F.lit(True).alias("reported"))
-    starts = (
-        service_periods(register)
-        .select(
-            "station_id",
-            _first_noon_from("valid_from").alias("day_no"),
-            F.coalesce(_first_noon_from("valid_to"), F.lit(_NEVER)).alias("end"),
-        )
-        .where(F.col("station_id").isNotNull() & (day_no < end))
-    )
-    earlier = Window.partitionBy("station_id").orderBy("day_no").rowsBetween(Window.unboundedPreceding, -1)
-    counter_days = (
-        reports.unionByName(starts, allowMissingColumns=True)
-        .groupBy("station_id", "day_no")
-        .agg((F.count("reported") > 0).alias("reported"), F.max("end").alias("end"))
-        .withColumn("covered_until", F.greatest(F.max("end").over(earlier), day_no))
-    )
+    days = _counter_days(readings, register)
+    day_no, end, covered_until = F.col("day_no"), F.col("end"), F.col("covered_until")
+    extends, in_service = end > covered_until, F.greatest(end, covered_until) > day_no
 
-    def change(on: Column, entering: int = 0, reporting: Column = F.lit(False)) -> Column:
-        return F.struct(on.alias("day_no"), F.lit(entering).alias("entering"), reporting.alias("reporting"))
+    def event(happens: Column, on: Column, kind: str) -> Column:
+        return F.when(happens, F.struct(on.alias("day_no"), F.lit(kind).alias("kind")))
 
-    covered_until = F.col("covered_until")
-    extends = end > covered_until
-    changes = F.array(
-        F.when(reported, change(day_no, reporting=reported)),
-        F.when(extends, change(covered_until, entering=1)),
-        F.when(extends, change(end, entering=-1)),
+    def number_of(kind: str) -> Column:
+        return F.count_if(F.col("kind") == kind)
+
+    events = F.array(
+        event(extends, covered_until, "enters"),
+        event(extends, end, "leaves"),
+        event(F.col("reported") & in_service, day_no, "expected"),
+        event(F.col("reported") & ~in_service, day_no, "unexpected"),
     )
-    in_service = F.greatest(end, covered_until) > day_no
     calendar = (
-        counter_days.select(in_service.alias("in_service"), F.inline(F.array_compact(changes)))
+        days.select(F.inline(events))
+        .dropna()
         .groupBy("day_no")
         .agg(
-            F.sum("entering").alias("entering"),
-            F.count_if("reporting").alias("n_reporting"),
-            F.count_if(F.col("reporting") & F.col("in_service")).alias("n_expected"),
+            (number_of("enters") - number_of("leaves")).alias("net_change"),
+            number_of("expected").alias("n_expected"),
+            number_of("unexpected").alias("n_unexpected"),
         )
     )
-    n_in_service = F.col("entered_before") + F.col("entering")
+    n_in_service = F.col("n_day_before") + F.col("net_change")
     return (
-        with_preceding(calendar, ["day_no"], sums={"entered_before": F.col("entering")})
+        with_preceding(calendar, ["day_no"], sums={"n_day_before": F.col("net_change")})
+        .withColumn("n_reporting", F.col("n_expected") + F.col("n_unexpected"))
         .where(F.col("n_reporting") > 0)
         .select(
             F.date_from_unix_date(day_no.cast("int")).alias("reading_date"),
             n_in_service.alias("n_in_service"),
             "n_reporting",
             (n_in_service - F.col("n_expected")).alias("n_silent"),
-            (F.col("n_reporting") - F.col("n_expected")).alias("n_unexpected"),
+            "n_unexpected",
         )
     )
 
@@ -114,6 +103,31 @@ def coordinate_mismatches(readings: DataFrame, register: DataFrame, tolerance: f
     )
 
 
+def _counter_days(readings: DataFrame, register: DataFrame) -> DataFrame:
+    """One row per counter and day on which it `reported` or periods began.
+
+    `end` is the first day that the periods beginning here no longer cover, and `covered_until` the first
+    day from here on that no earlier period covers.
+    """
+    reports = timed(readings).select("station_id", F.unix_date("reading_date").alias("day_no"), "ts")
+    starts = (
+        service_periods(register)
+        .select(
+            "station_id",
+            _first_noon_from("valid_from").alias("day_no"),
+            F.coalesce(_first_noon_from("valid_to"), F.lit(_NEVER)).alias("end"),
+        )
+        .where(F.col("station_id").isNotNull() & (F.col("day_no") < F.col("end")))
+    )
+    earlier = Window.partitionBy("station_id").orderBy("day_no").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        reports.unionByName(starts, allowMissingColumns=True)
+        .groupBy("station_id", "day_no")
+        .agg((F.count("ts") > 0).alias("reported"), F.max("end").alias("end"))
+        .withColumn("covered_until", F.greatest(F.max("end").over(earlier), "day_no"))
+    )
+
+
 def _first_noon_from(ts: str) -> Column:
     """The number of the first day whose noon is not before `ts`."""
     return F.ceil((to_seconds(F.col(ts)) - DAY_SECONDS // 2) / DAY_SECONDS)

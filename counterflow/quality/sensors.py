@@ -36,7 +36,11 @@ def stuck_runs(readings: DataFrame, least_readings: int = 4) -> DataFrame:
         pieces.withColumn("starts", _total_changes(across_days) | (F.col("piece_no") > 1))
         .withColumn("run_no", F.count_if("starts").over(across_days))
         .groupBy("station_id", "run_no", "total")
-        .agg(F.min("run_from").alias("run_from"), F.max("run_to").alias("run_to"), F.sum("n_readings").alias("n_readings"))
+        .agg(
+            F.min("run_from").alias("run_from"),
+            F.max("run_to").alias("run_to"),
+            F.sum("n_readings").alias("n_readings"),
+        )
     )
     lasts_a_day = seconds_between(F.col("run_from"), F.col("run_to")) >= DAY_SECONDS
     run_kind = F.when(F.col("total") == 0, "zero").otherwise("constant")
@@ -52,7 +56,7 @@ def spikes(readings: DataFrame, tolerance: float = 10.0, least_readings: int = 1
     so that a few bikes in a quiet hour raise no alarm. Both medians are exact.
     """
     group = ["station_id", "hour_of_day", "is_weekend"]
-    judged = bike_readings(readings).withColumns({"hour_of_day": F.hour("ts"), "is_weekend": is_weekend("reading_date")})
+    judged = bike_readings(readings).withColumns({"hour_of_day": F.hour("ts"), "is_weekend": is_weekend("ts")})
     total, median = F.col("total"), F.col("median_total")
     histogram = judged.groupBy(*group, "total").count()
     too_high = (

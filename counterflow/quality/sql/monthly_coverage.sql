@@ -3,7 +3,8 @@ WITH used AS (
     FROM readings WHERE ts IS NOT NULL AND coalesce(bike_in, bike_out, foot_in, foot_out) IS NOT NULL
 ),
 months AS (
-    SELECT station_id, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT station_id,
+        unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
     FROM used GROUP BY station_id
 )
 SELECT station_id, month_start, count(ts) AS n_readings, count(DISTINCT reading_date) AS n_days,

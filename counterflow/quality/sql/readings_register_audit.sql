@@ -6,5 +6,6 @@ FROM (SELECT station_id, count(*) AS n FROM entries WHERE station_id IS NOT NULL
 FULL JOIN series_figures USING (station_id)
 LEFT JOIN (
     SELECT station_id, count(ts) AS n
-    FROM readings ANTI JOIN entries ON readings.station_id = entries.station_id AND ts >= valid_from AND ts < valid_until
+    FROM readings
+    ANTI JOIN entries ON readings.station_id = entries.station_id AND ts >= valid_from AND ts < valid_until
     GROUP BY ALL) outside USING (station_id)

@@ -1,4 +1,5 @@
-SELECT file_name, column_name, count(*) AS n_rows, count(*) - count(cell) AS n_null, count(cell) - count(present) AS n_nan,
+SELECT file_name, column_name, count(*) AS n_rows,
+    count(*) - count(cell) AS n_null, count(cell) - count(present) AS n_nan,
     count(*) FILTER (present < 0) AS n_negative, count(*) FILTER (present = 0) AS n_zero,
     min(present) AS min_value, max(present) AS max_value, avg(present) AS mean_value
 FROM (

@@ -1,8 +1,8 @@
 """The published form of a report: one time-ordered series per counter and an index of them.
 
-    <output>/<prefix>/series/station_id=<id>/part-*.parquet
+    <output>/<prefix>/series/station_id=<id>/part-*.parquet   (or .csv)
     <output>/<prefix>/index/part-*.json
-    <output>/indexes/report=<prefix>/part-*.txt       (reports that share their series)
+    <output>/indexes/report=<prefix>/part-*.txt               (JSON lines, for reports that share their series)
 
 Part files are numbered in sort order, so reading them by name gives the rows in order.
 """
@@ -16,6 +16,7 @@ from counterflow.functions.text import path_safe
 from counterflow.session import shuffle_partitions
 from counterflow.sinks.tables import create_if_absent, read_partitioned, replacing_partitions
 
+SERIES_FORMATS = {"parquet": {"format": "parquet"}, "csv": {"format": "csv", "header": True}}
 SERIES_SCHEMA = "ts timestamp_ntz, total double, written_in_run int, station_id bigint"
 INDEX_SCHEMA = (
     "position bigint, station_id bigint, page_title string, label string, chart_title string, "
@@ -27,9 +28,15 @@ class ReportFolder:
     """Reads and writes a report under any Hadoop path, such as `s3a://bucket/site`."""
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, prefix: str = DEFAULT_PREFIX, page_title: str = PAGE_TITLE
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        prefix: str = DEFAULT_PREFIX,
+        page_title: str = PAGE_TITLE,
+        series_format: str = "parquet",
     ):
         self.spark, self.prefix, self.page_title = spark, prefix, page_title
+        self.series_options = SERIES_FORMATS[series_format]
         self.series_path = f"{output_dir}/{prefix}/series"
         self.index_path = f"{output_dir}/{prefix}/index"
         self.shared_indexes_path = f"{output_dir}/indexes"
@@ -48,7 +55,7 @@ class ReportFolder:
             .select("station_id", "ts", "total", F.lit(run_no).alias("written_in_run"))
             .sortWithinPartitions(*order)
         )
-        replacing_partitions(points, "station_id").parquet(self.series_path)
+        replacing_partitions(points, "station_id").save(self.series_path, **self.series_options)
 
     def write_index(self, counters: DataFrame) -> None:
         """Replace the index by one entry per `position` and `station_id`, also if there are none."""
@@ -71,7 +78,7 @@ class ReportFolder:
 
     def series(self) -> DataFrame:
         """All published points. A filter on `station_id` reads that counter's folder alone."""
-        return read_partitioned(self.spark, self.series_path, SERIES_SCHEMA)
+        return read_partitioned(self.spark, self.series_path, SERIES_SCHEMA, **self.series_options)
 
     def index(self) -> DataFrame:
         """The published index."""
@@ -80,7 +87,7 @@ class ReportFolder:
     def shared_indexes(self) -> DataFrame:
         """The entries of all reports that share the series, with their `report_prefix`."""
         schema = f"report_prefix string, {INDEX_SCHEMA}, report string"
-        return read_partitioned(self.spark, self.shared_indexes_path, schema, "json").drop("report")
+        return read_partitioned(self.spark, self.shared_indexes_path, schema, format="json").drop("report")
 
     def _entry_columns(self, prefix: Column) -> list[Column | str]:
         labels = (label.alias(name) for name, label in station_labels("station_id", prefix).items())

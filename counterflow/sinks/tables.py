@@ -21,11 +21,11 @@ def rewritten(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
+def read_partitioned(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
     """Open a table with many partition folders, listing them in one task per core rather than per folder."""
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    with temporary_settings(spark, listing):
-        return spark.read.schema(schema).format(file_format).load(path)
+    n_tasks = str(spark.sparkContext.defaultParallelism)
+    with temporary_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": n_tasks}):
+        return spark.read.schema(schema).format("parquet").load(path, **options)
 
 
 def replacing_partitions(rows: DataFrame, partition: str) -> DataFrameWriter:

@@ -50,11 +50,18 @@ def validate(files: CsvFiles) -> DataFrame:
     return _verdicts(files.key, *typed_records(files))
 
 
-def scan_strictly(files: CsvFiles) -> CountScan:
-    """Parse and check every record once, now, and offer the readings of the files without a fault."""
+def scan_strictly(files: CsvFiles, ids: DataFrame | None = None) -> CountScan:
+    """Parse and check every record once, now, and offer the readings of the files without a fault.
+
+    Given a table of distinct `ids`, good records of other counters are dropped as soon as they are
+    checked. A bad one still rejects its file.
+    """
     layouts, records = typed_records(files)
+    if ids is not None:
+        marked = lookup_join(records, ids.select("station_id", F.lit(True).alias("wanted")), ["station_id"], "left")
+        records = marked.where(F.col("wanted") | F.col("reason").isNotNull()).select(*records.columns)
     records = checkpointed(records.drop("raw_line"))
-    verdicts = checkpointed(_verdicts(files.key, layouts, records))
+    verdicts = checkpointed(_verdicts(files.key, layouts, records).drop("n_records"))
     rejected = verdicts.where(F.col("verdict") != VALID).select(files.key)
     return CountScan(verdicts, lookup_join(records.drop("reason"), rejected, [files.key], "left_anti"))
 

@@ -43,7 +43,7 @@ class CsvFiles:
 
 
 def from_bodies(bodies: DataFrame, key: str) -> CsvFiles:
-    """Files held whole in the column `body`. Their lines are dealt out in chunks, so no task parses a large one alone."""
+    """Files held whole in the column `body`. Lines are dealt out in chunks, so many tasks share a large file."""
     header = F.regexp_extract("body", rf"{_BEFORE_HEADER}([^\n]*?)(?:{_LINE_END}|\z)", 1)
     header_no = F.regexp_count(F.regexp_extract("body", _BEFORE_HEADER, 0), F.lit("\n")) + 1
     records = (

@@ -11,14 +11,16 @@ from counterflow.sources.recordings import succeeded
 from counterflow.workspace import checkpointed
 
 
-def read_sources(sources: DataFrame, recorded: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def read_sources(
+    sources: DataFrame, ids: DataFrame | None = None, recorded: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Fetch and check every source, and report each that fails or is no valid count file.
 
     Returns the remaining sources with their `response_id`, and the readings by `response_id`. A url that
     several sources share is fetched and parsed once.
     """
     answers, files = fetch_files(sources, recorded)
-    scan = scan_strictly(files)
+    scan = scan_strictly(files, ids)
     verdict = (
         F.when(F.col("http_status").isNull(), "no_response")
         .when(~succeeded(), "http_error")
@@ -31,10 +33,10 @@ def read_sources(sources: DataFrame, recorded: DataFrame | None = None) -> tuple
     return judged.where(F.col("verdict") == VALID).select(*sources.columns, "response_id"), scan.readings
 
 
-def union_sources(sources: DataFrame, recorded: DataFrame | None = None) -> DataFrame:
-    """All readings of all usable sources, each with its `line_no` and the columns of its source.
+def load_counts(sources: DataFrame, ids: DataFrame | None = None, recorded: DataFrame | None = None) -> DataFrame:
+    """The readings of the counters in `ids`, or of all, with their `line_no` and the columns of their source.
 
     Repeats stay, and a url listed under two names is loaded under both.
     """
-    usable, readings = read_sources(sources, recorded)
+    usable, readings = read_sources(sources, ids, recorded)
     return lookup_join(readings, usable, ["response_id"]).drop("response_id")

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from counterflow.functions import clock, counts
 from counterflow.functions.counts import COUNTS, READING_COLUMNS
 from counterflow.functions.numbers import parse_whole_number
-from counterflow.sources import count_files, csv_files, loading, manifest, recordings, register_files, tables
+from counterflow.sources import count_files, loading, manifest, recordings, register_files, tables
 from counterflow.sources.register_files import LOOKUP_COLUMNS
-from counterflow.stations.selection import select_counts, selected_ids
+from counterflow.stations.selection import selected_ids
 
 
 def merge_source_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,15 +35,13 @@ def feed_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of all counters from the latest successful download of every source."""
-    sources = manifest.active_sources(tables.manifest(spark, data_dir)).select("source_name", "url")
-    recorded = recordings.latest_successes(tables.responses(spark, data_dir))
-    return loading.union_sources(sources, recorded).select("source_name", "line_no", *READING_COLUMNS)
+    return _loaded(spark, data_dir, ids=None).select("source_name", "line_no", *READING_COLUMNS)
 
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested counters' readings from all sources, each with its source, line and year."""
     ids = selected_ids(tables.register(spark, data_dir), tables.requests(spark, data_dir))
-    return select_counts(union_sources(spark, data_dir), ids).select(
+    return _loaded(spark, data_dir, ids).select(
         "source_name", "line_no", "station_id", "ts", F.year("ts").alias("reading_year"), *COUNTS
     )
 
@@ -76,3 +74,8 @@ def project_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive with 0 for every missing count, for tools that cannot handle gaps."""
     return project_counts(spark, data_dir).withColumns({name: counts.zero_fill(name) for name in COUNTS})
+
+
+def _loaded(spark: SparkSession, data_dir: str, ids: DataFrame | None) -> DataFrame:
+    sources = manifest.active_sources(tables.manifest(spark, data_dir)).select("source_name", "url")
+    return loading.load_counts(sources, ids, recordings.latest_successes(tables.responses(spark, data_dir)))

@@ -31,7 +31,7 @@ def counter_places(register: DataFrame) -> DataFrame:
 def nearest_counters(register: DataFrame, n_neighbours: int = 3, radius: float = 2000.0) -> DataFrame:
     """For every counter, the nearest others in service within `radius` metres, as possible stand-ins."""
     places = checkpointed(counter_places(register))
-    in_service = places.where(F.col("status") == CURRENT_STATUS).select(F.col("station_id").alias("target_id"), "x", "y")
+    in_service = places.where(F.col("status") == CURRENT_STATUS).withColumnRenamed("station_id", "target_id")
     size = cell_size_for(radius)
     spots = in_cells(places.select("x", "y").distinct(), size, offsets_within(1))
     # One search serves all counters on a spot. It finds one neighbour more, as each will find itself.

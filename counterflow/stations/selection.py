@@ -111,4 +111,5 @@ def overlooked_entries(register: DataFrame, requests: DataFrame) -> DataFrame:
     missed = lookup_join(missed, reversed_sites.distinct(), ["site_name", "inbound"], "left")
     missed = lookup_join(missed, names.distinct(), ["site_name"], "left")
     reason = F.when(F.col("swapped"), "swapped").when(F.col("named"), "other_direction").otherwise("other_name")
-    return missed.select("objectid", F.col("abkuerzung").alias("site_code"), "station_id", *SITE, reason.alias("reason"))
+    site_code = F.col("abkuerzung").alias("site_code")
+    return missed.select("objectid", site_code, "station_id", *SITE, reason.alias("reason"))

@@ -1,5 +1,6 @@
 WITH RECURSIVE traits AS (
-    SELECT objectid, unnest(['id ' || station_id, 'code ' || nullif(stripped_code, ''), 'name ' || nullif(site_name, '')])
+    SELECT objectid,
+        unnest(['id ' || station_id, 'code ' || nullif(stripped_code, ''), 'name ' || nullif(site_name, '')])
         AS trait
     FROM entries
 ),

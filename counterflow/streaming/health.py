@@ -23,7 +23,10 @@ class StatusBoard(StreamJob):
         reading = F.struct(F.col("ts").alias("last_ts"), "message_id", bike_total().alias("last_total"))
         return (
             stream.groupBy("station_id")
-            .agg(F.max("received_at").alias("last_heard"), F.max(F.when(F.col("ts").isNotNull(), reading)).alias("latest"))
+            .agg(
+                F.max("received_at").alias("last_heard"),
+                F.max(F.when(F.col("ts").isNotNull(), reading)).alias("latest"),
+            )
             .select("station_id", "last_heard", "latest.last_ts", "latest.last_total")
         )
 
@@ -33,8 +36,9 @@ class StatusBoard(StreamJob):
     def result(self) -> DataFrame:
         """The board. Silence is judged on reading, since a counter falls silent without any message of its own."""
         board = self.board.read()
-        now = F.lit(board.agg(F.max("last_heard").cast("string")).first()[0]).cast("timestamp_ntz")
-        return board.withColumn("is_silent", seconds_between(F.col("last_heard"), now) > self.silence_hours * HOUR_SECONDS)
+        now = board.agg(F.max("last_heard")).scalar()
+        silence = seconds_between(F.col("last_heard"), now)
+        return board.withColumn("is_silent", silence > self.silence_hours * HOUR_SECONDS)
 
 
 class ReportingSessions(StreamJob):
@@ -71,6 +75,10 @@ class ReportingSessions(StreamJob):
             .withColumn("after_break", pause > DAY_SECONDS)
             .withColumn("stretch_no", F.count_if("after_break").over(by_date))
             .groupBy("station_id", "stretch_no")
-            .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("n_times").alias("n_times"))
+            .agg(
+                F.min("first_ts").alias("first_ts"),
+                F.max("last_ts").alias("last_ts"),
+                F.sum("n_times").alias("n_times"),
+            )
             .drop("stretch_no")
         )

@@ -14,7 +14,7 @@ from counterflow.operators.quantiles import with_medians
 from counterflow.sinks.tables import StoredTable, by_day
 from counterflow.streaming.job import StreamJob
 from counterflow.traffic.totals import bike_readings
-from counterflow.workspace import checkpointed
+from counterflow.workspace import staged
 
 _ENVELOPE = "message_id bigint, received_at timestamp_ntz"
 
@@ -57,7 +57,7 @@ class SurgeAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, usual: DataFrame, factor: float = 3.0, margin: float = 10.0):
         super().__init__(spark, folder)
-        self.usual, self.factor, self.margin = checkpointed(usual), factor, margin
+        self.usual, self.factor, self.margin = staged(usual), factor, margin
         schema = f"{_ENVELOPE}, station_id bigint, ts timestamp_ntz, total double, usual_total double"
         self.alerts = StoredTable(spark, f"{folder}/alerts", schema, by_day("received_at"))
 

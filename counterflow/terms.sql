@@ -112,7 +112,8 @@ csv_records AS (
 ),
 count_headers AS (
     SELECT file_id AS response_id,
-        nullif(array_to_string([title FOR title IN ['FK_STANDORT', 'DATUM', 'VELO_IN', 'VELO_OUT', 'FUSS_IN', 'FUSS_OUT']
+        nullif(array_to_string([title
+            FOR title IN ['FK_STANDORT', 'DATUM', 'VELO_IN', 'VELO_OUT', 'FUSS_IN', 'FUSS_OUT']
             IF NOT list_contains(fields, title)], ','), '') AS missing_columns
     FROM csv_lines WHERE kind = 'counts' AND is_header
 ),
@@ -145,7 +146,8 @@ valid_responses AS (
 export_cells AS (
     SELECT file_id AS export_id, line_no, title, cells[list_position(titles, title)] AS cell,
         CASE WHEN regexp_full_match(cell, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') THEN trim(cell) END AS number,
-        CASE WHEN try_cast(number AS DECIMAL(38, 18)) % 1 = 0 THEN try_cast(number::DECIMAL(38, 18) AS BIGINT) END AS whole
+        CASE WHEN try_cast(number AS DECIMAL(38, 18)) % 1 = 0
+            THEN try_cast(number::DECIMAL(38, 18) AS BIGINT) END AS whole
     FROM csv_records, unnest(list_distinct(titles)) AS names(title)
     WHERE kind = 'register' AND list_has_all(titles, ['id1', 'bezeichnung', 'richtung_out'])
 ),

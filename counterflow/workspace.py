@@ -40,8 +40,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def staged(rows: DataFrame) -> DataFrame:
     """Write `rows` to a new table in shared storage and read it back.
 
-    A checkpoint inherits its plan's size estimate, which multiplies with every join until planning
-    stalls. A written table has its true size, so loops of joins use this instead.
+    Compared with a checkpoint, the table is smaller, can be read by column and knows its true size. Loops
+    of joins need that: a checkpoint inherits its plan's size estimate, which multiplies with every join
+    until planning stalls. In return Spark never cleans the table up, so endless jobs use checkpoints.
     """
     path = run_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)

@@ -24,7 +24,9 @@ NAMES = (
     "Ölweg 🚲", "Ölweg \uff5e", "A", "", " ", None, "Long " * 12 + "Lane", 'Quay, "old"', "100%s",
 )
 DIRECTIONS = ("North", "North", "North\u2003", "South", "---", "nan", "", None)
-SOURCE_NAMES = ("y2023", "y2024", "y2025", "Y2025", "_hidden", ".dot", "../up", "a/b", "a b*[c]", "Zürich:1", "", "x" * 300)
+SOURCE_NAMES = (
+    "y2023", "y2024", "y2025", "Y2025", "_hidden", ".dot", "../up", "a/b", "a b*[c]", "Zürich:1", "", "x" * 300,
+)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -81,11 +83,14 @@ def _readings(dice):
             if nth < 3 and 100 <= hour <= 123 + nth * nth * 9 - 8 * (nth == 1):
                 measured.append((station_id, ts, nth - 1, None))
             elif dice.random() < 0.8:
-                measured.append((station_id, ts, 50 * (ts.hour == 4 * (nth % 4)) + dice.randint(0, 3), dice.choice((1, NAN))))
+                peak = 50 * (ts.hour == 4 * (nth % 4))
+                measured.append((station_id, ts, peak + dice.randint(0, 3), dice.choice((1, NAN))))
     measured += [(20, datetime(2024, 3, day), 7, 0) for day in range(1, 30)]
     measured += [(21, None, 1, 1), (22, datetime(2024, 1, 1), None, NAN), (99, datetime(2026, 2, 1), -3, -1)]
-    measured += [(23, datetime(1969, 12, 31, 23, 59, 59), 1, 2), (23, datetime(1970, 1, 1), 1, 2), (23, datetime(2099, 1, 1), 0, 2)]
-    measured += [(station_id, dice.choice((ts, ts, None)), bikes, _count(dice)) for station_id, ts, bikes, _ in measured[:5000:23]]
+    measured += [(23, datetime(1969, 12, 31, 23, 59, 59), 1, 2), (23, datetime(1970, 1, 1), 1, 2)]
+    measured += [(23, datetime(2099, 1, 1), 0, 2)]
+    for station_id, ts, bikes, _ in measured[:5000:23]:
+        measured.append((station_id, dice.choice((ts, ts, None)), bikes, _count(dice)))
 
     rows = []
     for n, (station_id, ts, *bikes) in enumerate(measured):
@@ -116,7 +121,8 @@ def _messages(dice, readings):
 def _register(dice):
     instants = (
         20230101000000, 20230601120000, 20230601120001, 20240330220015, 20240331023000, 20240331000000, 20241027020000,
-        20260101000000, 19691231235959, 99991231235959, 20230231000000, 20230101235960, 20230101240000, 20230415, 0, None,
+        20260101000000, 19691231235959, 99991231235959, 20230231000000, 20230101235960, 20230101240000,
+        20230415, 0, None,
     )
     points = [f"POINT ({x} {y})" for x in (-150, 0, 0.5, 90, 1200, 2000.0) for y in (-120, 0, 1600, 1750.1)]
     points += ["POINT (0 0)"] * 8 + ["POINT EMPTY", "POINT (1e3 5)", "POINT (1 2)\n", "point (1 2)", None]
@@ -146,7 +152,8 @@ def _register(dice):
 
 
 def _requests(dice):
-    typed = [name for name in NAMES if name is not None] + ["alder road", "Adler Road", "Ölweg", "Lone 3", "Nowhere", "B"]
+    typed = [name for name in NAMES if name is not None]
+    typed += ["alder road", "Adler Road", "Ölweg", "Lone 3", "Nowhere", "B"]
     prefixes = ("plots", "plots", "plots", "", "../x", "_p", "ü=1/2")
     rows = [(n * 2, dice.choice(prefixes), dice.choice(typed), dice.choice(DIRECTIONS[:-1])) for n in range(70)]
     return [*rows, (999, "unserved", "Nowhere", "North")]
@@ -164,9 +171,10 @@ def _manifest(dice):
 
 def _responses(dice):
     statuses = (200, 200, 200, 200, 200, 304, 399, 400, 503)
+    moments = [(2**55 + n, datetime(2026, 4, 1) + timedelta(hours=n)) for n in range(100)]
     return [
-        (response_id, datetime(2026, 4, 1), _url(max(0, dice.randrange(-6, 12))), dice.choice(statuses), _count_file(dice))
-        for response_id in dice.sample(range(2**55, 2**55 + 100), 60)
+        (response_id, served_at, _url(max(0, dice.randrange(-6, 12))), dice.choice(statuses), _count_file(dice))
+        for response_id, served_at in dice.sample(moments, 60)
     ]
 
 
@@ -205,10 +213,11 @@ def _register_file(dice, register, export_no):
         return ""
     absent = {1: "richtung_out", 2: "objectid", 3: "von"}.get(export_no)
     titles = [title for title in dice.sample(list(REGISTER_TYPES), len(REGISTER_TYPES)) if title != absent]
-    odd_numbers = ("1.0", " +2 ", "1e1", "110e-1", "1.2E1", "3.", ".5", "7d", "0x10", "1 0", "3000000000", "1e19", "1e999", "N/A")
+    odd_numbers = ("1.0", " +2 ", "1e1", "110e-1", "1.2E1", "3.", ".5", "7d", "0x10", "1 0")
+    odd_numbers += ("3000000000", "1e19", "1e999", "N/A")
     records = []
     for entry in dice.choices(register, k=25):
-        cells = {title: "" if value is None else str(value).replace("\n", "") for title, value in zip(REGISTER_TYPES, entry)}
+        cells = dict(zip(REGISTER_TYPES, ("" if value is None else str(value).strip("\n") for value in entry)))
         if dice.random() < 0.5:
             cells[dice.choice(("objectid", "id1", "id1", "velo", "korrekturfaktor"))] = dice.choice(odd_numbers)
         records.append([cells[title] for title in titles])

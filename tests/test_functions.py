@@ -26,8 +26,8 @@ def test_only_a_missing_direction_is_renamed(spark):
 
 
 def test_whole_numbers(spark):
-    cases = {"7": 7, " +7.0 ": 7, "1e2": 100, "100e-2": 1, "-0.0": 0, ".5e1": 5, "3.": 3, "9223372036854775807": 2**63 - 1}
-    rejected = ("7d", "7.5", "7.00000000000000000000001", "1e-40", "9223372036854775808", "1e99999999999", ".", "", "\t7", None)
+    cases = {"7": 7, " +7.0 ": 7, "1e2": 100, "100e-2": 1, "-0.0": 0, ".5e1": 5, "3.": 3, str(2**63 - 1): 2**63 - 1}
+    rejected = ("7d", "7.5", "7.00000000000000000000001", "1e-40", str(2**63), "1e99999999999", ".", "", "\t7", None)
     assert_maps(spark, numbers.parse_whole_number, cases | dict.fromkeys(rejected))
 
 
@@ -43,12 +43,14 @@ def test_sorted_unique_ids(spark):
 
 def test_reading_times_are_strict_and_never_shifted(spark):
     accepted = {"2024-03-31T02:30": at("2024-03-31 02:30"), "2024-02-29 23:59:59": at("2024-02-29 23:59:59")}
-    rejected = ("2023-02-29T00:00", "2024-01-01T24:00", "2024-01-01", "2024-01-01T00:00Z", "2024-01-01T00:00\n", "now", None)
+    impossible = ("2023-02-29T00:00", "2024-01-01T24:00")
+    rejected = (*impossible, "2024-01-01", "2024-01-01T00:00Z", "2024-01-01T00:00\n", "now", None)
     assert_maps(spark, clock.parse_timestamp, accepted | dict.fromkeys(rejected))
 
 
 def test_register_times(spark):
-    rejected = dict.fromkeys((20230231000000, 20230101235960, 20230415, 99999999999999, 120240101000000, -20240101000000))
+    impossible = (20230231000000, 20230101235960, 99999999999999)
+    rejected = dict.fromkeys((*impossible, 20230415, 120240101000000, -20240101000000))
     assert_maps(spark, clock.parse_digit_time, {20240331023000: at("2024-03-31 02:30"), **rejected}, "bigint")
 
 
@@ -71,12 +73,13 @@ def test_mapping_lines_pad_by_code_point_and_never_cut(spark):
 
 
 def test_labels(spark):
-    keys = applied(spark, lambda station: labels.station_labels(station, F.lit("web"))["object_key"], [1234567], "bigint")
+    keys = applied(spark, lambda value: labels.station_labels(value, F.lit("web"))["object_key"], [1234567], "bigint")
     assert keys == ["web/station_1234567.png"]
 
 
 def test_path_safe_names_stay_distinct_visible_and_inside_their_folder(spark):
-    names = ["counts_2024-v1.2", "../x", "a/b", "a%2Fb", "_x", ".x", "a*", "a b", "a+b", "Zürich", "", "y" * 400, "y" * 401]
+    names = ["counts_2024-v1.2", "../x", "a/b", "a%2Fb", "_x", ".x", "a*", "a b", "a+b", "Zürich", ""]
+    names += ["y" * 400, "y" * 401]
     safe = applied(spark, text.path_safe, names)
     assert safe[0] == names[0]
     assert len(set(safe)) == len(names)

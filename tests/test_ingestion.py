@@ -32,7 +32,10 @@ def manifest(spark, publisher):
 
 
 def test_a_dynamic_entry_takes_the_place_of_the_static_one(spark):
-    tiers = {"dynamic": {2026: "file:///d26", 2024: "file:///d24"}, "static": {2025: "file:///s25", 2024: "file:///s24"}}
+    tiers = {
+        "dynamic": {2026: "file:///d26", 2024: "file:///d24"},
+        "static": {2025: "file:///s25", 2024: "file:///s24"},
+    }
     sources = ordered_sources(manifest_from_config(spark, tiers))
     assert rows(sources, "source_ordinal", "url") == [(0, "file:///s25"), (1, "file:///d24"), (2, "file:///d26")]
     assert manifest_from_config(spark, {"static": None}).isEmpty()
@@ -83,7 +86,7 @@ def test_a_retry_fetches_only_what_has_not_landed(manifest, publisher, tmp_path)
     assert (folder / "files" / "closed.csv").read_text() == HEADER + "1,,5\n"
 
 
-def test_a_refresh_replaces_keeps_or_empties_a_dynamic_source_and_touches_no_other(spark, manifest, publisher, tmp_path):
+def test_a_refresh_replaces_keeps_or_empties_only_dynamic_sources(spark, manifest, publisher, tmp_path):
     store = SourceStore(spark, str(tmp_path / "store"))
     ingestion.refresh_sources(manifest, store, TIERS)
     closed_files = data_files(tmp_path / "store" / "folder=closed")

@@ -109,7 +109,8 @@ def test_the_trend_model_recovers_known_effects_across_a_handover(spark):
     points += [(4, ts, bikes(day, 0)) for day, ts in days[:364]]
     sites = [(1, "Long", "N"), (2, "Long", "N"), (2, "Long", "N"), (3, "No weekends", "N"), (4, "Short", "N")]
     register = table_of(spark, sites, "station_id bigint, site_name string, direction_out string")
-    [(*site, n_days, yearly, weekend, amplitude, rmse)] = rows(series_fits.site_trends(readings_from(spark, points), register))
+    trends = series_fits.site_trends(readings_from(spark, points), register)
+    [(*site, n_days, yearly, weekend, amplitude, rmse)] = rows(trends)
     assert (*site, n_days) == ("Long", "N", 700)
     assert (yearly, weekend, amplitude, rmse) == pytest.approx((1.1, 0.6, 0.5, 0.05), abs=1e-3)
 
@@ -182,7 +183,8 @@ def test_usage_clusters_are_tight_converged_and_independent_of_layout(sample):
 
 def test_fewer_distinct_profiles_than_clusters(spark):
     peaks = {1: 8, 2: 17, 3: 8}
-    points = [(n, at("2024-01-08") + timedelta(hours=h), n * (1 + (h == peak))) for n, peak in peaks.items() for h in range(24)]
+    monday = [at("2024-01-08") + timedelta(hours=hour) for hour in range(24)]
+    points = [(n, ts, n * (1 + (ts.hour == peak))) for n, peak in peaks.items() for ts in monday]
     counters, _ = usage_clusters(readings_from(spark, [*points, (4, "2024-01-08", 5), (5, None, None)]))
     assert_close(rows(counters), [(1, 8, 1, 0.0), (2, 17, 2, 0.0), (3, 8, 1, 0.0)])
 

@@ -27,7 +27,8 @@ def dice():
 
 @pytest.fixture
 def skewed(dice):
-    return [(dice.choice((0, 0, dice.randrange(8))), place, dice.randrange(-20, 60)) for place in dice.sample(range(9999), 500)]
+    places = dice.sample(range(9999), 500)
+    return [(dice.choice((0, 0, dice.randrange(8))), place, dice.randrange(-20, 60)) for place in places]
 
 
 def grouped(records):
@@ -72,7 +73,7 @@ def test_medians_are_exact_whether_or_not_groups_are_sliced(spark, spread_out, s
 def test_percentiles_pick_the_place_rounded_up(spark, spread_out, skewed):
     histogram = table_of(spark, skewed, "key int, place int, value int").groupBy("key", "value").count()
     ordered = {key: sorted(value for _, value in members) for key, members in grouped(skewed).items()}
-    expected = [(key, *(values[ceil(len(values) * p / 100) - 1] for p in (1, 50, 95))) for key, values in ordered.items()]
+    expected = [(key, *(own[ceil(len(own) * p / 100) - 1] for p in (1, 50, 95))) for key, own in ordered.items()]
     assert rows(exact_percentiles(histogram, ["key"], "value", {"a": 1, "b": 50, "c": 95})) == expected
 
 
@@ -114,7 +115,8 @@ def test_nearest_targets_are_exact_around_a_crowd(spark, dice):
     spots += [(float(dice.randrange(-300, 300)), float(dice.randrange(-300, 300))) for _ in range(60)]
     targets = [(target_id, *spot) for target_id, spot in enumerate(dice.sample(spots, 200))]
     size = spatial.cell_size_for(100)
-    searches = spatial.in_cells(table_of(spark, list(set(spots)), "x double, y double"), size, spatial.offsets_within(1))
+    points = table_of(spark, list(set(spots)), "x double, y double")
+    searches = spatial.in_cells(points, size, spatial.offsets_within(1))
     found = spatial.nearest_targets(
         searches, table_of(spark, targets, "target_id int, x double, y double"), 3, 100, size, targets_per_cell=10
     )
@@ -143,7 +145,7 @@ def test_near_matches_miss_no_pair(spark, dice):
             word = word[:place] + dice.choice(("", *letters)) + word[place + dice.randint(0, 1) :]
         return word
 
-    known = {"".join(dice.choices(letters, k=length)) for length in (0, 1, 2, 3, 5, 15, 16, 17, 33, 50) for _ in range(3)}
+    known = {"".join(dice.choices(letters, k=length)) for length in (0, 1, 2, 3, 5, 15, 16, 17, 33, 50) * 3}
     typed = {misspelt(word) for word in sorted(known) for _ in range(12)}
     expected = [(a, b, edits) for a, b in product(typed, known) if (edits := edit_distance(a, b)) <= 2]
     tables = (table_of(spark, [(word,) for word in words], "word string") for words in (typed, known))
@@ -158,7 +160,8 @@ def instants(dice):
 
 @pytest.fixture
 def periods(dice, instants):
-    return [(n, dice.choice("aab"), dice.randrange(4), dice.choice(instants), dice.choice([*instants, None])) for n in range(60)]
+    ends = [*instants, None]
+    return [(n, dice.choice("aab"), dice.randrange(4), dice.choice(instants), dice.choice(ends)) for n in range(60)]
 
 
 PERIOD_SCHEMA = "row_id int, key string, owner int, valid_from timestamp_ntz, valid_to timestamp_ntz"
@@ -184,6 +187,7 @@ def test_events_get_the_greatest_entry_in_force(spark, periods, instants):
     found = {tuple(group): n for *group, n in rows(pieces.groupBy("key", "reading_date", "entry").sum("n"))}
 
     def in_force(key, ts):
-        return max((n for n, own, _, start, end in periods if own == key and start <= ts < (end or FOREVER)), default=None)
+        holding = [n for n, own, _, start, end in periods if own == key and start <= ts < (end or FOREVER)]
+        return max(holding, default=None)
 
     assert found == Counter((key, ts.date(), in_force(key, ts)) for key, ts in events)

@@ -27,6 +27,14 @@ def test_a_dense_counter_is_spread_over_files_that_continue_each_other(spark, re
     assert [ts for part in parts for ts in pq.ParquetFile(part).read()["ts"].to_pylist()] == [*sorted(times), None]
 
 
+def test_series_can_be_published_as_csv(spark, tmp_path):
+    report = ReportFolder(spark, str(tmp_path), series_format="csv")
+    points = [(1, None, 2), (1, at("2024-03-31 02:30:15"), 0.25), (-2, at("2024-01-01"), -1)]
+    report.write_series(readings_from(spark, points))
+    assert set(rows(report.series(), "station_id", "ts", "total")) == set(points)
+    assert all(name.endswith(".csv") for name in data_files(tmp_path))
+
+
 def test_the_index_is_stored_in_order_of_first_appearance(spark, spread_out, report, tmp_path):
     ids = [n * 37 % 23 for n in range(23)]
     publishing.publish(readings_from(spark, [(station_id, None, None) for station_id in ids * 2]), report)
@@ -69,7 +77,8 @@ def test_resuming_keeps_finished_series_and_redoes_partial_stale_and_absent_ones
 
 
 def test_a_report_that_loses_its_counters_gets_an_empty_index(spark, report, tmp_path, caplog):
-    register = table_of(spark, [(1, "Alder Road", "North")], "station_id bigint, site_name string, direction_out string")
+    entries = [(1, "Alder Road", "North")]
+    register = table_of(spark, entries, "station_id bigint, site_name string, direction_out string")
     readings = readings_from(spark, [(1, "2024-01-01", 1)])
     for name, expected in (("Alder Road", ["west/station_1.png"]), ("Gone", [])):
         asked = [("east", "Alder Road", "North"), ("west", name, "North")]

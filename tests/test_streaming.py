@@ -2,7 +2,6 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from counterflow.plain_sql import plain_sql
 from counterflow.sources import tables

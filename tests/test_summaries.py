@@ -66,7 +66,8 @@ def test_the_audit_sample_is_complete_unbiased_and_repeatable(spark, folder, bik
     for station_id, points in bike_points.items():
         drawn = sorted({row[2] for row in found if row[0] == station_id})
         assert len(drawn) == min(20, len(points))
-        expected = [(station_id, n, row_no, *points[row_no], len(points) / len(drawn)) for n, row_no in enumerate(drawn, 1)]
+        weight = len(points) / len(drawn)
+        expected = [(station_id, n, row_no, *points[row_no], weight) for n, row_no in enumerate(drawn, start=1)]
         assert [row for row in found if row[0] == station_id] == expected
         middle = sorted(points)[len(points) // 2]
         from_lower_half += [row_no < middle for row_no in drawn if len(points) > 40]
