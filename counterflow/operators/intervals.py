@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from counterflow.functions.clock import at_hour, date_of, to_seconds
 from counterflow.operators.joins import lookup_join
-from counterflow.session import shuffle_partitions
+from counterflow.operators.sizing import task_count
 from counterflow.workspace import checkpointed
 
 # 2**38 seconds after 1970 lies beyond the year 9999.
@@ -123,7 +123,7 @@ def _enclosing_blocks(rows: DataFrame, instant: str) -> DataFrame:
 
 def _at_every_level(rows: DataFrame) -> DataFrame:
     """One copy of each row per block size, with the rows dealt out first since the work multiplies here."""
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession))
+    spread = rows.repartition(task_count(rows))
     return spread.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL))))
 
 

@@ -1,21 +1,17 @@
 """Joining a large, skewed table to a lookup table whose size is not known in advance."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from counterflow.operators.sizing import broadcast_limit, measured_bytes, planned_bytes
 from counterflow.workspace import checkpointed
 
 ROWS_PER_SALT = 200_000
 MOST_SALTED_KEYS = 100_000
 STREAM_SALTS = 16
 
-_FIELD_BYTES = 16
-_UNIT_BYTES = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
-
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `facts` to a table with few rows per key (inner, left, left_semi or left_anti).
@@ -24,10 +20,10 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     of its input files already show that it fits, it is computed and measured. If it really is too large,
     both sides are shuffled, with hot keys salted.
     """
-    limit = _broadcast_limit(lookup.sparkSession)
-    if _planned_bytes(lookup) > limit:
+    limit = broadcast_limit(lookup.sparkSession)
+    if planned_bytes(lookup) > limit:
         lookup = checkpointed(lookup)
-        if _measured_bytes(lookup) > limit:
+        if measured_bytes(lookup) > limit:
             return salted_join(facts, lookup, on, how)
     return facts.join(F.broadcast(lookup), list(on), how)
 
@@ -66,22 +62,3 @@ def salted_join(
     spread = facts.withColumn("_salt", F.spark_partition_id() % n_salts).drop("_salts")
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).drop("_salts")
     return spread.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
-
-
-def _planned_bytes(rows: DataFrame) -> int:
-    """The size by which Spark chooses a join, as `explain("cost")` prints it."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def _measured_bytes(rows: DataFrame) -> int:
-    row_bytes = F.lit(_FIELD_BYTES * len(rows.columns))
-    for field in rows.schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting).groups()
-    return int(amount) * _UNIT_BYTES[unit]

@@ -11,7 +11,7 @@ from counterflow.functions.numbers import share
 from counterflow.operators.joins import lookup_join
 from counterflow.quality.coverage import reading_gaps
 from counterflow.quality.sensors import spikes, stuck_runs
-from counterflow.sources.count_files import VALID, scan_strictly
+from counterflow.sources.count_files import VALID, check_files
 from counterflow.sources.csv_files import from_bodies
 from counterflow.sources.manifest import active_sources
 from counterflow.sources.recordings import succeeded
@@ -23,11 +23,11 @@ def source_freshness(manifest: DataFrame, responses: DataFrame) -> DataFrame:
     A refresh keeps the old rows of a failing source, so reports go stale without an error. `state`
     shows it: `ok`, `failing` or `never_loaded`.
     """
-    scan = scan_strictly(from_bodies(responses.where(succeeded()), "response_id"))
+    verdicts, readings = check_files(from_bodies(responses.where(succeeded()), "response_id"))
     answers = responses.select("response_id", "url", "served_at")
-    newest = scan.readings.groupBy("response_id").agg(F.max("ts").alias("newest_reading"))
+    newest = readings.groupBy("response_id").agg(F.max("ts").alias("newest_reading"))
     last_valid = (
-        answers.join(scan.verdicts.where(F.col("verdict") == VALID), "response_id", "left_semi")
+        answers.join(verdicts.where(F.col("verdict") == VALID), "response_id", "left_semi")
         .join(newest, "response_id", "left")
         .groupBy("url")
         .agg(F.max(F.struct("response_id", "served_at", "newest_reading")).alias("valid"))

@@ -10,6 +10,7 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # Applied only where neither the cluster nor the caller has chosen a value.
@@ -28,11 +29,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width. Steps that cost per file ask for it, or Spark would merge their small tasks."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for one step and then give the caller's session back as it was."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from counterflow.functions.counts import bike_total
 from counterflow.functions.labels import DEFAULT_PREFIX, PAGE_TITLE, station_labels
 from counterflow.functions.text import path_safe
-from counterflow.session import shuffle_partitions
+from counterflow.operators.sizing import task_count
 from counterflow.sinks.tables import create_if_absent, read_partitioned, replacing_partitions
 
 SERIES_FORMATS = {"parquet": {"format": "parquet"}, "csv": {"format": "csv", "header": True}}
@@ -51,7 +51,7 @@ class ReportFolder:
         order = ["station_id", F.asc_nulls_last("ts"), "total"]
         points = (
             readings.select("station_id", "ts", bike_total().alias("total"), "row_no")
-            .repartitionByRange(shuffle_partitions(self.spark), *order, "row_no")
+            .repartitionByRange(task_count(readings), *order, "row_no")
             .select("station_id", "ts", "total", F.lit(run_no).alias("written_in_run"))
             .sortWithinPartitions(*order)
         )
@@ -71,7 +71,7 @@ class ReportFolder:
         lines = (
             entries.unionByName(blanks.select("report_prefix", F.lit(0).alias("position"), F.lit("").alias("line")))
             .select(path_safe("report_prefix").alias("report"), "position", "line")
-            .repartitionByRange(shuffle_partitions(self.spark), "report", "position")
+            .repartitionByRange(task_count(counters), "report", "position")
             .sortWithinPartitions("report", "position")
         )
         replacing_partitions(lines.drop("position"), "report").text(self.shared_indexes_path)

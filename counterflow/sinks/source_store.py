@@ -7,7 +7,7 @@ from counterflow.functions.counts import READING_SCHEMA
 from counterflow.functions.numbers import whole_quotient
 from counterflow.functions.text import path_safe
 from counterflow.operators.joins import lookup_join
-from counterflow.session import shuffle_partitions
+from counterflow.operators.sizing import task_count
 from counterflow.sinks.tables import create_if_absent, read_partitioned, replacing_partitions
 
 _LINES_PER_FILE = 500_000
@@ -30,7 +30,7 @@ class SourceStore:
         versions = versions.select(self.source, "response_id", path_safe(self.source).alias("folder"))
         rows = lookup_join(readings, versions, ["response_id"]).unionByName(versions, allowMissingColumns=True)
         chunk = whole_quotient(F.zeroifnull("line_no"), _LINES_PER_FILE)
-        spread = rows.repartition(shuffle_partitions(self.spark), "folder", chunk)
+        spread = rows.repartition(task_count(readings), "folder", chunk)
         replacing_partitions(spread, "folder").parquet(self.path)
 
     def read(self) -> tuple[DataFrame, DataFrame]:

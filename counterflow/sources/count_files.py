@@ -1,6 +1,5 @@
 """Count files: typing their records, judging them and comparing their versions."""
 
-from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -23,14 +22,6 @@ _STATION_ID = r"\A-?\d{1,18}\z"
 _COUNT = r"\A-?\d+(\.\d+)?\z"
 
 
-@dataclass(frozen=True)
-class CountScan:
-    """The outcome of a strict read: a verdict for every file and the readings of the valid ones."""
-
-    verdicts: DataFrame
-    readings: DataFrame
-
-
 def bind_count_columns(files: CsvFiles) -> tuple[DataFrame, DataFrame]:
     """The layout of each file and its records as text, under the library's column names."""
     layouts, texts = bind_columns(files, list(PUBLISHED_NAMES), required=list(PUBLISHED_NAMES))
@@ -50,11 +41,11 @@ def validate(files: CsvFiles) -> DataFrame:
     return _verdicts(files.key, *typed_records(files))
 
 
-def scan_strictly(files: CsvFiles, ids: DataFrame | None = None) -> CountScan:
-    """Parse and check every record once, now, and offer the readings of the files without a fault.
+def check_files(files: CsvFiles, ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Parse every record once, now. Returns a verdict per file and the good records of all files.
 
-    Given a table of distinct `ids`, good records of other counters are dropped as soon as they are
-    checked. A bad one still rejects its file.
+    Given a table of distinct `ids`, records of other counters are dropped as soon as they are checked. A
+    bad one still counts against its file.
     """
     layouts, records = typed_records(files)
     if ids is not None:
@@ -62,15 +53,15 @@ def scan_strictly(files: CsvFiles, ids: DataFrame | None = None) -> CountScan:
         records = marked.where(F.col("wanted") | F.col("reason").isNotNull()).select(*records.columns)
     records = checkpointed(records.drop("raw_line"))
     verdicts = checkpointed(_verdicts(files.key, layouts, records).drop("n_records"))
-    rejected = verdicts.where(F.col("verdict") != VALID).select(files.key)
-    return CountScan(verdicts, lookup_join(records.drop("reason"), rejected, [files.key], "left_anti"))
+    return verdicts, records.where(F.col("reason").isNull()).drop("reason")
 
 
 def read_count_files(files: CsvFiles) -> DataFrame:
     """The readings of all valid files. A file with any fault is left out whole and reported."""
-    scan = scan_strictly(files)
-    warn_about(scan.verdicts.where(F.col("verdict") != VALID), "Rejected count file")
-    return scan.readings
+    verdicts, readings = check_files(files)
+    rejected = verdicts.where(F.col("verdict") != VALID)
+    warn_about(rejected, "Rejected count file")
+    return lookup_join(readings, rejected.select(files.key), [files.key], "left_anti")
 
 
 def revision_diff(files: CsvFiles, origins: DataFrame) -> DataFrame:
@@ -79,8 +70,8 @@ def revision_diff(files: CsvFiles, origins: DataFrame) -> DataFrame:
     `files` are keyed by `response_id`, and `origins` gives the `url` of each. Values are compared after
     typing, so notation, quoting and column order make no difference.
     """
-    scan = scan_strictly(files)
-    versions = origins.select("response_id", "url").join(scan.verdicts.where(F.col("verdict") == VALID), "response_id")
+    verdicts, readings = check_files(files)
+    versions = origins.select("response_id", "url").join(verdicts.where(F.col("verdict") == VALID), "response_id")
     pair = ["response_id", "previous_response_id"]
     steps = (
         with_preceding(versions, ["response_id"], ["url"], maxima={"previous_response_id": F.col("response_id")})
@@ -89,7 +80,7 @@ def revision_diff(files: CsvFiles, origins: DataFrame) -> DataFrame:
     )
     # A version takes part in up to two comparisons: as the new side of one and the old side of the next.
     roles = steps.select(*pair, F.explode(F.array(*pair)).alias("version"))
-    timed = scan.readings.where(F.col("ts").isNotNull()).withColumnRenamed("response_id", "version")
+    timed = readings.where(F.col("ts").isNotNull()).withColumnRenamed("response_id", "version")
     key = [*pair, "station_id", "ts"]
     last_lines = latest_per_key(lookup_join(timed, roles, ["version"]), [*key, "version"], "line_no", COUNTS)
 

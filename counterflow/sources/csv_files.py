@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from counterflow.functions.numbers import whole_quotient
 from counterflow.functions.text import null_if_missing
 from counterflow.operators.joins import lookup_join
+from counterflow.operators.sizing import task_count
 from counterflow.workspace import checkpointed
 
 _LINES_PER_CHUNK = 1000
@@ -51,7 +52,7 @@ def from_bodies(bodies: DataFrame, key: str) -> CsvFiles:
         .select(key, "header_no", F.posexplode(F.split("body", _LINE_END)).alias("offset", "line"))
         .where((F.col("offset") >= F.col("header_no")) & (F.col("line") != ""))
         .select(key, (F.col("offset") + 1).cast("bigint").alias("line_no"), "line")
-        .repartition(key, whole_quotient(F.col("line_no"), _LINES_PER_CHUNK))
+        .repartition(task_count(bodies), key, whole_quotient(F.col("line_no"), _LINES_PER_CHUNK))
     )
     return CsvFiles(key, bodies.select(key, F.nullif(header, F.lit("")).alias("header")), records)
 

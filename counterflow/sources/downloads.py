@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from counterflow.functions.text import path_safe
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.ordering import with_row_number
-from counterflow.session import shuffle_partitions
+from counterflow.operators.sizing import task_count
 from counterflow.sources import csv_files, landing
 from counterflow.sources.csv_files import CsvFiles
 from counterflow.sources.recordings import succeeded
@@ -25,7 +25,7 @@ def download(sources: DataFrame, folder: str, recorded: DataFrame | None = None)
     """
     if recorded is None:
         fetch = _per_file(lambda url, name: landing.land_url(url, folder, name), http_status="int", n_bytes="bigint")
-        spread = sources.repartition(shuffle_partitions(sources.sparkSession), "source_name")
+        spread = sources.repartition(task_count(sources), "source_name")
         done = spread.withColumns({"done": fetch("url", _file_name()), "response_id": F.lit(None).cast("bigint")})
         return checkpointed(done.select(*sources.columns, "done.http_status", "response_id", "done.n_bytes"))
 
@@ -42,7 +42,7 @@ def download(sources: DataFrame, folder: str, recorded: DataFrame | None = None)
 def describe_landed(sources: DataFrame, folder: str) -> DataFrame:
     """Add `n_bytes` and `sha256` of the file that now lies under each `source_name`; null if none does."""
     describe = _per_file(lambda name: landing.size_and_digest(folder, name), n_bytes="bigint", sha256="string")
-    spread = sources.repartition(shuffle_partitions(sources.sparkSession), "source_name")
+    spread = sources.repartition(task_count(sources), "source_name")
     return checkpointed(spread.withColumn("file", describe(_file_name())).select(*sources.columns, "file.*"))
 
 

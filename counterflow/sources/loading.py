@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from counterflow.operators.joins import lookup_join
 from counterflow.sinks.notices import warn_about
-from counterflow.sources.count_files import VALID, scan_strictly
+from counterflow.sources.count_files import VALID, check_files
 from counterflow.sources.downloads import fetch_files
 from counterflow.sources.recordings import succeeded
 from counterflow.workspace import checkpointed
@@ -16,21 +16,21 @@ def read_sources(
 ) -> tuple[DataFrame, DataFrame]:
     """Fetch and check every source, and report each that fails or is no valid count file.
 
-    Returns the remaining sources with their `response_id`, and the readings by `response_id`. A url that
-    several sources share is fetched and parsed once.
+    Returns the remaining sources, and readings to join to them on `response_id`. A url that several
+    sources share is fetched and parsed once.
     """
     answers, files = fetch_files(sources, recorded)
-    scan = scan_strictly(files, ids)
+    verdicts, readings = check_files(files, ids)
     verdict = (
         F.when(F.col("http_status").isNull(), "no_response")
         .when(~succeeded(), "http_error")
         .otherwise(F.coalesce("verdict", F.lit("empty")))
     )
-    outcomes = answers.join(scan.verdicts, "response_id", "left")
+    outcomes = answers.join(verdicts, "response_id", "left")
     judged = checkpointed(lookup_join(sources, outcomes, ["url"], "left").withColumn("verdict", verdict))
     details = ("source_name", "url", "verdict", "http_status", "missing_columns", "first_bad_line")
     warn_about(judged.where(F.col("verdict") != VALID).select(*details), "Skipped source")
-    return judged.where(F.col("verdict") == VALID).select(*sources.columns, "response_id"), scan.readings
+    return judged.where(F.col("verdict") == VALID).select(*sources.columns, "response_id"), readings
 
 
 def load_counts(sources: DataFrame, ids: DataFrame | None = None, recorded: DataFrame | None = None) -> DataFrame:

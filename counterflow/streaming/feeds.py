@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from counterflow.sinks.notices import warn_about
 from counterflow.sinks.source_store import SourceStore
-from counterflow.sources.count_files import VALID, scan_strictly
+from counterflow.sources.count_files import VALID, check_files
 from counterflow.sources.csv_files import from_bodies
 from counterflow.sources.recordings import succeeded
 from counterflow.streaming.job import StreamJob
@@ -20,16 +20,16 @@ class FeedMirror(StreamJob):
         self.mirror = SourceStore(spark, f"{folder}/readings", source="url")
 
     def store(self, batch: DataFrame) -> None:
-        scan = scan_strictly(from_bodies(batch.where(succeeded()), "response_id"))
+        verdicts, readings = check_files(from_bodies(batch.where(succeeded()), "response_id"))
         answers = batch.select("response_id", "url", "http_status")
-        judged = checkpointed(answers.join(scan.verdicts, "response_id", "left").fillna({"verdict": "http_error"}))
+        judged = checkpointed(answers.join(verdicts, "response_id", "left").fillna({"verdict": "http_error"}))
         is_valid = F.col("verdict") == VALID
         warn_about(judged.where(~is_valid), "Rejected count file")
 
         newest = judged.where(is_valid).groupBy("url").agg(F.max("response_id").alias("response_id"))
         held, _ = self.mirror.read()
         is_outdated = (newest.url == held.url) & (newest.response_id <= held.response_id)
-        self.mirror.replace(checkpointed(newest.join(held, is_outdated, "left_anti")), scan.readings)
+        self.mirror.replace(checkpointed(newest.join(held, is_outdated, "left_anti")), readings)
 
     def result(self) -> DataFrame:
         _, readings = self.mirror.read()

@@ -31,10 +31,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's current output, read from storage."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, every: str | None = None, n_partitions: int | None = None) -> StreamingQuery:
         """Follow `stream` with a batch `every` interval, or by default work off what is there and stop.
 
-        Unless the session chooses a state store, state is kept in RocksDB, where it may outgrow memory.
+        State is split into `n_partitions`, one per core by default; the first start fixes that number.
+        Unless the session chooses a state store it is kept in RocksDB, where it may outgrow memory.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
@@ -44,7 +45,11 @@ class StreamJob(ABC):
             .foreachBatch(lambda batch, _batch_id: self.store(batch))
             .trigger(**trigger)
         )
-        with temporary_settings(self.spark, {_STATE_STORE: self.spark.conf.get(_STATE_STORE, _ROCKSDB)}):
+        settings = {
+            _STATE_STORE: self.spark.conf.get(_STATE_STORE, _ROCKSDB),
+            "spark.sql.shuffle.partitions": str(n_partitions or self.spark.sparkContext.defaultParallelism),
+        }
+        with temporary_settings(self.spark, settings):
             return writer.start()
 
     def backfill(self, history: DataFrame, arrival: str, n_deliveries: int = 3) -> DataFrame:
