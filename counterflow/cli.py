@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from counterflow.catalog import ready_made_queries
 from counterflow.functions.labels import DEFAULT_PREFIX, PAGE_TITLE
-from counterflow.plans import ingestion, publishing
+from counterflow.plans import charts, ingestion, publishing
 from counterflow.session import build_session
 from counterflow.sinks.reports import SERIES_FORMATS
 from counterflow.sinks.source_store import SourceStore
@@ -50,6 +50,8 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.title,
         options.format,
     )
+    if options.charts:
+        charts.publish_charts(report)
     return report.index().orderBy("position")
 
 
@@ -81,6 +83,14 @@ def _manifest(spark: SparkSession, path: str) -> DataFrame:
     return manifest_from_config(spark, yaml.safe_load(Path(path).read_text(encoding="utf-8"))["data_sources"])
 
 
+def _site(text: str) -> tuple[str, str]:
+    """Name and direction share one argument, because the direction `---` alone would look like an option."""
+    name, bar, direction = text.rpartition("|")
+    if not bar:
+        raise argparse.ArgumentTypeError(f"expected NAME|DIRECTION, not {text!r}")
+    return name, direction
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="counterflow", description="Bicycle and pedestrian counter analytics.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -101,11 +111,12 @@ def _parser() -> argparse.ArgumentParser:
     for has_tiers in (fetch, refresh):
         has_tiers.add_argument("--tier", action="append", choices=TIERS, help="may be repeated; default: dynamic")
 
-    report.add_argument("--site", action="append", nargs=2, required=True, metavar=("NAME", "DIRECTION"))
+    report.add_argument("--site", action="append", type=_site, required=True, metavar="NAME|DIRECTION")
     report.add_argument("--output", required=True, help="folder or bucket to publish to")
     report.add_argument("--prefix", default=DEFAULT_PREFIX, help="folder of the report within the output")
     report.add_argument("--title", default=PAGE_TITLE, help="page title in the index")
     report.add_argument("--format", default="parquet", choices=SERIES_FORMATS, help="file format of the series")
+    report.add_argument("--charts", action="store_true", help="also write a chart per counter and index.html")
     fetch.add_argument("--landing", required=True, help="folder for the files, shared by all executors")
     refresh.add_argument("--store", required=True, help="folder of the table")
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="see the list command")

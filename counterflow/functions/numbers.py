@@ -13,7 +13,7 @@ def parse_whole_number(text: Column, data_type: str = "bigint") -> Column:
     Wholeness is decided on the digits, because a cast would round `7.5` and accept `7d`.
     """
     whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, group) for group in (1, 2, 3))
-    last_digit_place = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    last_digit_place = F.length(F.regexp_replace(F.concat(whole, fraction), r"0+\z", ""))
     shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int"))
     is_whole = (last_digit_place == 0) | (last_digit_place - F.length(whole) <= shift)
     return F.when(text.rlike(_NUMBER) & is_whole, text.try_cast("decimal(38,0)").try_cast(data_type))

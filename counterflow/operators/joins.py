@@ -12,16 +12,18 @@ ROWS_PER_SALT = 200_000
 MOST_SALTED_KEYS = 100_000
 STREAM_SALTS = 16
 
+_COMPRESSION_MARGIN = 10
+
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `facts` to a table with few rows per key (inner, left, left_semi or left_anti).
 
-    A lookup is broadcast only within the session's `spark.sql.autoBroadcastJoinThreshold`. Unless the sizes
-    of its input files already show that it fits, it is computed and measured. If it really is too large,
+    A lookup is broadcast only within the session's `spark.sql.autoBroadcastJoinThreshold`. Unless its
+    input files are smaller than a tenth of that, it is computed and measured first. If it is too large,
     both sides are shuffled, with hot keys salted.
     """
     limit = broadcast_limit(lookup.sparkSession)
-    if planned_bytes(lookup) > limit:
+    if planned_bytes(lookup) * _COMPRESSION_MARGIN > limit:
         lookup = checkpointed(lookup)
         if measured_bytes(lookup) > limit:
             return salted_join(facts, lookup, on, how)

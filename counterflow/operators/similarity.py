@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 MAX_EDITS = 2
 
-_N_PIECES = 16
+_PIECE_LENGTH = 2
+_MOST_PIECES = 64
 
 
 def near_matches(typed: DataFrame, known: DataFrame) -> DataFrame:
     """Pair two one-column tables of texts, giving `typed`, `known` and their edit `distance`.
 
-    A known text is cut into 16 pieces. Two edits spoil at most two of them, so the other 14 occur
-    unchanged in the typed text, moved by at most one place per edit. Both sides are joined on a hash of
-    those 14 pieces and only the matches are measured. The number of keys per text is fixed, whatever
-    its length, and texts that merely share a word such as "strasse" never meet.
+    A known text is cut into pieces of two letters, or into 64 pieces if it is very long. Two edits spoil
+    at most two of them, so all others occur unchanged in the typed text, moved by at most one place per
+    edit. Both sides are joined on a hash of those other pieces and only the matches are measured. Texts
+    that merely share a word such as "strasse", or a long standard suffix, never meet.
     """
     one_edit = (-1, 0, 1)
     typed_keys = _signatures(typed.toDF("typed").distinct(), "typed", list(product(one_edit, one_edit)))
@@ -31,9 +32,11 @@ def _signatures(texts: DataFrame, column: str, growths: list[tuple[int, int]]) -
     text, first, second = F.col(column), F.col("first"), F.col("second")
     middle_shift = F.col("growth")[0]
     tail_shift = middle_shift + F.col("growth")[1]
+    known_length, n_pieces = F.col("known_length"), F.col("n_pieces")
+    n_short_pieces = F.greatest(F.ceil(known_length / _PIECE_LENGTH), F.lit(MAX_EDITS))
 
     def start_of(piece: Column) -> Column:
-        return F.floor(piece * F.col("known_length") / _N_PIECES)
+        return F.floor(piece * known_length / n_pieces)
 
     head = F.substr(text, F.lit(1), start_of(first))
     middle = F.substr(text, start_of(first + 1) + middle_shift + 1, start_of(second) - start_of(first + 1))
@@ -41,7 +44,8 @@ def _signatures(texts: DataFrame, column: str, growths: list[tuple[int, int]]) -
     return (
         texts.withColumn("growth", F.explode(F.array(*(F.lit(list(growth)) for growth in growths))))
         .withColumn("known_length", (F.length(text) - tail_shift).cast("bigint"))
-        .withColumn("second", F.explode(F.sequence(F.lit(1), F.lit(_N_PIECES - 1))))
+        .withColumn("n_pieces", F.least(n_short_pieces, F.lit(_MOST_PIECES)))
+        .withColumn("second", F.explode(F.sequence(F.lit(1), n_pieces - 1)))
         .withColumn("first", F.explode(F.sequence(F.lit(0), second - 1)))
         .select(column, F.xxhash64("known_length", first, second, head, middle, tail).alias("signature"))
     )

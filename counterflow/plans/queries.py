@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from counterflow.functions.counts import bike_total, foot_total
 from counterflow.operators.joins import lookup_join
-from counterflow.plans import archive, ingestion, publishing
+from counterflow.plans import archive, charts, ingestion, publishing
 from counterflow.sinks.reports import ReportFolder
 from counterflow.sinks.source_store import SourceStore
 from counterflow.sources import recordings, tables
@@ -127,6 +127,13 @@ def publish_report_per_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select("report_prefix", "station_id", "position", "n_points", "sum_total")
 
 
+def publish_station_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the requested counters as a web site of charts; one row per written file with its size."""
+    report = _new_report(spark)
+    publishing.publish(select_counts(spark, data_dir), report)
+    return charts.publish_charts(report)
+
+
 def station_series_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each counter's days as nested JSON documents and describe each as stored."""
     documents = publishing.export_day_documents(tables.readings(spark, data_dir), run_folder(spark, "charts"))

@@ -37,8 +37,9 @@ class ReportFolder:
     ):
         self.spark, self.prefix, self.page_title = spark, prefix, page_title
         self.series_options = SERIES_FORMATS[series_format]
-        self.series_path = f"{output_dir}/{prefix}/series"
-        self.index_path = f"{output_dir}/{prefix}/index"
+        self.folder = f"{output_dir}/{prefix}"
+        self.series_path = f"{self.folder}/series"
+        self.index_path = f"{self.folder}/index"
         self.shared_indexes_path = f"{output_dir}/indexes"
         create_if_absent(spark, self.series_path)
 

@@ -1,8 +1,10 @@
 """Fetching sources in parallel on the executors, from the network or from recorded responses."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.request import urlopen
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +12,15 @@ from counterflow.functions.text import path_safe
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.ordering import with_row_number
 from counterflow.operators.sizing import task_count
-from counterflow.sources import csv_files, landing
+from counterflow.sinks.files import BrokenContent, per_file, size_and_digest, write_atomically
+from counterflow.sources import csv_files
 from counterflow.sources.csv_files import CsvFiles
 from counterflow.sources.recordings import succeeded
 from counterflow.workspace import checkpointed, run_folder
 
+CHUNK_BYTES = 2**20
+TIMEOUT_SECONDS = 120
+
 
 def download(sources: DataFrame, folder: str, recorded: DataFrame | None = None) -> DataFrame:
     """Land each source's `url` unchanged as `<source_name>.csv` in `folder`, replacing an older copy.
@@ -24,24 +30,24 @@ def download(sources: DataFrame, folder: str, recorded: DataFrame | None = None)
     `n_bytes` (null unless landed).
     """
     if recorded is None:
-        fetch = _per_file(lambda url, name: landing.land_url(url, folder, name), http_status="int", n_bytes="bigint")
+        fetch = per_file(lambda url, name: land_url(url, folder, name), http_status="int", n_bytes="bigint")
         spread = sources.repartition(task_count(sources), "source_name")
         done = spread.withColumns({"done": fetch("url", _file_name()), "response_id": F.lit(None).cast("bigint")})
         return checkpointed(done.select(*sources.columns, "done.http_status", "response_id", "done.n_bytes"))
 
     def land_body(body: bytes | None, name: str) -> tuple[int | None]:
-        return (None if body is None else landing.land([body], folder, name),)
+        return (None if body is None else write_atomically([body], folder, name),)
 
     content = F.when(succeeded(), F.col("body").cast("binary"))
     answered = lookup_join(recorded, sources.select("url", "source_name"), ["url"])
-    done = answered.withColumn("done", _per_file(land_body, n_bytes="bigint")(content, _file_name()))
+    done = answered.withColumn("done", per_file(land_body, n_bytes="bigint")(content, _file_name()))
     outcomes = checkpointed(done.select("source_name", "http_status", "response_id", "done.n_bytes"))
     return sources.join(outcomes, "source_name", "left")
 
 
 def describe_landed(sources: DataFrame, folder: str) -> DataFrame:
     """Add `n_bytes` and `sha256` of the file that now lies under each `source_name`; null if none does."""
-    describe = _per_file(lambda name: landing.size_and_digest(folder, name), n_bytes="bigint", sha256="string")
+    describe = per_file(lambda name: size_and_digest(folder, name), n_bytes="bigint", sha256="string")
     spread = sources.repartition(task_count(sources), "source_name")
     return checkpointed(spread.withColumn("file", describe(_file_name())).select(*sources.columns, "file.*"))
 
@@ -60,6 +66,34 @@ def fetch_files(sources: DataFrame, recorded: DataFrame | None = None) -> tuple[
     return answers.select("url", "response_id", "http_status"), files
 
 
+def land_url(url: str, folder: str, name: str) -> tuple[int | None, int | None]:
+    """Download into `folder`. Returns the status (none without a complete answer) and the bytes landed."""
+    try:
+        answer = urlopen(url, timeout=TIMEOUT_SECONDS)
+    except HTTPError as refusal:
+        return refusal.code, None
+    except (OSError, HTTPException, ValueError):
+        return None, None
+    with answer:
+        try:
+            return answer.status or 200, write_atomically(_chunks(answer), folder, name)
+        except BrokenContent:
+            return None, None
+
+
+def _chunks(answer) -> Iterator[bytes]:
+    n_bytes = 0
+    try:
+        while chunk := answer.read(CHUNK_BYTES):
+            n_bytes += len(chunk)
+            yield chunk
+    except (OSError, HTTPException) as error:
+        raise BrokenContent from error
+    announced = answer.headers.get("Content-Length", "")
+    if announced.isdigit() and int(announced) != n_bytes:
+        raise BrokenContent
+
+
 def _fetch_from_network(urls: DataFrame) -> tuple[DataFrame, CsvFiles]:
     spark = urls.sparkSession
     folder = run_folder(spark, "downloads")
@@ -74,13 +108,3 @@ def _fetch_from_network(urls: DataFrame) -> tuple[DataFrame, CsvFiles]:
 
 def _file_name() -> Column:
     return F.concat(path_safe("source_name"), F.lit(".csv"))
-
-
-def _per_file(transfer: Callable[..., tuple], **result_types: str) -> Callable[..., Column]:
-    """Wrap a file transfer as a column function that Spark may not duplicate or reorder."""
-
-    def run(*arguments: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(list(map(transfer, *arguments)), columns=list(result_types), dtype=object)
-
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in result_types.items())
-    return F.pandas_udf(run, schema).asNondeterministic()

@@ -75,7 +75,7 @@ def station_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_pixel_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each counter's series shrunk to what a chart 2,100 pixels wide can show."""
-    return series.pixel_envelope(tables.readings(spark, data_dir))
+    return series.pixel_envelope(series.with_total(tables.readings(spark, data_dir)))
 
 
 def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,12 +50,12 @@ def describe_points(documents: DataFrame) -> DataFrame:
     )
 
 
-def pixel_envelope(readings: DataFrame, width: int = 2100) -> DataFrame:
-    """Reduce each series to the first, last, lowest and highest point of every pixel column.
+def pixel_envelope(series: DataFrame, width: int = 2100) -> DataFrame:
+    """Reduce each series of `ts` and `total` to the first, last, lowest and highest point of every pixel column.
 
     A line drawn through these looks the same as the full one (M4, Jugel et al., VLDB 2014).
     """
-    points = with_total(timed(readings))
+    points = timed(series)
     spans = points.groupBy("station_id").agg(
         F.min("ts").alias("origin"), (seconds_between(F.min("ts"), F.max("ts")) + 1).alias("span")
     )

@@ -12,7 +12,7 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "3g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -43,7 +43,7 @@ def inputs(spark, tmp_path):
 
 
 def test_report(spark, inputs, tmp_path, caplog, capsys):
-    sites = ["--site", "Alder Road", "North", "--site", "Brücke", "nan", "--site", "alder road", "North"]
+    sites = ["--site", "Alder Road|North", "--site", "Brücke|nan", "--site", "alder road|North", "--site", "Quay|---"]
     main(["report", *inputs, *sites, "--output", str(tmp_path / "site"), "--prefix", "web", "--title", "Bikes"])
 
     report = ReportFolder(spark, str(tmp_path / "site"), "web")
@@ -53,13 +53,14 @@ def test_report(spark, inputs, tmp_path, caplog, capsys):
     points = [(station_id, total) for station_id, _, total in rows(report.series(), "station_id", "ts", "total")]
     assert points == [(9, 2), (10, 1), (10, 5), (10, 5), (10, 7), (21, 0)]
     assert "no entry for alder road → North" in caplog.text
+    assert "no entry for Quay → ---" in caplog.text
     assert '"source_name":"absent"' in caplog.text
     assert "Station 21" in capsys.readouterr().out
 
 
 def test_a_report_without_sources_has_an_empty_index(spark, inputs, tmp_path):
     (tmp_path / "sources.yaml").write_text("data_sources: {}")
-    main(["report", *inputs, "--site", "Alder Road", "North", "--output", str(tmp_path / "site")])
+    main(["report", *inputs, "--site", "Alder Road|North", "--output", str(tmp_path / "site")])
     assert ReportFolder(spark, str(tmp_path / "site")).index().isEmpty()
 
 

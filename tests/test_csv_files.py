@@ -18,7 +18,7 @@ def files_of(spark, *bodies):
 def test_columns_bind_by_name_in_each_file(spark):
     plain = f"{HEADER},OST\n10,2024-03-31T02:15,3,4,,,1\n"
     reordered = (
-        '﻿\r\n"NOTE, x",FUSS_OUT,FUSS_IN,"VELO_OUT",VELO_IN,DATUM,FK_STANDORT\r\n'
+        '\ufeff\r\n"NOTE, x",FUSS_OUT,FUSS_IN,"VELO_OUT",VELO_IN,DATUM,FK_STANDORT\r\n'
         '\r\n"a,""b""",,"NA",2.5,NaN,,"9"'
     )
     assert rows(count_files.read_count_files(files_of(spark, plain, reordered))) == [

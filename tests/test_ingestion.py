@@ -9,7 +9,7 @@ import pytest
 from counterflow.plans import ingestion
 from counterflow.sinks.notices import LOGGED_ROWS, warn_about
 from counterflow.sinks.source_store import SourceStore
-from counterflow.sources import landing
+from counterflow.sources import downloads
 from counterflow.sources.manifest import TIERS, manifest_from_config, ordered_sources
 from tests.support import data_files, rows
 
@@ -70,8 +70,8 @@ def refuse(url, timeout):
 @pytest.mark.parametrize(("answer", "status"), [(refuse, 503), (lambda url, timeout: CutOffAnswer(b"half"), None)])
 def test_a_refused_or_cut_off_download_leaves_only_the_old_copy(monkeypatch, tmp_path, answer, status):
     (tmp_path / "year.csv").write_text("old")
-    monkeypatch.setattr(landing, "urlopen", answer)
-    assert landing.land_url("https://counts.invalid/year.csv", str(tmp_path), "year.csv") == (status, None)
+    monkeypatch.setattr(downloads, "urlopen", answer)
+    assert downloads.land_url("https://counts.invalid/year.csv", str(tmp_path), "year.csv") == (status, None)
     assert [(path.name, path.read_text()) for path in tmp_path.iterdir()] == [("year.csv", "old")]
 
 

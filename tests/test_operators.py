@@ -145,7 +145,8 @@ def test_near_matches_miss_no_pair(spark, dice):
             word = word[:place] + dice.choice(("", *letters)) + word[place + dice.randint(0, 1) :]
         return word
 
-    known = {"".join(dice.choices(letters, k=length)) for length in (0, 1, 2, 3, 5, 15, 16, 17, 33, 50) * 3}
+    lengths = [0, 1, 2, 3, 5, 15, 16, 17, 33, 50] * 3 + [140]
+    known = {"".join(dice.choices(letters, k=length)) for length in lengths}
     typed = {misspelt(word) for word in sorted(known) for _ in range(12)}
     expected = [(a, b, edits) for a, b in product(typed, known) if (edits := edit_distance(a, b)) <= 2]
     tables = (table_of(spark, [(word,) for word in words], "word string") for words in (typed, known))
