@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from counterflow.catalog import ready_made_queries
 from counterflow.functions.labels import DEFAULT_PREFIX, PAGE_TITLE
-from counterflow.plans import charts, ingestion, publishing
+from counterflow.plans import charts, importing, ingestion, publishing
 from counterflow.session import build_session
 from counterflow.sinks.reports import SERIES_FORMATS
 from counterflow.sinks.source_store import SourceStore
-from counterflow.sources import csv_files
+from counterflow.sources import csv_files, tables
 from counterflow.sources.manifest import DYNAMIC, TIERS, manifest_from_config
 from counterflow.sources.register_files import read_register_files
 from counterflow.stations.selection import mapping_listing, requests_from_pairs
@@ -43,7 +43,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish a series for every counter of the given sites, and an index of them."""
     report = publishing.report_from_files(
         csv_files.from_path(spark, options.register),
-        requests_from_pairs(spark, options.site),
+        requests_from_pairs(spark, options.site, options.prefix),
         _manifest(spark, options.sources),
         options.output,
         options.prefix,
@@ -74,6 +74,14 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return readings.groupBy("source_name").count()
 
 
+def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Turn the register and all sources into a new folder of tables for the ready-made queries."""
+    register = csv_files.from_path(spark, options.register)
+    requests = requests_from_pairs(spark, options.site or [])
+    importing.import_tables(register, requests, _manifest(spark, options.sources), options.tables)
+    return tables.readings(spark, options.tables).groupBy("file_name").count()
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a folder of tables."""
     return ready_made_queries()[options.name](spark, options.tables)
@@ -96,29 +104,40 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
 
-    def command(name, run):
+    shared = {
+        "--register": {"required": True, "help": "CSV file, folder or glob of the register"},
+        "--sources": {"required": True, "help": "YAML file that lists the count files by tier"},
+        "--tables": {"required": True, "help": "folder of tables"},
+        "--tier": {"action": "append", "choices": TIERS, "help": "may be repeated; default: dynamic"},
+        "--save": {"help": "write the whole result to this new Parquet folder instead of showing its start"},
+    }
+    site = {"action": "append", "type": _site, "metavar": "NAME|DIRECTION", "help": "may be repeated"}
+
+    def command(name, run, *flags):
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.add_argument("--save", help="write the whole result to this new Parquet folder instead of showing it")
+        for flag in (*flags, "--save"):
+            added.add_argument(flag, **shared[flag])
         added.set_defaults(run=run)
         return added
 
-    report, sites = command("report", _report), command("sites", _sites)
-    fetch, refresh, query = command("fetch", _fetch), command("refresh", _refresh), command("query", _query)
-    for needs_register in (report, sites):
-        needs_register.add_argument("--register", required=True, help="CSV file, folder or glob of the register")
-    for needs_sources in (report, fetch, refresh):
-        needs_sources.add_argument("--sources", required=True, help="YAML file that lists the count files by tier")
-    for has_tiers in (fetch, refresh):
-        has_tiers.add_argument("--tier", action="append", choices=TIERS, help="may be repeated; default: dynamic")
+    command("sites", _sites, "--register")
 
-    report.add_argument("--site", action="append", type=_site, required=True, metavar="NAME|DIRECTION")
+    report = command("report", _report, "--register", "--sources")
+    report.add_argument("--site", required=True, **site)
     report.add_argument("--output", required=True, help="folder or bucket to publish to")
     report.add_argument("--prefix", default=DEFAULT_PREFIX, help="folder of the report within the output")
     report.add_argument("--title", default=PAGE_TITLE, help="page title in the index")
     report.add_argument("--format", default="parquet", choices=SERIES_FORMATS, help="file format of the series")
     report.add_argument("--charts", action="store_true", help="also write a chart per counter and index.html")
+
+    fetch = command("fetch", _fetch, "--sources", "--tier")
     fetch.add_argument("--landing", required=True, help="folder for the files, shared by all executors")
+
+    refresh = command("refresh", _refresh, "--sources", "--tier")
     refresh.add_argument("--store", required=True, help="folder of the table")
+
+    command("import", _import, "--register", "--sources", "--tables").add_argument("--site", **site)
+
+    query = command("query", _query, "--tables")
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="see the list command")
-    query.add_argument("--tables", required=True, help="folder that holds the input tables")
     return parser

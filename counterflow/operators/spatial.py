@@ -24,8 +24,8 @@ def distance(dx: Column, dy: Column) -> Column:
 def cell_of(size: float, x: str = "x", y: str = "y", offset: tuple[int, int] = (0, 0)) -> Column:
     """The square cell that holds a point, or the one `offset` cells away from it."""
     return F.struct(
-        (F.floor(F.col(x) / size) + offset[0]).alias("east"),
-        (F.floor(F.col(y) / size) + offset[1]).alias("north"),
+        F.try_add(F.floor(F.col(x) / size), F.lit(offset[0])).alias("east"),
+        F.try_add(F.floor(F.col(y) / size), F.lit(offset[1])).alias("north"),
     )
 
 

@@ -8,15 +8,12 @@ from counterflow.operators.ordering import with_row_number
 from counterflow.sinks.notices import warn_about
 from counterflow.sinks.reports import ReportFolder
 from counterflow.sources.csv_files import CsvFiles
-from counterflow.sources.loading import load_counts
-from counterflow.sources.manifest import ordered_sources
+from counterflow.sources.loading import load_in_order
 from counterflow.sources.register_files import read_register_files
 from counterflow.stations.selection import SITE, select_counts, selected_ids, site_counters, unmatched_requests
 from counterflow.traffic.series import DOCUMENT_SCHEMA, day_documents, distinct_stations, first_appearances, with_total
 from counterflow.workspace import staged
 
-_LINES_PER_SOURCE = 2**34
-
 
 def report_from_files(
     register_files: CsvFiles,
@@ -34,13 +31,9 @@ def report_from_files(
     """
     register = staged(read_register_files(register_files).select(*SITE, "station_id"))
     warn_about(unmatched_requests(register, requests), "Unmatched request")
-
-    sources = ordered_sources(manifest).select("source_name", "source_ordinal", "url")
-    row_no = F.col("source_ordinal") * _LINES_PER_SOURCE + F.col("line_no")
-    loaded = load_counts(sources, selected_ids(register, requests), recorded)
-
+    readings = load_in_order(manifest, selected_ids(register, requests), recorded)
     report = ReportFolder(requests.sparkSession, output_dir, prefix, page_title, series_format)
-    publish(loaded.withColumn("row_no", row_no), report)
+    publish(readings, report)
     return report
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from counterflow.functions.counts import bike_total, foot_total
 from counterflow.operators.joins import lookup_join
-from counterflow.plans import archive, charts, ingestion, publishing
+from counterflow.plans import archive, charts, importing, ingestion, publishing
 from counterflow.sinks.reports import ReportFolder
 from counterflow.sinks.source_store import SourceStore
 from counterflow.sources import recordings, tables
@@ -66,6 +66,24 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_join(quarantine, loaded, ["response_id"], "left").fillna(0, ["n_loaded"])
 
 
+def import_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a new data folder from the raw files alone, and tell per file how many readings its register knows."""
+    folder = run_folder(spark, "tables")
+    importing.import_tables(
+        tables.exported_files(spark, data_dir),
+        tables.requests(spark, data_dir),
+        tables.manifest(spark, data_dir),
+        folder,
+        recordings.latest_successes(tables.responses(spark, data_dir)),
+    )
+    known = tables.register(spark, folder).select("station_id", F.lit(True).alias("known")).distinct()
+    return (
+        lookup_join(tables.readings(spark, folder), known, ["station_id"], "left")
+        .groupBy("file_name")
+        .agg(F.count("*").alias("n_rows"), F.count("known").alias("n_registered"), F.sum(bike_total()).alias("bikes"))
+    )
+
+
 def station_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw register and count files to a published report; one row per published counter."""
     report = publishing.report_from_files(

@@ -1,13 +1,14 @@
 """Files with names of their own, which Spark's writers cannot produce. Tasks stream them to shared storage."""
 
 import hashlib
+import re
 import uuid
 from collections.abc import Callable, Iterable
-from urllib.parse import urlparse
+from urllib.parse import quote
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterflow.operators.sizing import task_count
@@ -22,12 +23,19 @@ class BrokenContent(Exception):
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
     """Write each row's `content` to `folder` as `file_name`, now. Returns the names with their `n_bytes`."""
+    folder = full_uri(files.sparkSession, folder)
     write = per_file(lambda content, name: (write_atomically([content], folder, name),), n_bytes="bigint")
     written = write(F.col("content").cast("binary"), "file_name")
     spread = files.repartition(task_count(files), "file_name")
     return checkpointed(spread.select("file_name", written.n_bytes.alias("n_bytes")))
 
 
+def full_uri(spark: SparkSession, folder: str) -> str:
+    """Resolve a path as Spark does. A task would take one without a scheme for its own machine's disk."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def per_file(transfer: Callable[..., tuple], **result_types: str) -> Callable[..., Column]:
     """Wrap a file transfer as a column function that Spark may not duplicate or reorder."""
 
@@ -69,7 +77,6 @@ def size_and_digest(folder: str, name: str) -> tuple[int | None, str | None]:
 
 def _open_storage(folder: str) -> tuple[fs.FileSystem, str]:
     """Open a Hadoop path through Arrow, which knows the `s3a` scheme as `s3`."""
-    location = urlparse(folder)
-    if location.scheme in ("", "file"):
-        return fs.LocalFileSystem(), location.path
-    return fs.FileSystem.from_uri(location._replace(scheme="s3").geturl() if location.scheme == "s3a" else folder)
+    if folder.startswith(("file:", "/")):
+        return fs.LocalFileSystem(), folder.removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", folder), safe=":/@"))

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterflow.workspace import run_folder
+from counterflow.workspace import unused_path
 
 LOGGED_ROWS = 20
 
@@ -19,6 +19,6 @@ def warn_about(rows: DataFrame, topic: str) -> None:
     for notice in shown[:LOGGED_ROWS]:
         log.warning("%s: %s", topic, notice)
     if len(shown) > LOGGED_ROWS:
-        folder = run_folder(rows.sparkSession, "notices")
+        folder = unused_path(rows.sparkSession, "notices")
         notices.write.text(folder)
         log.warning("%s: there are more; the full list is in %s", topic, folder)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterflow.functions.counts import READING_SCHEMA
+from counterflow.functions.counts import READING_COLUMNS, READING_SCHEMA
 from counterflow.functions.numbers import whole_quotient
 from counterflow.functions.text import path_safe
 from counterflow.operators.joins import lookup_join
@@ -28,6 +28,7 @@ class SourceStore:
     def replace(self, versions: DataFrame, readings: DataFrame) -> None:
         """Replace each source in `versions` by the `readings` of its `response_id`; leave the others."""
         versions = versions.select(self.source, "response_id", path_safe(self.source).alias("folder"))
+        readings = readings.select("response_id", "line_no", *READING_COLUMNS)
         rows = lookup_join(readings, versions, ["response_id"]).unionByName(versions, allowMissingColumns=True)
         chunk = whole_quotient(F.zeroifnull("line_no"), _LINES_PER_FILE)
         spread = rows.repartition(task_count(readings), "folder", chunk)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from counterflow.functions.clock import parse_timestamp
-from counterflow.functions.counts import COUNTS, READING_SCHEMA, bike_total
+from counterflow.functions.counts import COUNTS, READING_COLUMNS, READING_SCHEMA, bike_total
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.ordering import latest_per_key, with_preceding
 from counterflow.sinks.notices import warn_about
@@ -18,20 +18,24 @@ from counterflow.workspace import checkpointed
 
 VALID = "valid"
 
+# Optional columns. One that is absent or unreadable is null and never makes a record bad.
+COORDINATE_NAMES = {"OST": "ost", "NORD": "nord"}
+RECORD_SCHEMA = f"{READING_SCHEMA}, ost int, nord int"
+
 _STATION_ID = r"\A-?\d{1,18}\z"
 _COUNT = r"\A-?\d+(\.\d+)?\z"
 
 
 def bind_count_columns(files: CsvFiles) -> tuple[DataFrame, DataFrame]:
     """The layout of each file and its records as text, under the library's column names."""
-    layouts, texts = bind_columns(files, list(PUBLISHED_NAMES), required=list(PUBLISHED_NAMES))
-    return layouts, texts.withColumnsRenamed(PUBLISHED_NAMES)
+    layouts, texts = bind_columns(files, [*PUBLISHED_NAMES, *COORDINATE_NAMES], required=list(PUBLISHED_NAMES))
+    return layouts, texts.withColumnsRenamed(PUBLISHED_NAMES | COORDINATE_NAMES)
 
 
 def typed_records(files: CsvFiles) -> tuple[DataFrame, DataFrame]:
     """The layout of each file and its records, typed. A bad record also has a `reason` and its `raw_line`."""
     layouts, texts = bind_count_columns(files)
-    typed = (F.col(field.name).try_cast(field.dataType) for field in StructType.fromDDL(READING_SCHEMA))
+    typed = (F.col(field.name).try_cast(field.dataType) for field in StructType.fromDDL(RECORD_SCHEMA))
     records = texts.select(files.key, "line_no", "line", _first_fault().alias("reason"), *typed)
     return layouts, records.withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("line"))).drop("line")
 
@@ -61,7 +65,8 @@ def read_count_files(files: CsvFiles) -> DataFrame:
     verdicts, readings = check_files(files)
     rejected = verdicts.where(F.col("verdict") != VALID)
     warn_about(rejected, "Rejected count file")
-    return lookup_join(readings, rejected.select(files.key), [files.key], "left_anti")
+    accepted = lookup_join(readings, rejected.select(files.key), [files.key], "left_anti")
+    return accepted.select(files.key, "line_no", *READING_COLUMNS)
 
 
 def revision_diff(files: CsvFiles, origins: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from counterflow.functions.text import path_safe
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.ordering import with_row_number
 from counterflow.operators.sizing import task_count
-from counterflow.sinks.files import BrokenContent, per_file, size_and_digest, write_atomically
+from counterflow.sinks.files import BrokenContent, full_uri, per_file, size_and_digest, write_atomically
 from counterflow.sources import csv_files
 from counterflow.sources.csv_files import CsvFiles
 from counterflow.sources.recordings import succeeded
@@ -29,6 +29,7 @@ def download(sources: DataFrame, folder: str, recorded: DataFrame | None = None)
     `sources` with `http_status` (null without an answer), `response_id` (of a recorded answer) and
     `n_bytes` (null unless landed).
     """
+    folder = full_uri(sources.sparkSession, folder)
     if recorded is None:
         fetch = per_file(lambda url, name: land_url(url, folder, name), http_status="int", n_bytes="bigint")
         spread = sources.repartition(task_count(sources), "source_name")
@@ -47,6 +48,7 @@ def download(sources: DataFrame, folder: str, recorded: DataFrame | None = None)
 
 def describe_landed(sources: DataFrame, folder: str) -> DataFrame:
     """Add `n_bytes` and `sha256` of the file that now lies under each `source_name`; null if none does."""
+    folder = full_uri(sources.sparkSession, folder)
     describe = per_file(lambda name: size_and_digest(folder, name), n_bytes="bigint", sha256="string")
     spread = sources.repartition(task_count(sources), "source_name")
     return checkpointed(spread.withColumn("file", describe(_file_name())).select(*sources.columns, "file.*"))

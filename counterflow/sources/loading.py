@@ -7,9 +7,12 @@ from counterflow.operators.joins import lookup_join
 from counterflow.sinks.notices import warn_about
 from counterflow.sources.count_files import VALID, check_files
 from counterflow.sources.downloads import fetch_files
+from counterflow.sources.manifest import ordered_sources
 from counterflow.sources.recordings import succeeded
 from counterflow.workspace import checkpointed
 
+_LINES_PER_SOURCE = 2**34
+
 
 def read_sources(
     sources: DataFrame, ids: DataFrame | None = None, recorded: DataFrame | None = None
@@ -40,3 +43,10 @@ def load_counts(sources: DataFrame, ids: DataFrame | None = None, recorded: Data
     """
     usable, readings = read_sources(sources, ids, recorded)
     return lookup_join(readings, usable, ["response_id"]).drop("response_id")
+
+
+def load_in_order(manifest: DataFrame, ids: DataFrame | None = None, recorded: DataFrame | None = None) -> DataFrame:
+    """Load both tiers with a `row_no` that rises, with gaps, source by source and line by line."""
+    sources = ordered_sources(manifest).select("source_name", "source_ordinal", "url")
+    row_no = F.col("source_ordinal") * _LINES_PER_SOURCE + F.col("line_no")
+    return load_counts(sources, ids, recorded).withColumn("row_no", row_no)

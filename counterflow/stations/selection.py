@@ -9,18 +9,25 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from counterflow.functions.labels import DEFAULT_PREFIX
 from counterflow.functions.text import format_ids, format_mapping_line, strip_name
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.ordering import with_row_number
+from counterflow.sources.tables import SCHEMAS
 
 SITE = ("site_name", "direction_out")
+# The register's status of a counter that is in service.
 CURRENT_STATUS = "aktuell"
+# The wording for a request that matches nothing; filled with its name and direction.
+UNMATCHED_WARNING = "Warning: no entry for %s → %s"
 
 
-def requests_from_pairs(spark: SparkSession, sites: Iterable[tuple[str, str]]) -> DataFrame:
+def requests_from_pairs(
+    spark: SparkSession, sites: Iterable[tuple[str, str]], report_prefix: str = DEFAULT_PREFIX
+) -> DataFrame:
     """Turn a hand-written list of (name, outbound direction) pairs into a table of requests."""
-    rows = [(number, name, direction) for number, (name, direction) in enumerate(sites, start=1)]
-    return spark.createDataFrame(rows, "request_no bigint, site_name string, direction_out string")
+    rows = [(number, report_prefix, *site) for number, site in enumerate(sites, start=1)]
+    return spark.createDataFrame(rows, SCHEMAS["station_requests"])
 
 
 def site_counters(register: DataFrame) -> DataFrame:
@@ -61,13 +68,14 @@ def requested_entries(register: DataFrame, requests: DataFrame, on: tuple[str, .
 
 def lookup_stations(register: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request that names a known site, with the array of that site's `station_ids`."""
-    return lookup_join(requests, station_mapping(register), SITE).select(*requests.columns, "station_ids")
+    mapping = station_mapping(requested_entries(register, requests))
+    return lookup_join(requests, mapping, SITE).select(*requests.columns, "station_ids")
 
 
 def unmatched_requests(register: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request that names no known site, with a `warning` for the person who asked."""
     unmatched = lookup_join(requests, known_sites(register), SITE, "left_anti")
-    warning = F.format_string("Warning: no entry for %s → %s", *SITE)
+    warning = F.format_string(UNMATCHED_WARNING, *SITE)
     return unmatched.select(*requests.columns, warning.alias("warning"))
 
 

@@ -1,12 +1,15 @@
 """The shared folder that holds checkpoints and the output of runs without a folder of their own."""
 
 import atexit
+import logging
 import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger("counterflow")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by `spark.checkpoint.dir`, which every executor can reach.
@@ -26,9 +29,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def unused_path(spark: SparkSession, purpose: str) -> str:
+    """Name a folder in shared storage that nothing else uses."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
-    """Name a folder in shared storage that no other run uses."""
-    return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    """A new folder for one run of a job, logged so that its output can be found."""
+    folder = unused_path(spark, job)
+    log.info("Writing to %s", folder)
+    return folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -44,6 +54,6 @@ def staged(rows: DataFrame) -> DataFrame:
     of joins need that: a checkpoint inherits its plan's size estimate, which multiplies with every join
     until planning stalls. In return Spark never cleans the table up, so endless jobs use checkpoints.
     """
-    path = run_folder(rows.sparkSession, "stage")
+    path = unused_path(rows.sparkSession, "stage")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

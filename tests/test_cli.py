@@ -5,17 +5,20 @@ import yaml
 
 from counterflow.cli import main
 from counterflow.sinks.reports import ReportFolder
+from counterflow.sinks.source_store import SourceStore
+from counterflow.sources import tables
+from counterflow.traffic import queries
 from tests.support import data_dir, rows
 
 REGISTER = """\
-"id1","bezeichnung","richtung_out"
-"10","Alder Road","North"
-"9"," Alder Road ","North "
-"10","Alder Road","North"
-"11","Alder Road","South"
-"21","Brücke",""
-"x","Cedar Way","East"
-"30","","West"
+"objectid","id1","bezeichnung","richtung_out"
+"1","10","Alder Road","North"
+"2","9"," Alder Road ","North "
+"1","10","Alder Road","North"
+"3","11","Alder Road","South"
+"4","21","Brücke",""
+"5","x","Cedar Way","East"
+"","30","","West"
 """
 COUNTS_2024 = """\
 FK_STANDORT,DATUM,VELO_IN,VELO_OUT,FUSS_IN,FUSS_OUT,OST,NORD
@@ -71,6 +74,26 @@ def test_sites(inputs, capsys):
     assert f"{'Cedar Way':35} | {'East':20} → []" in shown
 
 
+def test_fetch_and_refresh(spark, inputs, tmp_path):
+    main(["fetch", *inputs[2:], "--tier", "static", "--landing", str(tmp_path / "raw")])
+    assert {path.name: path.read_text() for path in (tmp_path / "raw").iterdir()} == {
+        "2024.csv": COUNTS_2024,
+        "2023.csv": COUNTS_2023,
+    }
+    main(["refresh", *inputs[2:], "--tier", "static", "--store", str(tmp_path / "store")])
+    assert SourceStore(spark, str(tmp_path / "store")).read()[1].count() == 7
+
+
+def test_imported_tables_serve_the_ready_made_queries(spark, inputs, tmp_path, caplog):
+    folder = str(tmp_path / "tables")
+    main(["import", *inputs, "--site", "Alder Road|North", "--tables", folder])
+    previewed = rows(queries.preview_counts(spark, folder), "position", "station_id", "bike_in")
+    assert previewed == [(1, 10, 3), (2, 10, 5), (3, 10, 5), (4, 9, None), (5, 10, 1)]
+    assert rows(queries.traffic_grid_map(spark, folder), "n_counters", "bikes") == [(2, 33)]
+    assert rows(tables.register(spark, folder), "objectid") == [(1,), (2,), (3,), (4,), (5,)]
+    assert "without objectid" in caplog.text
+
+
 def test_listing_and_saving_a_query(spark, tmp_path, capsys):
     main(["list"])
     assert "counts_shape" in capsys.readouterr().out

@@ -44,7 +44,7 @@ def test_a_dynamic_entry_takes_the_place_of_the_static_one(spark):
 def test_landing_is_exact_dynamic_by_default_and_keeps_the_copy_after_a_failure(manifest, publisher, tmp_path):
     content = b"\xef\xbb\xbfnot csv\r\n\xff"
     (publisher / "open.csv").write_bytes(content)
-    folder = tmp_path / "landing"
+    folder = tmp_path / "landing #1"
     described = (len(content), hashlib.sha256(content).hexdigest())
     assert rows(ingestion.land_sources(manifest, str(folder))) == [(2, "open.csv", "landed", 200, *described)]
 
