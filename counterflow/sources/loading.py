@@ -29,8 +29,8 @@ def read_sources(
         .when(~succeeded(), "http_error")
         .otherwise(F.coalesce("verdict", F.lit("empty")))
     )
-    outcomes = answers.join(verdicts, "response_id", "left")
-    judged = checkpointed(lookup_join(sources, outcomes, ["url"], "left").withColumn("verdict", verdict))
+    answered = lookup_join(sources, answers, ["url"], "left")
+    judged = checkpointed(answered.join(verdicts, "response_id", "left").withColumn("verdict", verdict))
     details = ("source_name", "url", "verdict", "http_status", "missing_columns", "first_bad_line")
     warn_about(judged.where(F.col("verdict") != VALID).select(*details), "Skipped source")
     return judged.where(F.col("verdict") == VALID).select(*sources.columns, "response_id"), readings
