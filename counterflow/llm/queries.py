@@ -8,9 +8,11 @@ from counterflow.llm.columns import text_or_empty
 from counterflow.llm.exact_dedup import find_exact_duplicates
 from counterflow.llm.language import predicted_language, train_language_model
 from counterflow.llm.mixing import plan_mix
+from counterflow.llm.near_dedup import find_near_duplicates
 from counterflow.llm.packing import pack_pieces
 from counterflow.llm.quality import ACCEPTED_FROM, quality_score, train_quality_model
 from counterflow.llm.sharding import shuffle_into_shards
+from counterflow.llm.suffix_dedup import remove_repeated_passages
 from counterflow.llm.tokenizing import token_pieces, tokenizer_path
 
 N_SHARDS = 16
@@ -19,6 +21,12 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
+PASSAGE_BYTES = 50
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share four fifths of their 4-word shingles; the smallest id stays."""
+    return find_near_duplicates(tables.documents(spark, data_dir), shingle_words=4)
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +76,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the one with the largest id stays."""
     return find_exact_duplicates(tables.documents(spark, data_dir), keep="largest")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document loses when all 50-byte strings that an earlier document has are removed."""
+    return remove_repeated_passages(tables.documents(spark, data_dir), PASSAGE_BYTES).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
