@@ -1,12 +1,16 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
+import re
+from functools import cache
+from itertools import islice
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from counterflow.llm.spot_signatures import ANCHORS
 from tests.support import table_of
 
 # Names that the operators use for their own columns, and one that needs quoting.
@@ -61,3 +65,21 @@ def run_on_documents(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
         return connection.sql(sql).to_arrow_table()
+
+
+@cache
+def spot_chains(text: str | None) -> set[tuple]:
+    """The spot signatures of a text as words rather than hashes."""
+    words = re.findall(r"[^\W_]+", (text or "").lower())
+    is_anchor = [word in ANCHORS for word in words]
+    chains = {
+        (words[i], *islice((words[j] for j in range(i, len(words)) if not is_anchor[j]), 2))
+        for i in range(len(words) - 1)
+        if is_anchor[i] and not is_anchor[i + 1]
+    }
+    return chains or {tuple(words[i : i + 3]) for i in range(len(words))} or ({(text,)} if text else set())
+
+
+def spot_likeness(one: str | None, other: str | None) -> float:
+    either = spot_chains(one) | spot_chains(other)
+    return len(spot_chains(one) & spot_chains(other)) / len(either) if either else 1.0
