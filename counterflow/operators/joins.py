@@ -1,33 +1,64 @@
-"""Joining a large, skewed table to a lookup table whose size is not known in advance."""
+"""Joins that hold up when one key has a large share of the rows and no size is known in advance."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counterflow.operators.sizing import broadcast_limit, measured_bytes, planned_bytes
+from counterflow.operators.sizing import broadcast_limit, may_outgrow_its_files, measured, planned_bytes, task_count
 from counterflow.workspace import checkpointed
 
 ROWS_PER_SALT = 200_000
-MOST_SALTED_KEYS = 100_000
-STREAM_SALTS = 16
+ROWS_PER_TILE_SIDE = 1000
 
+_KEY_SLOTS = 2**17
 _COMPRESSION_MARGIN = 10
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `facts` to a table with few rows per key (inner, left, left_semi or left_anti).
+class Lookup:
+    """A table with few rows per key, sized once for any number of joins.
 
-    A lookup is broadcast only within the session's `spark.sql.autoBroadcastJoinThreshold`. Unless its
-    input files are smaller than a tenth of that, it is computed and measured first. If it is too large,
-    both sides are shuffled, with hot keys salted.
+    It is broadcast only within the session's `spark.sql.autoBroadcastJoinThreshold`. Unless its input files
+    are smaller than a tenth of that, it is computed and measured first. If it is too large, both sides of a
+    join are shuffled, with hot keys salted.
     """
-    limit = broadcast_limit(lookup.sparkSession)
-    if planned_bytes(lookup) * _COMPRESSION_MARGIN > limit:
-        lookup = checkpointed(lookup)
-        if measured_bytes(lookup) > limit:
-            return salted_join(facts, lookup, on, how)
-    return facts.join(F.broadcast(lookup), list(on), how)
+
+    def __init__(self, rows: DataFrame):
+        limit, n_bytes = broadcast_limit(rows.sparkSession), planned_bytes(rows) * _COMPRESSION_MARGIN
+        if n_bytes > limit or may_outgrow_its_files(rows):
+            rows, n_bytes = measured(rows)
+        self.rows, self.fits = rows, n_bytes <= limit
+
+    def join(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join `facts` to the table (inner, left, left_semi or left_anti)."""
+        if self.fits:
+            return facts.join(F.broadcast(self.rows), list(on), how)
+        return salted_join(facts, self.rows, on, how)
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `facts` to a `Lookup` that is needed only once."""
+    return Lookup(lookup).join(facts, on, how)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: str, rows_per_side: int = ROWS_PER_TILE_SIDE) -> DataFrame:
+    """Inner join for keys that are frequent on both sides. A key's pairs are cut into tiles of a bounded size."""
+
+    def n_blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(on).agg(F.ceil(F.count("*") / rows_per_side).alias(f"{name}s"))
+
+    def own_block(rows: DataFrame, name: str) -> Column:
+        return F.pmod(F.xxhash64(*rows.columns), f"{name}s")
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        every_other = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
+        placed = grid.join(rows, [on]).select(*rows.columns, own_block(rows, own).alias(own), every_other.alias(other))
+        return placed.repartition(n_tasks, *tile)
+
+    tile, n_tasks = [on, "_row", "_column"], max(task_count(left), task_count(right))
+    grid = Lookup(n_blocks(left, "_row").join(n_blocks(right, "_column"), on))
+    pairs = tiled(left, "_row", "_column").join(tiled(right, "_column", "_row").hint("merge"), tile)
+    return pairs.drop("_row", "_column")
 
 
 def salted_join(
@@ -39,24 +70,22 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join that gives each hot key of `facts` one task per `rows_per_salt` rows.
 
-    Only the lookup rows of hot keys are copied. The list of those keys is the one thing broadcast: two
-    numbers for each of at most `MOST_SALTED_KEYS` keys. A stream cannot be counted beforehand, so there
-    every key gets `STREAM_SALTS` tasks.
+    Keys are counted in a fixed number of hash slots, and a slot is hot by what it holds above the average.
+    Only the lookup rows of hot slots are copied, and the list of those slots is the one thing broadcast. A
+    stream cannot be counted beforehand, so there every key gets one task per core.
     """
     if facts.isStreaming:
-        facts, lookup = (rows.withColumn("_salts", F.lit(STREAM_SALTS)) for rows in (facts, lookup))
+        n_cores = facts.sparkSession.sparkContext.defaultParallelism
+        facts, lookup = (rows.withColumn("_salts", F.lit(n_cores)) for rows in (facts, lookup))
     else:
         # Equal keys only hash alike if their types are equal too.
-        key_hash = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
-        hot_keys = checkpointed(
-            facts.groupBy(key_hash.alias("_key"))
-            .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-            .where(F.col("_salts") > 1)
-            .orderBy(F.desc("_salts"))
-            .limit(MOST_SALTED_KEYS)
-        )
+        slot = F.pmod(F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on)), _KEY_SLOTS)
+        counts = checkpointed(facts.groupBy(slot.alias("_slot")).count())
+        average = (counts.agg(F.sum("count")).first()[0] or 0) / _KEY_SLOTS
+        salts = counts.select("_slot", F.ceil((F.col("count") - average) / rows_per_salt).alias("_salts"))
+        hot_slots = salts.where(F.col("_salts") > 1)
         facts, lookup = (
-            rows.join(F.broadcast(hot_keys), key_hash == F.col("_key"), "left").drop("_key") for rows in (facts, lookup)
+            rows.join(F.broadcast(hot_slots), slot == F.col("_slot"), "left").drop("_slot") for rows in (facts, lookup)
         )
 
     n_salts = F.coalesce("_salts", F.lit(1))

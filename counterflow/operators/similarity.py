@@ -8,23 +8,29 @@ from pyspark.sql import functions as F
 MAX_EDITS = 2
 
 _PIECE_LENGTH = 2
+_SHORT_LENGTH = 8
 _MOST_PIECES = 64
 
 
 def near_matches(typed: DataFrame, known: DataFrame) -> DataFrame:
     """Pair two one-column tables of texts, giving `typed`, `known` and their edit `distance`.
 
-    A known text is cut into pieces of two letters, or into 64 pieces if it is very long. Two edits spoil
-    at most two of them, so all others occur unchanged in the typed text, moved by at most one place per
-    edit. Both sides are joined on a hash of those other pieces and only the matches are measured. Texts
-    that merely share a word such as "strasse", or a long standard suffix, never meet.
+    A known text is cut into pieces: single letters if it is short, pairs of letters otherwise, and 64 pieces
+    if it is very long. Two edits spoil at most two of them, so all others occur unchanged in the typed text,
+    moved by at most one place per edit. Both sides are joined on a hash of those other pieces and only the
+    matches are measured. Texts that merely share a word such as "strasse", or just their length, never meet.
     """
+    pairs = candidate_pairs(typed, known).distinct()
+    return pairs.withColumn("distance", F.levenshtein("typed", "known", MAX_EDITS)).where(F.col("distance") >= 0)
+
+
+def candidate_pairs(typed: DataFrame, known: DataFrame) -> DataFrame:
+    """The texts that `near_matches` measures, once for each signature that they share."""
     one_edit = (-1, 0, 1)
     typed_keys = _signatures(typed.toDF("typed").distinct(), "typed", list(product(one_edit, one_edit)))
     known_keys = _signatures(known.toDF("known").distinct(), "known", [(0, 0)])
     # Spark's size estimate ignores the exploded rows, so it must not choose to broadcast either side.
-    candidates = typed_keys.join(known_keys.hint("merge"), "signature").select("typed", "known").distinct()
-    return candidates.withColumn("distance", F.levenshtein("typed", "known", MAX_EDITS)).where(F.col("distance") >= 0)
+    return typed_keys.join(known_keys.hint("merge"), "signature").select("typed", "known")
 
 
 def _signatures(texts: DataFrame, column: str, growths: list[tuple[int, int]]) -> DataFrame:
@@ -33,7 +39,8 @@ def _signatures(texts: DataFrame, column: str, growths: list[tuple[int, int]]) -
     middle_shift = F.col("growth")[0]
     tail_shift = middle_shift + F.col("growth")[1]
     known_length, n_pieces = F.col("known_length"), F.col("n_pieces")
-    n_short_pieces = F.greatest(F.ceil(known_length / _PIECE_LENGTH), F.lit(MAX_EDITS))
+    n_letters = F.least(known_length, F.lit(_SHORT_LENGTH))
+    n_short_pieces = F.greatest(F.ceil(known_length / _PIECE_LENGTH), n_letters, F.lit(MAX_EDITS))
 
     def start_of(piece: Column) -> Column:
         return F.floor(piece * known_length / n_pieces)

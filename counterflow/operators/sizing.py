@@ -2,10 +2,12 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from counterflow.workspace import checkpointed
+
 BYTES_PER_TASK = 16 * 2**20
 
 _FIELD_BYTES = 16
@@ -17,13 +19,20 @@ def planned_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """The size of the rows in memory, added up from their actual values."""
-    row_bytes = F.lit(_FIELD_BYTES * len(rows.columns))
+def may_outgrow_its_files(rows: DataFrame) -> bool:
+    """Spark's estimate ignores the length of arrays and maps, and the rows that come from exploding them."""
+    nested = any(isinstance(field.dataType, (T.ArrayType, T.MapType)) for field in rows.schema)
+    return nested or "Generate " in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint the rows, and add up their size in memory from their actual values on the way."""
+    row_bytes, seen = F.lit(_FIELD_BYTES * len(rows.columns)), Observation()
     for field in rows.schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)):
             row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    rows = checkpointed(rows.observe(seen, F.sum(row_bytes).alias("n_bytes")))
+    return rows, seen.get["n_bytes"] or 0
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterflow.functions.text import strip_name
-from counterflow.operators.joins import lookup_join
+from counterflow.operators.joins import lookup_join, tiled_join
 from counterflow.operators.ordering import top_per_group
 from counterflow.operators.similarity import near_matches
 from counterflow.stations.selection import SITE, known_sites, unmatched_requests
@@ -26,11 +26,9 @@ def suggest_sites(register: DataFrame, requests: DataFrame, n_suggestions: int =
     )
     sites = known_sites(register).withColumn("known", _folded("site_name"))
     names = near_matches(unmatched.select("typed"), sites.select("known"))
-    candidates = (
-        names.withColumnRenamed("distance", "name_distance")
-        .join(unmatched.select(*_TYPED).distinct(), "typed")
-        .join(sites, "known")
-        .withColumn("direction_distance", F.levenshtein("typed_direction", _folded("direction_out")))
+    spellings = lookup_join(unmatched.select(*_TYPED).distinct(), names, ["typed"])
+    candidates = tiled_join(spellings.withColumnRenamed("distance", "name_distance"), sites, "known").withColumn(
+        "direction_distance", F.levenshtein("typed_direction", _folded("direction_out"))
     )
     ranking = ["name_distance", "direction_distance", *SITE]
     best = top_per_group(candidates, n_suggestions, "suggestion_no", ranking, _TYPED)

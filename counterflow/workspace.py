@@ -1,21 +1,28 @@
-"""The shared folder that holds checkpoints and the output of runs without a folder of their own."""
+"""The shared folder that holds intermediate results, and the output of runs without a folder of their own."""
 
-import atexit
 import logging
-import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from counterflow.storage import ScratchFolder, StoragePath
+
 log = logging.getLogger("counterflow")
 
+_application_scratch: WeakKeyDictionary[SparkContext, ScratchFolder] = WeakKeyDictionary()
+_scoped_scratch: ContextVar[ScratchFolder | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may leave it unset. It then gets a temporary folder that lasts as long as
-    the process.
+    Only a local session may leave it unset. It then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -23,24 +30,41 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="counterflow-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
-def unused_path(spark: SparkSession, purpose: str) -> str:
-    """Name a folder in shared storage that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of a job, logged so that its output can be found."""
-    folder = unused_path(spark, job)
+    """A new folder for the output of one run. It outlasts the application, and is logged so that it can be found."""
+    folder = f"{shared_folder(spark)}/output/{job}-{uuid.uuid4().hex}"
     log.info("Writing to %s", folder)
     return folder
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in shared storage, removed when the innermost `scratch_scope` or else the application ends."""
+    context = spark.sparkContext
+    if context not in _application_scratch:
+        scratch = ScratchFolder(spark, shared_folder(spark))
+        if not context.master.startswith("local") and StoragePath(spark, scratch.path).uri().startswith("file:"):
+            _require_shared(spark, f"{scratch.path}/probe")
+        _application_scratch[context] = scratch
+    return f"{(_scoped_scratch.get() or _application_scratch[context]).path}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables staged inside the block when it ends, for applications that run one job after another."""
+    scratch = ScratchFolder(spark, shared_folder(spark))
+    token = _scoped_scratch.set(scratch)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        scratch.remove()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -48,12 +72,20 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Write `rows` to a new table in shared storage and read it back.
+    """Write `rows` to a new table under a `scratch_path` and read it back.
 
     Compared with a checkpoint, the table is smaller, can be read by column and knows its true size. Loops
     of joins need that: a checkpoint inherits its plan's size estimate, which multiplies with every join
-    until planning stalls. In return Spark never cleans the table up, so endless jobs use checkpoints.
+    until planning stalls.
     """
-    path = unused_path(rows.sparkSession, "stage")
+    path = scratch_path(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _require_shared(spark: SparkSession, path: str) -> None:
+    """A `file:` folder may be a network mount or each machine's own disk. Only writing to it tells which."""
+    n_tasks = spark.sparkContext.defaultParallelism
+    spark.range(n_tasks, numPartitions=n_tasks).write.parquet(path)
+    if len(StoragePath(spark, path).visible_files()) < n_tasks:
+        raise RuntimeError("spark.checkpoint.dir names a local folder that the executors do not share.")

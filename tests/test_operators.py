@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from counterflow.operators import intervals, spatial
 from counterflow.operators.components import with_component
-from counterflow.operators.joins import lookup_join, salted_join
+from counterflow.operators.joins import lookup_join, salted_join, tiled_join
 from counterflow.operators.ordering import with_preceding, with_row_number
 from counterflow.operators.quantiles import exact_percentiles, with_medians
-from counterflow.operators.similarity import near_matches
+from counterflow.operators.similarity import candidate_pairs, near_matches
 from counterflow.session import temporary_settings
 from tests.support import at, plan_of, rows, table_of
 
@@ -97,6 +97,21 @@ def test_a_lookup_is_broadcast_only_if_it_fits(spark):
         assert "SortMergeJoin" not in plan_of(lookup_join(facts, many.where("id < 10"), ["id"]))
         wide = many.where("id < 10").withColumn("text", F.repeat(F.col("id").cast("string"), 1000))
         assert "SortMergeJoin" in plan_of(lookup_join(facts, wide, ["id"]))
+        exploded = spark.range(1).select(F.explode(F.sequence("id", F.lit(9999))).alias("id"))
+        assert "SortMergeJoin" in plan_of(lookup_join(facts, exploded, ["id"]))
+
+
+def test_a_key_that_is_hot_on_both_sides_is_joined_in_tiles(spark):
+    left, right = (spark.range(n).select(F.greatest("id", F.lit(90)).alias("key"), F.col("id").alias(f"of_{n}")) for n in (100, 120))
+    joined = tiled_join(left, right, "key", rows_per_side=10)
+    assert rows(joined) == rows(left.join(right, "key"))
+    assert max(n_rows for _, n_rows in rows(joined.groupBy(F.spark_partition_id()).count())) < 91 * 91 / 2
+
+
+def test_short_names_meet_little_more_than_their_matches(spark, dice):
+    names = [("".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=4)),) for _ in range(2000)]
+    typed, known = (table_of(spark, some, "name string") for some in (names[:1000], names[1000:]))
+    assert candidate_pairs(typed, known).count() < 30_000
 
 
 def test_components_of_a_long_chain_a_hub_and_loners(spark, dice):

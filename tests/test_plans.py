@@ -1,12 +1,13 @@
 """Properties of the physical plans that matter on a cluster."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from counterflow.catalog import ready_made_queries
-from counterflow.workspace import shared_folder
+from counterflow.workspace import scratch_scope, shared_folder, staged
 from tests.support import data_dir, plan_of
 
 
@@ -72,3 +73,11 @@ def test_a_cluster_uses_the_folder_it_names_and_never_a_local_one():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session({}, chosen))
     assert chosen == ["hdfs:///shared"]
+
+
+def test_a_scope_removes_its_own_staged_tables_and_no_others(spark):
+    outside = staged(spark.range(1, numPartitions=1))
+    with scratch_scope(spark):
+        (inside,) = (Path(name.removeprefix("file:")) for name in staged(outside).inputFiles())
+        assert inside.exists()
+    assert not inside.exists() and outside.count() == 1
