@@ -13,7 +13,7 @@ from counterflow.catalog import ready_made_queries
 from counterflow.functions.labels import DEFAULT_PREFIX, PAGE_TITLE
 from counterflow.plans import charts, importing, ingestion, publishing
 from counterflow.session import build_session
-from counterflow.sinks.reports import SERIES_FORMATS
+from counterflow.sinks.reports import SERIES_FORMATS, ReportFolder
 from counterflow.sinks.source_store import SourceStore
 from counterflow.sources import csv_files, tables
 from counterflow.sources.manifest import DYNAMIC, TIERS, manifest_from_config
@@ -35,21 +35,24 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = options.run(build_session(), options)
     if options.save:
         result.write.parquet(options.save)
+    elif options.command == "sites":
+        for row in result.toLocalIterator():
+            print(row.line)
     else:
         result.show(SHOWN_ROWS, truncate=False)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish a series for every counter of the given sites, and an index of them."""
-    report = publishing.report_from_files(
-        csv_files.from_path(spark, options.register),
-        requests_from_pairs(spark, options.site, options.prefix),
-        _manifest(spark, options.sources),
-        options.output,
-        options.prefix,
-        options.title,
-        options.format,
-    )
+    report = ReportFolder(spark, options.output, options.prefix, options.title, options.format)
+    register_files = csv_files.from_path(spark, options.register)
+    requests, manifest = requests_from_pairs(spark, options.site, options.prefix), _manifest(spark, options.sources)
+    if options.store:
+        register, store = read_register_files(register_files, report.folder), SourceStore(spark, options.store)
+        tiers = options.tier or (TIERS if store.is_empty() else [DYNAMIC])
+        publishing.report_from_store(register, requests, manifest, store, report, tiers)
+    else:
+        publishing.report_from_files(register_files, requests, manifest, report)
     if options.charts:
         charts.publish_charts(report)
     return report.index().orderBy("position")
@@ -84,7 +87,10 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a folder of tables."""
-    return ready_made_queries()[options.name](spark, options.tables)
+    query = ready_made_queries()[options.name]
+    if "folder" in inspect.signature(query).parameters:
+        return query(spark, options.tables, folder=options.output)
+    return query(spark, options.tables)
 
 
 def _manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -122,7 +128,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("sites", _sites, "--register")
 
-    report = command("report", _report, "--register", "--sources")
+    report = command("report", _report, "--register", "--sources", "--tier")
+    report.add_argument("--store", help="keep all readings in this folder, so that later runs fetch only --tier")
     report.add_argument("--site", required=True, **site)
     report.add_argument("--output", required=True, help="folder or bucket to publish to")
     report.add_argument("--prefix", default=DEFAULT_PREFIX, help="folder of the report within the output")
@@ -140,4 +147,5 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "--tables")
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="see the list command")
+    query.add_argument("--output", help="empty folder for what the query stores, if anything; default: a new one")
     return parser

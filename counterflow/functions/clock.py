@@ -16,9 +16,17 @@ DAY_SECONDS = 24 * HOUR_SECONDS
 _READING_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?\z"
 
 
-def parse_timestamp(text: Column) -> Column:
-    """Read `yyyy-MM-dd`, `T` or a space, and `HH:mm[:ss]`. Anything else, or no real date, gives null."""
-    return F.when(text.rlike(_READING_TIME), text.try_cast("timestamp_ntz"))
+def parse_timestamp(text: Column, time_format: Column | None = None) -> Column:
+    """Read `yyyy-MM-dd`, `T` or a space, and `HH:mm[:ss]`. Anything else, or no real date, gives null.
+
+    Where `time_format` is not null, the text must follow that Spark datetime pattern instead, which has no zone.
+    """
+    standard = F.when(text.rlike(_READING_TIME), text.try_cast("timestamp_ntz"))
+    if time_format is None:
+        return standard
+    # Read as UTC, in which no hour is skipped.
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.concat(time_format, F.lit(" X")))
+    return F.when(time_format.isNull(), standard).otherwise(from_seconds(F.unix_seconds(instant)))
 
 
 def parse_digit_time(digits: Column) -> Column:

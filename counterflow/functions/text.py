@@ -18,6 +18,7 @@ DIRECTION_WIDTH = 20
 
 _OUTER_WHITE_SPACE = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 _LONGEST_PATH_PART = 140
+_LONGEST_FILE_NAME_BYTES = 255
 
 
 def null_if_missing(field: Column) -> Column:
@@ -51,8 +52,15 @@ def format_mapping_line(name: Column | str, direction: Column | str, ids: Column
     )
 
 
+def file_name(name: Column | str, suffix: str) -> Column:
+    """The name with its suffix, unchanged. Only if that cannot be one file, a digest takes the name's place."""
+    plain = F.concat(name, F.lit(suffix))
+    is_legal = (F.octet_length(plain) <= _LONGEST_FILE_NAME_BYTES) & ~plain.rlike(r"[/\x00]")
+    return F.when(is_legal, plain).otherwise(F.concat(F.lit("~"), F.sha2(name, 256), F.lit(suffix)))
+
+
 def path_safe(name: Column | str) -> Column:
-    """Make a name from the data usable as one file or folder name, keeping different names apart.
+    """Make a name from the data usable as a folder that Spark reads, keeping different names apart.
 
     Letters, digits, `-`, `_` and `.` stay as they are. Anything that could leave the folder, act as a
     glob or hide the file from Spark is percent-encoded, and overlong names become their digest.

@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterflow.functions.counts import COUNTS, READING_COLUMNS, READING_SCHEMA
 from counterflow.operators.ordering import latest_per_key
-from counterflow.sinks.tables import StoredTable, by_hash, by_month
+from counterflow.sinks.tables import StoredTable, by_month, undivided
 from counterflow.traffic.daily import daily_stats
 from counterflow.traffic.series import with_total
 from counterflow.traffic.totals import timed
-from counterflow.workspace import checkpointed
+from counterflow.workspace import staged
 
 UNKNOWN_YEAR = "unknown"
 
@@ -36,8 +36,8 @@ def write_by_year(readings: DataFrame, folder: str) -> DataFrame:
 class MergedTable:
     """A stored table with one row per key, whose `merge_result` tells what the last merge of that row did."""
 
-    def __init__(self, table: StoredTable, key: Sequence[str], values: Sequence[str]):
-        self.table, self.key, self.values = table, list(key), list(values)
+    def __init__(self, table: StoredTable, values: Sequence[str]):
+        self.table, self.key, self.values = table, table.key, list(values)
 
     def load(self, rows: DataFrame, version: str) -> None:
         """Fill the table with the highest `version` of each key."""
@@ -46,19 +46,10 @@ class MergedTable:
     def merge(self, rows: DataFrame, version: str) -> None:
         """Upsert the highest `version` of each key. It replaces all values, also by missing ones."""
         values = F.struct(*self.values)
-        changes = checkpointed(self._latest(rows, version))
-        stored = self.table.read(touched_by=changes).select(*self.key, values.alias("old"), "merge_result")
-        old, new = F.col("old"), F.col("new")
-        result = (
-            F.when(new.isNull(), F.col("merge_result"))
-            .when(old.isNull(), "inserted")
-            .when(old == new, "unchanged")
-            .otherwise("updated")
-        )
-        merged = stored.join(changes.select(*self.key, values.alias("new")), self.key, "full").select(
-            *self.key, F.coalesce(new, old).alias("current"), result.alias("merge_result")
-        )
-        self.table.replace_partitions(merged.select(*self.key, "current.*", "merge_result"))
+        changes = staged(self._latest(rows, version))
+        stored = self.table.matching(changes, self.key).select(*self.key, values.alias("old"))
+        result = F.when(F.isnull("old"), "inserted").when(F.col("old") == values, "unchanged").otherwise("updated")
+        self.table.append(changes.join(stored, self.key, "left").withColumn("merge_result", result))
 
     def read(self) -> DataFrame:
         """The whole table."""
@@ -70,8 +61,8 @@ class MergedTable:
 
 def current_readings(spark: SparkSession, path: str) -> MergedTable:
     """The table with one current reading per counter and time, kept by month."""
-    table = StoredTable(spark, path, f"{READING_SCHEMA}, merge_result string", by_month("ts"))
-    return MergedTable(table, ["station_id", "ts"], COUNTS)
+    table = StoredTable(spark, path, f"{READING_SCHEMA}, merge_result string", by_month("ts"), ["station_id", "ts"])
+    return MergedTable(table, COUNTS)
 
 
 def current_register(spark: SparkSession, path: str) -> MergedTable:
@@ -86,8 +77,8 @@ def current_register(spark: SparkSession, path: str) -> MergedTable:
         "status": "string",
     }
     columns = ", ".join(f"{name} {data_type}" for name, data_type in values.items())
-    table = StoredTable(spark, path, f"objectid bigint, {columns}, merge_result string", by_hash("objectid"))
-    return MergedTable(table, ["objectid"], values)
+    table = StoredTable(spark, path, f"objectid bigint, {columns}, merge_result string", undivided(), ["objectid"])
+    return MergedTable(table, values)
 
 
 class DailyFigures:
@@ -101,13 +92,13 @@ class DailyFigures:
     _SCHEMA = "station_id bigint, reading_date date, n_readings bigint, sum_total double, max_total double"
 
     def __init__(self, spark: SparkSession, folder: str):
-        months = by_month("reading_date")
-        self.days = StoredTable(spark, f"{folder}/days", f"{self._SCHEMA}, refresh_result string", months)
-        self.contributions = StoredTable(spark, f"{folder}/contributions", f"{self._SCHEMA}, file_name string", months)
+        months, day, part = by_month("reading_date"), self._DAY, [*self._DAY, "file_name"]
+        self.days = StoredTable(spark, f"{folder}/days", f"{self._SCHEMA}, refresh_result string", months, day)
+        self.contributions = StoredTable(spark, f"{folder}/parts", f"{self._SCHEMA}, file_name string", months, part)
 
     def load(self, readings: DataFrame) -> None:
         """Fill an empty store from the readings of any number of files."""
-        parts = checkpointed(
+        parts = staged(
             with_total(timed(readings))
             .groupBy(*self._DAY, "file_name")
             .agg(F.count("*").alias("n_readings"), F.sum("total").alias("sum_total"), F.max("total").alias("max_total"))
@@ -122,19 +113,19 @@ class DailyFigures:
         # Days that the file no longer mentions stay as empty contributions, so they are rebuilt too.
         mentioned_before = stored.where(is_this_file).select(*self._DAY, F.lit(0).alias("n_readings"))
         delivered = daily_stats(readings).unionByName(mentioned_before, allowMissingColumns=True)
-        own = checkpointed(self._added_up(delivered, F.lit(file_name).alias("file_name")))
+        own = staged(self._added_up(delivered, F.lit(file_name).alias("file_name")))
 
-        others = self.contributions.read(touched_by=own).where(~is_this_file & (F.col("n_readings") > 0))
+        others = self.contributions.matching(own, self._DAY).where(~is_this_file & (F.col("n_readings") > 0))
         result = F.when(F.bool_and(is_this_file), "inserted").otherwise("updated").alias("refresh_result")
         # Days go first: after a crash in between, the next run still finds the old contribution to undo.
-        self.days.upsert(self._added_up(own.unionByName(others.join(own, self._DAY, "left_semi")), result), self._DAY)
-        self.contributions.upsert(own, [*self._DAY, "file_name"])
+        self.days.append(self._added_up(own.unionByName(others), result))
+        self.contributions.append(own)
 
     def read(self) -> DataFrame:
         """The days that have readings."""
         return self.days.read().where(F.col("n_readings") > 0)
 
-    def _added_up(self, parts: DataFrame, label) -> DataFrame:
+    def _added_up(self, parts: DataFrame, label: Column) -> DataFrame:
         return parts.groupBy(*self._DAY).agg(
             F.sum("n_readings").alias("n_readings"),
             F.sum("sum_total").alias("sum_total"),

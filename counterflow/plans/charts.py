@@ -37,7 +37,7 @@ def publish_charts(report: ReportFolder, charts_per_page: int = 200) -> DataFram
     continues on further pages.
     """
     index = report.index().withColumn("chart_file", F.regexp_replace("file_name", r"\.png\z", ".svg"))
-    charts = write_files(_charts(report.series(), index), report.folder)
+    charts = write_files(_charts(report.indexed_series(), index), report.folder)
     return charts.unionByName(write_files(_pages(index, report.page_title, charts_per_page), report.folder))
 
 

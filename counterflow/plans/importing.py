@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from counterflow.operators.ordering import latest_per_key
 from counterflow.sinks.notices import warn_about
 from counterflow.sources.csv_files import CsvFiles
-from counterflow.sources.loading import load_in_order
+from counterflow.sources.loading import load_numbered
 from counterflow.sources.register_files import read_register_files
 from counterflow.sources.tables import PUBLISHED_NAMES, REGISTER_TYPES, SCHEMAS
 
@@ -25,10 +25,10 @@ def import_tables(
     without one are reported and left out. Fails rather than replace a table that is already there.
     """
     published_names = {ours: published.lower() for published, ours in PUBLISHED_NAMES.items()}
-    readings = load_in_order(manifest, recorded=recorded).withColumnRenamed("source_name", "file_name")
+    readings = load_numbered(manifest, recorded, data_dir).withColumnRenamed("source_name", "file_name")
     contents = {
         "counter_readings": readings.withColumnsRenamed(published_names),
-        "counter_register": _keyed_entries(register_files),
+        "counter_register": _keyed_entries(register_files, data_dir),
         "station_requests": requests,
         "source_manifest": manifest,
     }
@@ -36,9 +36,9 @@ def import_tables(
         rows.select(*StructType.fromDDL(SCHEMAS[name]).names).write.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _keyed_entries(files: CsvFiles) -> DataFrame:
-    entries = read_register_files(files).withColumn("origin", F.struct(files.key, "line_no"))
+def _keyed_entries(files: CsvFiles, folder: str) -> DataFrame:
+    entries = read_register_files(files, folder).withColumn("origin", F.struct(files.key, "line_no"))
     has_key = F.col("objectid").isNotNull()
-    warn_about(entries.where(~has_key).select("origin.*"), "Register entry without objectid")
+    warn_about(entries.where(~has_key).select("origin.*"), "Register entry without objectid", folder)
     values = [name for name in REGISTER_TYPES if name != "objectid"]
     return latest_per_key(entries.where(has_key), ["objectid"], "origin", values)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from counterflow.functions.counts import READING_COLUMNS
 from counterflow.sinks.source_store import SourceStore
-from counterflow.sinks.tables import Partitioning, StoredTable, rewritten
+from counterflow.sinks.tables import StoredTable, rewritten, undivided
 from counterflow.sources.count_files import typed_records
 from counterflow.sources.csv_files import CsvFiles
-from counterflow.sources.downloads import describe_landed, download
+from counterflow.sources.downloads import describe_landed, download, landed_name
 from counterflow.sources.loading import read_sources
 from counterflow.sources.manifest import DYNAMIC, TIERS, active_sources
 from counterflow.sources.recordings import succeeded
@@ -25,14 +25,15 @@ def land_sources(
 ) -> DataFrame:
     """Copy the sources of the chosen tiers into `folder` byte for byte, static ones first.
 
-    Returns each entry's `outcome`, with size and digest of the file that finally lies under its name.
+    Returns each entry's `outcome`, with size and digest of the file that finally lies under its `file_name`.
+    That is `<source_name>.csv`, or a digest for a name that has a slash or is too long for a file.
     """
     entries = manifest.select("entry_no", "tier", "source_name", "url")
     fetched = [download(entries.where(F.col("tier") == tier), folder, recorded) for tier in _in_order(tiers)]
     outcome = F.when(F.col("http_status").isNull(), "no_response").when(succeeded(), "landed").otherwise("http_error")
     return describe_landed(reduce(DataFrame.unionByName, fetched).drop("n_bytes"), folder).select(
         "entry_no",
-        F.concat("source_name", F.lit(".csv")).alias("file_name"),
+        landed_name().alias("file_name"),
         outcome.alias("outcome"),
         "http_status",
         "n_bytes",
@@ -46,8 +47,7 @@ def land_missing_sources(manifest: DataFrame, folder: str, recorded: DataFrame |
     Files go to `<folder>/files` and a record of each attempt to `<folder>/attempts`, which is all that
     the next run needs. Returns the state of every source tried so far.
     """
-    by_run = Partitioning("run", F.col("run_no"))
-    attempts = StoredTable(manifest.sparkSession, f"{folder}/attempts", _ATTEMPT_SCHEMA, by_run)
+    attempts = StoredTable(manifest.sparkSession, f"{folder}/attempts", _ATTEMPT_SCHEMA, undivided())
     earlier = attempts.read()
     has_landed = F.col("n_bytes").isNotNull()
     run_no = (earlier.agg(F.max("run_no")).first()[0] or 0) + 1
@@ -64,15 +64,21 @@ def land_missing_sources(manifest: DataFrame, folder: str, recorded: DataFrame |
 
 
 def refresh_sources(
-    manifest: DataFrame, store: SourceStore, tiers: Collection[str] = (DYNAMIC,), recorded: DataFrame | None = None
+    manifest: DataFrame,
+    store: SourceStore,
+    tiers: Collection[str] = (DYNAMIC,),
+    recorded: DataFrame | None = None,
+    folder: str | None = None,
 ) -> None:
     """Replace the stored readings of each source in the chosen tiers whose download is a valid count file.
 
-    Sources that fail are reported and keep their rows, as do all sources of other tiers.
+    Sources that fail keep their rows, as do all sources of other tiers. They get a notice in `folder`, by default
+    that of the store.
     """
-    usable, readings = read_sources(manifest.where(F.col("tier").isin(_in_order(tiers))), recorded=recorded)
-    applied_last = F.max_by("response_id", F.col("tier") == DYNAMIC)
-    store.replace(usable.groupBy("source_name").agg(applied_last.alias("response_id")), readings)
+    chosen = manifest.where(F.col("tier").isin(_in_order(tiers)))
+    usable, readings = read_sources(chosen, recorded=recorded, folder=folder or store.path)
+    dynamic = usable.where(F.col("tier") == DYNAMIC)
+    store.replace(dynamic.unionByName(usable.join(dynamic, "source_name", "left_anti")), readings)
 
 
 def load_leniently(files: CsvFiles, folder: str) -> tuple[DataFrame, DataFrame]:

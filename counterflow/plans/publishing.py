@@ -1,14 +1,20 @@
 """Publishing reports. The index is always written last, so it never lists a series that is not there."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterflow.functions.labels import DEFAULT_PREFIX, PAGE_TITLE
+from counterflow.functions.counts import BIKE_COUNTS
+from counterflow.operators.joins import lookup_join
 from counterflow.operators.ordering import with_row_number
+from counterflow.plans.ingestion import refresh_sources
 from counterflow.sinks.notices import warn_about
 from counterflow.sinks.reports import ReportFolder
+from counterflow.sinks.source_store import SourceStore
 from counterflow.sources.csv_files import CsvFiles
-from counterflow.sources.loading import load_in_order
+from counterflow.sources.loading import in_load_order, load_counts
+from counterflow.sources.manifest import DYNAMIC, active_sources
 from counterflow.sources.register_files import read_register_files
 from counterflow.stations.selection import SITE, select_counts, selected_ids, site_counters, unmatched_requests
 from counterflow.traffic.series import DOCUMENT_SCHEMA, day_documents, distinct_stations, first_appearances, with_total
@@ -19,22 +25,35 @@ def report_from_files(
     register_files: CsvFiles,
     requests: DataFrame,
     manifest: DataFrame,
-    output_dir: str,
-    prefix: str = DEFAULT_PREFIX,
-    page_title: str = PAGE_TITLE,
-    series_format: str = "parquet",
+    report: ReportFolder,
     recorded: DataFrame | None = None,
-) -> ReportFolder:
+) -> None:
     """The whole job: resolve the requested sites, load their counters from all sources and publish them.
 
-    Unknown sites and unusable sources are reported and skipped.
+    Unknown sites and unusable sources are skipped, and listed beside the report.
+    """
+    register = staged(read_register_files(register_files, report.folder).select(*SITE, "station_id"))
+    ids = _resolved(register, requests, report)
+    _publish_loaded(load_counts(staged(active_sources(manifest)), ids, recorded, report.folder), report)
+
+
+def report_from_store(
+    register: DataFrame,
+    requests: DataFrame,
+    manifest: DataFrame,
+    store: SourceStore,
+    report: ReportFolder,
+    tiers: Collection[str] = (DYNAMIC,),
+    recorded: DataFrame | None = None,
+) -> None:
+    """The daily job: refresh the chosen tiers in `store`, and publish the requested counters from what it holds.
+
+    Closed years are neither fetched nor parsed again, and a source that fails keeps its last good readings.
     """
-    register = staged(read_register_files(register_files).select(*SITE, "station_id"))
-    warn_about(unmatched_requests(register, requests), "Unmatched request")
-    readings = load_in_order(manifest, selected_ids(register, requests), recorded)
-    report = ReportFolder(requests.sparkSession, output_dir, prefix, page_title, series_format)
-    publish(readings, report)
-    return report
+    refresh_sources(manifest, store, tiers, recorded, report.folder)
+    selected = select_counts(store.read()[1], _resolved(register, requests, report))
+    sources = active_sources(manifest).select("source_name", "load_order")
+    _publish_loaded(lookup_join(selected, sources, ["source_name"]), report)
 
 
 def publish(readings: DataFrame, report: ReportFolder, run_no: int = 1) -> None:
@@ -57,7 +76,7 @@ def resume(readings: DataFrame, report: ReportFolder, run_no: int) -> None:
 
 def publish_per_prefix(readings: DataFrame, register: DataFrame, requests: DataFrame, report: ReportFolder) -> None:
     """Serve every `report_prefix` in one pass: each series is stored once and each report gets an index."""
-    warn_about(unmatched_requests(register, requests), "Unmatched request")
+    warn_about(unmatched_requests(register, requests), "Unmatched request", report.folder)
     wanted = staged(
         requests.select("report_prefix", *SITE)
         .distinct()
@@ -81,23 +100,29 @@ def export_day_documents(readings: DataFrame, folder: str) -> DataFrame:
     return readings.sparkSession.read.schema(DOCUMENT_SCHEMA).json(path, mode="FAILFAST")
 
 
-def describe_series(report: ReportFolder) -> DataFrame:
-    """One row per published series, computed from the published files."""
-    return (
-        report.series()
-        .groupBy("station_id")
-        .agg(
-            F.count("*").alias("n_points"),
-            F.count_if(F.isnull("ts")).alias("n_untimed"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.sum("total").alias("sum_total"),
-            F.max("total").alias("max_total"),
-            F.max("written_in_run").alias("written_in_run"),
-        )
+def describe_series(points: DataFrame) -> DataFrame:
+    """One row per series of a report's published `points`."""
+    return points.groupBy("station_id").agg(
+        F.count("*").alias("n_points"),
+        F.count_if(F.isnull("ts")).alias("n_untimed"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.sum("total").alias("sum_total"),
+        F.max("total").alias("max_total"),
+        F.max("written_in_run").alias("written_in_run"),
     )
 
 
+def _resolved(register: DataFrame, requests: DataFrame, report: ReportFolder) -> DataFrame:
+    warn_about(unmatched_requests(register, requests), "Unmatched request", report.folder)
+    return selected_ids(register, requests)
+
+
+def _publish_loaded(readings: DataFrame, report: ReportFolder) -> None:
+    """Publishing reads its input four times, so the selected readings are put together only once."""
+    publish(staged(in_load_order(readings).select("row_no", "station_id", "ts", *BIKE_COUNTS)), report)
+
+
 def _fingerprints(points: DataFrame) -> DataFrame:
     """The number of each counter's points and a checksum that does not depend on their order."""
     checksum = F.sum(F.xxhash64("ts", "total").cast("decimal(20,0)"))

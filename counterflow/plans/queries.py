@@ -1,19 +1,22 @@
 """The stateful jobs run from start to end on a data folder.
 
-Each takes a new folder in shared storage, goes through the runs that make up its life cycle and returns
-what it then finds stored.
+Each starts in an empty `folder`, by default a new one in shared storage, goes through the runs that make up
+its life cycle and returns what it then finds stored.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterflow.functions.counts import bike_total, foot_total
 from counterflow.operators.joins import lookup_join
 from counterflow.plans import archive, charts, importing, ingestion, publishing
+from counterflow.plans.history import ReadingHistory
 from counterflow.sinks.reports import ReportFolder
 from counterflow.sinks.source_store import SourceStore
 from counterflow.sources import recordings, tables
-from counterflow.sources.manifest import TIERS
+from counterflow.sources.manifest import DYNAMIC, TIERS
 from counterflow.sources.register_files import read_register_files
 from counterflow.stations import selection
 from counterflow.traffic.queries import select_counts
@@ -22,26 +25,28 @@ from counterflow.workspace import run_folder
 
 # The yearly file that is still being delivered.
 CURRENT_FILE = "counts_2026"
+CUT_OFF = datetime(2026, 4, 8)
 
 
-def ingest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_sources(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Land every source of both tiers unchanged, and tell for each entry what happened."""
     recorded = recordings.latest_answers(tables.responses(spark, data_dir))
-    return ingestion.land_sources(tables.manifest(spark, data_dir), run_folder(spark, "landing"), TIERS, recorded)
+    folder = folder or run_folder(spark, "landing")
+    return ingestion.land_sources(tables.manifest(spark, data_dir), folder, TIERS, recorded)
 
 
-def retry_failed_downloads(spark: SparkSession, data_dir: str, n_runs: int = 3) -> DataFrame:
+def retry_failed_downloads(spark: SparkSession, data_dir: str, folder: str | None = None, n_runs: int = 3) -> DataFrame:
     """Run the download job three times, each url giving its next recorded answer, and tell what landed."""
-    folder = run_folder(spark, "landing")
+    folder = folder or run_folder(spark, "landing")
     manifest, responses = tables.manifest(spark, data_dir), tables.responses(spark, data_dir)
     for run_no in range(1, n_runs + 1):
         state = ingestion.land_missing_sources(manifest, folder, recordings.nth_answers(responses, run_no))
     return state
 
 
-def refresh_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_tiers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load both tiers from their first answers, refresh the dynamic one from its last, and sum up each source."""
-    store = SourceStore(spark, run_folder(spark, "sources"))
+    store = SourceStore(spark, folder or run_folder(spark, "sources"))
     manifest, responses = tables.manifest(spark, data_dir), tables.responses(spark, data_dir)
     ingestion.refresh_sources(manifest, store, TIERS, recordings.nth_answers(responses, 1))
     ingestion.refresh_sources(manifest, store, recorded=recordings.latest_answers(responses))
@@ -58,17 +63,17 @@ def refresh_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.fillna(0, ["n_rows", "n_counters", "sum_total"])
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load all downloads leniently and return the lines set aside, with how many of their file were kept."""
     files = tables.downloaded_files(spark, data_dir)
-    readings, quarantine = ingestion.load_leniently(files, run_folder(spark, "lenient"))
+    readings, quarantine = ingestion.load_leniently(files, folder or run_folder(spark, "lenient"))
     loaded = readings.groupBy("response_id").agg(F.count("*").alias("n_loaded"))
     return lookup_join(quarantine, loaded, ["response_id"], "left").fillna(0, ["n_loaded"])
 
 
-def import_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_raw_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Build a new data folder from the raw files alone, and tell per file how many readings its register knows."""
-    folder = run_folder(spark, "tables")
+    folder = folder or run_folder(spark, "tables")
     importing.import_tables(
         tables.exported_files(spark, data_dir),
         tables.requests(spark, data_dir),
@@ -84,46 +89,62 @@ def import_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def station_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_report_from_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """From raw register and count files to a published report; one row per published counter."""
-    report = publishing.report_from_files(
+    report = _report_in(spark, folder)
+    publishing.report_from_files(
         tables.exported_files(spark, data_dir),
         tables.requests(spark, data_dir),
         tables.manifest(spark, data_dir),
-        run_folder(spark, "report"),
-        recorded=recordings.latest_successes(tables.responses(spark, data_dir)),
+        report,
+        recordings.latest_successes(tables.responses(spark, data_dir)),
     )
-    published = report.index().join(publishing.describe_series(report), "station_id")
+    published = report.index().join(publishing.describe_series(report.series()), "station_id")
     return published.select("station_id", "label", "n_points", "first_ts", "last_ts", "sum_total")
 
 
-def write_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_report_from_store(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish from a store of both tiers, then again after refreshing the dynamic one; one row per counter."""
+    folder = folder or run_folder(spark, "daily-report")
+    register, requests = tables.register(spark, data_dir), tables.requests(spark, data_dir)
+    manifest, responses = tables.manifest(spark, data_dir), tables.responses(spark, data_dir)
+    runs = (TIERS, recordings.nth_answers(responses, 1)), ([DYNAMIC], recordings.latest_answers(responses))
+    for tiers, recorded in runs:
+        store, report = SourceStore(spark, f"{folder}/store"), ReportFolder(spark, folder)
+        publishing.report_from_store(register, requests, manifest, store, report, tiers, recorded)
+    published = publishing.describe_series(report.indexed_series())
+    return published.select("station_id", "n_points", "first_ts", "last_ts", "sum_total")
+
+
+def write_station_series(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the series of every counter in the archive and describe each as stored."""
-    report = _new_report(spark)
+    report = _report_in(spark, folder)
     report.write_series(tables.readings(spark, data_dir))
-    return publishing.describe_series(report).drop("written_in_run")
+    return publishing.describe_series(report.series()).drop("written_in_run")
 
 
-def write_report_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_report_index(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the index of the requested counters that have data, and return it as stored."""
-    report = _new_report(spark)
+    report = _report_in(spark, folder)
     report.write_index(distinct_stations(select_counts(spark, data_dir)))
-    return report.index()
+    return report.index().drop("path")
 
 
-def republish_station_series(spark: SparkSession, data_dir: str, current_file: str = CURRENT_FILE) -> DataFrame:
+def republish_station_series(
+    spark: SparkSession, data_dir: str, folder: str | None = None, current_file: str = CURRENT_FILE
+) -> DataFrame:
     """Publish all counters' closed years, then the requested counters in full, and tell what each series is now."""
-    report = _new_report(spark)
+    report = _report_in(spark, folder)
     publishing.publish(tables.readings(spark, data_dir).where(F.col("file_name") != current_file), report, run_no=1)
     publishing.publish(select_counts(spark, data_dir), report, run_no=2)
-    stored = publishing.describe_series(report).join(report.index(), "station_id", "left")
+    stored = publishing.describe_series(report.series()).join(report.index(), "station_id", "left")
     in_index = F.col("position").isNotNull().alias("in_index")
     return stored.select("station_id", "written_in_run", in_index, "n_points", "last_ts", "sum_total")
 
 
-def resume_interrupted_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_interrupted_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stop a report after half of its series, finish it in a second run, and tell which run wrote what."""
-    folder = run_folder(spark, "report")
+    folder = folder or run_folder(spark, "report")
     readings = select_counts(spark, data_dir)
     counters = distinct_stations(readings)
     first_half = counters.where(F.col("position") * 2 <= counters.count() + 1).select("station_id")
@@ -131,36 +152,36 @@ def resume_interrupted_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     report = ReportFolder(spark, folder)
     publishing.resume(readings, report, run_no=2)
-    published = report.index().join(publishing.describe_series(report), "station_id")
+    published = report.index().join(publishing.describe_series(report.series()), "station_id")
     return published.select("station_id", "position", "n_points", "sum_total", "written_in_run")
 
 
-def publish_report_per_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_report_per_prefix(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish every user's report over one shared set of series; one row per index entry."""
-    report = _new_report(spark)
+    report = _report_in(spark, folder)
     publishing.publish_per_prefix(
         tables.readings(spark, data_dir), tables.register(spark, data_dir), tables.requests(spark, data_dir), report
     )
-    published = lookup_join(report.shared_indexes(), publishing.describe_series(report), ["station_id"])
+    published = lookup_join(report.shared_indexes(), publishing.describe_series(report.series()), ["station_id"])
     return published.select("report_prefix", "station_id", "position", "n_points", "sum_total")
 
 
-def publish_station_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_station_charts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the requested counters as a web site of charts; one row per written file with its size."""
-    report = _new_report(spark)
+    report = _report_in(spark, folder)
     publishing.publish(select_counts(spark, data_dir), report)
     return charts.publish_charts(report)
 
 
-def station_series_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_series_documents(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export each counter's days as nested JSON documents and describe each as stored."""
-    documents = publishing.export_day_documents(tables.readings(spark, data_dir), run_folder(spark, "charts"))
-    return describe_points(documents)
+    folder = folder or run_folder(spark, "charts")
+    return describe_points(publishing.export_day_documents(tables.readings(spark, data_dir), folder))
 
 
-def archive_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_by_year(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Rewrite the archive by calendar year and tell what each yearly file gave to each year."""
-    stored = archive.write_by_year(tables.readings(spark, data_dir), run_folder(spark, "archive"))
+    stored = archive.write_by_year(tables.readings(spark, data_dir), folder or run_folder(spark, "archive"))
     return stored.groupBy("year_label", "file_name").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("station_id").alias("n_counters"),
@@ -169,26 +190,38 @@ def archive_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upsert_live_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_live_readings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store one reading per counter and time, merge the live feed into it and return the table."""
-    table = archive.current_readings(spark, run_folder(spark, "readings"))
+    table = archive.current_readings(spark, folder or run_folder(spark, "readings"))
     table.load(tables.readings(spark, data_dir), version="row_no")
     table.merge(tables.live_readings(spark, data_dir), version="message_id")
     return table.read()
 
 
-def merge_register_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def restated_totals_as_of(
+    spark: SparkSession, data_dir: str, folder: str | None = None, cut_off: datetime = CUT_OFF
+) -> DataFrame:
+    """Keep every version of each reading, and compare the daily totals known at a cut-off with those known now."""
+    history = ReadingHistory(spark, folder or run_folder(spark, "history"))
+    history.load(tables.readings(spark, data_dir))
+    history.receive(tables.live_readings(spark, data_dir))
+    return history.restated_days(cut_off)
+
+
+def merge_register_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the cleaned register, merge the newer CSV exports into it and return the table."""
-    table = archive.current_register(spark, run_folder(spark, "register"))
+    table = archive.current_register(spark, folder or run_folder(spark, "register"))
     table.load(tables.register(spark, data_dir), version="objectid")
     exported = read_register_files(tables.exported_files(spark, data_dir))
     table.merge(exported.withColumn("origin", F.struct("export_id", "line_no")), version="origin")
     return table.read()
 
 
-def refresh_daily_stats(spark: SparkSession, data_dir: str, current_file: str = CURRENT_FILE) -> DataFrame:
+def refresh_daily_stats(
+    spark: SparkSession, data_dir: str, folder: str | None = None, current_file: str = CURRENT_FILE
+) -> DataFrame:
     """Store daily figures for the closed years, receive the current year's file twice and return the days."""
-    figures = archive.DailyFigures(spark, run_folder(spark, "daily"))
+    figures = archive.DailyFigures(spark, folder or run_folder(spark, "daily"))
     readings = tables.readings(spark, data_dir)
     is_current = F.col("file_name") == current_file
     figures.load(readings.where(~is_current))
@@ -197,5 +230,5 @@ def refresh_daily_stats(spark: SparkSession, data_dir: str, current_file: str =
     return figures.read()
 
 
-def _new_report(spark: SparkSession) -> ReportFolder:
-    return ReportFolder(spark, run_folder(spark, "report"))
+def _report_in(spark: SparkSession, folder: str | None) -> ReportFolder:
+    return ReportFolder(spark, folder or run_folder(spark, "report"))

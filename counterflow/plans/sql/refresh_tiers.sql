@@ -1,16 +1,5 @@
-WITH answers AS (
-    SELECT url, min(response_id) AS first_id, max(response_id) AS last_id FROM feed_responses GROUP BY url
-),
-applied AS (
-    SELECT source_name, first_id AS response_id, CASE tier WHEN 'static' THEN 1 ELSE 2 END AS turn
-    FROM tier_entries JOIN answers USING (url)
-    UNION ALL
-    SELECT source_name, last_id, 3 FROM tier_entries JOIN answers USING (url) WHERE tier = 'dynamic'
-),
-accepted AS (
-    SELECT source_name, arg_max(response_id, turn) AS response_id
-    FROM applied JOIN valid_responses USING (response_id) GROUP BY ALL
-)
 SELECT source_name, response_id, count(line_no) AS n_rows, count(DISTINCT station_id) AS n_counters,
     max(ts) AS last_ts, coalesce(sum(total), 0) AS sum_total
-FROM active_sources LEFT JOIN accepted USING (source_name) LEFT JOIN count_records USING (response_id) GROUP BY ALL
+FROM active_sources LEFT JOIN refreshed_sources USING (source_name)
+    LEFT JOIN count_records USING (response_id)
+GROUP BY ALL

@@ -8,10 +8,11 @@ from urllib.parse import quote
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterflow.operators.sizing import task_count
+from counterflow.storage import StoragePath
 from counterflow.workspace import checkpointed
 
 _READ_BYTES = 2**20
@@ -23,19 +24,13 @@ class BrokenContent(Exception):
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
     """Write each row's `content` to `folder` as `file_name`, now. Returns the names with their `n_bytes`."""
-    folder = full_uri(files.sparkSession, folder)
+    folder = StoragePath(files.sparkSession, folder).uri()
     write = per_file(lambda content, name: (write_atomically([content], folder, name),), n_bytes="bigint")
     written = write(F.col("content").cast("binary"), "file_name")
     spread = files.repartition(task_count(files), "file_name")
     return checkpointed(spread.select("file_name", written.n_bytes.alias("n_bytes")))
 
 
-def full_uri(spark: SparkSession, folder: str) -> str:
-    """Resolve a path as Spark does. A task would take one without a scheme for its own machine's disk."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
-
-
 def per_file(transfer: Callable[..., tuple], **result_types: str) -> Callable[..., Column]:
     """Wrap a file transfer as a column function that Spark may not duplicate or reorder."""
 
@@ -48,7 +43,7 @@ def per_file(transfer: Callable[..., tuple], **result_types: str) -> Callable[..
 
 def write_atomically(chunks: Iterable[bytes], folder: str, name: str) -> int:
     """Write under a hidden name of its own, then rename, so a failed or repeated task never exposes a part."""
-    storage, root = _open_storage(folder)
+    storage, root = open_storage(folder)
     storage.create_dir(root)
     partial = f"{root}/.{uuid.uuid4().hex}.partial"
     output = storage.open_output_stream(partial, compression=None)
@@ -64,7 +59,7 @@ def write_atomically(chunks: Iterable[bytes], folder: str, name: str) -> int:
 
 def size_and_digest(folder: str, name: str) -> tuple[int | None, str | None]:
     """The size and SHA-256 of a landed file, or nothing if there is none."""
-    storage, root = _open_storage(folder)
+    storage, root = open_storage(folder)
     found = storage.get_file_info(f"{root}/{name}")
     if not found.is_file:
         return None, None
@@ -75,7 +70,7 @@ def size_and_digest(folder: str, name: str) -> tuple[int | None, str | None]:
     return found.size, digest.hexdigest()
 
 
-def _open_storage(folder: str) -> tuple[fs.FileSystem, str]:
+def open_storage(folder: str) -> tuple[fs.FileSystem, str]:
     """Open a Hadoop path through Arrow, which knows the `s3a` scheme as `s3`."""
     if folder.startswith(("file:", "/")):
         return fs.LocalFileSystem(), folder.removeprefix("file:")

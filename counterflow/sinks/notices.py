@@ -1,24 +1,30 @@
 """Telling the operator about input that a job skipped, without failing the job."""
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterflow.workspace import unused_path
+from counterflow.workspace import run_folder
 
 LOGGED_ROWS = 20
 
 log = logging.getLogger("counterflow")
 
 
-def warn_about(rows: DataFrame, topic: str) -> None:
-    """Report every row: a short list goes to the log, a long one to JSON files that the log points to."""
-    notices = rows.select(F.to_json(F.struct("*")))
-    shown = [notice for (notice,) in notices.take(LOGGED_ROWS + 1)]
-    for notice in shown[:LOGGED_ROWS]:
+def warn_about(rows: DataFrame, topic: str, folder: str | None = None) -> None:
+    """Add every row to the JSON lines in `<folder>/notices`, with its `topic` and time, and log the first few.
+
+    `folder` is where the job puts its output. A job without any gets a new run folder, which the log names.
+    """
+    details = rows.select(F.to_json(F.struct("*")).alias("notice"))
+    shown = details.orderBy("notice").limit(LOGGED_ROWS).collect()
+    if not shown:
+        return
+    path = f"{folder or run_folder(rows.sparkSession, 'reading')}/notices"
+    noticed_at = F.lit(datetime.now(timezone.utc).isoformat()).alias("noticed_at")
+    rows.select(F.lit(topic).alias("topic"), noticed_at, "*").write.mode("append").json(path)
+    for (notice,) in shown:
         log.warning("%s: %s", topic, notice)
-    if len(shown) > LOGGED_ROWS:
-        folder = unused_path(rows.sparkSession, "notices")
-        notices.write.text(folder)
-        log.warning("%s: there are more; the full list is in %s", topic, folder)
+    log.warning("%s: the whole list is in %s", topic, path)

@@ -1,8 +1,9 @@
 """The published form of a report: one time-ordered series per counter and an index of them.
 
-    <output>/<prefix>/series/station_id=<id>/part-*.parquet   (or .csv)
-    <output>/<prefix>/index/part-*.json
-    <output>/indexes/report=<prefix>/part-*.txt               (JSON lines, for reports that share their series)
+    <output>/<prefix>/series/run=<id>/station_id=<id>/part-*.parquet   (or .csv)
+    <output>/<prefix>/index/part-*.json                                (each entry has the `path` of its series)
+    <output>/<prefix>/notices/part-*.json                              (what was skipped)
+    <output>/indexes/report=<prefix>/part-*.txt                        (JSON lines, for reports that share series)
 
 Part files are numbered in sort order, so reading them by name gives the rows in order.
 """
@@ -13,14 +14,16 @@ from pyspark.sql import functions as F
 from counterflow.functions.counts import bike_total
 from counterflow.functions.labels import DEFAULT_PREFIX, PAGE_TITLE, station_labels
 from counterflow.functions.text import path_safe
+from counterflow.operators.joins import lookup_join
 from counterflow.operators.sizing import task_count
-from counterflow.sinks.tables import create_if_absent, read_partitioned, replacing_partitions
+from counterflow.sinks.folders import FolderTable
+from counterflow.sinks.tables import read_partitioned, replacing_partitions
 
 SERIES_FORMATS = {"parquet": {"format": "parquet"}, "csv": {"format": "csv", "header": True}}
-SERIES_SCHEMA = "ts timestamp_ntz, total double, written_in_run int, station_id bigint"
+SERIES_SCHEMA = "ts timestamp_ntz, total double, written_in_run int"
 INDEX_SCHEMA = (
     "position bigint, station_id bigint, page_title string, label string, chart_title string, "
-    "description string, file_name string, object_key string"
+    "description string, file_name string, object_key string, path string"
 )
 
 
@@ -36,12 +39,12 @@ class ReportFolder:
         series_format: str = "parquet",
     ):
         self.spark, self.prefix, self.page_title = spark, prefix, page_title
-        self.series_options = SERIES_FORMATS[series_format]
         self.folder = f"{output_dir}/{prefix}"
-        self.series_path = f"{self.folder}/series"
         self.index_path = f"{self.folder}/index"
         self.shared_indexes_path = f"{output_dir}/indexes"
-        create_if_absent(spark, self.series_path)
+        self.series_table = FolderTable(
+            spark, f"{self.folder}/series", SERIES_SCHEMA, "station_id", "bigint", **SERIES_FORMATS[series_format]
+        )
 
     def write_series(self, readings: DataFrame, run_no: int = 1) -> None:
         """Replace the series of the counters in `readings` and leave every other counter's files alone.
@@ -56,17 +59,20 @@ class ReportFolder:
             .select("station_id", "ts", "total", F.lit(run_no).alias("written_in_run"))
             .sortWithinPartitions(*order)
         )
-        replacing_partitions(points, "station_id").save(self.series_path, **self.series_options)
+        self.series_table.replace(points, readings.select("station_id").distinct())
 
     def write_index(self, counters: DataFrame) -> None:
-        """Replace the index by one entry per `position` and `station_id`, also if there are none."""
-        entries = counters.select(*self._entry_columns(F.lit(self.prefix)))
+        """Replace the index by one entry per `position` and `station_id`, also if there are none.
+
+        An entry's `path` leads from the report's folder to its series. It is null if none has been published.
+        """
+        entries = self._with_paths(counters).select(*self._entry_columns(F.lit(self.prefix)))
         entries.orderBy("position").write.mode("overwrite").json(self.index_path)
 
     def write_shared_indexes(self, counters: DataFrame, prefixes: DataFrame) -> None:
         """Replace the index of each `report_prefix` in `prefixes` by its entries in `counters`."""
         entry = F.to_json(F.struct("report_prefix", *self._entry_columns(F.col("report_prefix"))))
-        entries = counters.select("report_prefix", "position", entry.alias("line"))
+        entries = self._with_paths(counters).select("report_prefix", "position", entry.alias("line"))
         # A folder is only replaced if something is written to it. JSON readers skip the blank line.
         blanks = prefixes.join(counters.where(F.col("position") == 1), "report_prefix", "left_anti")
         lines = (
@@ -79,7 +85,11 @@ class ReportFolder:
 
     def series(self) -> DataFrame:
         """All published points. A filter on `station_id` reads that counter's folder alone."""
-        return read_partitioned(self.spark, self.series_path, SERIES_SCHEMA, **self.series_options)
+        return self.series_table.read()
+
+    def indexed_series(self) -> DataFrame:
+        """The points that the entries of the index lead to."""
+        return self.series_table.read(self.index())
 
     def index(self) -> DataFrame:
         """The published index."""
@@ -90,6 +100,10 @@ class ReportFolder:
         schema = f"report_prefix string, {INDEX_SCHEMA}, report string"
         return read_partitioned(self.spark, self.shared_indexes_path, schema, format="json").drop("report")
 
+    def _with_paths(self, counters: DataFrame) -> DataFrame:
+        paths = self.series_table.paths().withColumn("path", F.concat(F.lit("series/"), "path"))
+        return lookup_join(counters, paths, ["station_id"], "left")
+
     def _entry_columns(self, prefix: Column) -> list[Column | str]:
         labels = (label.alias(name) for name, label in station_labels("station_id", prefix).items())
-        return ["position", "station_id", F.lit(self.page_title).alias("page_title"), *labels]
+        return ["position", "station_id", F.lit(self.page_title).alias("page_title"), *labels, "path"]

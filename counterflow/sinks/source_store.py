@@ -8,7 +8,8 @@ from counterflow.functions.numbers import whole_quotient
 from counterflow.functions.text import path_safe
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.sizing import task_count
-from counterflow.sinks.tables import create_if_absent, read_partitioned, replacing_partitions
+from counterflow.sinks.folders import FolderTable
+from counterflow.workspace import staged
 
 _LINES_PER_FILE = 500_000
 
@@ -16,27 +17,30 @@ _LINES_PER_FILE = 500_000
 class SourceStore:
     """A table with one folder per value of the column `source`.
 
-    Besides its readings, each folder holds one row without a counter that names the stored version.
-    Version and readings are thus replaced together, and a file without records still replaces its
+    Besides its readings, each folder holds one row without a counter for each stored file, which names its
+    version. Version and readings are thus replaced together, and a file without records still replaces its
     predecessor.
     """
 
     def __init__(self, spark: SparkSession, path: str, source: str = "source_name"):
-        self.spark, self.path, self.source = spark, path, source
-        create_if_absent(spark, path)
+        self.path, self.source = path, source
+        schema = f"{source} string, response_id bigint, line_no bigint, {READING_SCHEMA}"
+        self.folders = FolderTable(spark, path, schema, "folder", "string")
 
     def replace(self, versions: DataFrame, readings: DataFrame) -> None:
-        """Replace each source in `versions` by the `readings` of its `response_id`; leave the others."""
-        versions = versions.select(self.source, "response_id", path_safe(self.source).alias("folder"))
+        """Replace each source in `versions` by the `readings` of its `response_id`s; leave the others."""
+        versions = staged(versions.select(self.source, "response_id", path_safe(self.source).alias("folder")))
         readings = readings.select("response_id", "line_no", *READING_COLUMNS)
         rows = lookup_join(readings, versions, ["response_id"]).unionByName(versions, allowMissingColumns=True)
         chunk = whole_quotient(F.zeroifnull("line_no"), _LINES_PER_FILE)
-        spread = rows.repartition(task_count(readings), "folder", chunk)
-        replacing_partitions(spread, "folder").parquet(self.path)
+        spread = rows.repartition(task_count(readings), "folder", "response_id", chunk)
+        self.folders.replace(spread, versions.select("folder").distinct())
+
+    def is_empty(self) -> bool:
+        return self.folders.paths().isEmpty()
 
     def read(self) -> tuple[DataFrame, DataFrame]:
-        """The `response_id` stored for each source, and all stored readings."""
-        schema = f"{self.source} string, response_id bigint, line_no bigint, {READING_SCHEMA}, folder string"
-        rows = read_partitioned(self.spark, self.path, schema).drop("folder")
+        """The `response_id`s stored for each source, and all stored readings."""
+        rows = self.folders.read().drop("folder")
         is_version = F.col("station_id").isNull()
         return rows.where(is_version).select(self.source, "response_id"), rows.where(~is_version)

@@ -1,17 +1,19 @@
-"""Parquet tables that jobs keep up to date by replacing whole partitions.
-
-A table has one writer at a time. Spark swaps partitions in only after all tasks have succeeded, so a
-lost executor or a failed write leaves the stored rows as they were.
-"""
+"""Parquet tables that jobs keep up to date. A table has one writer at a time."""
 
+import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from counterflow.operators.joins import lookup_join
+from counterflow.operators.ordering import latest_per_key
 from counterflow.session import temporary_settings
-from counterflow.workspace import checkpointed
+from counterflow.storage import StoragePath
+from counterflow.workspace import staged
 
 
 def rewritten(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -21,8 +23,10 @@ def rewritten(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
+def read_partitioned(spark: SparkSession, path: str | list[str], schema: str, **options) -> DataFrame:
     """Open a table with many partition folders, listing them in one task per core rather than per folder."""
+    if not path:
+        return spark.range(0).select(F.lit(None).cast(StructType.fromDDL(schema)).alias("row")).select("row.*").limit(0)
     n_tasks = str(spark.sparkContext.defaultParallelism)
     with temporary_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": n_tasks}):
         return spark.read.schema(schema).format("parquet").load(path, **options)
@@ -33,69 +37,127 @@ def replacing_partitions(rows: DataFrame, partition: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition)
 
 
-def create_if_absent(spark: SparkSession, path: str) -> None:
-    """Give a partitioned table its folder, so that it reads as empty before the first write."""
-    spark.range(0).withColumn("none", F.lit(0)).write.mode("ignore").partitionBy("none").parquet(path)
+def committing_in_tasks(rows: DataFrame, partition: str) -> DataFrameWriter:
+    """A writer whose tasks move their own files into place, for a new folder that nobody reads until it is done."""
+    return rows.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").partitionBy(partition)
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A whole-number folder key with a bounded number of values, derived from a table's own columns."""
+    """Whole numbers with a bounded range, derived from a table's own columns.
+
+    `value` names the folder of a row. Files are sorted by `detail`, so that readers can skip most of a folder.
+    """
 
     name: str
     value: Column
+    detail: Column
 
 
 def by_month(time: str) -> Partitioning:
-    """Folders like `month=202603`."""
-    return Partitioning("month", F.year(time) * 100 + F.month(time))
+    """Folders like `month=202603`, sorted by day."""
+    month = F.year(time) * 100 + F.month(time)
+    return Partitioning("month", month, month * 100 + F.dayofmonth(time))
 
 
 def by_day(time: str) -> Partitioning:
     """Folders like `day=20260331`."""
-    return Partitioning("day", by_month(time).value * 100 + F.dayofmonth(time))
+    return Partitioning("day", by_month(time).detail, F.lit(0))
 
 
-def by_hash(key: str, n_buckets: int = 16) -> Partitioning:
-    """A fixed number of folders, for tables without a time."""
-    return Partitioning("bucket", F.pmod(F.hash(key), F.lit(n_buckets)))
+def undivided() -> Partitioning:
+    """One folder, for tables without a time."""
+    return Partitioning("part", F.lit(0), F.lit(0))
 
 
 class StoredTable:
-    """A partitioned table whose updates read and write only the partitions that they touch."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning):
-        self.spark, self.path, self.schema, self.partitioning = spark, path, schema, partitioning
-        create_if_absent(spark, path)
-
-    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
-        """All stored rows, or only the partitions into which the rows of `touched_by` would fall."""
-        name = self.partitioning.name
-        rows = read_partitioned(self.spark, self.path, f"{self.schema}, {name} int")
-        if touched_by is not None:
-            touched = [value for (value,) in touched_by.select(self.partitioning.value).distinct().collect()]
-            rows = rows.where(F.col(name).isin(touched))
-        return rows.drop(name)
+    """A table that is changed only by adding files, so an update costs what it changes and a crash loses nothing.
+
+        <path>/data/commit=<number>-<id>/<partition>=<value>/part-*.parquet
+        <path>/commits/<number>.json
+
+    A commit counts once its JSON file exists, which lists the commits that now make up each partition. With a
+    `key`, which must determine the partition, readers see the latest row of each key. `compact` keeps that cheap.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning, key: Sequence[str] = ()
+    ):
+        self.spark, self.path, self.schema, self.partitioning, self.key = spark, path, schema, partitioning, list(key)
+        self.columns = StructType.fromDDL(schema).names
+        self._n_commits = 0
+
+    def read(self) -> DataFrame:
+        """All rows as of now. Later commits do not change the result."""
+        return self._current(self._layout())
+
+    def matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The rows that agree in `on` with a row of `wanted`. Only the folders and days of those rows are read."""
+        if not (layout := self._layout()):
+            return self._current(layout)
+        places = wanted.select(self.partitioning.value, self.partitioning.detail).distinct().collect()
+        touched = self._scan({str(value): layout.get(str(value), []) for value, _ in places})
+        nearby = touched.where(F.col("detail").isin([detail for _, detail in places]))
+        return self._latest(lookup_join(nearby, wanted.select(*on), on, "left_semi"))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without looking at what is stored."""
-        self._laid_out(rows).write.mode("append").partitionBy(self.partitioning.name).parquet(self.path)
+        """Add rows without looking at what is stored. Each takes the place of any stored row with its key."""
+        self._commit(rows, replacing=False)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose key is not stored yet. Repeating the call adds nothing."""
-        rows = checkpointed(rows)
-        self.append(rows.join(self.read(touched_by=rows), list(key), "left_anti"))
+    def append_new(self, rows: DataFrame, on: Sequence[str]) -> None:
+        """Add the rows whose values of `on` are not stored yet. Repeating the call adds nothing."""
+        rows = staged(rows)
+        self.append(rows.join(self.matching(rows, on), list(on), "left_anti"))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the partitions into which they fall."""
-        replacing_partitions(self._laid_out(rows), self.partitioning.name).parquet(self.path)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Replace stored rows by key and add the rest. The key must determine the partition."""
-        rows = checkpointed(rows)
-        self.replace_partitions(self.read(touched_by=rows).join(rows, list(key), "left_anti").unionByName(rows))
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """One file per small partition, while a large one is split over as many tasks as it needs."""
-        name = self.partitioning.name
-        return rows.withColumn(name, self.partitioning.value).hint("rebalance", name)
+        self._commit(rows, replacing=True)
+
+    def compact(self, most_commits: int = 1) -> None:
+        """Rewrite the partitions that consist of more than `most_commits`. Their old files stay for open readers."""
+        if scattered := {value: commits for value, commits in self._layout().items() if len(commits) > most_commits}:
+            self.replace_partitions(self._current(scattered))
+
+    def _current(self, layout: dict[str, list[str]]) -> DataFrame:
+        """A partition's first commit is its bulk, and is only filtered by the keys of the later ones."""
+        if not self.key or all(len(commits) == 1 for commits in layout.values()):
+            return self._scan(layout).select(*self.columns)
+        bulk = self._scan({value: commits[:1] for value, commits in layout.items()})
+        changes = self._scan({value: commits[1:] for value, commits in layout.items()})
+        unchanged = lookup_join(bulk, changes.select(*self.key), self.key, "left_anti")
+        return unchanged.select(*self.columns).unionByName(self._latest(changes))
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        values = [name for name in self.columns if name not in self.key]
+        numbered = versions.withColumn("commit", F.substring_index("commit", "-", 1).cast("bigint"))
+        return (latest_per_key(numbered, self.key, "commit", values) if self.key else versions).select(*self.columns)
+
+    def _scan(self, layout: dict[str, list[str]]) -> DataFrame:
+        data, name = f"{self.path}/data", self.partitioning.name
+        folders = [f"{data}/commit={commit}/{name}={value}" for value, commits in layout.items() for commit in commits]
+        schema = f"{self.schema}, detail int, commit string, {name} int"
+        return read_partitioned(self.spark, folders, schema, basePath=data)
+
+    def _commit(self, rows: DataFrame, replacing: bool) -> None:
+        layout, name, written = self._layout(), self.partitioning.name, Observation()
+        commit = f"{self._n_commits + 1}-{uuid.uuid4().hex}"
+        placed = rows.select(*self.columns, self.partitioning.detail.alias("detail"), self.partitioning.value.alias(name))
+        # One file per small partition, while a large one is split over as many tasks as it needs.
+        laid_out = placed.hint("rebalance", name).sortWithinPartitions(name, "detail")
+        observed = laid_out.observe(written, F.collect_set(name).alias("values"))
+        committing_in_tasks(observed, name).parquet(f"{self.path}/data/commit={commit}")
+        if values := written.get["values"]:
+            for value in map(str, values):
+                layout[value] = [commit] if replacing else [*layout.get(value, []), commit]
+            self._marker(self._n_commits + 1).create_text(json.dumps(layout))
+
+    def _layout(self) -> dict[str, list[str]]:
+        """Read the last marker. Their numbers have no gaps, so it is found by galloping rather than by listing."""
+        step = 1
+        while step:
+            found = self._marker(self._n_commits + step).exists()
+            self._n_commits, step = (self._n_commits + step, 2 * step) if found else (self._n_commits, step // 2)
+        return json.loads(self._marker(self._n_commits).read_text()) if self._n_commits else {}
+
+    def _marker(self, number: int) -> StoragePath:
+        return StoragePath(self.spark, f"{self.path}/commits/{number}.json")

@@ -13,8 +13,9 @@ from counterflow.operators.joins import lookup_join
 from counterflow.operators.ordering import latest_per_key, with_preceding
 from counterflow.sinks.notices import warn_about
 from counterflow.sources.csv_files import CsvFiles, bind_columns
+from counterflow.sources.manifest import TIME_FORMAT, has_formats
 from counterflow.sources.tables import PUBLISHED_NAMES
-from counterflow.workspace import checkpointed
+from counterflow.workspace import staged
 
 VALID = "valid"
 
@@ -35,8 +36,10 @@ def bind_count_columns(files: CsvFiles) -> tuple[DataFrame, DataFrame]:
 def typed_records(files: CsvFiles) -> tuple[DataFrame, DataFrame]:
     """The layout of each file and its records, typed. A bad record also has a `reason` and its `raw_line`."""
     layouts, texts = bind_count_columns(files)
-    typed = (F.col(field.name).try_cast(field.dataType) for field in StructType.fromDDL(RECORD_SCHEMA))
-    records = texts.select(files.key, "line_no", "line", _first_fault().alias("reason"), *typed)
+    typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in StructType.fromDDL(RECORD_SCHEMA)}
+    texts = texts.withColumn("time", parse_timestamp(F.col("ts"), F.col(TIME_FORMAT) if has_formats(texts) else None))
+    columns = (typed | {"ts": F.col("time").alias("ts")}).values()
+    records = texts.select(files.key, "line_no", "line", _first_fault().alias("reason"), *columns)
     return layouts, records.withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("line"))).drop("line")
 
 
@@ -55,16 +58,16 @@ def check_files(files: CsvFiles, ids: DataFrame | None = None) -> tuple[DataFram
     if ids is not None:
         marked = lookup_join(records, ids.select("station_id", F.lit(True).alias("wanted")), ["station_id"], "left")
         records = marked.where(F.col("wanted") | F.col("reason").isNotNull()).select(*records.columns)
-    records = checkpointed(records.drop("raw_line"))
-    verdicts = checkpointed(_verdicts(files.key, layouts, records).drop("n_records"))
+    records = staged(records.drop("raw_line"))
+    verdicts = staged(_verdicts(files.key, layouts, records).drop("n_records"))
     return verdicts, records.where(F.col("reason").isNull()).drop("reason")
 
 
-def read_count_files(files: CsvFiles) -> DataFrame:
-    """The readings of all valid files. A file with any fault is left out whole and reported."""
+def read_count_files(files: CsvFiles, folder: str | None = None) -> DataFrame:
+    """The readings of all valid files. A file with any fault is left out whole, with a notice in `folder`."""
     verdicts, readings = check_files(files)
     rejected = verdicts.where(F.col("verdict") != VALID)
-    warn_about(rejected, "Rejected count file")
+    warn_about(rejected, "Rejected count file", folder)
     accepted = lookup_join(readings, rejected.select(files.key), [files.key], "left_anti")
     return accepted.select(files.key, "line_no", *READING_COLUMNS)
 
@@ -129,6 +132,6 @@ def _first_fault() -> Column:
     return (
         F.when(F.col("missing_columns").isNotNull(), "missing_column")
         .when(F.col("station_id").isNull() | ~F.col("station_id").rlike(_STATION_ID), "bad_id")
-        .when(F.col("ts").isNotNull() & parse_timestamp(F.col("ts")).isNull(), "bad_time")
+        .when(F.col("ts").isNotNull() & F.col("time").isNull(), "bad_time")
         .when(reduce(or_, (~F.col(name).rlike(_COUNT) for name in COUNTS)), "bad_count")
     )

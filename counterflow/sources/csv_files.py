@@ -1,8 +1,8 @@
 """Reading many CSV files at once when each has its own header.
 
 Spark's CSV source binds one schema by position to all files, so it silently swaps reordered columns, and
-it cannot say on which line a bad value stands. Here files are read as numbered lines, Spark's
-`from_csv` splits them, and each file's header decides which field is which column.
+it cannot say on which line a bad value stands. Here files are read as numbered lines, each line is
+split once into an array, and each file's header decides which field is which column.
 """
 
 from collections.abc import Sequence
@@ -11,18 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from counterflow.functions.numbers import whole_quotient
 from counterflow.functions.text import null_if_missing
-from counterflow.operators.joins import lookup_join
+from counterflow.operators.joins import Lookup, lookup_join
 from counterflow.operators.sizing import task_count
-from counterflow.workspace import checkpointed
+from counterflow.workspace import checkpointed, staged
 
 _LINES_PER_CHUNK = 1000
 _LINE_END = r"\r?\n|\r\z"
 _BEFORE_HEADER = r"\A\uFEFF?+(?:\r?\n)*+"
-_FIELD = r'(?:"(?:[^"]|"")*+"|[^,]*+)'
-# Spark's CSV parser fails the job on a line with more fields than this.
-_MOST_FIELDS = 20_000
+_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 @dataclass(frozen=True)
@@ -30,16 +27,18 @@ class CsvFiles:
     """A set of CSV files, told apart by the column `key`.
 
     `headers` has each file's first non-empty line as `header`, null if there is none. `records` has the
-    later non-empty lines as `line`, with their `line_no` in the file.
+    later non-empty lines as `line`, with their `line_no` in the file. Any further columns of `headers` are
+    settings of the file, which `bind_columns` hands on to its records.
     """
 
     key: str
     headers: DataFrame
     records: DataFrame
 
-    def keyed_by(self, key: str, value: Column) -> "CsvFiles":
-        """The same files under a key computed from the present one."""
-        headers, records = (rows.withColumn(key, value).drop(self.key) for rows in (self.headers, self.records))
+    def keyed_by(self, key: str, keys: DataFrame) -> "CsvFiles":
+        """The files that the table `keys` lists under their present key, under its column `key` instead."""
+        lookup = Lookup(keys.select(self.key, key))
+        headers, records = (lookup.join(rows, [self.key]).drop(self.key) for rows in (self.headers, self.records))
         return CsvFiles(key, headers, records)
 
 
@@ -47,18 +46,21 @@ def from_bodies(bodies: DataFrame, key: str) -> CsvFiles:
     """Files held whole in the column `body`. Lines are dealt out in chunks, so many tasks share a large file."""
     header = F.regexp_extract("body", rf"{_BEFORE_HEADER}([^\n]*?)(?:{_LINE_END}|\z)", 1)
     header_no = F.regexp_count(F.regexp_extract("body", _BEFORE_HEADER, 0), F.lit("\n")) + 1
+    chunks = F.regexp_extract_all("body", F.lit(rf"(?:[^\n]*+\n?+){{1,{_LINES_PER_CHUNK}}}+"), 0)
+    line_no = F.col("chunk_no").cast("bigint") * _LINES_PER_CHUNK + F.col("offset") + 1
     records = (
         bodies.withColumn("header_no", header_no)
-        .select(key, "header_no", F.posexplode(F.split("body", _LINE_END)).alias("offset", "line"))
-        .where((F.col("offset") >= F.col("header_no")) & (F.col("line") != ""))
-        .select(key, (F.col("offset") + 1).cast("bigint").alias("line_no"), "line")
-        .repartition(task_count(bodies), key, whole_quotient(F.col("line_no"), _LINES_PER_CHUNK))
+        .select(key, "header_no", F.posexplode(chunks).alias("chunk_no", "chunk"))
+        .repartition(task_count(bodies), key, "chunk_no")
+        .select(key, "header_no", "chunk_no", F.posexplode(F.split("chunk", _LINE_END)).alias("offset", "line"))
+        .where((line_no > F.col("header_no")) & (F.col("line") != ""))
+        .select(key, line_no.alias("line_no"), "line")
     )
     return CsvFiles(key, bodies.select(key, F.nullif(header, F.lit("")).alias("header")), records)
 
 
-def from_path(spark: SparkSession, path: str) -> CsvFiles:
-    """The files under a path or glob, keyed by `file_path`. Large files are read in parallel splits.
+def from_path(spark: SparkSession, path: str | list[str]) -> CsvFiles:
+    """The files under paths or globs, keyed by `file_path`. Large files are read in parallel splits.
 
     The lines are checkpointed, so checking a file and loading it see the same bytes even if the
     publisher rewrites it in between. Spark passes over files of zero bytes.
@@ -98,34 +100,31 @@ def bind_columns(files: CsvFiles, names: Sequence[str], required: Sequence[str])
     null), and every record with `missing_columns` and one text column per name. Missing tokens, absent
     columns and absent trailing fields are null.
     """
-    titles = F.transform(
-        F.regexp_extract_all(F.concat("header", F.lit(",")), F.lit(f"({_FIELD}),")),
-        lambda title: F.regexp_replace(title, r'\A"(.*)"\z', "$1"),
-    )
+    settings = [name for name in files.headers.columns if name not in (files.key, "header")]
     absent = F.array_join(F.array_except(F.lit(list(required)), "titles"), ",")
-    layouts = checkpointed(
-        files.headers.withColumn("titles", titles).select(
+    layouts = staged(
+        files.headers.withColumn("titles", F.transform(_fields(F.col("header")), _unquoted)).select(
             files.key,
             F.col("header").isNotNull().alias("has_header"),
             F.nullif(absent, F.lit("")).alias("missing_columns"),
-            F.array(*(F.array_position("titles", name).cast("int") for name in names)).alias("places"),
+            F.struct(*(F.array_position("titles", name).cast("int").alias(name) for name in names)).alias("places"),
+            *settings,
         )
     )
-    usable = layouts.where(F.col("missing_columns").isNull())
-    width = usable.agg(F.max(F.array_max("places"))).first()[0] or 1
-
-    fields = [f"field_{place}" for place in range(width)]
-    schema = ", ".join(f"{field} string" for field in fields)
-    parsed = F.from_csv(_without_excess_fields(F.col("line"), width), schema, {"escape": '"'})
-    # Behind a generator the line is parsed once, however many later filters refer to its fields.
-    split = lookup_join(files.records, layouts, [files.key]).select("*", F.inline(F.array(parsed)))
-    columns = (
-        null_if_missing(F.get(F.array(*fields), F.col("places")[index] - 1)).alias(name)
-        for index, name in enumerate(names)
-    )
-    return layouts.drop("places"), split.select(files.key, "line_no", "line", "missing_columns", *columns)
+    # Behind a generator a value is computed once, however many later expressions refer to it.
+    lines = lookup_join(files.records, layouts, [files.key])
+    split = lines.withColumn("fields", F.explode(F.array(_fields(F.col("line")))))
+    picked = (null_if_missing(_unquoted(F.get("fields", F.col("places")[name] - 1))).alias(name) for name in names)
+    columns = F.inline(F.array(F.struct(*picked)))
+    return layouts.drop("places"), split.select(files.key, "line_no", "line", "missing_columns", *settings, columns)
+
+
+def _fields(line: Column) -> Column:
+    """Split at the commas outside quotes. A field is quoted only if quotes enclose all of it."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def _without_excess_fields(line: Column, width: int) -> Column:
-    needed = F.regexp_extract(F.concat(line, F.lit(",")), rf"\A(?:{_FIELD},){{0,{width}}}+", 0)
-    return F.when(F.octet_length(line) < _MOST_FIELDS, line).otherwise(needed)
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)

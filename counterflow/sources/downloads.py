@@ -1,26 +1,32 @@
-"""Fetching sources in parallel on the executors, from the network or from recorded responses."""
+"""Fetching sources in parallel on the executors, from the network, from storage or from recorded responses."""
 
 from collections.abc import Iterator
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counterflow.functions.text import path_safe
+from counterflow.functions.text import file_name
 from counterflow.operators.joins import lookup_join
-from counterflow.operators.ordering import with_row_number
 from counterflow.operators.sizing import task_count
-from counterflow.sinks.files import BrokenContent, full_uri, per_file, size_and_digest, write_atomically
+from counterflow.sinks.files import BrokenContent, open_storage, per_file, size_and_digest, write_atomically
 from counterflow.sources import csv_files
 from counterflow.sources.csv_files import CsvFiles
 from counterflow.sources.recordings import succeeded
-from counterflow.workspace import checkpointed, run_folder
+from counterflow.storage import StoragePath
+from counterflow.workspace import checkpointed, scratch_path
 
 CHUNK_BYTES = 2**20
 TIMEOUT_SECONDS = 120
 
+# Any other url is a path in storage that Spark can read.
+WEB_SCHEMES = ("http:", "https:", "ftp:")
+_FOUND = 200
+_ANSWERS = pa.schema({"url": "string", "response_id": "int64", "http_status": "int32", "file_path": "string"})
+
 
 def download(sources: DataFrame, folder: str, recorded: DataFrame | None = None) -> DataFrame:
     """Land each source's `url` unchanged as `<source_name>.csv` in `folder`, replacing an older copy.
@@ -29,11 +35,11 @@ def download(sources: DataFrame, folder: str, recorded: DataFrame | None = None)
     `sources` with `http_status` (null without an answer), `response_id` (of a recorded answer) and
     `n_bytes` (null unless landed).
     """
-    folder = full_uri(sources.sparkSession, folder)
+    folder = StoragePath(sources.sparkSession, folder).uri()
     if recorded is None:
         fetch = per_file(lambda url, name: land_url(url, folder, name), http_status="int", n_bytes="bigint")
         spread = sources.repartition(task_count(sources), "source_name")
-        done = spread.withColumns({"done": fetch("url", _file_name()), "response_id": F.lit(None).cast("bigint")})
+        done = spread.withColumns({"done": fetch("url", landed_name()), "response_id": F.lit(None).cast("bigint")})
         return checkpointed(done.select(*sources.columns, "done.http_status", "response_id", "done.n_bytes"))
 
     def land_body(body: bytes | None, name: str) -> tuple[int | None]:
@@ -41,28 +47,28 @@ def download(sources: DataFrame, folder: str, recorded: DataFrame | None = None)
 
     content = F.when(succeeded(), F.col("body").cast("binary"))
     answered = lookup_join(recorded, sources.select("url", "source_name"), ["url"])
-    done = answered.withColumn("done", per_file(land_body, n_bytes="bigint")(content, _file_name()))
+    done = answered.withColumn("done", per_file(land_body, n_bytes="bigint")(content, landed_name()))
     outcomes = checkpointed(done.select("source_name", "http_status", "response_id", "done.n_bytes"))
     return sources.join(outcomes, "source_name", "left")
 
 
 def describe_landed(sources: DataFrame, folder: str) -> DataFrame:
     """Add `n_bytes` and `sha256` of the file that now lies under each `source_name`; null if none does."""
-    folder = full_uri(sources.sparkSession, folder)
+    folder = StoragePath(sources.sparkSession, folder).uri()
     describe = per_file(lambda name: size_and_digest(folder, name), n_bytes="bigint", sha256="string")
     spread = sources.repartition(task_count(sources), "source_name")
-    return checkpointed(spread.withColumn("file", describe(_file_name())).select(*sources.columns, "file.*"))
+    return checkpointed(spread.withColumn("file", describe(landed_name())).select(*sources.columns, "file.*"))
 
 
 def fetch_files(sources: DataFrame, recorded: DataFrame | None = None) -> tuple[DataFrame, CsvFiles]:
     """Get each distinct `url` once, for reading rather than for keeping.
 
     Returns `url`, `response_id` and `http_status` of the answers, and the successful ones as CSV files
-    keyed by `response_id`.
+    keyed by `response_id`. A path in storage is read where it lies, and answers once for each of its files.
     """
     urls = sources.select("url").distinct()
     if recorded is None:
-        return _fetch_from_network(urls)
+        return _fetch_live(urls)
     answers = lookup_join(recorded, urls, ["url"], "left_semi")
     files = csv_files.from_bodies(answers.where(succeeded()), "response_id")
     return answers.select("url", "response_id", "http_status"), files
@@ -70,6 +76,8 @@ def fetch_files(sources: DataFrame, recorded: DataFrame | None = None) -> tuple[
 
 def land_url(url: str, folder: str, name: str) -> tuple[int | None, int | None]:
     """Download into `folder`. Returns the status (none without a complete answer) and the bytes landed."""
+    if not _is_on_the_web(url):
+        return _land_stored(url, folder, name)
     try:
         answer = urlopen(url, timeout=TIMEOUT_SECONDS)
     except HTTPError as refusal:
@@ -78,11 +86,30 @@ def land_url(url: str, folder: str, name: str) -> tuple[int | None, int | None]:
         return None, None
     with answer:
         try:
-            return answer.status or 200, write_atomically(_chunks(answer), folder, name)
+            return answer.status or _FOUND, write_atomically(_chunks(answer), folder, name)
         except BrokenContent:
             return None, None
 
 
+def landed_name() -> Column:
+    """The file under which a `source_name` lands."""
+    return file_name("source_name", ".csv")
+
+
+def _is_on_the_web(url: str) -> bool:
+    return url.lower().startswith(WEB_SCHEMES)
+
+
+def _land_stored(url: str, folder: str, name: str) -> tuple[int | None, int | None]:
+    try:
+        storage, path = open_storage(url)
+        content = storage.open_input_stream(path, compression=None)
+    except (OSError, ValueError):
+        return None, None
+    with content:
+        return _FOUND, write_atomically(iter(lambda: content.read(CHUNK_BYTES), b""), folder, name)
+
+
 def _chunks(answer) -> Iterator[bytes]:
     n_bytes = 0
     try:
@@ -96,17 +123,26 @@ def _chunks(answer) -> Iterator[bytes]:
         raise BrokenContent
 
 
-def _fetch_from_network(urls: DataFrame) -> tuple[DataFrame, CsvFiles]:
+def _fetch_live(urls: DataFrame) -> tuple[DataFrame, CsvFiles]:
+    """Spark's readers take their paths as a list, so the urls are collected, though never their content."""
     spark = urls.sparkSession
-    folder = run_folder(spark, "downloads")
-    numbered = with_row_number(urls, "number", ["url"]).withColumn("source_name", F.col("number").cast("string"))
-    answers = download(numbered, folder).select("url", F.col("number").alias("response_id"), "http_status")
-    landed = answers.where(succeeded())
-    if landed.isEmpty():
-        return answers, csv_files.from_bodies(landed.withColumn("body", F.lit("")), "response_id")
-    number = F.regexp_extract("file_path", r"(\d+)\.csv\z", 1).cast("bigint")
-    return answers, csv_files.from_path(spark, folder).keyed_by("response_id", number)
-
-
-def _file_name() -> Column:
-    return F.concat(path_safe("source_name"), F.lit(".csv"))
+    places = {url: (url, None) for (url,) in urls.collect()}
+    if on_the_web := list(filter(_is_on_the_web, places)):
+        folder = scratch_path(spark)
+        named = spark.createDataFrame(pa.table({"url": on_the_web})).withColumn("source_name", F.sha2("url", 256))
+        for url, name, status in download(named, folder).select("url", landed_name(), "http_status").collect():
+            places[url] = (f"{folder}/{name}", status)
+
+    answers, globs = [], {}
+    for url, (path, status) in sorted(places.items()):
+        found = StoragePath(spark, path).visible_files()
+        globs |= found
+        for file_path in sorted(found) or [None]:
+            answer = {"url": url, "http_status": status or (_FOUND if found else None), "file_path": file_path}
+            answers.append(answer | {"response_id": len(answers) + 1})
+    answers = spark.createDataFrame(pa.Table.from_pylist(answers, _ANSWERS))
+    if globs:
+        files = csv_files.from_path(spark, list(globs.values())).keyed_by("response_id", answers)
+    else:
+        files = csv_files.from_bodies(answers.limit(0).withColumn("body", F.lit("")), "response_id")
+    return answers.drop("file_path"), files

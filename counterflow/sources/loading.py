@@ -1,52 +1,67 @@
-"""Loading the count files that a manifest names."""
+"""Loading the count files that a manifest names. Notices go to `folder`, where the calling job has its output."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterflow.operators.joins import lookup_join
+from counterflow.operators.ordering import with_row_number
 from counterflow.sinks.notices import warn_about
 from counterflow.sources.count_files import VALID, check_files
 from counterflow.sources.downloads import fetch_files
-from counterflow.sources.manifest import ordered_sources
+from counterflow.sources.manifest import TIME_FORMAT, active_sources, has_formats
 from counterflow.sources.recordings import succeeded
-from counterflow.workspace import checkpointed
+from counterflow.workspace import staged
 
-_LINES_PER_SOURCE = 2**34
+_LINES_PER_FILE = 2**34
 
 
 def read_sources(
-    sources: DataFrame, ids: DataFrame | None = None, recorded: DataFrame | None = None
+    sources: DataFrame, ids: DataFrame | None = None, recorded: DataFrame | None = None, folder: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Fetch and check every source, and report each that fails or is no valid count file.
+    """Fetch and check every source, and report each that fails or has a file that is no valid count file.
 
-    Returns the remaining sources, and readings to join to them on `response_id`. A url that several
-    sources share is fetched and parsed once.
+    Returns the remaining sources, once for each of their files, and readings to join to them on `response_id`.
+    A url that several sources share is fetched and parsed once, so they must agree on its time format.
     """
     answers, files = fetch_files(sources, recorded)
+    answered = lookup_join(sources, answers, ["url"], "left")
+    if has_formats(sources):
+        formats = answered.groupBy("response_id").agg(F.max(TIME_FORMAT).alias(TIME_FORMAT))
+        files = replace(files, headers=files.headers.join(formats, "response_id", "left"))
     verdicts, readings = check_files(files, ids)
     verdict = (
         F.when(F.col("http_status").isNull(), "no_response")
         .when(~succeeded(), "http_error")
         .otherwise(F.coalesce("verdict", F.lit("empty")))
     )
-    answered = lookup_join(sources, answers, ["url"], "left")
-    judged = checkpointed(answered.join(verdicts, "response_id", "left").withColumn("verdict", verdict))
+    judged = staged(answered.join(verdicts, "response_id", "left").withColumn("verdict", verdict))
     details = ("source_name", "url", "verdict", "http_status", "missing_columns", "first_bad_line")
-    warn_about(judged.where(F.col("verdict") != VALID).select(*details), "Skipped source")
-    return judged.where(F.col("verdict") == VALID).select(*sources.columns, "response_id"), readings
+    failed = judged.where(F.col("verdict") != VALID).select(*details)
+    warn_about(failed, "Skipped source", folder)
+    return judged.join(failed.select("url"), "url", "left_anti").select(*sources.columns, "response_id"), readings
 
 
-def load_counts(sources: DataFrame, ids: DataFrame | None = None, recorded: DataFrame | None = None) -> DataFrame:
-    """The readings of the counters in `ids`, or of all, with their `line_no` and the columns of their source.
+def load_counts(
+    sources: DataFrame, ids: DataFrame | None = None, recorded: DataFrame | None = None, folder: str | None = None
+) -> DataFrame:
+    """The readings of the counters in `ids`, or of all, with their `response_id`, `line_no` and source's columns.
 
     Repeats stay, and a url listed under two names is loaded under both.
     """
-    usable, readings = read_sources(sources, ids, recorded)
-    return lookup_join(readings, usable, ["response_id"]).drop("response_id")
+    usable, readings = read_sources(sources, ids, recorded, folder)
+    return lookup_join(readings, usable, ["response_id"])
+
+
+def in_load_order(readings: DataFrame) -> DataFrame:
+    """Give readings of `active_sources` a `row_no` that sorts them by source, file and line, but is no number."""
+    return readings.withColumn("row_no", F.struct("load_order", "response_id", "line_no"))
 
 
-def load_in_order(manifest: DataFrame, ids: DataFrame | None = None, recorded: DataFrame | None = None) -> DataFrame:
-    """Load both tiers with a `row_no` that rises, with gaps, source by source and line by line."""
-    sources = ordered_sources(manifest).select("source_name", "source_ordinal", "url")
-    row_no = F.col("source_ordinal") * _LINES_PER_SOURCE + F.col("line_no")
-    return load_counts(sources, ids, recorded).withColumn("row_no", row_no)
+def load_numbered(manifest: DataFrame, recorded: DataFrame | None = None, folder: str | None = None) -> DataFrame:
+    """Load both tiers with a whole `row_no` that rises, with gaps, source by source and line by line."""
+    usable, readings = read_sources(active_sources(manifest), recorded=recorded, folder=folder)
+    files = with_row_number(usable, "file_no", ["load_order", "response_id"])
+    row_no = (F.col("file_no") - 1) * _LINES_PER_FILE + F.col("line_no")
+    return lookup_join(readings, files, ["response_id"]).withColumn("row_no", row_no)

@@ -1,7 +1,6 @@
 """The list of count sources. `static` ones are closed years; `dynamic` ones are still being rewritten."""
 
 from collections.abc import Mapping
-from pathlib import Path
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,21 +8,36 @@ from pyspark.sql import functions as F
 
 from counterflow.operators.ordering import with_row_number
 from counterflow.sources.tables import SCHEMAS
+from counterflow.storage import StoragePath
 
 STATIC = "static"
 DYNAMIC = "dynamic"
 # In the order in which they apply: where both have a name, the later tier wins.
 TIERS = (STATIC, DYNAMIC)
 
+# An optional column: the Spark datetime pattern of a source's times, null for the ISO default.
+TIME_FORMAT = "time_format"
 
-def manifest_from_config(spark: SparkSession, data_sources: Mapping[str, Mapping[str, str] | None]) -> DataFrame:
-    """Turn `{tier: {name: url or local path}}` into a manifest table. An absent tier is empty."""
-    entries = [(tier, str(name), url) for tier in TIERS for name, url in (data_sources.get(tier) or {}).items()]
-    rows = [
-        (number, tier, name, url if urlparse(url).scheme else Path(url).resolve().as_uri())
-        for number, (tier, name, url) in enumerate(entries, start=1)
-    ]
-    return spark.createDataFrame(rows, SCHEMAS["source_manifest"])
+Source = str | Mapping[str, str]
+
+
+def manifest_from_config(spark: SparkSession, data_sources: Mapping[str, Mapping[str, Source] | None]) -> DataFrame:
+    """Turn `{tier: {name: source}}` into a manifest table. An absent tier is empty.
+
+    A source is a url or a path, or a mapping with that as `url` and a `time_format`. A path without a scheme means
+    what it means to Spark.
+    """
+    rows = []
+    for tier in TIERS:
+        for name, source in (data_sources.get(tier) or {}).items():
+            url, time_format = (source, None) if isinstance(source, str) else (source["url"], source.get(TIME_FORMAT))
+            url = url if urlparse(url).scheme else StoragePath(spark, url).uri()
+            rows.append((len(rows) + 1, tier, str(name), url, time_format))
+    return spark.createDataFrame(rows, f"{SCHEMAS['source_manifest']}, {TIME_FORMAT} string")
+
+
+def has_formats(rows: DataFrame) -> bool:
+    return TIME_FORMAT in rows.columns
 
 
 def active_sources(manifest: DataFrame) -> DataFrame:
@@ -34,6 +48,7 @@ def active_sources(manifest: DataFrame) -> DataFrame:
 
     static_url, dynamic_url = of_tier(STATIC, "url"), of_tier(DYNAMIC, "url")
     entry_no = F.coalesce(of_tier(STATIC, "entry_no"), of_tier(DYNAMIC, "entry_no"))
+    time_format = F.max_by(TIME_FORMAT, F.col("tier") == DYNAMIC).alias(TIME_FORMAT)
     return (
         manifest.where(F.col("tier").isin(*TIERS))
         .groupBy("source_name")
@@ -42,6 +57,7 @@ def active_sources(manifest: DataFrame) -> DataFrame:
             F.coalesce(dynamic_url, static_url).alias("url"),
             F.when(dynamic_url.isNotNull(), static_url).alias("replaced_url"),
             F.struct(static_url.isNull().alias("dynamic_only"), entry_no.alias("entry_no")).alias("load_order"),
+            *([time_format] if has_formats(manifest) else []),
         )
     )
 

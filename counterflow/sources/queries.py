@@ -9,6 +9,7 @@ from counterflow.functions.numbers import parse_whole_number
 from counterflow.sources import count_files, loading, manifest, recordings, register_files, tables
 from counterflow.sources.register_files import LOOKUP_COLUMNS
 from counterflow.stations.selection import selected_ids
+from counterflow.workspace import staged
 
 
 def merge_source_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,5 +78,5 @@ def zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _loaded(spark: SparkSession, data_dir: str, ids: DataFrame | None) -> DataFrame:
-    sources = manifest.active_sources(tables.manifest(spark, data_dir)).select("source_name", "url")
+    sources = staged(manifest.active_sources(tables.manifest(spark, data_dir)))
     return loading.load_counts(sources, ids, recordings.latest_successes(tables.responses(spark, data_dir)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.ordering import top_per_group
+from counterflow.workspace import staged
 
 
 def succeeded() -> Column:
@@ -33,4 +34,4 @@ def nth_answers(responses: DataFrame, n: int) -> DataFrame:
 
 def _last_among(responses: DataFrame, candidates: DataFrame) -> DataFrame:
     chosen = candidates.groupBy("url").agg(F.max("response_id").alias("response_id")).drop("url")
-    return lookup_join(responses, chosen, ["response_id"], "left_semi")
+    return lookup_join(responses, staged(chosen), ["response_id"], "left_semi")

@@ -12,18 +12,19 @@ from counterflow.sources.tables import REGISTER_TYPES, clean_register
 LOOKUP_COLUMNS = {"id1": "station_id", "bezeichnung": "site_name", "richtung_out": "direction_out"}
 
 
-def register_texts(files: CsvFiles) -> DataFrame:
-    """The records of all usable files as text. A file that lacks a lookup column is left out and reported."""
+def register_texts(files: CsvFiles, folder: str | None = None) -> DataFrame:
+    """The records of all usable files as text. One that lacks a lookup column gets a notice in `folder` instead."""
     layouts, texts = bind_columns(files, list(REGISTER_TYPES), required=list(LOOKUP_COLUMNS))
     missing = F.when(F.col("has_header"), F.col("missing_columns")).otherwise(",".join(LOOKUP_COLUMNS))
-    warn_about(layouts.select(files.key, missing.alias("missing_columns")).dropna(), "Rejected register file")
+    rejected = layouts.select(files.key, missing.alias("missing_columns")).dropna()
+    warn_about(rejected, "Rejected register file", folder)
     return texts.where(F.col("missing_columns").isNull()).select(files.key, "line_no", *REGISTER_TYPES)
 
 
-def read_register_files(files: CsvFiles) -> DataFrame:
+def read_register_files(files: CsvFiles, folder: str | None = None) -> DataFrame:
     """Every record of every usable file, typed and cleaned. A value that doesn't fit its type is null."""
     typed = (_parsed(F.col(name), data_type).alias(name) for name, data_type in REGISTER_TYPES.items())
-    return clean_register(register_texts(files).select(files.key, "line_no", *typed))
+    return clean_register(register_texts(files, folder).select(files.key, "line_no", *typed))
 
 
 def _parsed(text: Column, data_type: str) -> Column:

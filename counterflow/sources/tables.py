@@ -47,6 +47,10 @@ SCHEMAS = {
     "source_manifest": "entry_no bigint, tier string, source_name string, url string",
     "feed_responses": "response_id bigint, served_at timestamp_ntz, url string, http_status int, body string",
     "register_exports": "export_id bigint, file_name string, body string",
+    "counter_districts": "fk_standort bigint, district_id bigint",
+    "district_weather": (
+        "observation_id bigint, district_id bigint, weather_date date, rain_mm double, temperature_c double"
+    ),
 }
 
 
@@ -85,6 +89,16 @@ def responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(spark, data_dir, "feed_responses")
 
 
+def districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `district_id` in which each `station_id` stands."""
+    return stored(spark, data_dir, "counter_districts").withColumnRenamed("fk_standort", "station_id")
+
+
+def weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rain and temperature per district; a higher `observation_id` corrects a lower one."""
+    return stored(spark, data_dir, "district_weather")
+
+
 def downloaded_files(spark: SparkSession, data_dir: str) -> CsvFiles:
     """The body of every successful response as a count file, keyed by `response_id`."""
     return from_bodies(responses(spark, data_dir).where(succeeded()), "response_id")

@@ -24,12 +24,12 @@ class FeedMirror(StreamJob):
         answers = batch.select("response_id", "url", "http_status")
         judged = checkpointed(answers.join(verdicts, "response_id", "left").fillna({"verdict": "http_error"}))
         is_valid = F.col("verdict") == VALID
-        warn_about(judged.where(~is_valid), "Rejected count file")
+        warn_about(judged.where(~is_valid), "Rejected count file", self.folder)
 
         newest = judged.where(is_valid).groupBy("url").agg(F.max("response_id").alias("response_id"))
         held, _ = self.mirror.read()
         is_outdated = (newest.url == held.url) & (newest.response_id <= held.response_id)
-        self.mirror.replace(checkpointed(newest.join(held, is_outdated, "left_anti")), readings)
+        self.mirror.replace(newest.join(held, is_outdated, "left_anti"), readings)
 
     def result(self) -> DataFrame:
         _, readings = self.mirror.read()

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from counterflow.functions.clock import DAY_SECONDS, HOUR_SECONDS, seconds_between
 from counterflow.functions.counts import bike_total
-from counterflow.sinks.tables import StoredTable, by_hash, by_month
+from counterflow.sinks.tables import by_month, undivided
 from counterflow.streaming.job import StreamJob
 from counterflow.traffic.totals import timed
+from counterflow.workspace import staged
 
 
 class StatusBoard(StreamJob):
@@ -17,7 +18,7 @@ class StatusBoard(StreamJob):
         super().__init__(spark, folder)
         self.silence_hours = silence_hours
         schema = "station_id bigint, last_heard timestamp_ntz, last_ts timestamp_ntz, last_total double"
-        self.board = StoredTable(spark, f"{folder}/status", schema, by_hash("station_id"))
+        self.board = self.table("status", schema, undivided(), ["station_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         reading = F.struct(F.col("ts").alias("last_ts"), "message_id", bike_total().alias("last_total"))
@@ -31,7 +32,7 @@ class StatusBoard(StreamJob):
         )
 
     def store(self, batch: DataFrame) -> None:
-        self.board.upsert(batch, ["station_id"])
+        self.board.append(batch)
 
     def result(self) -> DataFrame:
         """The board. Silence is judged on reading, since a counter falls silent without any message of its own."""
@@ -45,27 +46,30 @@ class ReportingSessions(StreamJob):
     """Each counter's stretches of reporting without a break of more than 24 hours.
 
     Such a break cannot lie within one date, so the stream only tracks each counter's days. Stretches are
-    chained from the stored days, and a late reading that closes a gap joins two of them.
+    chained from the stored days, and a late reading that closes a gap joins two of them. The job has no
+    streaming state: times are stored, and a batch recounts only the days that it touches.
     """
 
     _DAY = ["station_id", "reading_date"]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "station_id bigint, reading_date date, first_ts timestamp_ntz, last_ts timestamp_ntz, n_times int"
-        self.days = StoredTable(spark, f"{folder}/reporting_days", schema, by_month("reading_date"))
+        day, months = "station_id bigint, reading_date date", by_month("reading_date")
+        summary = f"{day}, first_ts timestamp_ntz, last_ts timestamp_ntz, n_times bigint"
+        self.times = self.table("times", f"{day}, ts timestamp_ntz", months)
+        self.days = self.table("reporting_days", summary, months, self._DAY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # A day has at most 86,400 distinct times, which bounds the set.
-        n_times = F.size(F.collect_set("ts"))
-        return (
-            timed(stream)
-            .groupBy(*self._DAY)
-            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), n_times.alias("n_times"))
-        )
+        return timed(stream).select(*self.times.columns)
 
     def store(self, batch: DataFrame) -> None:
-        self.days.upsert(batch, self._DAY)
+        arrived = staged(batch)
+        known = self.times.matching(arrived, self._DAY).withColumn("is_new", F.lit(False))
+        both = known.unionByName(arrived.withColumn("is_new", F.lit(True)))
+        times = staged(both.groupBy(*self.times.columns).agg(F.bool_and("is_new").alias("is_new")))
+        figures = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n_times")
+        self.times.append(times.where("is_new"))
+        self.days.append(times.groupBy(*self._DAY).agg(*figures))
 
     def result(self) -> DataFrame:
         by_date = Window.partitionBy("station_id").orderBy("reading_date")

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder, saved progress and a way to backfill from a stored table."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from counterflow.session import temporary_settings
+from counterflow.sinks.tables import Partitioning, StoredTable
+from counterflow.workspace import scratch_scope
+
+# A partition of a job's table is compacted once this many batches have added to it.
+MOST_COMMITS = 64
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -18,6 +24,12 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
+        self._tables: list[StoredTable] = []
+
+    def table(self, name: str, schema: str, partitioning: Partitioning, key: Sequence[str] = ()) -> StoredTable:
+        """A table in the job's folder, which the job compacts between batches."""
+        self._tables.append(StoredTable(self.spark, f"{self.folder}/{name}", schema, partitioning, key))
+        return self._tables[-1]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan. Its new or changed rows are handed to `store`."""
@@ -42,7 +54,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(lambda batch, _batch_id: self.store(batch))
+            .foreachBatch(lambda batch, _batch_id: self._apply(batch))
             .trigger(**trigger)
         )
         settings = {
@@ -65,3 +77,9 @@ class StreamJob(ABC):
             history.where(now & ~before).write.mode("append").parquet(inbox)
             self.start(self.spark.readStream.schema(history.schema).parquet(inbox)).awaitTermination()
         return self.result()
+
+    def _apply(self, batch: DataFrame) -> None:
+        with scratch_scope(self.spark):
+            self.store(batch)
+            for table in self._tables:
+                table.compact(MOST_COMMITS)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterflow.functions.counts import READING_SCHEMA, bike_total
-from counterflow.operators.joins import lookup_join
+from counterflow.operators.joins import Lookup
 from counterflow.operators.quantiles import with_medians
-from counterflow.sinks.tables import StoredTable, by_day
+from counterflow.sinks.tables import by_day
 from counterflow.streaming.job import StreamJob
 from counterflow.traffic.totals import bike_readings
 from counterflow.workspace import staged
@@ -25,8 +25,8 @@ class MessageLog(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"{_ENVELOPE}, {READING_SCHEMA}, outcome string"
-        self.accepted = StoredTable(spark, f"{folder}/readings", schema, by_day("received_at"))
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", schema, by_day("received_at"))
+        self.accepted = self.table("readings", schema, by_day("received_at"))
+        self.quarantine = self.table("quarantine", schema, by_day("received_at"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         ts = F.col("ts")
@@ -57,16 +57,16 @@ class SurgeAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, usual: DataFrame, factor: float = 3.0, margin: float = 10.0):
         super().__init__(spark, folder)
-        self.usual, self.factor, self.margin = staged(usual), factor, margin
+        self.usual, self.factor, self.margin = Lookup(staged(usual)), factor, margin
         schema = f"{_ENVELOPE}, station_id bigint, ts timestamp_ntz, total double, usual_total double"
-        self.alerts = StoredTable(spark, f"{folder}/alerts", schema, by_day("received_at"))
+        self.alerts = self.table("alerts", schema, by_day("received_at"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return bike_readings(stream).withColumn("hour_of_day", F.hour("ts"))
 
     def store(self, batch: DataFrame) -> None:
         surges = (
-            lookup_join(batch, self.usual, ["station_id", "hour_of_day"])
+            self.usual.join(batch, ["station_id", "hour_of_day"])
             .where(F.col("total") > F.col("usual_total") * self.factor + self.margin)
             .select("message_id", "received_at", "station_id", "ts", "total", "usual_total")
         )

@@ -1,4 +1,4 @@
-"""The streaming jobs backfilled from a data folder, each in a new folder in shared storage."""
+"""The streaming jobs backfilled from a data folder, each in an empty `folder`, by default a new one."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +13,9 @@ from counterflow.streaming.totals import HourlyTotals, SiteDays
 from counterflow.workspace import run_folder
 
 
-def stream_feed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Follow the rewritten count files and sum up each counter in the version held of each url."""
-    job = FeedMirror(spark, run_folder(spark, "feed-mirror"))
+    job = FeedMirror(spark, folder or run_folder(spark, "feed-mirror"))
     return (
         job.backfill(tables.responses(spark, data_dir), arrival="response_id")
         .groupBy("url", "station_id", "response_id")
@@ -23,39 +23,40 @@ def stream_feed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_append_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_append_readings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Land every live message exactly once, as accepted or in the quarantine."""
-    job = MessageLog(spark, run_folder(spark, "message-log"))
+    job = MessageLog(spark, folder or run_folder(spark, "message-log"))
     return job.backfill(tables.live_readings(spark, data_dir), arrival="message_id")
 
 
-def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Hourly bike totals per counter after all late readings and corrections."""
-    job = HourlyTotals(spark, run_folder(spark, "hourly-totals"))
+    job = HourlyTotals(spark, folder or run_folder(spark, "hourly-totals"))
     return job.backfill(tables.live_readings(spark, data_dir), arrival="message_id")
 
 
-def stream_selected_site_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_selected_site_daily(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Daily bike totals of the requested sites, built up as the archive's rows stream in."""
     counters = site_counters(requested_entries(tables.register(spark, data_dir), tables.requests(spark, data_dir)))
-    job = SiteDays(spark, run_folder(spark, "site-days"), counters)
+    job = SiteDays(spark, folder or run_folder(spark, "site-days"), counters)
     readings = tables.readings(spark, data_dir).select("row_no", "station_id", "ts", "bike_in", "bike_out")
     return job.backfill(readings, arrival="row_no")
 
 
-def stream_counter_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_counter_status(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each counter's latest reading, and whether it has been silent for more than 48 hours."""
-    job = StatusBoard(spark, run_folder(spark, "status-board"))
+    job = StatusBoard(spark, folder or run_folder(spark, "status-board"))
     return job.backfill(tables.live_readings(spark, data_dir), arrival="message_id")
 
 
-def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reporting_sessions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each counter's stretches of unbroken reporting."""
-    job = ReportingSessions(spark, run_folder(spark, "reporting-sessions"))
+    job = ReportingSessions(spark, folder or run_folder(spark, "reporting-sessions"))
     return job.backfill(tables.live_readings(spark, data_dir), arrival="message_id")
 
 
-def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_surge_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The live readings far above what the archive shows for their counter and hour."""
-    job = SurgeAlerts(spark, run_folder(spark, "surge-alerts"), usual_totals(tables.readings(spark, data_dir)))
+    usual = usual_totals(tables.readings(spark, data_dir))
+    job = SurgeAlerts(spark, folder or run_folder(spark, "surge-alerts"), usual)
     return job.backfill(tables.live_readings(spark, data_dir), arrival="message_id")

@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 
 from counterflow.functions.clock import hour_of
 from counterflow.operators.joins import lookup_join
-from counterflow.sinks.tables import StoredTable, by_month
+from counterflow.sinks.tables import by_month
 from counterflow.stations.selection import SITE
 from counterflow.streaming.job import StreamJob
 from counterflow.traffic.series import with_total
 from counterflow.traffic.totals import timed
-from counterflow.workspace import checkpointed
+from counterflow.workspace import staged
 
 
 class HourlyTotals(StreamJob):
     """Hourly bikes per counter from live messages, where a correction replaces the value it corrects.
 
-    Each batch logs the first and last message that it holds for a counter and time. The hours it
-    touches are then rebuilt from that log, in which a repeated entry changes neither end.
+    The first and last message of every counter and time are stored, which a repeated message changes neither of.
+    A batch reads the times of the hours that it touches, and writes those that changed and those hours.
     """
 
     _HOUR = ["station_id", "hour_start"]
@@ -26,10 +26,9 @@ class HourlyTotals(StreamJob):
         super().__init__(spark, folder)
         hour, months = "station_id bigint, hour_start timestamp_ntz", by_month("hour_start")
         logged = f"{hour}, ts timestamp_ntz, first_message bigint, last_message bigint, total double"
-        self.log = StoredTable(spark, f"{folder}/times", logged, months)
-        self.hours = StoredTable(
-            spark, f"{folder}/hours", f"{hour}, n_readings bigint, n_corrected bigint, bikes double", months
-        )
+        totals = f"{hour}, n_readings bigint, n_corrected bigint, bikes double"
+        self.times = self.table("times", logged, months, [*self._HOUR, "ts"])
+        self.hours = self.table("hours", totals, months, self._HOUR)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         message = F.col("message_id")
@@ -37,15 +36,16 @@ class HourlyTotals(StreamJob):
         return with_total(timed(stream)).withColumns(columns)
 
     def store(self, batch: DataFrame) -> None:
-        news = checkpointed(self._per_time(batch))
-        self.log.append(news)
-        affected = self.log.read(touched_by=news).join(news.select(*self._HOUR), self._HOUR, "left_semi")
-        hours = self._per_time(affected).groupBy(*self._HOUR).agg(
+        news = staged(batch.select(*self.times.columns))
+        known = self.times.matching(news, self._HOUR).withColumn("is_touched", F.lit(False))
+        times = staged(self._per_time(known.unionByName(news.withColumn("is_touched", F.lit(True)))))
+        hours = times.groupBy(*self._HOUR).agg(
             F.count("*").alias("n_readings"),
             F.count_if(F.col("first_message") < F.col("last_message")).alias("n_corrected"),
             F.sum("total").alias("bikes"),
         )
-        self.hours.upsert(hours, self._HOUR)
+        self.times.append(times.where("is_touched"))
+        self.hours.append(hours)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -55,6 +55,7 @@ class HourlyTotals(StreamJob):
             F.min("first_message").alias("first_message"),
             F.max("last_message").alias("last_message"),
             F.max_by("total", "last_message").alias("total"),
+            F.bool_or("is_touched").alias("is_touched"),
         )
 
 
@@ -67,7 +68,7 @@ class SiteDays(StreamJob):
         super().__init__(spark, folder)
         self.counters = counters
         schema = "site_name string, direction_out string, reading_date date, n_readings bigint, bikes double"
-        self.days = StoredTable(spark, f"{folder}/site_days", schema, by_month("reading_date"))
+        self.days = self.table("site_days", schema, by_month("reading_date"), self._DAY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -77,7 +78,7 @@ class SiteDays(StreamJob):
         )
 
     def store(self, batch: DataFrame) -> None:
-        self.days.upsert(batch, self._DAY)
+        self.days.append(batch)
 
     def result(self) -> DataFrame:
         return self.days.read()

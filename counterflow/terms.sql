@@ -175,4 +175,17 @@ source_records AS (
     SELECT source_name, count_records.*
     FROM active_sources JOIN valid_responses USING (url) JOIN count_records USING (response_id)
     WHERE response_id IN (SELECT max(response_id) FROM feed_responses WHERE http_status < 400 GROUP BY url)
+),
+answer_ranges AS (
+    SELECT url, min(response_id) AS first_id, max(response_id) AS last_id FROM feed_responses GROUP BY url
+),
+refresh_turns AS (
+    SELECT source_name, first_id AS response_id, CASE tier WHEN 'static' THEN 1 ELSE 2 END AS turn
+    FROM tier_entries JOIN answer_ranges USING (url)
+    UNION ALL
+    SELECT source_name, last_id, 3 FROM tier_entries JOIN answer_ranges USING (url) WHERE tier = 'dynamic'
+),
+refreshed_sources AS (
+    SELECT source_name, arg_max(response_id, turn) AS response_id
+    FROM refresh_turns JOIN valid_responses USING (response_id) GROUP BY ALL
 )

@@ -34,6 +34,7 @@ _ARROW_TYPES = {
     "float": pa.float32(),
     "double": pa.float64(),
     "string": pa.string(),
+    "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
 

@@ -7,6 +7,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from counterflow.functions.counts import READING_SCHEMA
-from counterflow.sources.tables import SCHEMAS
 
 
 def data_dir(scale: str) -> str:
@@ -33,15 +33,15 @@ def rows(table: DataFrame, *columns: str) -> list[tuple]:
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order; floating-point values may differ by rounding."""
+    actual, expected = _unnested(actual), _unnested(expected)
     assert [(field.name, field.type) for field in actual.schema] == [
         (field.name, field.type) for field in expected.schema
     ]
@@ -56,6 +56,16 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert pa.types.is_floating(field.type) or actual[field.name].equals(expected[field.name]), field.name
 
 
+def _unnested(table: pa.Table) -> pa.Table:
+    """Turn a last column of lists of structs into one row per struct, with its place in the list."""
+    if not pa.types.is_list(table.schema[-1].type):
+        return table
+    lists = table.column(-1).combine_chunks()
+    owners = lists.value_parent_indices().to_numpy()
+    flat = table.remove_column(table.num_columns - 1).take(owners).append_column(table.schema[-1].name, lists.flatten())
+    return flat.flatten().append_column("place", [np.arange(len(owners)) - lists.offsets.to_numpy()[owners]])
+
+
 def readings_from(spark: SparkSession, points: list[tuple], file_name: str = "counts") -> DataFrame:
     """Readings in load order from (station_id, ts, bike_in) tuples; times may be ISO text."""
     records = [

@@ -1,6 +1,12 @@
 from datetime import date
 
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
+
 from counterflow.plans import archive
+from counterflow.plans.history import ReadingHistory
+from counterflow.storage import StoragePath
 from tests.support import at, data_files, readings_from, rows
 
 
@@ -10,10 +16,10 @@ def test_rewriting_by_year_replaces_the_whole_table(spark, tmp_path):
     assert rows(stored, "year_label", "bike_in") == [("2023", 1), ("unknown", 2)]
 
 
-def test_a_merge_rewrites_only_its_months_and_can_be_repeated(spark, tmp_path):
+def test_a_merge_writes_only_its_rows_and_can_be_repeated(spark, tmp_path):
     table = archive.current_readings(spark, str(tmp_path / "table"))
     table.load(readings_from(spark, [(1, "2024-01-05", 1), (1, "2024-02-05", 2), (2, "2024-02-05", 3)]), "row_no")
-    january = data_files(tmp_path / "table/month=202401")
+    loaded = data_files(tmp_path / "table")
     changes = readings_from(spark, [(1, "2024-02-05", 8), (1, "2024-02-05", None), (1, "2024-03-05", 4), (1, None, 5)])
 
     for results in (["kept", "updated", "inserted", "kept"], ["kept", "unchanged", "unchanged", "kept"]):
@@ -26,13 +32,49 @@ def test_a_merge_rewrites_only_its_months_and_can_be_repeated(spark, tmp_path):
             (2, at("2024-02-05"), 3),
         ]
         assert [row[3] for row in stored] == results
-    assert january and data_files(tmp_path / "table/month=202401") == january
+    assert loaded.items() < data_files(tmp_path / "table").items()
+    assert sum(pq.ParquetFile(part).metadata.num_rows for part in tmp_path.rglob("*.parquet")) == 3 + 2 + 2
+
+
+def test_a_crash_inside_a_commit_loses_nothing_and_compaction_changes_nothing(spark, tmp_path, monkeypatch):
+    def reopened():
+        return archive.current_readings(spark, str(tmp_path))
+
+    def crash(path, text):
+        raise OSError("made-up crash")
+
+    reopened().load(readings_from(spark, [(1, "2024-02-05", 1), (2, "2024-02-05", 2), (3, "2024-03-05", 3)]), "row_no")
+    with monkeypatch.context() as patched:
+        patched.setattr(StoragePath, "create_text", crash)
+        with pytest.raises(OSError, match="made-up crash"):
+            reopened().merge(readings_from(spark, [(1, "2024-02-05", 7), (2, "2024-02-05", 7)]), "row_no")
+    opened_before = reopened().read()
+
+    for bikes in (8, 9):
+        reopened().merge(readings_from(spark, [(2, "2024-02-05", bikes)]), "row_no")
+    reopened().table.compact()
+    assert rows(reopened().read(), "station_id", "bike_in") == [(1, 1), (2, 9), (3, 3)]
+    assert len(reopened().read().inputFiles()) == 2 and len(list(tmp_path.rglob("month=202403"))) == 1
+    assert rows(opened_before, "station_id", "bike_in") == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_history_answers_any_cut_off_and_stores_a_version_once(spark, tmp_path):
+    history = ReadingHistory(spark, str(tmp_path))
+    history.load(readings_from(spark, [(1, "2024-01-01 08:00", 99), (1, "2024-01-01 08:00", 5), (1, None, 1)]))
+    # Received at 02:00, 02:01 and 02:02 of a day on which the session's zone skips that hour.
+    sent = readings_from(spark, [(1, "2024-01-01 08:00", 7), (1, "2024-01-01 09:00", 1), (1, "2024-01-01 08:00", 5)])
+    received_at = F.format_string("2024-03-31 02:0%s", "row_no").cast("timestamp_ntz")
+    messages = sent.withColumns({"message_id": F.col("row_no"), "received_at": received_at})
+    for _ in range(2):
+        history.receive(messages.union(messages))
+    assert history.versions.read().count() == 4
+    figures = [rows(history.restated_days(at(f"2024-03-31 {time}")))[0][2:] for time in ("01:59", "02:00", "02:02")]
+    assert figures == [(1, 5, 2, 6, 0), (1, 7, 2, 6, 1), (2, 6, 2, 6, 0)]
 
 
 def test_a_redelivered_file_replaces_its_earlier_contribution(spark, tmp_path):
     figures = archive.DailyFigures(spark, str(tmp_path))
     figures.load(readings_from(spark, [(1, "2025-06-01", 1), (1, "2025-12-31", 2)], "closed"))
-    june = data_files(tmp_path / "days/month=202506")
 
     def days_after(points):
         figures.receive("current", readings_from(spark, points))
@@ -43,4 +85,4 @@ def test_a_redelivered_file_replaces_its_earlier_contribution(spark, tmp_path):
         (date(2026, 1, 1), 1, 3, 3),
     ]
     assert days_after([(1, "2026-02-01", 4)]) == [(date(2025, 12, 31), 1, 2, 2), (date(2026, 2, 1), 1, 4, 4)]
-    assert june and data_files(tmp_path / "days/month=202506") == june
+    assert len(list(tmp_path.glob("days/**/month=202506"))) == 1

@@ -1,9 +1,13 @@
 """The command line from real files to a published report. Sites and counts are made up."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 import yaml
 
-from counterflow.cli import main
+from counterflow.cli import SHOWN_ROWS, main
 from counterflow.sinks.reports import ReportFolder
 from counterflow.sinks.source_store import SourceStore
 from counterflow.sources import tables
@@ -74,6 +78,37 @@ def test_sites(inputs, capsys):
     assert f"{'Cedar Way':35} | {'East':20} → []" in shown
 
 
+def test_sites_lists_every_site(inputs, tmp_path, capsys):
+    entries = "".join(f"{n},Site {n},North\n" for n in range(3 * SHOWN_ROWS))
+    (tmp_path / "register.csv").write_text(f"id1,bezeichnung,richtung_out\n{entries}")
+    main(["sites", *inputs[:2]])
+    assert capsys.readouterr().out.count("North") == 3 * SHOWN_ROWS
+
+
+def test_a_daily_report_needs_only_the_dynamic_tier(spark, inputs, tmp_path):
+    tiers = {"static": {"2023": str(tmp_path / "2023.csv")}, "dynamic": {"2024": str(tmp_path / "2024.csv")}}
+    (tmp_path / "sources.yaml").write_text(yaml.safe_dump({"data_sources": tiers}))
+    command = ["report", *inputs, "--site", "Alder Road|North", "--output", str(tmp_path), "--store", f"{tmp_path}/store"]
+    main(command)
+    (tmp_path / "2023.csv").write_text(COUNTS_2023.replace(",9,", ",10,"))
+    (tmp_path / "2024.csv").write_text(COUNTS_2024.replace(",3,4,", ",3,40,"))
+    main(command)
+    report = ReportFolder(spark, str(tmp_path))
+    assert rows(report.index(), "position", "station_id") == [(1, 9), (2, 10)]
+    assert rows(report.indexed_series(), "station_id", "total") == [(9, 2), (10, 1), (10, 5), (10, 5), (10, 43)]
+
+
+def test_after_the_process_all_notices_remain_and_no_staged_table(tmp_path, monkeypatch):
+    monkeypatch.setenv("PYSPARK_SUBMIT_ARGS", f"--master local[2] --conf spark.checkpoint.dir={tmp_path}/shared pyspark-shell")
+    job = (
+        "from counterflow import session, workspace; from counterflow.sinks.notices import warn_about;"
+        "warn_about(workspace.staged(session.build_session().range(75)), 'Example')"
+    )
+    subprocess.run([sys.executable, "-c", job], cwd=Path(__file__).parents[1], check=True, capture_output=True, timeout=300)
+    assert sum(part.read_text().count("Example") for part in tmp_path.glob("shared/output/*/notices/*.json")) == 75
+    assert not list(tmp_path.glob("shared/scratch-*"))
+
+
 def test_fetch_and_refresh(spark, inputs, tmp_path):
     main(["fetch", *inputs[2:], "--tier", "static", "--landing", str(tmp_path / "raw")])
     assert {path.name: path.read_text() for path in (tmp_path / "raw").iterdir()} == {

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from counterflow.session import temporary_settings
 from counterflow.sources import count_files, csv_files, tables
 from counterflow.sources.register_files import read_register_files
-from tests.support import at, rows, table_of
+from tests.support import at, plan_of, rows, table_of
 
 HEADER = "FK_STANDORT,DATUM,VELO_IN,VELO_OUT,FUSS_IN,FUSS_OUT"
 
@@ -42,6 +42,20 @@ def test_absurdly_wide_lines_do_not_fail_the_job(spark):
     assert rows(verdicts, "file_id", "verdict") == [(0, "valid"), (1, "missing_column"), (2, "bad_records")]
 
 
+def test_a_record_gets_the_same_verdict_at_any_length(spark):
+    starts, ends = ('"a,b" ', '"a,b"'), ("z", "z" * 30_000)
+    bodies = [f"N,{HEADER},Z\n{start},1,,1,1,1,1,{end}" for start in starts for end in ends]
+    verdicts = [verdict for _, verdict in rows(count_files.validate(files_of(spark, *bodies)), "file_id", "verdict")]
+    assert verdicts == ["bad_records", "bad_records", "valid", "valid"]
+
+
+def test_a_wide_file_is_read_without_widening_the_others(spark):
+    narrow, wide = f"{HEADER}\n1,,2", "extra," * 2000 + f"{HEADER}\n" + "x," * 2000 + "3,,4"
+    assert rows(count_files.read_count_files(files_of(spark, narrow, wide)), "station_id", "bike_in") == [(1, 2), (3, 4)]
+    alone, beside = (plan_of(count_files.validate(files_of(spark, narrow, other))) for other in (narrow, wide))
+    assert len(beside) < 1.1 * len(alone)
+
+
 def test_register_files_are_cleaned_and_unusable_ones_reported(spark, caplog):
     usable = 'id1,bezeichnung,richtung_out\n40.0,\u00a0Dock Lane\t,"West "\n7d, NA,NA\n1e2,NULL,---\n'
     entries = read_register_files(files_of(spark, usable, "id1,richtung_in\n1,North\n"))
@@ -60,7 +74,8 @@ def test_real_files_read_like_their_bodies_however_they_are_split(spark, rough_d
         (tmp_path / f"{response_id}.csv").write_bytes(body.encode())
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         on_disk = csv_files.from_path(spark, str(tmp_path))
-    on_disk = on_disk.keyed_by("response_id", F.regexp_extract("file_path", r"(\d+)\.csv", 1).cast("bigint"))
+    number = F.regexp_extract("file_path", r"(\d+)\.csv", 1).cast("bigint")
+    on_disk = on_disk.keyed_by("response_id", on_disk.headers.withColumn("response_id", number))
     in_cells = csv_files.from_bodies(responses, "response_id")
     assert rows(on_disk.headers, "response_id", "header") == rows(in_cells.headers)
     assert rows(on_disk.records, "response_id", "line_no", "line") == rows(in_cells.records)

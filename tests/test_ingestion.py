@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import json
 from urllib.error import HTTPError
 
 import pytest
@@ -9,9 +10,9 @@ import pytest
 from counterflow.plans import ingestion
 from counterflow.sinks.notices import LOGGED_ROWS, warn_about
 from counterflow.sinks.source_store import SourceStore
-from counterflow.sources import downloads
-from counterflow.sources.manifest import TIERS, manifest_from_config, ordered_sources
-from tests.support import data_files, rows
+from counterflow.sources import downloads, loading
+from counterflow.sources.manifest import TIERS, active_sources, manifest_from_config, ordered_sources
+from tests.support import at, data_files, rows
 
 HEADER = "FK_STANDORT,DATUM,VELO_IN,VELO_OUT,FUSS_IN,FUSS_OUT\n"
 
@@ -89,17 +90,68 @@ def test_a_retry_fetches_only_what_has_not_landed(manifest, publisher, tmp_path)
 def test_a_refresh_replaces_keeps_or_empties_only_dynamic_sources(spark, manifest, publisher, tmp_path):
     store = SourceStore(spark, str(tmp_path / "store"))
     ingestion.refresh_sources(manifest, store, TIERS)
-    closed_files = data_files(tmp_path / "store" / "folder=closed")
+    first_files = data_files(tmp_path / "store")
     (publisher / "closed.csv").write_text(HEADER + "1,,999\n")
 
     for records, expected in (("2,,7\n", [("open", 7)]), ("2,,broken\n", [("open", 7)]), ("", [])):
         (publisher / "open.csv").write_text(HEADER + records)
         ingestion.refresh_sources(manifest, store)
         assert rows(store.read()[1], "source_name", "bike_in") == [("closed", 5), *expected]
-    assert closed_files and data_files(tmp_path / "store" / "folder=closed") == closed_files
-
-
-def test_a_long_list_of_notices_is_stored_in_full(spark, caplog):
-    warn_about(spark.range(LOGGED_ROWS * 3), "Example")
-    assert len(caplog.messages) == LOGGED_ROWS + 1
-    assert rows(spark.read.json(caplog.messages[-1].split()[-1])) == [(n,) for n in range(LOGGED_ROWS * 3)]
+    assert first_files.items() < data_files(tmp_path / "store").items()
+    assert len(list(tmp_path.rglob("folder=closed"))) == 1
+
+
+def test_every_legal_name_lands_as_it_is_and_others_where_the_result_says(spark, publisher, tmp_path):
+    names = ["Zürich 2025", "n" * 200, "100% a+b:[c]", "../escape", "é" * 126]
+    manifest = manifest_from_config(spark, {"dynamic": dict.fromkeys(names, str(publisher / "open.csv"))})
+    reported = [name for _, name, *_ in rows(ingestion.land_sources(manifest, str(tmp_path / "raw")))]
+    assert reported[:3] == ["Zürich 2025.csv", "n" * 200 + ".csv", "100% a+b:[c].csv"]
+    assert sorted(reported) == sorted(path.name for path in (tmp_path / "raw").iterdir())
+
+
+def test_stored_sources_are_read_in_place_with_their_own_time_formats(spark, tmp_path):
+    contents = {
+        "us [1].csv": "1,03/04/2024 08:00",
+        "eu/a.csv": "2,03/04/2024 08:00\n2,",
+        "eu/b ü%.csv": "2,31/03/2024 02:30",
+        "iso.csv": "3,2024-04-03T08:00",
+        "broken/good.csv": "4,03/04/2024 08:00",
+        "broken/bad.csv": "4,2024-04-03 08:00",
+    }
+    for name, records in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(HEADER + records)
+    # Only Spark's own readers can open this scheme.
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.counts.link./in", tmp_path.as_uri())
+    formats = {"us*": "MM/dd/yyyy HH:mm", "eu": "dd/MM/yyyy HH:mm", "iso.csv": None, "broken": "dd/MM/yyyy HH:mm"}
+    tier = {path: {"url": f"viewfs://counts/in/{path}", "time_format": pattern} for path, pattern in formats.items()}
+    loaded = loading.load_counts(active_sources(manifest_from_config(spark, {"static": tier})), folder=str(tmp_path))
+    assert rows(loaded, "station_id", "ts") == [
+        (1, at("2024-03-04 08:00")),
+        (2, None),
+        (2, at("2024-03-31 02:30")),
+        (2, at("2024-04-03 08:00")),
+        (3, at("2024-04-03 08:00")),
+    ]
+    assert [(notice["source_name"], notice["verdict"]) for notice in notices_in(tmp_path)] == [("broken", "bad_records")]
+
+
+def test_web_sources_are_downloaded_beside_stored_ones(spark, publisher, tmp_path, monkeypatch):
+    real_urlopen = downloads.urlopen
+    monkeypatch.setattr(
+        downloads, "urlopen", lambda url, timeout: real_urlopen(url.replace("https://counts.invalid", publisher.as_uri()))
+    )
+    tier = {name: f"https://counts.invalid/{name}.csv" for name in ("open", "gone")} | {"closed": f"{publisher}/closed.csv"}
+    loaded = loading.load_counts(active_sources(manifest_from_config(spark, {"static": tier})), folder=str(tmp_path))
+    assert rows(loaded, "source_name", "bike_in") == [("closed", 5), ("open", 6)]
+    assert [(notice["source_name"], notice["verdict"]) for notice in notices_in(tmp_path)] == [("gone", "no_response")]
+
+
+def notices_in(folder):
+    return [json.loads(line) for part in folder.glob("notices/*.json") for line in part.read_text().splitlines()]
+
+
+def test_a_long_list_of_notices_is_stored_in_full_beside_the_output(spark, tmp_path, caplog):
+    warn_about(spark.range(LOGGED_ROWS * 3), "Example", str(tmp_path))
+    assert len(caplog.messages) == LOGGED_ROWS + 1 and str(tmp_path) in caplog.messages[-1]
+    assert sorted(notice["id"] for notice in notices_in(tmp_path)) == list(range(LOGGED_ROWS * 3))

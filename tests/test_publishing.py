@@ -15,6 +15,10 @@ def report(spark, tmp_path):
     return ReportFolder(spark, str(tmp_path))
 
 
+def series_files(output, station_id):
+    return {name: time for name, time in data_files(output).items() if f"/station_id={station_id}/" in name}
+
+
 def index_on_disk(folder):
     return [json.loads(line) for path in sorted(folder.glob("part-*")) for line in path.read_text().split("\n") if line]
 
@@ -22,7 +26,7 @@ def index_on_disk(folder):
 def test_a_dense_counter_is_spread_over_files_that_continue_each_other(spark, report, tmp_path):
     times = [at("2024-01-01") + timedelta(seconds=n * 7919 % 1000) for n in range(1000)]
     report.write_series(readings_from(spark, [(1, None, 2), *((1, ts, 1) for ts in times), (2, times[0], 1)]))
-    parts = sorted((tmp_path / "plots/series/station_id=1").glob("part-*"))
+    parts = sorted(tmp_path.glob("plots/series/*/station_id=1/part-*"))
     assert len(parts) > 1
     assert [ts for part in parts for ts in pq.ParquetFile(part).read()["ts"].to_pylist()] == [*sorted(times), None]
 
@@ -32,7 +36,7 @@ def test_series_can_be_published_as_csv(spark, tmp_path):
     points = [(1, None, 2), (1, at("2024-03-31 02:30:15"), 0.25), (-2, at("2024-01-01"), -1)]
     report.write_series(readings_from(spark, points))
     assert set(rows(report.series(), "station_id", "ts", "total")) == set(points)
-    assert all(name.endswith(".csv") for name in data_files(tmp_path))
+    assert all(name.endswith(".csv") for name in series_files(tmp_path, 1) | series_files(tmp_path, -2))
 
 
 def test_the_index_is_stored_in_order_of_first_appearance(spark, spread_out, report, tmp_path):
@@ -43,14 +47,16 @@ def test_the_index_is_stored_in_order_of_first_appearance(spark, spread_out, rep
 
 def test_publishing_again_leaves_other_counters_files_alone(spark, report, tmp_path):
     publishing.publish(readings_from(spark, [(1, "2024-01-01", 1), (2, "2024-01-01", 2), (2, None, 3)]), report)
-    untouched = data_files(tmp_path / "plots/series/station_id=1")
+    untouched = series_files(tmp_path, 1)
     publishing.publish(readings_from(spark, [(2, "2025-01-01", 9)]), report)
     assert rows(report.series(), "station_id", "total") == [(1, 1), (2, 9)]
-    assert rows(report.index(), "station_id") == [(2,)]
+    assert rows(report.indexed_series(), "station_id", "total") == [(2, 9)]
+    (entry,) = index_on_disk(tmp_path / "plots/index")
+    assert pq.read_table(tmp_path / "plots" / entry["path"])["total"].to_pylist() == [9]
 
     publishing.publish(readings_from(spark, []), report)
     assert report.index().isEmpty()
-    assert data_files(tmp_path / "plots/series/station_id=1") == untouched
+    assert untouched and series_files(tmp_path, 1) == untouched
 
 
 def test_a_failed_run_changes_neither_series_nor_index(spark, report, tmp_path):
@@ -66,13 +72,13 @@ def test_a_failed_run_changes_neither_series_nor_index(spark, report, tmp_path):
 def test_resuming_keeps_finished_series_and_redoes_partial_stale_and_absent_ones(spark, report, tmp_path):
     points = [(station_id, f"2024-01-0{day}", day) for station_id in (1, 2, 3, 4) for day in (1, 2)]
     report.write_series(readings_from(spark, [*points[:3], (3, "2024-01-01", 2), (3, "2024-01-02", 1)]))
-    finished = data_files(tmp_path / "plots/series/station_id=1")
+    finished = series_files(tmp_path, 1)
     assert not (tmp_path / "plots/index").exists()
 
     publishing.resume(readings_from(spark, points), ReportFolder(spark, str(tmp_path)), run_no=2)
-    described = rows(publishing.describe_series(report), "station_id", "n_points", "written_in_run")
+    described = rows(publishing.describe_series(report.series()), "station_id", "n_points", "written_in_run")
     assert described == [(1, 2, 1), (2, 2, 2), (3, 2, 2), (4, 2, 2)]
-    assert data_files(tmp_path / "plots/series/station_id=1") == finished
+    assert finished and series_files(tmp_path, 1) == finished
     assert report.index().count() == 4
 
 
