@@ -7,90 +7,97 @@ from counterflow.functions.clock import is_weekend, month_of
 from counterflow.functions.numbers import share
 from counterflow.traffic.totals import hour_totals
 
-# A day needs this many measured hours to have a shape, and a normal day needs this many examples.
-LEAST_HOURS = 20
-LEAST_DAYS = 6
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_DEVIATION = 1.4826
+# Departures of these sizes count as one standard deviation even at a counter that never varies.
+_LEAST_SPREADS = {"shape_excess": 0.03, "volume_change": 0.2, "missing_share": 0.05}
 
 _KIND = ("station_id", "is_weekend")
 
 
-def unusual_days(readings: DataFrame, least_score: float = 4.0) -> DataFrame:
-    """Rank each counter's days that differ most from its normal working day or weekend day.
+def unusual_days(readings: DataFrame, least_score: float = 4.0, days_for_a_month: int = 5) -> DataFrame:
+    """Score and rank every day of every counter against that counter's normal working day or weekend day.
 
-    `shape_distance` is the share of the day's bikes that would have to move to another hour to give the
-    normal curve, and `usual_total` is the median of that month's days of the same kind. `score` is the
-    larger of the two departures, in robust standard deviations of the counter's own days, so that a
-    quiet and therefore noisy counter is judged more mildly.
+    `shape_distance` is the share of the day's bikes that would have to move to another of its measured hours to
+    give the normal curve. `usual_total` is what those hours bring on a median day of that month, or of all time
+    if the month has fewer than `days_for_a_month` such days. `missing_hours` are those that it usually reports
+    but did not. `score` is the largest of the three departures, in robust standard deviations of the counter's
+    own days, so a noisy counter is judged more mildly. Days from `least_score` up get a `likely_cause`.
     """
-    kind = Window.partitionBy(*_KIND)
-    usual_total = F.median("day_total").over(Window.partitionBy(*_KIND, month_of("reading_date")))
-    days = (
-        _shape_distances(readings)
-        .withColumns({"usual_total": usual_total, "n_days": F.count("*").over(kind)})
-        .where(F.col("n_days") >= LEAST_DAYS)
-        .withColumns(
-            {
-                "shape_excess": F.col("shape_distance") - F.median("shape_distance").over(kind),
-                "volume_change": F.abs(F.log1p("day_total") - F.log1p("usual_total")),
-            }
-        )
-    )
+    counter, kind = Window.partitionBy("station_id"), Window.partitionBy(*_KIND)
+    month = Window.partitionBy(*_KIND, month_of("reading_date"))
 
-    def standardised(name: str, least_spread: float) -> Column:
-        return F.col(name) / F.greatest(F.median(F.abs(name)).over(kind) * _MAD_TO_DEVIATION, F.lit(least_spread))
+    def usual(value: Column) -> Column:
+        in_month = F.count(value).over(month) >= days_for_a_month
+        return F.when(in_month, F.median(value).over(month)).otherwise(F.median(value).over(kind))
 
-    score = F.greatest(standardised("shape_excess", 0.03), standardised("volume_change", 0.2))
-    most_unusual_first = Window.partitionBy("station_id").orderBy(F.desc("score"), "reading_date")
-    return (
-        days.withColumn("score", F.round(score, 6))
-        .where(F.col("score") >= least_score)
-        .select(
-            "station_id",
-            F.row_number().over(most_unusual_first).alias("rank_no"),
-            "reading_date",
-            "score",
-            _likely_cause().alias("likely_cause"),
-            "day_total",
-            "usual_total",
-            "shape_distance",
-            "oddest_hour",
-        )
+    def standardised(name: str) -> Column:
+        spread = F.median(F.abs(name)).over(kind) * _MAD_TO_DEVIATION
+        return F.col(name) / F.greatest(spread, F.lit(_LEAST_SPREADS[name]))
+
+    # The hours before a counter's first reading and after its last are not missing.
+    date, total = F.col("reading_date"), F.col("day_total")
+    first_hour = F.when(date == F.min(date).over(counter), F.col("first_hour")).otherwise(0)
+    end_hour = F.when(date == F.max(date).over(counter), F.col("last_hour") + 1).otherwise(24)
+    usual_total = usual(share(total, F.col("normal_total"))) * F.col("normal_total")
+    expected = {
+        "usual_hours": F.floor(usual(F.col("n_hours")) * (end_hour - first_hour) / 24),
+        "usual_total": F.zeroifnull(usual_total),
+    }
+    missing_hours = F.greatest(F.col("usual_hours") - F.col("n_hours"), F.lit(0))
+    departures = {
+        "shape_excess": F.col("shape_distance") - F.median("shape_distance").over(kind),
+        "volume_change": F.abs(F.log1p(total) - F.log1p("usual_total")),
+        "missing_share": missing_hours / F.greatest("usual_hours", F.lit(1)),
+    }
+    days = _day_shapes(readings).withColumns(expected).withColumns(departures)
+    scored = days.withColumns({name: standardised(name) for name in departures})
+    return scored.withColumn("score", F.round(F.greatest(*departures), 6)).select(
+        "station_id",
+        F.row_number().over(counter.orderBy(F.desc("score"), date)).alias("rank_no"),
+        date,
+        "score",
+        F.when(F.col("score") >= least_score, _likely_cause(least_score)).alias("likely_cause"),
+        total,
+        "usual_total",
+        "shape_distance",
+        "oddest_hour",
+        missing_hours.alias("missing_hours"),
     )
 
 
-def _shape_distances(readings: DataFrame) -> DataFrame:
-    """One row per day with its distance from the normal curve, the median share of each hour."""
+def _day_shapes(readings: DataFrame) -> DataFrame:
+    """One row per day with its distance from the normal curve, the median of each hour, over the hours it has."""
     day = Window.partitionBy("station_id", "reading_date")
-    same_hour = Window.partitionBy(*_KIND, "hour_of_day")
-    normal_share = share(F.col("normal"), F.sum("normal").over(day))
-    departure = F.abs("shortfall")
+    own_share, normal_share = (F.zeroifnull(share(F.col(name), F.sum(name).over(day))) for name in ("bikes", "normal"))
+    departure, is_flat = F.abs("shortfall"), (F.count("*") > 1) & (F.min("total") == F.max("total"))
     return (
         hour_totals(readings)
         .repartition("station_id")
         .withColumns({"is_weekend": is_weekend("reading_date"), "bikes": F.greatest("total", F.lit(0.0))})
-        .withColumns({"n_hours": F.count("*").over(day), "own_share": share(F.col("bikes"), F.sum("bikes").over(day))})
-        .where(F.col("n_hours") >= LEAST_HOURS)
-        .withColumn("normal", F.median("own_share").over(same_hour))
-        .withColumn("shortfall", F.zeroifnull(normal_share) - F.zeroifnull("own_share"))
+        .withColumn("normal", F.median("bikes").over(Window.partitionBy(*_KIND, "hour_of_day")))
+        .withColumn("shortfall", normal_share - own_share)
         .groupBy(*_KIND, "reading_date")
         .agg(
+            F.count("*").alias("n_hours"),
+            F.min("hour_of_day").alias("first_hour"),
+            F.max("hour_of_day").alias("last_hour"),
             F.sum("bikes").alias("day_total"),
+            F.sum("normal").alias("normal_total"),
             F.round(F.sum(F.greatest("shortfall", F.lit(0.0))), 6).alias("shape_distance"),
             F.min_by("hour_of_day", F.struct(-departure, "hour_of_day")).alias("oddest_hour"),
             F.max(departure).alias("largest_departure"),
-            ((F.min("total") == F.max("total")) | (F.min("total") < 0)).alias("is_frozen_or_negative"),
+            (is_flat | (F.min("total") < 0)).alias("is_frozen_or_negative"),
         )
     )
 
 
-def _likely_cause() -> Column:
-    """A fault gives impossible values or one lone spike; a closure empties the day and an event fills it."""
+def _likely_cause(least_score: float) -> Column:
+    """A fault loses hours or gives impossible values or a lone spike; a closure empties the day, an event fills it."""
     total, usual = F.col("day_total"), F.col("usual_total")
     lone_spike = (total > usual) & (F.col("largest_departure") > F.col("shape_distance") * 0.8)
     return (
-        F.when(F.col("is_frozen_or_negative") | lone_spike, "sensor_fault")
+        F.when((F.col("missing_share") >= least_score) | F.col("is_frozen_or_negative") | lone_spike, "sensor_fault")
         .when(total < usual * 0.6, "closure")
         .when(total > usual * 1.25, "event")
         .otherwise("shifted_hours")

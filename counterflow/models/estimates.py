@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from counterflow.functions.numbers import share
 from counterflow.operators.joins import lookup_join
+from counterflow.sinks.tables import rewritten
 from counterflow.traffic.totals import day_totals
 from counterflow.workspace import checkpointed
 
@@ -84,12 +85,12 @@ def validation_days() -> Column:
     return F.dayofmonth("reading_date") % 10 == F.abs(F.col("station_id") % 10)
 
 
-def report_errors(estimates: DataFrame, model: str) -> tuple[float | None, float | None]:
-    """Log and return the mean absolute errors of the columns `model` and `baseline` against `actual`."""
-    errors = (F.avg(F.abs(F.col(name) - F.col("actual"))) for name in (model, "baseline"))
-    n_days, model_error, baseline_error = estimates.agg(F.count("actual"), *errors).first()
-    log.info("Mean absolute error on %d days kept back: model %s, baseline %s", n_days, model_error, baseline_error)
-    return model_error, baseline_error
+def report_errors(estimates: DataFrame, model: str, folder: str) -> None:
+    """Log the mean absolute errors of the columns `model` and `baseline`, and store them in `<folder>/errors`."""
+    compared = {"model_error": model, "baseline_error": "baseline"}
+    errors = (F.avg(F.abs(F.col(column) - F.col("actual"))).alias(name) for name, column in compared.items())
+    stored = rewritten(estimates.agg(F.count("actual").alias("n_days"), *errors), folder, "errors")
+    log.info("Mean absolute error on %d days kept back: model %s, baseline %s", *stored.first())
 
 
 def _with_weekday_factor(days: DataFrame) -> DataFrame:

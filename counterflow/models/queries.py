@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from counterflow.models import day_shapes, estimates, series_fits, usage_types
 from counterflow.models.traffic_index import traffic_index
+from counterflow.models.weather import weather_adjusted_days
 from counterflow.sinks.tables import rewritten
 from counterflow.sources import tables
 from counterflow.workspace import checkpointed, run_folder
@@ -29,27 +30,33 @@ def site_trend_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_fits.site_trends(tables.readings(spark, data_dir), tables.register(spark, data_dir))
 
 
-def forecast_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A one-week forecast per counter beside the held-out truth. Logs the error of model and baseline."""
+def forecast_daily_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """A one-week forecast per counter beside the held-out truth. Its error is stored in `folder`."""
     forecast = checkpointed(estimates.forecast_last_days(tables.readings(spark, data_dir)))
-    estimates.report_errors(forecast, "predicted")
+    estimates.report_errors(forecast, "predicted", folder or run_folder(spark, "forecast"))
     return forecast
 
 
-def impute_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates for missed days and for days hidden as a check. Logs the error of model and baseline."""
+def impute_missing_days(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Estimates for missed days and for days hidden as a check. Their error is stored in `folder`."""
     imputed = checkpointed(estimates.impute_days(tables.readings(spark, data_dir), estimates.validation_days()))
-    estimates.report_errors(imputed, "estimate")
+    estimates.report_errors(imputed, "estimate", folder or run_folder(spark, "imputation"))
     return imputed
 
 
-def usage_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each counter's usage type out of four. The types' mean profiles are stored as a table."""
+def usage_pattern_clusters(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each counter's usage type out of four. The types' mean profiles are stored in `folder`."""
     counters, clusters = usage_types.usage_clusters(tables.readings(spark, data_dir))
-    rewritten(clusters, run_folder(spark, "usage-types"), "mean_profiles")
+    rewritten(clusters, folder or run_folder(spark, "usage-types"), "mean_profiles")
     return counters
 
 
 def unusual_day_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each counter's days that suggest a sensor fault, a closure or an event, most unusual first."""
+    """Every day of every counter, most unusual first, with the likely cause of those that stand out."""
     return day_shapes.unusual_days(tables.readings(spark, data_dir))
+
+
+def weather_adjusted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's daily bikes, split into the effects of rain and temperature and the rest."""
+    inputs = (tables.readings, tables.register, tables.districts, tables.weather)
+    return weather_adjusted_days(*(table(spark, data_dir) for table in inputs))

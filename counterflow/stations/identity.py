@@ -9,8 +9,8 @@ from counterflow.operators.joins import lookup_join
 from counterflow.workspace import checkpointed
 
 
-def site_identity_groups(register: DataFrame) -> DataFrame:
-    """Group the entries that share a counter id, a site code or a name, directly or through a chain.
+def site_components(register: DataFrame) -> DataFrame:
+    """Give one `component` to entries that share a counter id, a site code or a name, directly or through a chain.
 
     Each entry is linked only to the first entry with the same value, so a value shared by n entries
     adds n links rather than all their pairs.
@@ -23,8 +23,12 @@ def site_identity_groups(register: DataFrame) -> DataFrame:
     traits = entries.select("objectid", F.posexplode(values).alias(*trait)).dropna()
     first_holders = traits.groupBy(*trait).agg(F.min("objectid").alias("b"))
     links = lookup_join(traits, first_holders, trait).select(F.col("objectid").alias("a"), "b")
+    return checkpointed(with_component(entries, "objectid", links))
+
 
-    members = checkpointed(with_component(entries, "objectid", links))
+def site_identity_groups(register: DataFrame) -> DataFrame:
+    """Each entry's group of `site_components`, named by its lowest `objectid`, with the group's size."""
+    members = site_components(register)
     groups = members.groupBy("component").agg(
         F.min("objectid").alias("group_id"),
         F.count("*").alias("n_entries"),

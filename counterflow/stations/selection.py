@@ -14,6 +14,7 @@ from counterflow.functions.text import format_ids, format_mapping_line, strip_na
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.ordering import with_row_number
 from counterflow.sources.tables import SCHEMAS
+from counterflow.stations.identity import site_components
 
 SITE = ("site_name", "direction_out")
 # The register's status of a counter that is in service.
@@ -104,13 +105,14 @@ def lookup_by_name(register: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def overlooked_entries(register: DataFrame, requests: DataFrame) -> DataFrame:
-    """Entries whose counter no request selects, although it shares a site code with a requested entry.
+    """Entries whose counter no request selects, although they are the same site as a requested entry.
 
-    When a site is renamed or its directions are swapped, an old request goes on matching but silently
+    When a site is renamed, recoded or has its directions swapped, an old request goes on matching but silently
     misses the new counters. Each row gives the name and direction to add, and the likely `reason`.
     """
-    asked_codes = requested_entries(register, requests).select("abkuerzung").dropna().distinct()
-    related = lookup_join(register.where(F.col("station_id").isNotNull()), asked_codes, ["abkuerzung"], "left_semi")
+    grouped = register.join(site_components(register).select("objectid", "component"), "objectid")
+    asked = requested_entries(grouped, requests).select("component").distinct()
+    related = lookup_join(grouped.where(F.col("station_id").isNotNull()), asked, ["component"], "left_semi")
     missed = lookup_join(related, selected_ids(register, requests), ["station_id"], "left_anti")
 
     reversed_sites = requests.select("site_name", F.col("direction_out").alias("inbound"), F.lit(True).alias("swapped"))

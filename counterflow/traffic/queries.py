@@ -58,8 +58,8 @@ def order_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every counter's line in pages of 1,000 ordered points, one summary row per page."""
-    return series.describe_points(series.series_pages(tables.readings(spark, data_dir)))
+    """Every counter's line as arrays of ordered `points`, in pages of 1,000."""
+    return series.series_pages(tables.readings(spark, data_dir))
 
 
 def distinct_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,4 @@
-SELECT station_id, page_no, count(*) AS n_points,
-    min(ts) AS first_ts, first(total ORDER BY ts, total) AS first_total,
-    max(ts) AS last_ts, last(total ORDER BY ts, total) AS last_total, sum(total) AS sum_total
+SELECT station_id, page_no, list({ts: ts, total: total} ORDER BY ts, total) AS points
 FROM (
     SELECT *, (row_number() OVER (PARTITION BY station_id ORDER BY ts, total) + 999) // 1000 AS page_no
     FROM readings WHERE ts IS NOT NULL)

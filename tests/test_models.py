@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from counterflow.models import estimates, queries, series_fits
 from counterflow.models.day_shapes import unusual_days
 from counterflow.models.usage_types import usage_clusters, working_day_profiles
+from counterflow.models.weather import weather_adjusted_days
 from counterflow.sources import tables
 from counterflow.traffic.totals import day_totals
 from tests.support import at, data_dir, readings_from, rows, table_of
@@ -205,7 +206,46 @@ def test_planted_unusual_days_are_found_and_explained(spark):
             usual = dice.randint(15, 25) + 150 * (hour in ((14,) if ts.weekday() >= 5 else (8, 17)))
             points.append((1, ts, planted[day][1](hour, usual) if day in planted else usual))
 
-    found = rows(unusual_days(readings_from(spark, points)), "rank_no", "score", "reading_date", "likely_cause")
+    days = unusual_days(readings_from(spark, points))
+    assert days.count() == 60 + 1
+    found = rows(days.dropna(subset="likely_cause"), "rank_no", "score", "reading_date", "likely_cause")
     assert {(day - date(2024, 1, 1)).days: cause for *_, day, cause in found} == {n: p[0] for n, p in planted.items()}
     assert [row[0] for row in found] == [1, 2, 3, 4, 5]
     assert [row[1] for row in found] == sorted((row[1] for row in found), reverse=True)
+
+
+def test_a_closure_at_a_daily_counter_and_a_dropout_of_six_hours_are_found(spark):
+    dice, start = random.Random(4), at("2024-01-01")
+    daily = [(1, start + timedelta(days=day), 0 if day == 17 else dice.randint(900, 1100)) for day in range(60)]
+    # This counter starts at noon and ends at noon, which is no fault.
+    hours = (start + timedelta(hours=hour) for hour in range(12, 30 * 24 + 12) if not 0 <= hour - (9 * 24 + 6) < 6)
+    hourly = [(2, ts, dice.randint(15, 25) + 150 * (ts.hour in (8, 17))) for ts in hours]
+    days = unusual_days(readings_from(spark, daily + hourly))
+    assert rows(days.dropna(subset="score").groupBy("station_id").count()) == [(1, 60), (2, 31)]
+    assert rows(days.dropna(subset="likely_cause"), "station_id", "reading_date", "likely_cause", "missing_hours") == [
+        (1, date(2024, 1, 18), "closure", 0),
+        (2, date(2024, 1, 10), "sensor_fault", 6),
+    ]
+
+
+def test_planted_weather_effects_are_recovered(spark):
+    dice, dates = random.Random(2), [date(2024, 1, 1) + timedelta(days=day) for day in range(30)]
+    rain, warmth = ([dice.uniform(low, 20) for _ in dates] for low in (0, -5))
+    bikes = [1000 * math.exp(-0.05 * r + 0.02 * t - 0.5 * (day.weekday() >= 5)) for day, r, t in zip(dates, rain, warmth)]
+    # Day 0 has no rain value and day 1 no bikes, which leaves 28 days. It never rains in district 2.
+    observed = [(1, dates[2], 99.0, 99.0), *((1, *day) for day in zip(dates, rain, warmth)), (1, dates[0], math.nan, 1.0)]
+    observed += [(2, day, 0.0, t) for day, t in zip(dates, warmth)]
+    series = {1: [*bikes[:1], 0, *bikes[2:]], 2: bikes[:28], 3: bikes, 4: bikes}
+    sites = [(1, "Fitted", ""), (5, "Fitted", ""), (2, "Short", ""), (3, "Dry", ""), (4, "Unplaced", "")]
+    result = weather_adjusted_days(
+        readings_from(spark, [(n, str(day), total) for n, totals in series.items() for day, total in zip(dates, totals)]),
+        table_of(spark, sites, "station_id bigint, site_name string, direction_out string"),
+        table_of(spark, [(1, 2), (5, 1), (2, 1), (3, 2), (4, None)], "station_id bigint, district_id bigint"),
+        table_of(spark, [(n, *row) for n, row in enumerate(observed)], tables.SCHEMAS["district_weather"]),
+    )
+    assert result.count() == 30 + 28 + 30 + 30
+    fitted, mean = rows(result.dropna(how="all", subset=result.columns[-3:])), statistics.fmean(warmth[2:])
+    assert [row[:3] for row in fitted] == [("Fitted", "", day) for day in dates[2:]]
+    for row, day, r, t in zip(fitted, dates[2:], rain[2:], warmth[2:]):
+        level = 1000 * math.exp(0.02 * mean - 0.5 * (day.weekday() >= 5))
+        assert row[4:] == pytest.approx((math.exp(-0.05 * r), math.exp(0.02 * (t - mean)), level))
