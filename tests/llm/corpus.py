@@ -5,8 +5,6 @@ import re
 from functools import cache
 from itertools import islice
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,12 +59,6 @@ def in_order(records: list[tuple]) -> list[tuple]:
     return sorted(records, key=lambda record: [(value is not None, value) for value in record])
 
 
-def run_on_documents(sql: str, folder: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
-        return connection.sql(sql).to_arrow_table()
-
-
 @cache
 def spot_chains(text: str | None) -> set[tuple]:
     """The spot signatures of a text as words rather than hashes."""

@@ -6,8 +6,8 @@ import pytest
 from counterflow.llm import plain_sql, queries
 from counterflow.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates, fold_case_and_space
 from counterflow.session import temporary_settings
-from tests.llm.corpus import documents_of, in_order, odd_documents, run_on_documents
-from tests.support import assert_same_table, data_dir, rows
+from tests.llm.corpus import documents_of, in_order, odd_documents
+from tests.support import assert_same_table, data_dir, rows, run_sql
 
 # One group of copies covers several ranges, and many texts agree for longer than a splitter.
 RECORDS = [*odd_documents(), *((100 + i, "hot" if i % 3 else "same start " * 20 + str(i % 50)) for i in range(600))]
@@ -49,5 +49,5 @@ def test_empty_table(spark):
 
 def test_query_equals_its_sql(spark):
     folder = data_dir("sf0.01")
-    expected = run_on_documents(plain_sql.EXACT_DUPLICATES, folder)
+    expected = run_sql(plain_sql.EXACT_DUPLICATES, folder)
     assert_same_table(queries.exact_duplicates(spark, folder).toArrow(), expected)

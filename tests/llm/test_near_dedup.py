@@ -10,8 +10,8 @@ from counterflow.llm.minhash import SIGNATURE_VALUE, shingle_set, sketch
 from counterflow.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from counterflow.llm.settling import remaining_links
 from counterflow.session import temporary_settings
-from tests.llm.corpus import documents_of, edited, in_order, odd_documents, prose, run_on_documents
-from tests.support import assert_same_table, data_dir, rows, table_of
+from tests.llm.corpus import documents_of, edited, in_order, odd_documents, prose
+from tests.support import assert_same_table, data_dir, rows, run_sql, table_of
 
 # Near copies on both sides of the threshold, so that the group has a core and many hangers-on.
 CROWD = [edited(prose(10, 120), 1 + i % 5, seed=i) for i in range(240)]
@@ -107,5 +107,5 @@ def test_components_of_more_links_than_one_task_takes(spark):
 
 def test_query_equals_its_sql(spark):
     folder = data_dir("sf0.01")
-    expected = run_on_documents(plain_sql.NEAR_DUPLICATES, folder)
+    expected = run_sql(plain_sql.NEAR_DUPLICATES, folder)
     assert_same_table(queries.near_duplicates(spark, folder).toArrow(), expected)
