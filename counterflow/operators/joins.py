@@ -30,10 +30,11 @@ class Lookup:
         self.rows, self.fits = rows, n_bytes <= limit
 
     def join(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join `facts` to the table (inner, left, left_semi or left_anti)."""
+        """Join `facts` to the table (inner, left, left_semi or left_anti). The last two allow repeated keys."""
         if self.fits:
             return facts.join(F.broadcast(self.rows), list(on), how)
-        return salted_join(facts, self.rows, on, how)
+        only_filters = how in ("left_semi", "left_anti")
+        return salted_join(facts, self.rows.select(*on).distinct() if only_filters else self.rows, on, how)
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

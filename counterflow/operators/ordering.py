@@ -12,18 +12,35 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from counterflow.operators.joins import lookup_join
+from counterflow.operators.joins import Lookup, lookup_join
+from counterflow.operators.sizing import broadcast_limit, may_outgrow_its_files, planned_bytes
 from counterflow.workspace import staged
 
+ROWS_PER_WINDOW = 1_000_000
+
 Order = Sequence[Column | str]
 
 
-def with_row_number(rows: DataFrame, name: str, order: Order, by: Sequence[str] = ()) -> DataFrame:
+def with_row_number(
+    rows: DataFrame, name: str, order: Order, by: Sequence[str] = (), rows_per_window: int = ROWS_PER_WINDOW
+) -> DataFrame:
     """Number the rows of each group from 1, or all rows if `by` is empty.
 
-    No window sees the rows. A row's number is its place in its sorted slice plus a shift that is the same
-    for all rows of its group in that slice.
+    A plain window, with its single shuffle, serves every group of up to `rows_per_window` rows, and any table
+    whose files are small enough to broadcast. Only the other rows are cut into slices.
     """
+    number = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint").alias(name)
+    if planned_bytes(rows) <= broadcast_limit(rows.sparkSession) and not may_outgrow_its_files(rows):
+        return rows.select("*", number)
+    if not by:
+        return _numbered_in_slices(rows, name, order, by)
+    large = Lookup(staged(_groups_above(rows, by, rows_per_window).select(*by)))
+    in_windows = large.join(rows, by, "left_anti").select(*rows.columns, number)
+    return in_windows.unionByName(_numbered_in_slices(large.join(rows, by, "left_semi"), name, order, by))
+
+
+def _numbered_in_slices(rows: DataFrame, name: str, order: Order, by: Sequence[str]) -> DataFrame:
+    """A row's number is its place in its sorted slice plus a shift that its group has in that slice."""
     group = list(by) or ["_all"]
     in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     sliced = _fixed_slices(in_order.withColumn("_place", F.monotonically_increasing_id()))
@@ -100,7 +117,11 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: str, values: Se
 
 def has_group_above(rows: DataFrame, by: Sequence[Column | str], n_rows: int) -> bool:
     """Check whether any group has more than `n_rows` rows."""
-    return not rows.groupBy(*by).agg(F.count("*").alias("_n_rows")).where(F.col("_n_rows") > n_rows).isEmpty()
+    return not _groups_above(rows, by, n_rows).isEmpty()
+
+
+def _groups_above(rows: DataFrame, by: Sequence[Column | str], n_rows: int) -> DataFrame:
+    return rows.groupBy(*by).agg(F.count("*").alias("_n_rows")).where(F.col("_n_rows") > n_rows)
 
 
 def _fixed_slices(ranges: DataFrame) -> DataFrame:

@@ -58,8 +58,9 @@ def report_from_store(
 
 def publish(readings: DataFrame, report: ReportFolder, run_no: int = 1) -> None:
     """Replace the series of the counters in `readings`, then make them the index. Other series stay."""
-    report.write_series(readings, run_no)
-    report.write_index(distinct_stations(readings))
+    counters = staged(distinct_stations(readings))
+    report.write_series(readings, run_no, counters)
+    report.write_index(counters)
 
 
 def resume(readings: DataFrame, report: ReportFolder, run_no: int) -> None:
@@ -119,7 +120,7 @@ def _resolved(register: DataFrame, requests: DataFrame, report: ReportFolder) ->
 
 
 def _publish_loaded(readings: DataFrame, report: ReportFolder) -> None:
-    """Publishing reads its input four times, so the selected readings are put together only once."""
+    """Publishing reads its input three times, so the selected readings are put together only once."""
     publish(staged(in_load_order(readings).select("row_no", "station_id", "ts", *BIKE_COUNTS)), report)
 
 

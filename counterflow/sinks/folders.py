@@ -36,7 +36,8 @@ class FolderTable:
 
     def paths(self) -> DataFrame:
         """Each key with the `path` of its folder, relative to the table's."""
-        return self.catalog.read().select(self.key, F.format_string(f"run=%s/{self.key}=%s", "run", self.key).alias("path"))
+        path = F.format_string(f"run=%s/{self.key}=%s", "run", self.key)
+        return self.catalog.read().select(self.key, path.alias("path"))
 
     def read(self, paths: DataFrame | None = None) -> DataFrame:
         """The rows under some `paths`, by default the current ones. A filter on the key reads its folders alone."""

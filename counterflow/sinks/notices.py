@@ -18,8 +18,7 @@ def warn_about(rows: DataFrame, topic: str, folder: str | None = None) -> None:
 
     `folder` is where the job puts its output. A job without any gets a new run folder, which the log names.
     """
-    details = rows.select(F.to_json(F.struct("*")).alias("notice"))
-    shown = details.orderBy("notice").limit(LOGGED_ROWS).collect()
+    shown = rows.select(F.to_json(F.struct("*")).alias("notice")).orderBy("notice").limit(LOGGED_ROWS).collect()
     if not shown:
         return
     path = f"{folder or run_folder(rows.sparkSession, 'reading')}/notices"

@@ -46,11 +46,12 @@ class ReportFolder:
             spark, f"{self.folder}/series", SERIES_SCHEMA, "station_id", "bigint", **SERIES_FORMATS[series_format]
         )
 
-    def write_series(self, readings: DataFrame, run_no: int = 1) -> None:
+    def write_series(self, readings: DataFrame, run_no: int = 1, counters: DataFrame | None = None) -> None:
         """Replace the series of the counters in `readings` and leave every other counter's files alone.
 
         Tasks get ranges of counter and time rather than whole counters. An ordinary counter ends up in
-        one file and a very dense one in as many consecutive files as it needs.
+        one file and a very dense one in as many consecutive files as it needs. A caller that has the
+        distinct `counters` at hand saves a pass over the readings.
         """
         order = ["station_id", F.asc_nulls_last("ts"), "total"]
         points = (
@@ -59,7 +60,7 @@ class ReportFolder:
             .select("station_id", "ts", "total", F.lit(run_no).alias("written_in_run"))
             .sortWithinPartitions(*order)
         )
-        self.series_table.replace(points, readings.select("station_id").distinct())
+        self.series_table.replace(points, readings.select("station_id").distinct() if counters is None else counters)
 
     def write_index(self, counters: DataFrame) -> None:
         """Replace the index by one entry per `position` and `station_id`, also if there are none.

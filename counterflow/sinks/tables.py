@@ -141,7 +141,8 @@ class StoredTable:
     def _commit(self, rows: DataFrame, replacing: bool) -> None:
         layout, name, written = self._layout(), self.partitioning.name, Observation()
         commit = f"{self._n_commits + 1}-{uuid.uuid4().hex}"
-        placed = rows.select(*self.columns, self.partitioning.detail.alias("detail"), self.partitioning.value.alias(name))
+        place = {"detail": self.partitioning.detail, name: self.partitioning.value}
+        placed = rows.select(*self.columns).withColumns(place)
         # One file per small partition, while a large one is split over as many tasks as it needs.
         laid_out = placed.hint("rebalance", name).sortWithinPartitions(name, "detail")
         observed = laid_out.observe(written, F.collect_set(name).alias("values"))

@@ -66,7 +66,7 @@ def fetch_files(sources: DataFrame, recorded: DataFrame | None = None) -> tuple[
     Returns `url`, `response_id` and `http_status` of the answers, and the successful ones as CSV files
     keyed by `response_id`. A path in storage is read where it lies, and answers once for each of its files.
     """
-    urls = sources.select("url").distinct()
+    urls = sources.select("url")
     if recorded is None:
         return _fetch_live(urls)
     answers = lookup_join(recorded, urls, ["url"], "left_semi")

@@ -64,7 +64,7 @@ def mapping_listing(register: DataFrame) -> DataFrame:
 
 def requested_entries(register: DataFrame, requests: DataFrame, on: tuple[str, ...] = SITE) -> DataFrame:
     """The register entries that any request asks for, each once."""
-    return lookup_join(register, requests.select(*on).distinct(), on, "left_semi")
+    return lookup_join(register, requests.select(*on), on, "left_semi")
 
 
 def lookup_stations(register: DataFrame, requests: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def lookup_stations(register: DataFrame, requests: DataFrame) -> DataFrame:
 
 def unmatched_requests(register: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request that names no known site, with a `warning` for the person who asked."""
-    unmatched = lookup_join(requests, known_sites(register), SITE, "left_anti")
+    unmatched = lookup_join(requests, register.select(*SITE), SITE, "left_anti")
     warning = F.format_string(UNMATCHED_WARNING, *SITE)
     return unmatched.select(*requests.columns, warning.alias("warning"))
 

@@ -16,7 +16,7 @@ HEADER = "FK_STANDORT,DATUM,VELO_IN,VELO_OUT,FUSS_IN,FUSS_OUT\n"
 def run(spark, tmp_path):
     def run_query(name, points=(), entries=(), **others):
         readings = [(n, "counts", *point, None, None, None, None, None) for n, point in enumerate(points)]
-        register = [tuple((entry | {"objectid": n}).get(name) for name in REGISTER_TYPES) for n, entry in enumerate(entries)]
+        register = [tuple(map((entry | {"objectid": n}).get, REGISTER_TYPES)) for n, entry in enumerate(entries)]
         write_tables(tmp_path, counter_readings=readings, counter_register=register, **others)
         return rows(ready_made_queries()[name](spark, str(tmp_path)))
 
@@ -33,8 +33,8 @@ def test_a_series_holds_its_points_in_order(run):
 
 
 def test_a_peak_hour_excludes_its_end_stops_at_midnight_and_is_the_earliest_of_equals(run):
-    points = [(1, hour(8), 3), (1, hour(8.5), 2), (1, hour(9), 3), (1, hour(23.5), 2), (1, hour(24), 9), (2, hour(1), -1)]
-    assert run("daily_peak_hour", points) == [
+    points = [(1, hour(8), 3), (1, hour(8.5), 2), (1, hour(9), 3), (1, hour(23.5), 2), (1, hour(24), 9)]
+    assert run("daily_peak_hour", [*points, (2, hour(1), -1)]) == [
         (1, date(2024, 1, 1), hour(8), 5, 10, 0.5),
         (1, date(2024, 1, 2), hour(24), 9, 9, 1),
         (2, date(2024, 1, 1), hour(1), -1, -1, None),
@@ -65,7 +65,8 @@ def test_a_counter_is_in_service_if_its_period_contains_noon(run):
         {"id1": 3},
     ]
     points = [(1, hour(5), None), (1, hour(29), 1), (9, hour(30), 1)]
-    assert run("network_availability", points, entries) == [(date(2024, 1, 1), 1, 1, 0, 0), (date(2024, 1, 2), 1, 2, 1, 2)]
+    found = run("network_availability", points, entries)
+    assert found == [(date(2024, 1, 1), 1, 1, 0, 0), (date(2024, 1, 2), 1, 2, 1, 2)]
 
 
 def test_a_site_that_was_recoded_swapped_and_renamed_is_still_found(run):
@@ -81,12 +82,16 @@ def test_a_site_that_was_recoded_swapped_and_renamed_is_still_found(run):
         entries=[dict(zip(fields, entry, strict=True)) for entry in entries],
         station_requests=[(1, "plots", "Alder Road", "North")],
     )
-    assert found == [(1, "NEW", 2, "Alder Road", "South", "swapped"), (2, "NEW", 3, "Alder Bridge", "South", "other_name")]
+    assert found == [
+        (1, "NEW", 2, "Alder Road", "South", "swapped"),
+        (2, "NEW", 3, "Alder Bridge", "South", "other_name"),
+    ]
 
 
 def test_freshness_counts_the_failures_since_the_last_valid_file(run):
     valid = HEADER + "1,2024-01-01 03:00"
-    answers = [("a", 503, ""), ("a", 200, valid), ("b", 200, valid), ("b", 200, "<html>"), ("b", 400, valid), ("c", 404, "")]
+    answers = [("a", 503, ""), ("a", 200, valid), ("b", 200, valid), ("b", 200, "<html>"), ("b", 400, valid)]
+    answers.append(("c", 404, ""))
     assert run(
         "source_freshness",
         source_manifest=[(n, "dynamic", name, name) for n, name in enumerate("abcd")],

@@ -88,7 +88,8 @@ def test_sites_lists_every_site(inputs, tmp_path, capsys):
 def test_a_daily_report_needs_only_the_dynamic_tier(spark, inputs, tmp_path):
     tiers = {"static": {"2023": str(tmp_path / "2023.csv")}, "dynamic": {"2024": str(tmp_path / "2024.csv")}}
     (tmp_path / "sources.yaml").write_text(yaml.safe_dump({"data_sources": tiers}))
-    command = ["report", *inputs, "--site", "Alder Road|North", "--output", str(tmp_path), "--store", f"{tmp_path}/store"]
+    command = ["report", *inputs, "--site", "Alder Road|North", "--output", str(tmp_path)]
+    command += ["--store", str(tmp_path / "store")]
     main(command)
     (tmp_path / "2023.csv").write_text(COUNTS_2023.replace(",9,", ",10,"))
     (tmp_path / "2024.csv").write_text(COUNTS_2024.replace(",3,4,", ",3,40,"))
@@ -99,12 +100,14 @@ def test_a_daily_report_needs_only_the_dynamic_tier(spark, inputs, tmp_path):
 
 
 def test_after_the_process_all_notices_remain_and_no_staged_table(tmp_path, monkeypatch):
-    monkeypatch.setenv("PYSPARK_SUBMIT_ARGS", f"--master local[2] --conf spark.checkpoint.dir={tmp_path}/shared pyspark-shell")
+    options = f"--master local[2] --conf spark.checkpoint.dir={tmp_path}/shared pyspark-shell"
+    monkeypatch.setenv("PYSPARK_SUBMIT_ARGS", options)
+    monkeypatch.chdir(Path(__file__).parents[1])
     job = (
         "from counterflow import session, workspace; from counterflow.sinks.notices import warn_about;"
         "warn_about(workspace.staged(session.build_session().range(75)), 'Example')"
     )
-    subprocess.run([sys.executable, "-c", job], cwd=Path(__file__).parents[1], check=True, capture_output=True, timeout=300)
+    subprocess.run([sys.executable, "-c", job], check=True, capture_output=True, timeout=300)
     assert sum(part.read_text().count("Example") for part in tmp_path.glob("shared/output/*/notices/*.json")) == 75
     assert not list(tmp_path.glob("shared/scratch-*"))
 

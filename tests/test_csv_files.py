@@ -51,7 +51,8 @@ def test_a_record_gets_the_same_verdict_at_any_length(spark):
 
 def test_a_wide_file_is_read_without_widening_the_others(spark):
     narrow, wide = f"{HEADER}\n1,,2", "extra," * 2000 + f"{HEADER}\n" + "x," * 2000 + "3,,4"
-    assert rows(count_files.read_count_files(files_of(spark, narrow, wide)), "station_id", "bike_in") == [(1, 2), (3, 4)]
+    readings = count_files.read_count_files(files_of(spark, narrow, wide))
+    assert rows(readings, "station_id", "bike_in") == [(1, 2), (3, 4)]
     alone, beside = (plan_of(count_files.validate(files_of(spark, narrow, other))) for other in (narrow, wide))
     assert len(beside) < 1.1 * len(alone)
 

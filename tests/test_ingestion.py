@@ -133,25 +133,24 @@ def test_stored_sources_are_read_in_place_with_their_own_time_formats(spark, tmp
         (2, at("2024-04-03 08:00")),
         (3, at("2024-04-03 08:00")),
     ]
-    assert [(notice["source_name"], notice["verdict"]) for notice in notices_in(tmp_path)] == [("broken", "bad_records")]
+    assert notices_in(tmp_path, "source_name", "verdict") == [("broken", "bad_records")]
 
 
 def test_web_sources_are_downloaded_beside_stored_ones(spark, publisher, tmp_path, monkeypatch):
-    real_urlopen = downloads.urlopen
-    monkeypatch.setattr(
-        downloads, "urlopen", lambda url, timeout: real_urlopen(url.replace("https://counts.invalid", publisher.as_uri()))
-    )
-    tier = {name: f"https://counts.invalid/{name}.csv" for name in ("open", "gone")} | {"closed": f"{publisher}/closed.csv"}
+    host, real_urlopen = "https://counts.invalid", downloads.urlopen
+    monkeypatch.setattr(downloads, "urlopen", lambda url, timeout: real_urlopen(url.replace(host, publisher.as_uri())))
+    tier = {"open": f"{host}/open.csv", "gone": f"{host}/gone.csv", "closed": f"{publisher}/closed.csv"}
     loaded = loading.load_counts(active_sources(manifest_from_config(spark, {"static": tier})), folder=str(tmp_path))
     assert rows(loaded, "source_name", "bike_in") == [("closed", 5), ("open", 6)]
-    assert [(notice["source_name"], notice["verdict"]) for notice in notices_in(tmp_path)] == [("gone", "no_response")]
+    assert notices_in(tmp_path, "source_name", "verdict") == [("gone", "no_response")]
 
 
-def notices_in(folder):
-    return [json.loads(line) for part in folder.glob("notices/*.json") for line in part.read_text().splitlines()]
+def notices_in(folder, *fields):
+    lines = (line for part in folder.glob("notices/*.json") for line in part.read_text().splitlines())
+    return sorted(tuple(map(json.loads(line).get, fields)) for line in lines)
 
 
 def test_a_long_list_of_notices_is_stored_in_full_beside_the_output(spark, tmp_path, caplog):
     warn_about(spark.range(LOGGED_ROWS * 3), "Example", str(tmp_path))
     assert len(caplog.messages) == LOGGED_ROWS + 1 and str(tmp_path) in caplog.messages[-1]
-    assert sorted(notice["id"] for notice in notices_in(tmp_path)) == list(range(LOGGED_ROWS * 3))
+    assert notices_in(tmp_path, "id") == [(n,) for n in range(LOGGED_ROWS * 3)]

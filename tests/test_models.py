@@ -231,14 +231,16 @@ def test_a_closure_at_a_daily_counter_and_a_dropout_of_six_hours_are_found(spark
 def test_planted_weather_effects_are_recovered(spark):
     dice, dates = random.Random(2), [date(2024, 1, 1) + timedelta(days=day) for day in range(30)]
     rain, warmth = ([dice.uniform(low, 20) for _ in dates] for low in (0, -5))
-    bikes = [1000 * math.exp(-0.05 * r + 0.02 * t - 0.5 * (day.weekday() >= 5)) for day, r, t in zip(dates, rain, warmth)]
+    days = list(zip(dates, rain, warmth))
+    bikes = [1000 * math.exp(-0.05 * r + 0.02 * t - 0.5 * (day.weekday() >= 5)) for day, r, t in days]
     # Day 0 has no rain value and day 1 no bikes, which leaves 28 days. It never rains in district 2.
-    observed = [(1, dates[2], 99.0, 99.0), *((1, *day) for day in zip(dates, rain, warmth)), (1, dates[0], math.nan, 1.0)]
-    observed += [(2, day, 0.0, t) for day, t in zip(dates, warmth)]
+    observed = [(1, dates[2], 99.0, 99.0), *((1, *day) for day in days), (1, dates[0], math.nan, 1.0)]
+    observed += [(2, day, 0.0, t) for day, _, t in days]
     series = {1: [*bikes[:1], 0, *bikes[2:]], 2: bikes[:28], 3: bikes, 4: bikes}
     sites = [(1, "Fitted", ""), (5, "Fitted", ""), (2, "Short", ""), (3, "Dry", ""), (4, "Unplaced", "")]
+    points = [(n, str(day), total) for n, totals in series.items() for day, total in zip(dates, totals)]
     result = weather_adjusted_days(
-        readings_from(spark, [(n, str(day), total) for n, totals in series.items() for day, total in zip(dates, totals)]),
+        readings_from(spark, points),
         table_of(spark, sites, "station_id bigint, site_name string, direction_out string"),
         table_of(spark, [(1, 2), (5, 1), (2, 1), (3, 2), (4, None)], "station_id bigint, district_id bigint"),
         table_of(spark, [(n, *row) for n, row in enumerate(observed)], tables.SCHEMAS["district_weather"]),
@@ -246,6 +248,6 @@ def test_planted_weather_effects_are_recovered(spark):
     assert result.count() == 30 + 28 + 30 + 30
     fitted, mean = rows(result.dropna(how="all", subset=result.columns[-3:])), statistics.fmean(warmth[2:])
     assert [row[:3] for row in fitted] == [("Fitted", "", day) for day in dates[2:]]
-    for row, day, r, t in zip(fitted, dates[2:], rain[2:], warmth[2:]):
+    for row, (day, r, t) in zip(fitted, days[2:]):
         level = 1000 * math.exp(0.02 * mean - 0.5 * (day.weekday() >= 5))
         assert row[4:] == pytest.approx((math.exp(-0.05 * r), math.exp(0.02 * (t - mean)), level))

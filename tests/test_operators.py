@@ -41,7 +41,8 @@ def grouped(records):
 def test_row_numbers_continue_across_slices(spark, spread_out, skewed):
     table = table_of(spark, skewed, "key int, place int, value int")
     expected = [(key, *row, n) for key, members in grouped(skewed).items() for n, row in enumerate(members, start=1)]
-    assert rows(with_row_number(table, "n", ["place"], ["key"])) == expected
+    for rows_per_window in (0, 100, 1000):
+        assert rows(with_row_number(table, "n", ["place"], ["key"], rows_per_window)) == expected
     overall = rows(with_row_number(table, "n", [F.desc("place")]), "n", "place")
     assert overall == list(enumerate(sorted((place for _, place, _ in skewed), reverse=True), start=1))
 
@@ -102,7 +103,8 @@ def test_a_lookup_is_broadcast_only_if_it_fits(spark):
 
 
 def test_a_key_that_is_hot_on_both_sides_is_joined_in_tiles(spark):
-    left, right = (spark.range(n).select(F.greatest("id", F.lit(90)).alias("key"), F.col("id").alias(f"of_{n}")) for n in (100, 120))
+    key = F.greatest("id", F.lit(90)).alias("key")
+    left, right = (spark.range(n).select(key, F.col("id").alias(f"of_{n}")) for n in (100, 120))
     joined = tiled_join(left, right, "key", rows_per_side=10)
     assert rows(joined) == rows(left.join(right, "key"))
     assert max(n_rows for _, n_rows in rows(joined.groupBy(F.spark_partition_id()).count())) < 91 * 91 / 2
