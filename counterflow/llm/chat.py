@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from counterflow.functions.numbers import whole_quotient
 from counterflow.llm import arrays
-from counterflow.llm.columns import quotient, text_or_empty
+from counterflow.llm.columns import text_or_empty
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.ordering import with_row_number
 from counterflow.workspace import staged
@@ -153,5 +154,5 @@ def _with_part(turns: DataFrame, turns_per_part: int) -> DataFrame:
         return turns.withColumn("part", first_part)
     long_turns = lookup_join(turns, long_ones, key, "left_semi").withColumn("origin", F.spark_partition_id())
     numbered = with_row_number(long_turns, "turn_no", ["turn", "origin"], by=key)
-    cut = numbered.select(*turns.columns, quotient(F.col("turn_no") - 1, turns_per_part).alias("part"))
+    cut = numbered.select(*turns.columns, whole_quotient(F.col("turn_no") - 1, turns_per_part).alias("part"))
     return lookup_join(turns, long_ones, key, "left_anti").withColumn("part", first_part).unionByName(cut)

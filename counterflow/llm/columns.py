@@ -20,8 +20,3 @@ def word_count(text: Column) -> Column:
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once for `body`. Spark would compute it anew each time that a lambda refers to it."""
     return F.transform(F.array(value), body)[0]
-
-
-def quotient(dividend: Column, divisor: Column | int) -> Column:
-    """Whole-number division without a detour through floating point."""
-    return F.call_function("div", dividend, F.lit(divisor))

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from counterflow.llm.columns import text_or_empty
 from counterflow.workspace import staged
 
-# Splitters go to the driver, so they hold this many bytes and a hash that tells texts with that start apart.
+# Every task gets all splitters, so they hold this many bytes, and a hash to tell texts with that start apart.
 SPLITTER_BYTES = 64
 
 Keep = Literal["smallest", "largest"]

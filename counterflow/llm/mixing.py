@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from counterflow.llm.columns import quotient, text_or_empty, word_count
+from counterflow.functions.numbers import whole_quotient
+from counterflow.llm.columns import text_or_empty, word_count
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.ordering import with_preceding, with_row_number
 from counterflow.workspace import staged
@@ -62,7 +63,7 @@ def plan_mix(docs: DataFrame, weights: Weights, shares: Sequence[float], max_pas
     sizes = staged(docs.select("doc_id", _source_key(), _lot(seed), size))
     sources = _weighted(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
     wanted, available = F.round("target").cast("bigint"), F.greatest("source_size", F.lit(1))
-    split = {"passes": quotient(wanted, available), "remainder": wanted % available}
+    split = {"passes": whole_quotient(wanted, available), "remainder": wanted % available}
     targets = staged(_targets(sources, shares, max_passes).withColumns(split))
     found = _thresholds(sizes.where(F.col("size") > 0), targets.where(F.col("remainder") > 0))
     return Mix(sizes, staged(targets.join(found, ["source", "share"], "left").fillna({"threshold": 0})), seed)

@@ -21,7 +21,8 @@ shingles AS (
     FROM words WHERE len(w) > 0),
 sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
 shared AS (
-    SELECT one.doc_id AS a, other.doc_id AS b, count(*) AS n FROM shingles one JOIN shingles other USING (s) GROUP BY ALL),
+    SELECT one.doc_id AS a, other.doc_id AS b, count(*) AS n
+    FROM shingles one JOIN shingles other USING (s) GROUP BY ALL),
 links AS (
     SELECT a, b FROM shared JOIN sizes one ON one.doc_id = a JOIN sizes other ON other.doc_id = b
     WHERE 100 * shared.n >= 80 * (one.n + other.n - shared.n)),

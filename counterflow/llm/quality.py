@@ -1,6 +1,6 @@
 """A quality classifier: an additive model with pairwise interactions over statistics of the whole text.
 
-Spark matches labels to documents and computes the features; only those of a bounded sample reach the driver for
+Spark matches labels to documents and computes the features; only those of a bounded sample are collected for
 fitting. The model is a few kilobytes of lookup tables, so scoring is one pass without a shuffle.
 """
 

@@ -12,7 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from counterflow.llm.columns import bound, quotient
+from counterflow.functions.numbers import whole_quotient
+from counterflow.llm.columns import bound
 from counterflow.operators.joins import lookup_join
 from counterflow.workspace import staged
 
@@ -40,12 +41,12 @@ def shuffle_into_shards(
     n_targets = n_shards * targets_per_shard
 
     def start_of(target: Column) -> Column:
-        return quotient(target.cast("bigint") * n_rows, n_targets)
+        return whole_quotient(target.cast("bigint") * n_rows, n_targets)
 
     matrix = communication_matrix(supplies, n_targets, start_of, seed)
     dealt = _dealt(permuted, matrix, cell_rows=max(1, n_rows // max(1, n_origins * n_targets)))
     received = Window.partitionBy("target").orderBy(F.xxhash64(F.lit(seed), "origin", "place"), "origin", "place")
-    shard = quotient(F.col("target"), targets_per_shard)
+    shard = whole_quotient(F.col("target"), targets_per_shard)
     slot = start_of(F.col("target")) - start_of(shard * targets_per_shard) + F.row_number().over(received) - 1
     return dealt.select("row", shard.cast("int").alias("shard"), slot.alias("slot")).select("row.*", "shard", "slot")
 
@@ -65,7 +66,7 @@ def communication_matrix(
     half draws its rows from those without replacement.
     """
     first, end, supply = F.col("first"), F.col("end"), F.col("supply")
-    middle = quotient(first + end, 2)
+    middle = whole_quotient(first + end, 2)
 
     def part(lower: Column, upper: Column, drawn: Column, n_of: Callable[[Column, Column], Column]) -> Column:
         entries = F.transform(supply, lambda entry, i: entry.withField("n", n_of(entry.n, drawn[i])))
@@ -100,8 +101,8 @@ def _dealt(permuted: DataFrame, matrix: DataFrame, cell_rows: int) -> DataFrame:
     """Give each target its run of places in each origin. Cells about as long as a run make that an equi-join."""
     end = F.sum("n").over(Window.partitionBy("origin").orderBy("target"))
     runs = matrix.select("origin", "target", (end - F.col("n")).alias("low"), (end - 1).alias("high"))
-    cells = F.explode(F.sequence(quotient(F.col("low"), cell_rows), quotient(F.col("high"), cell_rows)))
-    in_cells = permuted.withColumn("cell", quotient(F.col("place"), cell_rows))
+    cells = F.explode(F.sequence(whole_quotient(F.col("low"), cell_rows), whole_quotient(F.col("high"), cell_rows)))
+    in_cells = permuted.withColumn("cell", whole_quotient(F.col("place"), cell_rows))
     joined = lookup_join(in_cells, staged(runs.withColumn("cell", cells)), ["origin", "cell"])
     return joined.where(F.col("place").between(F.col("low"), F.col("high")))
 

@@ -76,7 +76,7 @@ def parse_fingerprint(stored: Column) -> Column:
 
 
 def length_partition(signatures: Column, threshold: float = MATCH_THRESHOLD) -> Column:
-    """A class of set lengths so wide that sets with a likeness of `threshold` lie in the same class or adjacent ones."""
+    """A class of set lengths so wide that sets with a likeness of `threshold` lie in equal or adjacent classes."""
     return F.floor(F.log(F.greatest(F.size(signatures), F.lit(1))) / (_SLACK - math.log(threshold)))
 
 

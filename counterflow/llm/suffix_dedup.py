@@ -14,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from counterflow.functions.numbers import whole_quotient
 from counterflow.llm import arrays
-from counterflow.llm.columns import quotient, text_or_empty
+from counterflow.llm.columns import text_or_empty
 from counterflow.llm.fragments import CROWDED_FROM, Chunk, merged_spans, shared_fragments
 from counterflow.llm.induced_sort import LONGEST_STRING, sort_suffixes
 from counterflow.llm.spilling import Budget, Spool
@@ -81,7 +82,7 @@ def _chunks(docs: DataFrame, n_chunks: int, min_bytes: int) -> DataFrame:
         content.alias("content"),
     )
     schema = "doc_id bigint, rank bigint, n_bytes bigint, hash bigint, content binary, copy_no bigint"
-    lot = F.xxhash64("hash", "copy_no", quotient(F.spark_partition_id(), _PARTITIONS_PER_CHUNK))
+    lot = F.xxhash64("hash", "copy_no", whole_quotient(F.spark_partition_id(), _PARTITIONS_PER_CHUNK))
     return (
         rows.sortWithinPartitions("hash", "rank")
         .mapInArrow(strip_copies, schema)

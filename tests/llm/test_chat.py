@@ -9,7 +9,12 @@ from tests.llm.corpus import CLASHING_NAMES
 from tests.support import rows, table_of
 
 TRICKY = st.lists(st.sampled_from(["<|im_start|>", "<|im_end|>", "assistant", *"<|>\\nab \n\U0001f6b2"])).map("".join)
-TALK = [("user", "2 + 2?"), ("assistant", "<think>easy</think>4"), ("user", "sure?"), ("assistant", "<think>hm</think>yes")]
+TALK = [
+    ("user", "2 + 2?"),
+    ("assistant", "<think>easy</think>4"),
+    ("user", "sure?"),
+    ("assistant", "<think>hm</think>yes"),
+]
 
 
 def turns_of(spark, records):

@@ -101,7 +101,7 @@ def test_language_is_that_of_most_of_the_text(spark):
         (queries.document_languages, "documents", "lang", "lang_pred", "xx"),
     ],
 )
-def test_queries_are_accurate_on_labels_that_they_never_saw(spark, tmp_path, query, table, label, prediction, wrong_label):
+def test_queries_are_accurate_on_unseen_labels(spark, tmp_path, query, table, label, prediction, wrong_label):
     given = {name: spark.read.parquet(f"{data_dir('sf0.01')}/{name}.parquet") for name in ("documents", "labels")}
     spoilt = given[table].withColumn(label, F.when(tables.held_out(), wrong_label).otherwise(F.col(label)))
     for name, content in (given | {table: spoilt}).items():

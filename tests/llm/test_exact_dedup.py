@@ -39,7 +39,8 @@ def test_dropping_leaves_one_unchanged_row_per_text(spark, spread_out):
 
 def test_normalisation_decides_what_is_equal_but_changes_no_text(spark):
     docs = documents_of(spark, [(2, "A  b"), (3, " a B\n"), (4, "ab")])
-    assert rows(drop_exact_duplicates(docs, normalise=fold_case_and_space), "doc_id", "text") == [(2, "A  b"), (4, "ab")]
+    kept = drop_exact_duplicates(docs, normalise=fold_case_and_space)
+    assert rows(kept, "doc_id", "text") == [(2, "A  b"), (4, "ab")]
 
 
 def test_empty_table(spark):

@@ -37,7 +37,8 @@ def test_weights_cycle_in_code_point_order_with_null_last(spark):
 
 def test_thresholds_equal_a_sort_by_lot_and_are_nested(spark, spread_out):
     draw = random.Random(0)
-    records = [(i, "w " * draw.randint(1, 30), "hot" if i % 4 else draw.choice(["a", "b", None])) for i in range(24_000)]
+    others = ["a", "b", None]
+    records = [(i, "w " * draw.randint(1, 30), "hot" if i % 4 else draw.choice(others)) for i in range(24_000)]
     weights, shares = {"hot": 3, "a": 2, None: 0.1, "absent": 9}, (0.2, 0.21, 1.4)
     mix = plan_mix(sourced(spark, records), weights, shares)
     docs = mix.sizes.toPandas().sort_values("lot").set_index("doc_id")

@@ -27,13 +27,15 @@ def test_draws_follow_the_hypergeometric_law(spark, good, bad, draws):
     urn = (F.lit(n).cast("bigint") for n in (good, bad, draws))
     seen = Counter(dict(rows(spark.range(20_000).groupBy(_hypergeometric(*urn, F.col("id"))).count())))
     for k in range(draws + 1):
-        assert seen[k] / 20_000 == pytest.approx(comb(good, k) * comb(bad, draws - k) / comb(good + bad, draws), abs=0.012)
+        chance = comb(good, k) * comb(bad, draws - k) / comb(good + bad, draws)
+        assert seen[k] / 20_000 == pytest.approx(chance, abs=0.012)
 
 
 def test_matrix_keeps_its_margins_and_varies_as_chance_does(spark):
     supplies = [(origin, 64 * (10**8 if origin < 2 else 1000)) for origin in range(11)]
     per_target = sum(n for _, n in supplies) // 64
-    matrix = communication_matrix(table_of(spark, supplies, "origin int, n bigint"), 64, lambda t: t * per_target, seed=1)
+    origins = table_of(spark, supplies, "origin int, n bigint")
+    matrix = communication_matrix(origins, 64, lambda target: target * per_target, seed=1)
     counts = matrix.toPandas().pivot(index="origin", columns="target", values="n").to_numpy()
     assert counts.sum(axis=1).tolist() == [n for _, n in supplies]
     assert set(counts.sum(axis=0)) == {per_target}
