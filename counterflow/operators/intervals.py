@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterflow.functions.clock import at_hour, date_of, to_seconds
-from counterflow.operators.joins import lookup_join
+from counterflow.operators.joins import lookup_join, tiled_join
 from counterflow.operators.sizing import task_count
 from counterflow.workspace import checkpointed
 
@@ -31,21 +31,15 @@ def overlapping_periods(periods: DataFrame, key: str, owner: str, row_id: str) -
     block = [key, "_level", "_block"]
     covers = _covering_blocks(usable).select(*block, F.col(owner).alias("_holder"), row.alias("earlier"))
     starts = _enclosing_blocks(usable, "valid_from").select(*block, F.col(owner).alias("_rival"), row.alias("later"))
-    clashes = (
-        covers.drop("earlier").distinct()
-        .join(starts.drop("later").distinct().hint("merge"), block)
-        .where(F.col("_holder") != F.col("_rival"))
-    )
+    owners = tiled_join(covers.drop("earlier").distinct(), starts.drop("later").distinct(), block)
+    clashes = owners.where(F.col("_holder") != F.col("_rival"))
+    challenged = checkpointed(clashes.join(covers.hint("merge"), [*block, "_holder"]))
 
     def start_order(side: str) -> Column:
         return F.struct(f"{side}.valid_from", f"{side}.{row_id}")
 
-    return (
-        clashes.join(covers.hint("merge"), [*block, "_holder"])
-        .join(starts.hint("merge"), [*block, "_rival"])
-        .where(start_order("earlier") < start_order("later"))
-        .select(key, "earlier", "later")
-    )
+    pairs = tiled_join(challenged, starts, [*block, "_rival"])
+    return pairs.where(start_order("earlier") < start_order("later")).select(key, "earlier", "later")
 
 
 def entry_changes(periods: DataFrame, key: str, entry: Column) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterflow.operators.sizing import broadcast_limit, may_outgrow_its_files, measured, planned_bytes, task_count
-from counterflow.workspace import checkpointed
+from counterflow.workspace import checkpointed, staged
 
 ROWS_PER_SALT = 200_000
 ROWS_PER_TILE_SIDE = 1000
@@ -42,22 +42,22 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return Lookup(lookup).join(facts, on, how)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: str, rows_per_side: int = ROWS_PER_TILE_SIDE) -> DataFrame:
-    """Inner join for keys that are frequent on both sides. A key's pairs are cut into tiles of a bounded size."""
-
-    def n_blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(on).agg(F.ceil(F.count("*") / rows_per_side).alias(f"{name}s"))
-
-    def own_block(rows: DataFrame, name: str) -> Column:
-        return F.pmod(F.xxhash64(*rows.columns), f"{name}s")
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_side: int = ROWS_PER_TILE_SIDE
+) -> DataFrame:
+    """Inner join for keys that may be frequent on both sides. A key's pairs are cut into tiles of a bounded size."""
+    sides = left.select(*on, F.lit("_row").alias("_side")).union(right.select(*on, F.lit("_column")))
+    n_blocks = (F.ceil(F.count_if(F.col("_side") == side) / rows_per_side).alias(side) for side in ("_row", "_column"))
+    grids = sides.groupBy(*on).agg(F.struct(*n_blocks).alias("_grid"))
+    hot_grids = Lookup(staged(grids.where(F.greatest("_grid._row", "_grid._column") > 1)))
+    tile, n_tasks = [*on, "_row", "_column"], max(task_count(left), task_count(right))
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        every_other = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
-        placed = grid.join(rows, [on]).select(*rows.columns, own_block(rows, own).alias(own), every_other.alias(other))
+        n_own, n_other = (F.greatest(F.col("_grid")[side], F.lit(1)) for side in (own, other))
+        blocks = F.pmod(F.xxhash64(*rows.columns), n_own), F.explode(F.sequence(F.lit(0), n_other - 1))
+        placed = hot_grids.join(rows, on, "left").select(*rows.columns, blocks[0].alias(own), blocks[1].alias(other))
         return placed.repartition(n_tasks, *tile)
 
-    tile, n_tasks = [on, "_row", "_column"], max(task_count(left), task_count(right))
-    grid = Lookup(n_blocks(left, "_row").join(n_blocks(right, "_column"), on))
     pairs = tiled(left, "_row", "_column").join(tiled(right, "_column", "_row").hint("merge"), tile)
     return pairs.drop("_row", "_column")
 

@@ -27,7 +27,7 @@ def suggest_sites(register: DataFrame, requests: DataFrame, n_suggestions: int =
     sites = known_sites(register).withColumn("known", _folded("site_name"))
     names = near_matches(unmatched.select("typed"), sites.select("known"))
     spellings = lookup_join(unmatched.select(*_TYPED).distinct(), names, ["typed"])
-    candidates = tiled_join(spellings.withColumnRenamed("distance", "name_distance"), sites, "known").withColumn(
+    candidates = tiled_join(spellings.withColumnRenamed("distance", "name_distance"), sites, ["known"]).withColumn(
         "direction_distance", F.levenshtein("typed_direction", _folded("direction_out"))
     )
     ranking = ["name_distance", "direction_distance", *SITE]

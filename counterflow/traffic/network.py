@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from counterflow.functions.clock import month_label, month_of, year_label
 from counterflow.functions.counts import bike_total, foot_total
 from counterflow.functions.numbers import share
-from counterflow.operators.joins import lookup_join
+from counterflow.operators.joins import lookup_join, tiled_join
 from counterflow.operators.spatial import cell_of, cell_size_for, distance, in_cells, offsets_within
 from counterflow.stations.places import counter_places
 from counterflow.traffic.totals import bike_readings, day_totals, timed
@@ -101,7 +101,7 @@ def neighbour_correlation(
     """Correlate the day totals of counters within `radius` metres, to find those that can check each other.
 
     Days are joined on grid cell and date. Only counters that stood near each other at the same time
-    meet, and a crowded cell is spread over all its dates.
+    meet, and a crowded cell is spread over all its dates, and each of those over tiles.
     """
     size = cell_size_for(radius)
     days = checkpointed(
@@ -113,12 +113,13 @@ def neighbour_correlation(
     )
     # Looking into half of the neighbouring cells finds every pair once.
     visitors = in_cells(days, size, [offset for offset in offsets_within(1) if offset >= (0, 0)])
-    visitors = visitors.withColumn("at_home", F.col("cell") == cell_of(size)).alias("a")
-    residents = days.withColumn("cell", cell_of(size)).alias("b")
+    counter, at_home = F.struct("station_id", "day_total", "x", "y"), F.col("cell") == cell_of(size)
+    visitors = visitors.select("cell", "reading_date", counter.alias("a"), at_home.alias("at_home"))
+    residents = days.select(cell_of(size).alias("cell"), "reading_date", counter.alias("b"))
     apart = distance(F.col("a.x") - F.col("b.x"), F.col("a.y") - F.col("b.y"))
     ids = (F.col("a.station_id"), F.col("b.station_id"))
     return (
-        visitors.join(residents, ["cell", "reading_date"])
+        tiled_join(visitors, residents, ["cell", "reading_date"])
         .where((apart <= radius) & (~F.col("at_home") | (ids[0] < ids[1])))
         .groupBy(F.least(*ids).alias("station_id_a"), F.greatest(*ids).alias("station_id_b"), apart.alias("distance_m"))
         .agg(F.count("*").alias("n_days"), _correlation("a.day_total", "b.day_total").alias("correlation"))

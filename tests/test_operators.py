@@ -105,7 +105,7 @@ def test_a_lookup_is_broadcast_only_if_it_fits(spark):
 def test_a_key_that_is_hot_on_both_sides_is_joined_in_tiles(spark):
     key = F.greatest("id", F.lit(90)).alias("key")
     left, right = (spark.range(n).select(key, F.col("id").alias(f"of_{n}")) for n in (100, 120))
-    joined = tiled_join(left, right, "key", rows_per_side=10)
+    joined = tiled_join(left, right, ["key"], rows_per_side=10)
     assert rows(joined) == rows(left.join(right, "key"))
     assert max(n_rows for _, n_rows in rows(joined.groupBy(F.spark_partition_id()).count())) < 91 * 91 / 2
 
