@@ -1,4 +1,4 @@
-"""Connected components of links between numbered nodes."""
+"""Bringing texts to the rows that need them, and connected components of links between numbered nodes."""
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,21 @@ from counterflow.workspace import staged
 
 LINKS_PER_TASK = 500_000
 
+_FILTER_WORDS = 2**20
+
+
+def with_texts(wanted: DataFrame, texts: DataFrame, key: str) -> DataFrame:
+    """Join narrow rows to the few `texts` that they name, without shuffling all the others.
+
+    A bitmap of the wanted keys sifts the texts where they lie. It has at most 2**26 bits, and as it fills up it
+    only lets more texts through. The wanted rows grow with the corpus, so they are never broadcast.
+    """
+    word, bit = F.pmod(F.xxhash64(key), _FILTER_WORDS), F.pmod(F.hash(key), 64)
+    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(flag).alias("bits"))
+    sifted = texts.join(F.broadcast(bitmap), (word == F.col("word")) & (F.getbit("bits", bit) == 1), "left_semi")
+    return sifted.join(wanted.hint("merge"), key)
+
 
 def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For each `node` of `links` (columns `a` and `b`), a `root` that its whole component shares.

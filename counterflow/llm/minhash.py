@@ -1,5 +1,7 @@
 """Sets of word shingles and their MinHash signatures."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -20,7 +22,7 @@ def shingle_set(text: Column | str, shingle_words: int) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def shingles(texts: pa.Array) -> pa.Array:
-        parts = (_shingle_sets(texts[part], shingle_words) for part in arrays.slices(texts))
+        parts = (flat_sets(texts[part], shingle_words) for part in arrays.slices(texts))
         return pa.concat_arrays([pa.ListArray.from_arrays(bounds, values.view(np.int64)) for values, bounds in parts])
 
     return shingles(text)
@@ -30,7 +32,7 @@ def sketch(text: Column | str, shingle_words: int, n_hashes: int) -> Column:
     """A struct of the size `n_shingles` of a text's set, a 128-bit `digest` of the set and its MinHash `signature`."""
 
     def of_slice(texts: pa.Array) -> pa.Array:
-        values, bounds = _shingle_sets(texts, shingle_words)
+        values, bounds = flat_sets(texts, shingle_words)
         digests = [xxhash.xxh3_128_digest(own) for own in np.split(values, bounds[1:-1])]
         signatures = _signatures(values, bounds, n_hashes)
         packed = arrays.binary_column(signatures.ravel(), np.arange(len(bounds)) * n_hashes)
@@ -43,7 +45,27 @@ def sketch(text: Column | str, shingle_words: int, n_hashes: int) -> Column:
     return sketches(text)
 
 
-def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+def are_linked(one: Column | str, other: Column | str, shingle_words: int, percent: int) -> Column:
+    """Whether the full sets of two texts share at least `percent` of their union."""
+
+    def sets_of(texts: pa.Array) -> Iterator[np.ndarray]:
+        for part in arrays.slices(texts):
+            values, bounds = flat_sets(texts[part], shingle_words)
+            yield from np.split(values, bounds[1:-1])
+
+    def reach_percent(a: np.ndarray, b: np.ndarray) -> bool:
+        n_shared = len(np.intersect1d(a, b, assume_unique=True))
+        return 100 * n_shared >= percent * (len(a) + len(b) - n_shared)
+
+    @F.arrow_udf("boolean")
+    def linked(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(map(reach_percent, sets_of(ones), sets_of(others)), pa.bool_())
+
+    return linked(one, other)
+
+
+def flat_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `shingle_set`s of a column of texts, and their bounds."""
     data, byte_bounds = arrays.flat_bytes(texts)
     starts, ends, bounds = arrays.word_spans(data, byte_bounds)
     words = arrays.span_hashes(arrays.ascii_lower(data), starts, ends)

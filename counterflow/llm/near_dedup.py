@@ -12,9 +12,9 @@ on their other side, which lets adaptive execution split that key over many task
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counterflow.llm.linking import component_roots, with_root
+from counterflow.llm.linking import component_roots, with_root, with_texts
 from counterflow.llm.lsh_forest import Forest
-from counterflow.llm.minhash import shingle_set, sketch
+from counterflow.llm.minhash import are_linked, sketch
 from counterflow.llm.settling import remaining_links
 from counterflow.operators.ordering import top_per_group
 from counterflow.workspace import staged
@@ -66,16 +66,17 @@ def _with_keepers(docs: DataFrame, shingle_words: int, percent: int, forest: For
     )
     neighbours = staged(forest.neighbours(nodes))
 
-    # Full sets are as large as the texts, so only nodes with company get theirs.
+    # Sets are twice as large as their texts, so texts travel instead, and only those of nodes with company.
     wanted = staged(nodes.join(neighbours.select("node").distinct(), "node").select("key", "node", "n_shingles"))
-    sets = staged(
-        texts.join(wanted, "key")
-        .dropDuplicates(["node"])
-        .select("node", "n_shingles", shingle_set("text", shingle_words).alias("shingles"))
-    )
-    roots = component_roots(_confirmed(_nearest_pairs(neighbours), sets, percent))
+    node_texts = staged(with_texts(wanted, texts, "key").dropDuplicates(["node"]).select("node", "n_shingles", "text"))
+    pairs = _nearest_pairs(neighbours)
+    for end in ("a", "b"):
+        pairs = pairs.join(node_texts.drop("n_shingles").toDF(end, f"text_{end}").hint("merge"), end)
+    roots = component_roots(pairs.where(are_linked("text_a", "text_b", shingle_words, percent)).select("a", "b"))
+
     labelled = with_root(nodes.select("digest", "key", "node"), "node", roots, "component")
-    merges = remaining_links(with_root(neighbours.select("node", "region"), "node", roots, "component"), sets, percent)
+    members = with_root(neighbours.select("node", "region"), "node", roots, "component")
+    merges = remaining_links(members, node_texts, shingle_words, percent)
     if merges is not None:
         labelled = with_root(labelled, "component", component_roots(merges), "component")
 
@@ -90,9 +91,3 @@ def _nearest_pairs(neighbours: DataFrame) -> DataFrame:
     pairs = neighbours.dropna(subset="partner").groupBy("node", "partner").agg(F.sum("depth").alias("depth"))
     nearest = top_per_group(pairs, _FIRST_PARTNERS, "rank", [F.desc("depth"), "partner"], ["node"])
     return nearest.select(F.col("node").alias("a"), F.col("partner").alias("b"))
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    both = pairs.join(sets.toDF("a", "n_a", "set_a"), "a").join(sets.toDF("b", "n_b", "set_b"), "b")
-    n_shared = F.size(F.array_intersect("set_a", "set_b")).cast("bigint")
-    return both.where((100 + percent) * n_shared >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")

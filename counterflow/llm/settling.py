@@ -12,7 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterflow.llm.linking import component_roots, stars, with_root
+from counterflow.llm.linking import component_roots, stars, with_root, with_texts
+from counterflow.llm.minhash import flat_sets, shingle_set
 from counterflow.workspace import staged
 
 BLOCK_SHINGLES = 2**18
@@ -23,25 +24,26 @@ _COLUMNS_AT_ONCE = 2048
 
 
 def remaining_links(
-    members: DataFrame, sets: DataFrame, percent: int, block_shingles: int = BLOCK_SHINGLES
+    members: DataFrame, texts: DataFrame, shingle_words: int, percent: int, block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame | None:
     """Links `a`, `b` that merge all components of which two sets share a region and `percent` of their union.
 
-    `members` has `node`, `region` and `component`; `sets` has the `shingles` and `n_shingles` of each `node`.
+    `members` has `node`, `region` and `component`; `texts` has the `text` and `n_shingles` of each `node`.
     Returns nothing if no region is left to compare.
     """
     suspects = staged(_in_mixed_regions(members).drop("lowest"))
     if suspects.isEmpty():
         return None
-    hopeful = suspects.join(_too_singular(sets.join(suspects, "node", "left_semi"), percent), "node", "left_anti")
+    sets = with_texts(suspects.select("node").distinct(), texts, "node")
+    hopeful = suspects.join(_too_singular(sets, shingle_words, percent), "node", "left_anti")
     contested = staged(_in_mixed_regions(staged(hopeful)).drop("region").distinct())
     if contested.isEmpty():
         return None
     # Similar sets meet in many trees. Merging such regions into one neighbourhood compares them once.
     roots = component_roots(contested.select(F.col("component").alias("a"), F.col("lowest").alias("b")).distinct())
     placed = with_root(contested.select("node", "component").distinct(), "component", roots, "neighbourhood")
-    tiles = _tiles(staged(placed.join(sets, "node")), block_shingles).groupBy("neighbourhood", "left", "right")
-    return tiles.applyInArrow(lambda tile: _merges(tile, percent), "a bigint, b bigint")
+    tiles = _tiles(staged(with_texts(staged(placed), texts, "node")), block_shingles)
+    return tiles.groupBy("neighbourhood", "tile").applyInArrow(lambda tile: _merges(tile, shingle_words, percent), "a bigint, b bigint")
 
 
 def _in_mixed_regions(members: DataFrame) -> DataFrame:
@@ -50,10 +52,10 @@ def _in_mixed_regions(members: DataFrame) -> DataFrame:
     return members.join(staged(spread.where(F.col("lowest") < F.col("highest")).drop("highest")), "region")
 
 
-def _too_singular(sets: DataFrame, percent: int) -> DataFrame:
+def _too_singular(sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The nodes of which less than `percent` of the shingles occur in any other of these sets."""
     holders = (
-        sets.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
+        sets.select("node", "n_shingles", F.explode(shingle_set("text", shingle_words)).alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("*").alias("n_holders"), F.min("node").alias("node"), F.min("n_shingles").alias("n_shingles"))
     )
@@ -66,27 +68,31 @@ def _tiles(sets: DataFrame, block_shingles: int) -> DataFrame:
     weights = sets.groupBy("neighbourhood", "component").agg(
         (F.sum(F.col("n_shingles") + _SHINGLES_PER_SET) / block_shingles).alias("n_blocks")
     )
+    others = F.sum("n_blocks") - F.max("n_blocks")
     layouts = weights.groupBy("neighbourhood").agg(
         F.max_by("component", "n_blocks").alias("largest"),
         F.ceil(F.max("n_blocks")).alias("n_largest"),
-        F.ceil(F.sum("n_blocks") - F.max("n_blocks")).alias("n_others"),
+        F.ceil(others).alias("n_others"),
     )
     in_largest, lot = F.col("component") == F.col("largest"), F.xxhash64("node")
     n_largest, n_others = F.col("n_largest"), F.col("n_others")
     block = F.when(in_largest, n_others + F.pmod(lot, n_largest)).otherwise(F.pmod(lot, n_others))
     n_partners = F.when(in_largest, n_others).otherwise(n_others + n_largest)
+    tile = F.array("neighbourhood", F.least(block, "partner"), F.greatest(block, "partner"))
     return (
         sets.join(staged(layouts), "neighbourhood")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .select("neighbourhood", "component", "shingles", block.alias("block"), "partner")
-        .withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
+        .select("neighbourhood", tile.alias("tile"), block.alias("block"), "partner", "component", "text")
     )
 
 
-def _merges(tile: pa.Table, percent: int) -> pa.Table:
-    """Intersect every set of a tile's left block with every set of its right one, as products of 0/1 matrices."""
-    left, right = (_Block(tile.filter(pc.equal(tile["block"], tile[side]))) for side in ("left", "right"))
-    shingles, n_holders = np.unique(pc.list_flatten(tile["shingles"]).to_numpy(), return_counts=True)
+def _merges(tile: pa.Table, shingle_words: int, percent: int) -> pa.Table:
+    """Intersect every set of one block of a tile with every set of the other, as products of 0/1 matrices."""
+    sides = (tile.filter(pc.equal(tile["block"], tile[side][0])) for side in ("block", "partner"))
+    left, right = (_Block(side, shingle_words) for side in sides)
+    on_diagonal = tile["block"][0] == tile["partner"][0]
+    held = left.shingles if on_diagonal else np.concatenate([np.unique(left.shingles), np.unique(right.shingles)])
+    shingles, n_holders = np.unique(held, return_counts=True)
     common = shingles[n_holders > 1]
     n_shared = np.zeros((len(left.sizes), len(right.sizes)), np.int64)
     for first in range(0, len(common), _COLUMNS_AT_ONCE):
@@ -100,18 +106,17 @@ def _merges(tile: pa.Table, percent: int) -> pa.Table:
 class _Block:
     """Some sets, indexed by shingle."""
 
-    def __init__(self, sets: pa.Table):
-        self.components = sets["component"].to_numpy()
-        self.sizes = pc.list_value_length(sets["shingles"]).to_numpy().astype(np.int64)
-        shingles = pc.list_flatten(sets["shingles"]).to_numpy()
+    def __init__(self, sets: pa.Table, shingle_words: int):
+        shingles, bounds = flat_sets(sets["text"], shingle_words)
+        self.components, self.sizes = sets["component"].to_numpy(), np.diff(bounds)
         order = np.argsort(shingles)
-        self._shingles, self._holders = shingles[order], np.repeat(np.arange(len(sets)), self.sizes)[order]
+        self.shingles, self._holders = shingles[order], np.repeat(np.arange(len(sets)), self.sizes)[order]
 
     def incidence(self, columns: np.ndarray) -> np.ndarray:
         """Which set has which of the sorted shingles `columns`."""
-        part = slice(np.searchsorted(self._shingles, columns[0]), np.searchsorted(self._shingles, columns[-1], "right"))
-        column = np.searchsorted(columns, self._shingles[part])
-        present = columns[column] == self._shingles[part]
+        part = slice(np.searchsorted(self.shingles, columns[0]), np.searchsorted(self.shingles, columns[-1], "right"))
+        column = np.searchsorted(columns, self.shingles[part])
+        present = columns[column] == self.shingles[part]
         matrix = np.zeros((len(self.sizes), len(columns)), np.float32)
         matrix[self._holders[part][present], column[present]] = 1
         return matrix

@@ -51,8 +51,9 @@ def test_crowds_chains_and_boilerplate_equal_brute_force(spark, spread_out):
 
 def test_dropping_leaves_one_unchanged_row_per_group(spark):
     # With five words to a shingle, the first two share exactly 80 percent, and the last two 75.
-    on_the_threshold = [(21, "a b c d e f g h"), (20, "a b c d e f g h i"), (22, "j k l m n o p"), (23, "j k l m n o p q")]
-    docs = documents_of(spark, [*odd_documents(), *on_the_threshold])
+    on_the_threshold = [(21, "a b c d e f g h"), (20, "a b c d e f g h i")]
+    below_it = [(22, "j k l m n o p"), (23, "j k l m n o p q")]
+    docs = documents_of(spark, [*odd_documents(), *on_the_threshold, *below_it])
     kept = rows(drop_near_duplicates(docs))
     assert [row[0] for row in kept] == [None, None, -(2**63), 1, 2, 3, 4, 6, 7, 8, 9, 20, 22, 23]
     assert set(kept) <= set(rows(docs))
@@ -88,12 +89,12 @@ def test_forest_descends_where_it_is_crowded(spark):
 
 def test_settling_in_many_tiles_finds_every_link(spark):
     docs = documents_of(spark, list(enumerate(CROWD)))
-    sets = docs.select(F.col("doc_id").alias("node"), shingle_set("text", 4).alias("shingles"))
+    texts = docs.select(F.col("doc_id").alias("node"), F.size(shingle_set("text", 4)).alias("n_shingles"), "text")
     groups = components(CROWD, 4)
     core = sorted(max(groups, key=len))[:40]
     start = [(node, 0, core[0] if node in core else node) for node in range(len(CROWD))]
     members = table_of(spark, start, "node bigint, region bigint, component bigint")
-    merges = rows(remaining_links(members, sets.withColumn("n_shingles", F.size("shingles")), 80, block_shingles=8000))
+    merges = rows(remaining_links(members, texts, 4, 80, block_shingles=8000))
     _, roots = stars(*np.array([*merges, *((node, component) for node, _, component in start)]).T)
     assert roots.tolist() == [min(group) for group in groups]
 
