@@ -20,6 +20,7 @@ BLOCK_SHINGLES = 2**18
 
 # Added to the size of each set, so that a block of tiny sets is bounded too.
 _SHINGLES_PER_SET = 256
+_SMALLEST_BLOCK = 1 / 16
 _COLUMNS_AT_ONCE = 2048
 
 
@@ -43,7 +44,7 @@ def remaining_links(
     roots = component_roots(contested.select(F.col("component").alias("a"), F.col("lowest").alias("b")).distinct())
     placed = with_root(contested.select("node", "component").distinct(), "component", roots, "neighbourhood")
     tiles = _tiles(staged(with_texts(staged(placed), texts, "node")), block_shingles)
-    return tiles.groupBy("neighbourhood", "tile").applyInArrow(lambda tile: _merges(tile, shingle_words, percent), "a bigint, b bigint")
+    return tiles.groupBy("tile").applyInArrow(lambda tile: _merges(tile, shingle_words, percent), "a bigint, b bigint")
 
 
 def _in_mixed_regions(members: DataFrame) -> DataFrame:
@@ -64,14 +65,18 @@ def _too_singular(sets: DataFrame, shingle_words: int, percent: int) -> DataFram
 
 
 def _tiles(sets: DataFrame, block_shingles: int) -> DataFrame:
-    """Deal each neighbourhood into blocks, those of its largest component last, and pair the others with all."""
+    """Deal each neighbourhood into blocks, those of its largest component last, and pair the others with all.
+
+    Tiles are about square, so a large component is spread over tasks even if only a few sets face it.
+    """
     weights = sets.groupBy("neighbourhood", "component").agg(
         (F.sum(F.col("n_shingles") + _SHINGLES_PER_SET) / block_shingles).alias("n_blocks")
     )
     others = F.sum("n_blocks") - F.max("n_blocks")
+    side = F.least(F.greatest(others, F.lit(_SMALLEST_BLOCK)), F.lit(1))
     layouts = weights.groupBy("neighbourhood").agg(
         F.max_by("component", "n_blocks").alias("largest"),
-        F.ceil(F.max("n_blocks")).alias("n_largest"),
+        F.ceil(F.max("n_blocks") / side).alias("n_largest"),
         F.ceil(others).alias("n_others"),
     )
     in_largest, lot = F.col("component") == F.col("largest"), F.xxhash64("node")
@@ -82,7 +87,7 @@ def _tiles(sets: DataFrame, block_shingles: int) -> DataFrame:
     return (
         sets.join(staged(layouts), "neighbourhood")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .select("neighbourhood", tile.alias("tile"), block.alias("block"), "partner", "component", "text")
+        .select(tile.alias("tile"), block.alias("block"), "partner", "component", "text")
     )
 
 
