@@ -1,7 +1,8 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -18,10 +19,12 @@ PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binar
 
 _SLICE_BYTES = 2**22
 _REMEMBERED_WORDS = 2**20
-_WORDS_PER_CALL = 256
 
-# Words in all kinds of surroundings, to see whether a tokenizer minds the white space between them.
-_PROBE = " One word,  two\twords\n\nand it's 12 3\r\nend.\x0b́é \x0c"
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([.,]?)")
+
+# Words of all kinds in all kinds of white space, to see whether a tokenizer treats each word on its own.
+_PROBE = f" One word,  two\twords\n\nand it's 12 3\r\ncamelCase {_LATIN_LETTERS}.\x0b\u0301e\u0301 \x0c"
 
 
 def tokenizer_path(file_name: str) -> str:
@@ -34,7 +37,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
 
     Returns `doc_id`, `piece` from 0, the `start` of the piece in its document, its `length`, and its `ids` as
     little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Every row is encoded, whether
-    or not its id is null or repeated. Only the driver needs the file, which is in the format of `tokenizers`.
+    or not its id is null or repeated. The file is in the format of `tokenizers`; executors do not need it.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
@@ -61,19 +64,26 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
 
 
 class Encoder:
-    """Encodes columns of texts. If the tokenizer drops white space, each distinct word is encoded only once."""
+    """Encodes columns of texts.
+
+    If the tokenizer treats each word on its own, a distinct word is encoded only once. A word of Latin letters then
+    goes straight to the tokenizer's model, past the normalising and splitting that take most of the time.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = np.array_equal(self._encode_whole([_PROBE])[0], self._encode_words(_PROBE.split())[0])
+        self._model = self._tokenizer.model
+        self._spelling = [self._as_the_model_sees(chr(code)) for code in range(256)]
+        self._mark_ids = {mark: self._text_ids(mark) for mark in ("", ".", ",")}
+        self._by_word = self._text_ids(_PROBE) == _encoded(self._word_ids, _PROBE.split())[0].tolist()
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
         if not self._by_word:
-            return self._encode_whole(texts.to_pylist())
+            return _encoded(self._text_ids, texts.to_pylist())
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         entries = self._entries_of(words.dictionary)[words.indices.to_numpy()]
@@ -93,21 +103,30 @@ class Encoder:
         entries[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
         new_words = words.filter(entries < 0).cast(pa.string())
         entries[entries < 0] = len(self._words) + np.arange(len(new_words))
-        ids, bounds = self._encode_words(new_words.to_numpy(zero_copy_only=False).tolist())
+        ids, bounds = _encoded(self._word_ids, new_words.to_numpy(zero_copy_only=False).tolist())
         self._words = pa.concat_arrays([self._words, new_words])
         self._bounds = np.concatenate([self._bounds, len(self._ids) + bounds[1:]])
         self._ids = np.concatenate([self._ids, ids])
         return entries
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [], np.zeros(len(words), np.int64)
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            lengths[first : first + len(some)] = np.bincount(np.array(encoded.word_ids, int), minlength=len(some))
-        return np.array(ids, np.uint32), arrays.bounds_of(lengths)
-
-    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32) for text in texts]
-        return np.concatenate(ids), arrays.bounds_of([len(some) for some in ids])
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _word_ids(self, word: str) -> list[int]:
+        if plain := _PLAIN_WORD.fullmatch(word):
+            tokens = self._model.tokenize(plain[1].translate(self._spelling))
+            return [token.id for token in tokens] + self._mark_ids[plain[2]]
+        return self._text_ids(word)
+
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        return letter if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
+
+
+def _encoded(ids_of: Callable[[str], list[int]], texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    ids, bounds = [], [0]
+    for text in texts:
+        ids += ids_of(text)
+        bounds.append(len(ids))
+    return np.array(ids, np.uint32), np.array(bounds)
