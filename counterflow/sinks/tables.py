@@ -55,9 +55,9 @@ class Partitioning:
 
 
 def by_month(time: str) -> Partitioning:
-    """Folders like `month=202603`, sorted by day."""
-    month = F.year(time) * 100 + F.month(time)
-    return Partitioning("month", month, month * 100 + F.dayofmonth(time))
+    """Folders like `month=202603`, sorted by day. Rows without a time are in month 0."""
+    month = F.zeroifnull(F.year(time) * 100 + F.month(time))
+    return Partitioning("month", month, month * 100 + F.zeroifnull(F.dayofmonth(time)))
 
 
 def by_day(time: str) -> Partitioning:

@@ -59,14 +59,14 @@ def check_files(files: CsvFiles, ids: DataFrame | None = None) -> tuple[DataFram
         marked = lookup_join(records, ids.select("station_id", F.lit(True).alias("wanted")), ["station_id"], "left")
         records = marked.where(F.col("wanted") | F.col("reason").isNotNull()).select(*records.columns)
     records = staged(records.drop("raw_line"))
-    verdicts = staged(_verdicts(files.key, layouts, records).drop("n_records"))
+    verdicts = _verdicts(files.key, layouts, records).drop("n_records")
     return verdicts, records.where(F.col("reason").isNull()).drop("reason")
 
 
 def read_count_files(files: CsvFiles, folder: str | None = None) -> DataFrame:
     """The readings of all valid files. A file with any fault is left out whole, with a notice in `folder`."""
     verdicts, readings = check_files(files)
-    rejected = verdicts.where(F.col("verdict") != VALID)
+    rejected = staged(verdicts.where(F.col("verdict") != VALID))
     warn_about(rejected, "Rejected count file", folder)
     accepted = lookup_join(readings, rejected.select(files.key), [files.key], "left_anti")
     return accepted.select(files.key, "line_no", *READING_COLUMNS)

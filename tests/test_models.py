@@ -116,10 +116,13 @@ def test_the_trend_model_recovers_known_effects_across_a_handover(spark):
     assert (yearly, weekend, amplitude, rmse) == pytest.approx((1.1, 0.6, 0.5, 0.05), abs=1e-3)
 
 
-def assert_beats_baseline(result, model, margin):
+def assert_beats_baseline(result, folder, model, margin):
     values = [value for (value,) in rows(result, model)]
     assert len(values) > 200 and all(0 <= value < math.inf for value in values)
-    model_error, baseline_error = estimates.report_errors(result, model)
+    known = rows(result.dropna(subset="actual"), "actual", model, "baseline")
+    model_error, baseline_error = (statistics.fmean(abs(row[i] - row[0]) for row in known) for i in (1, 2))
+    stored = result.sparkSession.read.parquet(f"{folder}/errors")
+    assert_close(rows(stored), [(len(known), model_error, baseline_error)])
     assert model_error < margin * baseline_error
 
 
@@ -130,16 +133,16 @@ def with_other_truth(readings, days):
     return joined.withColumn("bike_in", F.col("bike_in") + F.zeroifnull("extra")).repartition(3)
 
 
-def test_the_forecast_beats_the_mean_without_seeing_held_out_days(spark, sample):
-    forecast = queries.forecast_daily_totals(spark, data_dir("sf0.01"))
-    assert_beats_baseline(forecast, "predicted", 0.75)
+def test_the_forecast_beats_the_mean_without_seeing_held_out_days(spark, sample, tmp_path):
+    forecast = queries.forecast_daily_totals(spark, data_dir("sf0.01"), str(tmp_path))
+    assert_beats_baseline(forecast, tmp_path, "predicted", 0.75)
     columns = ("station_id", "reading_date", "baseline", "predicted")
     assert rows(estimates.forecast_last_days(with_other_truth(sample, forecast)), *columns) == rows(forecast, *columns)
 
 
-def test_imputation_beats_the_mean_without_seeing_hidden_days(spark, sample):
-    imputed = queries.impute_missing_days(spark, data_dir("sf0.01"))
-    assert_beats_baseline(imputed, "estimate", 0.6)
+def test_imputation_beats_the_mean_without_seeing_hidden_days(spark, sample, tmp_path):
+    imputed = queries.impute_missing_days(spark, data_dir("sf0.01"), str(tmp_path))
+    assert_beats_baseline(imputed, tmp_path, "estimate", 0.6)
     columns = ("station_id", "reading_date", "baseline", "estimate")
     again = estimates.impute_days(with_other_truth(sample, imputed), estimates.validation_days())
     assert rows(again, *columns) == rows(imputed, *columns)
