@@ -13,33 +13,37 @@ LINKS_PER_TASK = 500_000
 _FILTER_WORDS = 2**20
 
 
-def with_texts(wanted: DataFrame, texts: DataFrame, key: str) -> DataFrame:
-    """Join narrow rows to the few `texts` that they name, without shuffling all the others.
+def sifted(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, without a shuffle, into those whose `key` may be in `wanted` and those whose key is surely not.
 
-    A bitmap of the wanted keys sifts the texts where they lie. It has at most 2**26 bits, and as it fills up it
-    only lets more texts through. The wanted rows grow with the corpus, so they are never broadcast.
+    The sieve is a bitmap of at most 2**26 bits. As it fills up, it only lets more rows through.
     """
     word, bit = F.pmod(F.xxhash64(key), _FILTER_WORDS), F.pmod(F.hash(key), 64)
     flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(flag).alias("bits"))
-    sifted = texts.join(F.broadcast(bitmap), (word == F.col("word")) & (F.getbit("bits", bit) == 1), "left_semi")
-    return sifted.join(wanted.hint("merge"), key)
+    bitmap = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.bit_or(flag).alias("bits")))
+    passes = (word == F.col("word")) & (F.getbit("bits", bit) == 1)
+    return rows.join(bitmap, passes, "left_semi"), rows.join(bitmap, passes, "left_anti")
+
+
+def with_texts(wanted: DataFrame, texts: DataFrame, key: str) -> DataFrame:
+    """Join narrow rows, which grow with the corpus, to the few `texts` that they name, leaving the others in place."""
+    return sifted(texts, wanted, key)[0].join(wanted.hint("merge"), key)
 
 
 def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For each `node` of `links` (columns `a` and `b`), a `root` that its whole component shares.
 
-    Tasks first contract a bounded share of the links each into stars. Where there is more than one share, a
+    Tasks first reduce a bounded share of the links each to stars. Where there is more than one share, a
     distributed contraction joins their stars.
     """
 
-    def contract(share: pa.Table) -> pa.Table:
+    def to_stars(share: pa.Table) -> pa.Table:
         return pa.table(list(stars(share["a"].to_numpy(), share["b"].to_numpy())), names=["node", "root"])
 
     links = staged(links)
     n_shares = max(1, -(-links.count() // links_per_task))
     shares = links.withColumn("share", F.pmod(F.xxhash64("a", "b"), F.lit(n_shares))).groupBy("share")
-    local = staged(shares.applyInArrow(contract, "node bigint, root bigint"))
+    local = staged(shares.applyInArrow(to_stars, "node bigint, root bigint"))
     if n_shares == 1:
         return local
     return staged(with_component(local.select("node").distinct(), "node", local.toDF("a", "b")).toDF("node", "root"))

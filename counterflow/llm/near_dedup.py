@@ -12,7 +12,7 @@ on their other side, which lets adaptive execution split that key over many task
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counterflow.llm.linking import component_roots, with_root, with_texts
+from counterflow.llm.linking import component_roots, sifted, with_root, with_texts
 from counterflow.llm.lsh_forest import Forest
 from counterflow.llm.minhash import are_linked, sketch
 from counterflow.llm.settling import remaining_links
@@ -44,9 +44,12 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, forest: Forest = FOREST
 ) -> DataFrame:
     """Exactly one unchanged row of each component of `find_near_duplicates`, one with its smallest id."""
-    keepers = _with_keepers(docs, shingle_words, percent, forest).select(F.col("keeper").alias("key")).distinct()
-    rows = docs.select(_row_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(keepers, "key", "left_semi").select("row.*")
+    keys = _with_keepers(docs, shingle_words, percent, forest).groupBy("key", "keeper").count()
+    affected = staged(keys.where((F.col("key") != F.col("keeper")) | (F.col("count") > 1)))
+    doubtful, unaffected = sifted(docs.select(_row_key(), F.struct("*").alias("row")), affected, "key")
+    judged = doubtful.join(affected.hint("merge"), "key", "left")
+    staying = judged.where(F.coalesce("keeper", "key") == F.col("key")).dropDuplicates(["key"])
+    return unaffected.select("row").union(staying.select("row")).select("row.*")
 
 
 def _row_key() -> Column:
