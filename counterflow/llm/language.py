@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from counterflow.llm import arrays
 from counterflow.llm.byte_network import PADDING, WIDEST, WINDOW_BYTES, ByteNetwork, train_byte_network
-from counterflow.operators.ordering import top_per_group
+from counterflow.operators.joins import lookup_join
+from counterflow.workspace import staged
 
 UNDETERMINED = "und"
 DOCUMENTS_PER_LANGUAGE = 900
@@ -52,8 +53,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn the values of `lang` from `text`. Rows without a language or without a letter are ignored.
 
-    The sample holds at most `per_language` documents of each language and `max_documents` in all, chosen by a hash
-    of the text, and up to `WINDOWS_PER_DOCUMENT` windows spread evenly over each. Copies count once.
+    The sample holds about `per_language` documents of each language and at most `max_documents` in all, chosen by a
+    hash of the text, and up to `WINDOWS_PER_DOCUMENT` windows spread evenly over each. Copies count once.
     """
     content = F.col("text").cast("binary")
     n_windows = F.least(F.ceil(F.length(content) / WINDOW_BYTES), F.lit(WINDOWS_PER_DOCUMENT))
@@ -63,12 +64,16 @@ def train_language_model(
     )
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
     lots = labelled.select("lang", F.xxhash64("text").alias("lot"), "text")
-    ranked = top_per_group(lots.select("lang", "lot").distinct(), per_language, "rank", ["lot"], ["lang"])
-    chosen = ranked.orderBy("rank", "lang").limit(max_documents)
+    n_texts = staged(lots.groupBy("lang").agg(F.approx_count_distinct("lot").alias("n_texts")))
+    # The place that a text would have if those of its language were sorted by lot.
+    expected_rank = (F.col("lot") / 2.0**64 + 0.5) * F.col("n_texts")
     sample = (
-        lots.join(F.broadcast(chosen), ["lang", "lot"], "left_semi")
-        .select("lang", "lot", windows.alias("windows"))
-        .dropDuplicates(["lang", "lot"])
+        lookup_join(lots, n_texts, ["lang"])
+        .where(expected_rank < per_language)
+        .select("lang", expected_rank.alias("rank"), windows.alias("windows"))
+        .dropDuplicates(["lang", "rank"])
+        .orderBy("rank", "lang")
+        .limit(max_documents)
         .select("lang", F.explode("windows").alias("window"))
         .toArrow()
         .sort_by([("lang", "ascending"), ("window", "ascending")])
