@@ -4,6 +4,7 @@ A valley is a position where the symbols stop falling and start to rise. Once th
 two sweeps through a priority queue put all others in order: popping a suffix pushes the one that starts a symbol
 earlier, together with the prefix that it will share with its neighbour. The valleys themselves are ordered by
 naming the stretches between them and sorting the suffixes of the text of names, which is at most half as long.
+The recursion ends when the suffixes are down to a few symbols on average.
 
 Tuples are popped in bulk, as many as nothing that they push could overtake. Every array follows the budget and
 lies on disk when it is large; symbols are looked up in that mapped text instead of travelling in the tuples.
@@ -23,6 +24,7 @@ _RANK_BITS = 31
 _HALF_BITS = 32
 _LOW_HALF = 2**_HALF_BITS - 1
 _KEY_BITS = 63
+_SHORT_SUFFIX = 8
 
 Suffixes = tuple[np.ndarray, np.ndarray]
 
@@ -36,15 +38,51 @@ def sort_suffixes(text: np.ndarray, budget: Budget) -> Suffixes:
     if len(text) >= 2**_RANK_BITS:
         raise ValueError("A text of 2**31 symbols or more must be split into shards.")
     n_buckets = int(text.max(initial=0)) + 1
-    if n_buckets == 1:
-        return np.zeros(0, np.int32), np.zeros(0, np.int16)
+    ends = _string_ends(text, budget)
+    if _total_suffix_length(ends, budget) <= _SHORT_SUFFIX * len(text):
+        return _sorted_directly(text, n_buckets, ends, budget)
     valleys = _valleys(text, budget)
-    by_name = sort_suffixes(_names(text, n_buckets, valleys, budget), budget)
+    by_name = sort_suffixes(_names(text, n_buckets, valleys, valleys[1:], budget), budget)
     starts, shared = _sweep(text, n_buckets, _sorted_valleys(text, valleys, by_name, budget), budget, upwards=True)
     falling = ((starts[block], shared[block]) for block in budget.blocks(len(starts)))
     return _sweep(text, n_buckets, falling, budget, upwards=False)
 
 
+def _string_ends(text: np.ndarray, budget: Budget) -> np.ndarray:
+    ends = Spool(np.int32, budget)
+    for block in budget.blocks(len(text)):
+        ends.append(block.start + np.flatnonzero(text[block] == 0))
+    return ends.values
+
+
+def _total_suffix_length(ends: np.ndarray, budget: Budget) -> int:
+    total = 0
+    for block in budget.blocks(len(ends)):
+        spans = np.diff(ends[block], prepend=ends[block.start - 1] if block.start else -1).astype(np.int64)
+        total += int(spans @ (spans - 1)) // 2
+    return total
+
+
+def _sorted_directly(text: np.ndarray, n_buckets: int, ends: np.ndarray, budget: Budget) -> Suffixes:
+    """Short suffixes are simply named as a whole."""
+    firsts, lasts, queue = Spool(np.int32, budget), Spool(np.int32, budget), SpillingQueue(budget)
+    for block in budget.blocks(len(text)):
+        positions = (block.start + np.flatnonzero(text[block])).astype(np.int32)
+        firsts.append(positions)
+        lasts.append(ends[ends.searchsorted(positions)])
+    names = _names(text, n_buckets, firsts.values, lasts.values, budget)
+    for block in budget.blocks(len(names)):
+        queue.push(_tuples(names[block].astype(np.int64), firsts.values[block], firsts.values[block], 0))
+
+    all_starts, all_shared, previous = Spool(np.int32, budget), Spool(np.int16, budget), len(text) - 1
+    for _, payloads in queue.drain():
+        starts = payloads >> _HALF_BITS
+        all_starts.append(starts)
+        all_shared.append(_common_prefix(text, starts, np.append(previous, starts[:-1])))
+        previous = starts[-1]
+    return all_starts.values, all_shared.values
+
+
 def _valleys(text: np.ndarray, budget: Budget) -> np.ndarray:
     """The starts of all runs of a symbol that is lower than those on both sides. The end of a string is one."""
     found, runs = Spool(np.int32, budget), np.zeros(0, np.int64)
@@ -57,14 +95,14 @@ def _valleys(text: np.ndarray, budget: Budget) -> np.ndarray:
     return found.values
 
 
-def _names(text: np.ndarray, n_buckets: int, valleys: np.ndarray, budget: Budget) -> np.ndarray:
-    """Rank the stretches from each valley to the next, a few symbols per sort. The end of a string stays 0.
+def _names(text: np.ndarray, n_buckets: int, firsts: np.ndarray, lasts: np.ndarray, budget: Budget) -> np.ndarray:
+    """Rank the stretches of text from `firsts` to `lasts`, a few symbols per sort. The end of a string stays 0.
 
-    A stretch ends on the rise, so it is greater than a longer one that starts with it.
+    After its last valley a stretch goes on to rise, so it is greater than a longer one that starts with it.
     """
-    names, unnamed = budget.zeros(len(valleys), np.int32), Spool(np.int64, budget)
-    for block in budget.blocks(len(valleys)):
-        names[block] = text[valleys[block]] > 0
+    names, unnamed = budget.zeros(len(firsts), np.int32), Spool(np.int64, budget)
+    for block in budget.blocks(len(firsts)):
+        names[block] = text[firsts[block]] > 0
         unnamed.append(block.start + np.flatnonzero(names[block]))
 
     symbol_bits, depth = n_buckets.bit_length(), 0
@@ -73,7 +111,7 @@ def _names(text: np.ndarray, n_buckets: int, valleys: np.ndarray, budget: Budget
         queue = SpillingQueue(budget)
         for block in budget.blocks(len(unnamed.values)):
             numbers = unnamed.values[block]
-            keys, starts, ends = names[numbers].astype(np.int64), valleys[numbers], valleys[numbers + 1]
+            keys, starts, ends = names[numbers].astype(np.int64), firsts[numbers], lasts[numbers]
             for at in (starts + offset for offset in range(depth, depth + n_symbols)):
                 keys = keys << symbol_bits | np.where(at <= ends, text.take(at, mode="clip"), np.int64(n_buckets))
             queue.push(np.stack([keys, numbers]).take(np.argsort(keys), axis=1))
@@ -82,7 +120,7 @@ def _names(text: np.ndarray, n_buckets: int, valleys: np.ndarray, budget: Budget
         unnamed, old_classes, new_classes = Spool(np.int64, budget), _RunFinder(), _RunFinder()
         for keys, numbers in queue.drain():
             names[numbers] += new_classes.starts(keys) - old_classes.starts(keys >> n_symbols * symbol_bits)
-            unnamed.append(numbers[valleys[numbers + 1] - valleys[numbers] + 1 >= depth])
+            unnamed.append(numbers[lasts[numbers] - firsts[numbers] + 1 >= depth])
     return names
 
 
@@ -145,7 +183,7 @@ def _sweep(text: np.ndarray, n_buckets: int, seeds: Iterable[Suffixes], budget:
     return all_starts.values[::-1], all_shared.values[:0:-1]
 
 
-def _tuples(buckets: np.ndarray, ranks: np.ndarray, starts: np.ndarray, shared: np.ndarray) -> np.ndarray:
+def _tuples(buckets: np.ndarray, ranks: np.ndarray, starts: np.ndarray, shared: np.ndarray | int) -> np.ndarray:
     return np.array([buckets << _HALF_BITS | ranks, starts.astype(np.int64, copy=False) << _HALF_BITS | shared])
 
 

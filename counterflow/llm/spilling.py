@@ -14,6 +14,7 @@ from counterflow.llm import arrays
 
 _PAGES_PER_BLOCK = 64
 _BLOCKS_PER_RUN = 16
+_PEEKS_PER_FRONT = 6
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,8 @@ class SpillingQueue:
         """Up to `n` of the smallest tuples, in order. There are none only if the queue is empty."""
         if not self._front.size:
             self._write_run()
-            self._read_front()
+            # Every push into the front copies it, so it is kept to a few times what the caller takes at once.
+            self._read_front(min(1 + _PEEKS_PER_FRONT * n // self._page, _PAGES_PER_BLOCK))
         return self._front[:, :n]
 
     def drop(self, n: int) -> None:
@@ -100,14 +102,14 @@ class SpillingQueue:
             self._runs = np.hstack([self._runs, [[start], [start + len(keys)]]])
         self._unsorted, self._n_unsorted = [], 0
 
-    def _read_front(self) -> None:
+    def _read_front(self, n_wanted: int) -> None:
         if not self._runs.size:
             return
         (starts, ends), keys = self._runs, self._keys.values
-        n_pages = np.minimum(-((starts - ends) // self._page), _PAGES_PER_BLOCK)
+        n_pages = np.minimum(-((starts - ends) // self._page), n_wanted)
         run = np.repeat(np.arange(len(starts)), n_pages)
         last_keys = keys[np.minimum(starts[run] + self._page * arrays.ranges(1, n_pages), ends[run]) - 1]
-        chosen = np.argsort(last_keys, kind="stable")[:_PAGES_PER_BLOCK]
+        chosen = np.argsort(last_keys, kind="stable")[:n_wanted]
         self._horizon = last_keys[chosen[-1]]
 
         # Of the page after its chosen ones, a run may still have a part below the horizon.

@@ -3,6 +3,7 @@ import heapq
 import math
 import re
 import tracemalloc
+from operator import mul
 from os.path import commonprefix
 
 import numpy as np
@@ -19,6 +20,9 @@ from tests.llm.corpus import documents_of, edited, in_order, odd_documents, pros
 from tests.support import data_dir, rows
 
 ON_DISK = Budget(array_bytes=64, block=5)
+# Repeated and varied stretches, long enough for several levels of recursion.
+STRETCHES = st.builds(mul, st.lists(st.integers(1, 3), max_size=20), st.integers(1, 8))
+STRINGS = st.lists(STRETCHES, max_size=6).map(lambda stretches: sum(stretches, []))
 
 
 def brute_force(records, min_bytes):
@@ -37,7 +41,7 @@ def brute_force(records, min_bytes):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.lists(st.integers(1, 3), max_size=40), max_size=6), st.sampled_from([Budget(), ON_DISK]))
+@given(st.lists(STRINGS, max_size=5), st.sampled_from([Budget(), ON_DISK]))
 def test_suffix_and_prefix_arrays_equal_a_plain_sort(strings, budget):
     text = [symbol for string in strings + strings[:2] for symbol in (*string, 0)]
     expected = sorted((text[at : text.index(0, at)], at) for at, symbol in enumerate(text) if symbol)
