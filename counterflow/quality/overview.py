@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterflow.functions.clock import HOUR_SECONDS, seconds_between
-from counterflow.functions.counts import COUNTS, has_any
+from counterflow.functions.counts import BIKE_COUNTS, COUNTS, bike_total, has_any
 from counterflow.functions.numbers import share
 from counterflow.operators.joins import lookup_join
 from counterflow.quality.coverage import reading_gaps
-from counterflow.quality.sensors import spikes, stuck_runs
+from counterflow.quality.sensors import COMPARABLE, spike_totals, stuck_runs, with_comparison_group
 from counterflow.sources.count_files import VALID, check_files
 from counterflow.sources.csv_files import from_bodies
 from counterflow.sources.manifest import active_sources
 from counterflow.sources.recordings import succeeded
+from counterflow.workspace import staged
 
 
 def source_freshness(manifest: DataFrame, responses: DataFrame) -> DataFrame:
@@ -53,19 +54,32 @@ def counter_health(readings: DataFrame) -> DataFrame:
     """All faults of each counter side by side, to decide which devices need a visit.
 
     `uptime_share` is the part of the time between its first and last reading that is no outage.
+    All counts, that of the spikes too, come from one histogram. Only outages and stuck runs need the single times.
     """
-    basics = readings.groupBy("station_id").agg(
-        F.count("*").alias("n_readings"),
-        F.count_if(F.isnull("ts")).alias("n_untimed"),
-        F.count_if(~has_any(COUNTS)).alias("n_blank"),
-        F.count_if(F.least(*COUNTS) < 0).alias("n_error_codes"),
-        (seconds_between(F.min("ts"), F.max("ts")) / HOUR_SECONDS).alias("span_hours"),
+    total = F.when(F.col("ts").isNotNull() & has_any(BIKE_COUNTS), bike_total()).alias("total")
+    histogram = staged(
+        with_comparison_group(readings)
+        .groupBy(*COMPARABLE, total)
+        .agg(
+            F.count("*").alias("count"),
+            F.count_if(F.isnull("ts")).alias("n_untimed"),
+            F.count_if(~has_any(COUNTS)).alias("n_blank"),
+            F.count_if(F.least(*COUNTS) < 0).alias("n_error_codes"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
     )
+    basics = histogram.groupBy("station_id").agg(
+        F.sum("count").alias("n_readings"),
+        *(F.sum(name).alias(name) for name in ("n_untimed", "n_blank", "n_error_codes")),
+        (seconds_between(F.min("first_ts"), F.max("last_ts")) / HOUR_SECONDS).alias("span_hours"),
+    )
+    too_high = spike_totals(histogram.select(*COMPARABLE, "total", "count").dropna(subset="total"))
     stuck_seconds = F.sum(seconds_between(F.col("run_from"), F.col("run_to")))
     faults = (
         reading_gaps(readings).groupBy("station_id").agg((F.sum("gap_seconds") / HOUR_SECONDS).alias("outage_hours")),
         stuck_runs(readings).groupBy("station_id").agg((stuck_seconds / HOUR_SECONDS).alias("stuck_hours")),
-        spikes(readings).groupBy("station_id").agg(F.count("*").alias("n_spikes")),
+        too_high.groupBy("station_id").agg(F.sum("count").alias("n_spikes")),
     )
     combined = reduce(lambda left, right: left.join(right, "station_id", "left"), faults, basics).fillna(0)
     return combined.withColumn("uptime_share", 1 - share(F.col("outage_hours"), F.col("span_hours")))

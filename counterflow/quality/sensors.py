@@ -9,6 +9,11 @@ from counterflow.operators.ordering import latest_per_key
 from counterflow.operators.quantiles import with_medians
 from counterflow.traffic.totals import bike_readings
 
+# Readings are compared with those of the same counter, hour of day and kind of day.
+COMPARABLE = ("station_id", "hour_of_day", "is_weekend")
+SPIKE_TOLERANCE = 10.0
+LEAST_COMPARABLE = 10
+
 
 def stuck_runs(readings: DataFrame, least_readings: int = 4) -> DataFrame:
     """Stretches of a day or more in which a counter's bike total never changes.
@@ -49,24 +54,35 @@ def stuck_runs(readings: DataFrame, least_readings: int = 4) -> DataFrame:
     )
 
 
-def spikes(readings: DataFrame, tolerance: float = 10.0, least_readings: int = 10) -> DataFrame:
+def spikes(
+    readings: DataFrame, tolerance: float = SPIKE_TOLERANCE, least_readings: int = LEAST_COMPARABLE
+) -> DataFrame:
     """Readings more than `tolerance` median absolute deviations above the median of comparable ones.
 
-    Comparable means the same counter, hour of day and kind of day. The deviation counts as at least 1,
-    so that a few bikes in a quiet hour raise no alarm. Both medians are exact.
+    The deviation counts as at least 1, so that a few bikes in a quiet hour raise no alarm. Both medians are exact.
     """
-    group = ["station_id", "hour_of_day", "is_weekend"]
-    judged = bike_readings(readings).withColumns({"hour_of_day": F.hour("ts"), "is_weekend": is_weekend("ts")})
+    judged = with_comparison_group(bike_readings(readings))
+    too_high = spike_totals(judged.groupBy(*COMPARABLE, "total").count(), tolerance, least_readings)
+    return lookup_join(judged, too_high.drop("count"), [*COMPARABLE, "total"]).select(
+        "row_no", "station_id", "ts", "total", "median_total", "deviation"
+    )
+
+
+def with_comparison_group(readings: DataFrame) -> DataFrame:
+    """Add the columns of `COMPARABLE`. They are null for a reading without a time."""
+    return readings.withColumns({"hour_of_day": F.hour("ts"), "is_weekend": is_weekend("ts")})
+
+
+def spike_totals(
+    histogram: DataFrame, tolerance: float = SPIKE_TOLERANCE, least_readings: int = LEAST_COMPARABLE
+) -> DataFrame:
+    """The rows that are `spikes` in a histogram with the `count` of each `total` among comparable readings."""
     total, median = F.col("total"), F.col("median_total")
-    histogram = judged.groupBy(*group, "total").count()
-    too_high = (
-        with_medians(histogram, group, {"median_total": total, "deviation": F.abs(total - median)})
+    return (
+        with_medians(histogram, COMPARABLE, {"median_total": total, "deviation": F.abs(total - median)})
         .where(F.col("n_values") >= least_readings)
         .where(total > median + tolerance * F.greatest("deviation", F.lit(1.0)))
-        .drop("count", "n_values")
-    )
-    return lookup_join(judged, too_high, [*group, "total"]).select(
-        "row_no", "station_id", "ts", "total", "median_total", "deviation"
+        .drop("n_values")
     )
 
 
