@@ -5,6 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# HotSpot only ever interprets a method with more bytes of code than this.
+LARGEST_COMPILED_METHOD = 8000
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -17,6 +20,7 @@ STARTUP_SETTINGS = {
 SQL_DEFAULTS = {
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.hugeMethodLimit": str(LARGEST_COMPILED_METHOD),
 }
 
 

@@ -102,27 +102,31 @@ def bind_columns(files: CsvFiles, names: Sequence[str], required: Sequence[str])
     """
     settings = [name for name in files.headers.columns if name not in (files.key, "header")]
     absent = F.array_join(F.array_except(F.lit(list(required)), "titles"), ",")
+    places = ((F.array_position("titles", name) - 1).cast("int").alias(name) for name in names)
     layouts = staged(
-        files.headers.withColumn("titles", F.transform(_fields(F.col("header")), _unquoted)).select(
+        files.headers.withColumn("titles", _fields(F.col("header"))).select(
             files.key,
             F.col("header").isNotNull().alias("has_header"),
             F.nullif(absent, F.lit("")).alias("missing_columns"),
-            F.struct(*(F.array_position("titles", name).cast("int").alias(name) for name in names)).alias("places"),
+            F.struct(*places).alias("places"),
             *settings,
         )
     )
     # Behind a generator a value is computed once, however many later expressions refer to it.
     lines = lookup_join(files.records, layouts, [files.key])
     split = lines.withColumn("fields", F.explode(F.array(_fields(F.col("line")))))
-    picked = (null_if_missing(_unquoted(F.get("fields", F.col("places")[name] - 1))).alias(name) for name in names)
+    picked = (null_if_missing(F.get("fields", F.col("places")[name])).alias(name) for name in names)
     columns = F.inline(F.array(F.struct(*picked)))
     return layouts.drop("places"), split.select(files.key, "line_no", "line", "missing_columns", *settings, columns)
 
 
 def _fields(line: Column) -> Column:
-    """Split at the commas outside quotes. A field is quoted only if quotes enclose all of it."""
+    """Split at the commas outside quotes, and unquote. A field is quoted only if quotes enclose all of it.
+
+    Unquoting the array rather than each column keeps the generated code small enough for the JVM to compile.
+    """
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(with_quotes, _unquoted)).otherwise(F.split(line, ","))
 
 
 def _unquoted(field: Column) -> Column:

@@ -83,9 +83,9 @@ def table_of(spark: SparkSession, records: list[tuple], schema: str) -> DataFram
     return spark.createDataFrame(pa.Table.from_pylist(columns, to_arrow_schema(struct)), struct)
 
 
-def plan_of(table: DataFrame) -> str:
+def plan_of(table: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as printed:
-        table.explain("formatted")
+        table.explain(mode)
     return printed.getvalue()
 
 

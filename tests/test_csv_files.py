@@ -1,9 +1,11 @@
 """Reading CSV from table cells and from real files. All file contents are made up, the faults on purpose."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from counterflow.session import temporary_settings
+from counterflow.session import LARGEST_COMPILED_METHOD, temporary_settings
 from counterflow.sources import count_files, csv_files, tables
 from counterflow.sources.register_files import read_register_files
 from tests.support import at, plan_of, rows, table_of
@@ -57,6 +59,12 @@ def test_a_wide_file_is_read_without_widening_the_others(spark):
     assert len(beside) < 1.1 * len(alone)
 
 
+def test_the_generated_parser_is_small_enough_for_the_jvm_to_compile(spark):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = plan_of(count_files.typed_records(files_of(spark, f"{HEADER}\n1"))[1], "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= LARGEST_COMPILED_METHOD
+
+
 def test_register_files_are_cleaned_and_unusable_ones_reported(spark, caplog):
     usable = 'id1,bezeichnung,richtung_out\n40.0,\u00a0Dock Lane\t,"West "\n7d, NA,NA\n1e2,NULL,---\n'
     entries = read_register_files(files_of(spark, usable, "id1,richtung_in\n1,North\n"))
