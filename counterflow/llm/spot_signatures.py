@@ -8,11 +8,11 @@ only be alike if their lengths are, so sets are partitioned by length and most c
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterflow.llm.columns import bound
-from counterflow.operators.joins import lookup_join
+from counterflow.operators.joins import Lookup, lookup_join, tiled_join
 from counterflow.workspace import staged
 
 # Articles, the commonest prepositions and conjunctions, and forms of "to be", by language.
@@ -94,31 +94,70 @@ def likeness(one: Column, other: Column, threshold: float = 0.0) -> Column:
 def find_matches(probes: DataFrame, docs: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Every `probe_id` and `doc_id` whose texts have a `likeness` of at least `threshold`, which must be above 0.
 
-    Both inputs are documents. The join is on length partition and signature, and only on the first signatures of
-    each set: sets that share none of those cannot share enough. It finds all matches, and gives repeated rows once.
+    Both inputs are documents. Those with equal signatures are compared once, by `matching_sets`, and only the result
+    names each of them. It finds all matches, and gives repeated rows once.
     """
     probes, docs = (staged(_signed(rows)) for rows in (probes, docs))
-    near_partitions = F.explode(F.sequence(F.col("partition") - 1, F.col("partition") + 1))
-    wanted = _index(probes, "probe", threshold).withColumn("partition", near_partitions)
-    met = lookup_join(_index(docs, "doc", threshold), wanted, ["partition", "signature"])
-    candidates = met.select("probe", "doc").distinct().join(docs.toDF("doc", "doc_signatures"), "doc")
-    scored = lookup_join(candidates, probes.toDF("probe", "probe_signatures"), ["probe"]).select(
-        F.col("probe.doc_id").alias("probe_id"),
-        "doc.doc_id",
-        likeness(F.col("probe_signatures"), F.col("doc_signatures"), threshold).alias("likeness"),
-    )
+    matches = staged(matching_sets(probes, docs, threshold))
+
+    def members(signed: DataFrame, side: str) -> DataFrame:
+        named = signed.select("set", "doc_id", "text_hash").distinct()
+        return named.drop("text_hash").toDF(f"{side}_set", f"{side}_id")
+
+    asking = staged(tiled_join(members(probes, "probe"), matches, ["probe_set"]))
+    return tiled_join(members(docs, "doc"), asking, ["doc_set"]).select("probe_id", "doc_id", "likeness")
+
+
+def matching_sets(probes: DataFrame, docs: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
+    """Every `probe_set` and `doc_set` with a `likeness` of at least `threshold`, from rows of `set` and `signatures`.
+
+    `set` is any name that equal signatures share and that is never null. Copies of a set are compared once.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must lie above 0 and not above 1.")
+    probes, docs = (staged(rows.select("set", "signatures").dropDuplicates(["set"])) for rows in (probes, docs))
+    pairs = staged(candidate_sets(probes, docs, threshold))
+    for side, sets in (("doc", docs), ("probe", probes)):
+        pairs = lookup_join(pairs, sets.toDF(f"{side}_set", side), [f"{side}_set"])
+    scored = pairs.select("probe_set", "doc_set", likeness(F.col("probe"), F.col("doc"), threshold).alias("likeness"))
     return scored.where(F.col("likeness") > 0)
 
 
+def candidate_sets(probes: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of distinct sets that `matching_sets` has to intersect.
+
+    The join is on length partition and signature, and only on the rarest signatures of each set: sets that share
+    none of those cannot share enough. So a passage that many documents carry does not make them candidates of each
+    other unless it is much of their text.
+    """
+    # Any order serves if both sides use it. A signature that only one side has meets nothing, and so goes first.
+    asked, held = (_entries(rows).groupBy("signature").count() for rows in (probes, docs))
+    meetings = asked.toDF("signature", "n_probes").join(held, "signature")
+    costs = Lookup(staged(meetings.select("signature", (F.col("n_probes") * F.col("count")).alias("cost"))))
+
+    near_partitions = F.explode(F.sequence(F.col("partition") - 1, F.col("partition") + 1))
+    wanted = _index(probes, "probe_set", costs, threshold).withColumn("partition", near_partitions)
+    met = tiled_join(_index(docs, "doc_set", costs, threshold), wanted, ["partition", "signature"])
+    return met.select("probe_set", "doc_set").distinct()
+
+
 def _signed(docs: DataFrame) -> DataFrame:
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
-    return docs.select(key, spot_signatures(F.col("text")).alias("signatures")).dropDuplicates(["key"])
+    signatures = spot_signatures(F.col("text")).alias("signatures")
+    signed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), signatures)
+    return signed.withColumn("set", F.unhex(F.sha2(fingerprint(F.col("signatures")), 256)))
+
+
+def _entries(sets: DataFrame, *more: Column) -> DataFrame:
+    """One row per set and signature. Empty sets get a signature that no text has, on which they meet."""
+    signature = F.explode_outer("signatures").alias("signature")
+    return sets.select("set", *more, signature).fillna({"signature": -1})
 
 
-def _index(signed: DataFrame, name: str, threshold: float) -> DataFrame:
-    signatures = F.col("signatures")
-    n_first = F.size(signatures) - F.ceil(F.size(signatures) * threshold - _SLACK).cast("int") + 1
-    # The added entry is reached only by empty sets, which meet on it.
-    first = F.explode(F.slice(F.array_append(signatures, F.lit(-1).cast("bigint")), 1, n_first))
-    partition = length_partition(signatures, threshold)
-    return signed.select(F.col("key").alias(name), partition.alias("partition"), first.alias("signature"))
+def _index(sets: DataFrame, name: str, costs: Lookup, threshold: float) -> DataFrame:
+    """Each set under so many of its cheapest signatures that the others are too few for a match."""
+    n_needed = F.greatest(F.ceil(F.size("signatures") * threshold - _SLACK), F.lit(1)).alias("n_needed")
+    entries = _entries(sets, length_partition(F.col("signatures"), threshold).alias("partition"), n_needed)
+    dearest_first = Window.partitionBy("set").orderBy(F.desc("cost"), "signature")
+    ranked = costs.join(entries, ["signature"]).withColumn("place", F.row_number().over(dearest_first))
+    indexed = ranked.where(F.col("place") >= F.col("n_needed"))
+    return staged(indexed.select(F.col("set").alias(name), "partition", "signature"))

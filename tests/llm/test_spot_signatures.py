@@ -1,7 +1,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from counterflow.llm.spot_signatures import find_matches, fingerprint, likeness, parse_fingerprint, spot_signatures
+from counterflow.llm.spot_signatures import (
+    candidate_sets,
+    find_matches,
+    fingerprint,
+    likeness,
+    parse_fingerprint,
+    spot_signatures,
+)
+from counterflow.workspace import staged
 from tests.llm.corpus import documents_of, edited, in_order, odd_documents, prose, spot_chains, spot_likeness
 from tests.support import plan_of, rows, table_of
 
@@ -42,5 +50,12 @@ def test_pruned_matching_equals_brute_force(spark, threshold):
     assert rows(found) == in_order(match for match in compared if match[2] >= threshold)
 
 
+def test_a_footer_on_every_page_makes_no_candidates(spark):
+    footer = prose(0, 60)
+    pages = documents_of(spark, [(i, f"{prose(i, 250)} {footer}") for i in range(1, 201)])
+    sets = staged(pages.select(F.col("doc_id").alias("set"), spot_signatures(F.col("text")).alias("signatures")))
+    assert rows(candidate_sets(sets, sets, 0.44)) == [(i, i) for i in range(1, 201)]
+
+
 def test_empty_table(spark):
     assert rows(find_matches(documents_of(spark, [(1, "the end")]), documents_of(spark, []))) == []
