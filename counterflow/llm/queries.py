@@ -1,6 +1,6 @@
 """The corpus operators with their production settings, applied to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterflow.llm import tables
@@ -11,6 +11,7 @@ from counterflow.llm.mixing import plan_mix
 from counterflow.llm.near_dedup import find_near_duplicates
 from counterflow.llm.packing import pack_pieces
 from counterflow.llm.quality import ACCEPTED_FROM, quality_score, train_quality_model
+from counterflow.llm.secrets import EXAMPLE, LIVE, RULES, scan_secrets, span_list
 from counterflow.llm.sharding import shuffle_into_shards
 from counterflow.llm.suffix_dedup import remove_repeated_passages
 from counterflow.llm.tokenizing import token_pieces, tokenizer_path
@@ -87,3 +88,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in every document, taking each source as an owner and each document as a repository."""
+    scan = scan_secrets(tables.documents(spark, data_dir), owner=F.col("source"), repository=F.col("doc_id"))
+
+    def tally(field: str, value: str) -> Column:
+        return F.size(F.filter("findings", lambda found: found[field] == value)).cast("bigint").alias(f"n_{value}")
+
+    return scan.documents.select(
+        "doc_id",
+        *(tally("kind", rule.kind) for rule in RULES if rule.conclusive),
+        F.sha2(span_list(F.filter("findings", lambda found: found.conclusive)), 256).alias("base_sha256"),
+        span_list(F.col("findings")).alias("spans"),
+        *(tally("verdict", verdict) for verdict in (LIVE, EXAMPLE)),
+    )
