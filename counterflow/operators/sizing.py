@@ -37,8 +37,12 @@ def measured(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes, negative if broadcasts are off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting).groups()
+    return size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting of the session such as `128m`, in bytes."""
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", spark.conf.get(name).strip().lower()).groups()
     return int(amount) * _UNIT_BYTES[unit]
 
 

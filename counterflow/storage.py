@@ -1,7 +1,9 @@
 """Looking at paths and small files through Spark's own file system settings, on the process that submits jobs."""
 
+import json
 import re
 import uuid
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +53,39 @@ class StoragePath:
         }
 
 
+class Pointer:
+    """A small JSON value that changes in one step: by the creation of the next file `<path>/<number>.json`.
+
+    Numbers have no gaps, so the last file is found by galloping rather than by listing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self.number = 0
+
+    def read(self, default: Any = None) -> Any:
+        """The current value, or `default` before the first."""
+        step = 1
+        while step:
+            found = self._file(self.number + step).exists()
+            self.number, step = (self.number + step, 2 * step) if found else (self.number, step // 2)
+        return json.loads(self._file(self.number).read_text()) if self.number else default
+
+    def earlier(self, number: int) -> Any:
+        """The value that had this number, from 1."""
+        if not self._file(number).exists():
+            raise ValueError(f"{self.path} has no version {number}.")
+        return json.loads(self._file(number).read_text())
+
+    def replace(self, value: Any) -> None:
+        """Follow the value that was last read. Fails if another writer has done so since."""
+        self._file(self.number + 1).create_text(json.dumps(value))
+        self.number += 1
+
+    def _file(self, number: int) -> StoragePath:
+        return StoragePath(self.spark, f"{self.path}/{number}.json")
+
+
 class ScratchFolder:
     """A new folder under a name of its own, which is removed on request or when the application ends."""
 
