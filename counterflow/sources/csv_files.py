@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from counterflow.functions.text import null_if_missing
 from counterflow.operators.joins import Lookup, lookup_join
 from counterflow.operators.sizing import task_count
-from counterflow.workspace import checkpointed, staged
+from counterflow.workspace import staged
 
 _LINES_PER_CHUNK = 1000
 _LINE_END = r"\r?\n|\r\z"
@@ -44,53 +44,68 @@ class CsvFiles:
 
 def from_bodies(bodies: DataFrame, key: str) -> CsvFiles:
     """Files held whole in the column `body`. Lines are dealt out in chunks, so many tasks share a large file."""
-    header = F.regexp_extract("body", rf"{_BEFORE_HEADER}([^\n]*?)(?:{_LINE_END}|\z)", 1)
-    header_no = F.regexp_count(F.regexp_extract("body", _BEFORE_HEADER, 0), F.lit("\n")) + 1
     chunks = F.regexp_extract_all("body", F.lit(rf"(?:[^\n]*+\n?+){{1,{_LINES_PER_CHUNK}}}+"), 0)
     line_no = F.col("chunk_no").cast("bigint") * _LINES_PER_CHUNK + F.col("offset") + 1
     records = (
-        bodies.withColumn("header_no", header_no)
+        bodies.withColumn("header_no", _blank_lines_first("body") + 1)
         .select(key, "header_no", F.posexplode(chunks).alias("chunk_no", "chunk"))
         .repartition(task_count(bodies), key, "chunk_no")
         .select(key, "header_no", "chunk_no", F.posexplode(F.split("chunk", _LINE_END)).alias("offset", "line"))
         .where((line_no > F.col("header_no")) & (F.col("line") != ""))
         .select(key, line_no.alias("line_no"), "line")
     )
-    return CsvFiles(key, bodies.select(key, F.nullif(header, F.lit("")).alias("header")), records)
+    return CsvFiles(key, bodies.select(key, _first_text("body").alias("header")), records)
 
 
 def from_path(spark: SparkSession, path: str | list[str]) -> CsvFiles:
-    """The files under paths or globs, keyed by `file_path`. Large files are read in parallel splits.
+    """The files under paths or globs, keyed by `file_path`. Spark passes over files of zero bytes."""
+    return from_blocks(put_aside(line_blocks(spark, path)), "file_path")
+
+
+def line_blocks(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Every line that Spark's own reader finds, as a block of its `file_path`. Large files are read in splits."""
+    split, read_no = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    return spark.read.text(path, lineSep="\n").select(
+        "_metadata.file_path",
+        split.alias("split"),
+        F.lit(None).cast("bigint").alias("block_no"),
+        read_no.alias("read_no"),
+        F.lit(1).alias("n_lines"),
+        F.col("value").alias("content"),
+    )
+
+
+def put_aside(blocks: DataFrame) -> DataFrame:
+    """Store blocks as they are read, so that all later steps see the same bytes even if a file is rewritten."""
+    first_text = F.when(_first_text("content").isNotNull(), F.col("read_no") + _blank_lines_first("content"))
+    return staged(blocks.withColumn("first_text", first_text))
+
 
-    The lines are checkpointed, so checking a file and loading it see the same bytes even if the
-    publisher rewrites it in between. Spark passes over files of zero bytes.
+def from_blocks(blocks: DataFrame, key: str) -> CsvFiles:
+    """Files from blocks that were `put_aside`.
+
+    A block's `content` is `n_lines` whole lines, which are numbered from `read_no` on. Those numbers are consecutive
+    only within one `split` of a file, so each split's are shifted by the lines of the splits before it.
     """
-    split = ["file_path", "file_block_start"]
-    read = checkpointed(
-        spark.read.text(path, lineSep="\n").select(
-            *(f"_metadata.{name}" for name in split),
-            F.monotonically_increasing_id().alias("read_no"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
-        )
-    )
-    whole_file = Window.partitionBy("file_path")
-    lines_before = F.sum("n_lines").over(whole_file.orderBy("file_block_start")) - F.col("n_lines")
-    splits = checkpointed(
-        read.groupBy(*split)
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.min("read_no").alias("first_read"),
-            F.min(F.when(F.col("line") != "", F.col("read_no"))).alias("first_text"),
-        )
-        .withColumn("shift", lines_before + 1 - F.col("first_read"))
+    split, whole_file = [key, "split"], Window.partitionBy(key)
+    lines_before = F.sum("n_lines").over(whole_file.orderBy("split")) - F.col("n_lines")
+    splits = staged(
+        blocks.groupBy(*split)
+        .agg(F.sum("n_lines").alias("n_lines"), *(F.min(name).alias(name) for name in ("read_no", "first_text")))
+        .withColumn("shift", lines_before + 1 - F.col("read_no"))
         .select(*split, "shift", F.min(F.col("first_text") + F.col("shift")).over(whole_file).alias("header_no"))
     )
-    line_no, header_no = F.col("line_no"), F.col("header_no")
-    lines = lookup_join(read, splits, split).withColumn("line_no", F.col("read_no") + F.col("shift"))
-    headers = lines.where(line_no == header_no).select("file_path", F.col("line").alias("header"))
-    blank_files = splits.where(header_no.isNull()).select("file_path").distinct()
-    records = lines.where((line_no > header_no) & (F.col("line") != "")).select("file_path", "line_no", "line")
-    return CsvFiles("file_path", headers.unionByName(blank_files, allowMissingColumns=True), records)
+    placed, header_no = lookup_join(blocks, splits, split), F.col("header_no")
+    first_blocks = placed.where(F.col("first_text") + F.col("shift") == header_no)
+    blank_files = splits.where(header_no.isNull()).select(key).distinct()
+    headers = first_blocks.select(key, _first_text("content").alias("header"))
+    line_no = F.col("read_no") + F.col("shift") + F.col("offset")
+    records = (
+        placed.select("*", F.posexplode(F.split("content", _LINE_END)).alias("offset", "line"))
+        .where((line_no > header_no) & (F.col("line") != ""))
+        .select(key, line_no.alias("line_no"), "line")
+    )
+    return CsvFiles(key, headers.unionByName(blank_files, allowMissingColumns=True), records)
 
 
 def bind_columns(files: CsvFiles, names: Sequence[str], required: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -120,6 +135,15 @@ def bind_columns(files: CsvFiles, names: Sequence[str], required: Sequence[str])
     return layouts.drop("places"), split.select(files.key, "line_no", "line", "missing_columns", *settings, columns)
 
 
+def _first_text(lines: str) -> Column:
+    """The first line that is not empty, or null."""
+    return F.nullif(F.regexp_extract(lines, rf"{_BEFORE_HEADER}([^\n]*?)(?:{_LINE_END}|\z)", 1), F.lit(""))
+
+
+def _blank_lines_first(lines: str) -> Column:
+    return F.regexp_count(F.regexp_extract(lines, _BEFORE_HEADER, 0), F.lit("\n"))
+
+
 def _fields(line: Column) -> Column:
     """Split at the commas outside quotes, and unquote. A field is quoted only if quotes enclose all of it.
 
