@@ -56,7 +56,7 @@ def file_name(name: Column | str, suffix: str) -> Column:
     """The name with its suffix, unchanged. Only if that cannot be one file, a digest takes the name's place."""
     plain = F.concat(name, F.lit(suffix))
     is_legal = (F.octet_length(plain) <= _LONGEST_FILE_NAME_BYTES) & ~plain.rlike(r"[/\x00]")
-    return F.when(is_legal, plain).otherwise(F.concat(F.lit("~"), F.sha2(name, 256), F.lit(suffix)))
+    return F.when(is_legal, plain).otherwise(F.concat(F.sha2(name, 256), F.lit(suffix)))
 
 
 def path_safe(name: Column | str) -> Column:

@@ -4,7 +4,7 @@ WITH fetched AS (
 ),
 landed AS (SELECT source_name, arg_min(body, tier) AS content FROM fetched WHERE http_status < 400 GROUP BY ALL)
 SELECT entry_no,
-    if(strlen(source_name) > 251 OR regexp_matches(source_name, '[/\x00]'), '~' || sha256(source_name), source_name)
+    if(strlen(source_name) > 251 OR regexp_matches(source_name, '[/\x00]'), sha256(source_name), source_name)
         || '.csv' AS file_name,
     CASE WHEN http_status < 400 THEN 'landed' WHEN http_status >= 400 THEN 'http_error'
         ELSE 'no_response' END AS outcome,
