@@ -13,10 +13,11 @@ from counterflow.catalog import ready_made_queries
 from counterflow.functions.labels import DEFAULT_PREFIX, PAGE_TITLE
 from counterflow.plans import charts, importing, ingestion, publishing
 from counterflow.session import build_session
-from counterflow.sinks.reports import SERIES_FORMATS, ReportFolder
+from counterflow.sinks.reports import ReportFolder
+from counterflow.sinks.series import SERIES_FORMATS
 from counterflow.sinks.source_store import SourceStore
 from counterflow.sources import csv_files, tables
-from counterflow.sources.manifest import DYNAMIC, TIERS, manifest_from_config
+from counterflow.sources.manifest import DYNAMIC, INFER, TIERS, manifest_from_config
 from counterflow.sources.register_files import read_register_files
 from counterflow.stations.selection import mapping_listing, requests_from_pairs
 
@@ -46,11 +47,10 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish a series for every counter of the given sites, and an index of them."""
     report = ReportFolder(spark, options.output, options.prefix, options.title, options.format)
     register_files = csv_files.from_path(spark, options.register)
-    requests, manifest = requests_from_pairs(spark, options.site, options.prefix), _manifest(spark, options.sources)
+    requests, manifest = requests_from_pairs(spark, options.site, options.prefix), _manifest(spark, options)
     if options.store:
         register, store = read_register_files(register_files, report.folder), SourceStore(spark, options.store)
-        tiers = options.tier or (TIERS if store.is_empty() else [DYNAMIC])
-        publishing.report_from_store(register, requests, manifest, store, report, tiers)
+        publishing.report_from_store(register, requests, manifest, store, report, options.tier or [DYNAMIC])
     else:
         publishing.report_from_files(register_files, requests, manifest, report)
     if options.charts:
@@ -58,6 +58,13 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return report.index().orderBy("position")
 
 
+def _restore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Publish an earlier edition of a report's index and series again."""
+    report = ReportFolder(spark, options.output, options.prefix)
+    report.restore_index(options.edition)
+    return report.index().orderBy("position")
+
+
 def _sites(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """List the site names and directions that can be requested, with their counters."""
     register = read_register_files(csv_files.from_path(spark, options.register))
@@ -66,22 +73,31 @@ def _sites(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Download the sources unchanged into a landing folder."""
-    return ingestion.land_sources(_manifest(spark, options.sources), options.landing, options.tier or [DYNAMIC])
+    return ingestion.land_sources(_manifest(spark, options), options.landing, options.tier or [DYNAMIC])
+
+
+def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Bring a store of typed readings up to date, fetching the chosen tiers and every source that it lacks."""
+    store = SourceStore(spark, options.store)
+    return ingestion.sync_sources(_manifest(spark, options), store, options.tier or [DYNAMIC]).orderBy("source_name")
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Bring a stored table of typed readings up to date with the sources."""
+    """Update the chosen tiers in a store of typed readings, and fetch nothing else."""
     store = SourceStore(spark, options.store)
-    ingestion.refresh_sources(_manifest(spark, options.sources), store, options.tier or [DYNAMIC])
-    _, readings = store.read()
-    return readings.groupBy("source_name").count()
+    return ingestion.refresh_sources(_manifest(spark, options), store, options.tier or [DYNAMIC]).orderBy("source_name")
+
+
+def _ledger(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show what a store holds of each source and how its last fetch went, the longest failing first."""
+    return SourceStore(spark, options.store).ledger().orderBy(["n_failures", "source_name"], ascending=[False, True])
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn the register and all sources into a new folder of tables for the ready-made queries."""
     register = csv_files.from_path(spark, options.register)
     requests = requests_from_pairs(spark, options.site or [])
-    importing.import_tables(register, requests, _manifest(spark, options.sources), options.tables)
+    importing.import_tables(register, requests, _manifest(spark, options), options.tables)
     return tables.readings(spark, options.tables).groupBy("file_name").count()
 
 
@@ -93,8 +109,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return query(spark, options.tables)
 
 
-def _manifest(spark: SparkSession, path: str) -> DataFrame:
-    return manifest_from_config(spark, yaml.safe_load(Path(path).read_text(encoding="utf-8"))["data_sources"])
+def _manifest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    config = yaml.safe_load(Path(options.sources).read_text(encoding="utf-8"))
+    return manifest_from_config(spark, config["data_sources"], options.time_format)
 
 
 def _site(text: str) -> tuple[str, str]:
@@ -115,6 +132,9 @@ def _parser() -> argparse.ArgumentParser:
         "--sources": {"required": True, "help": "YAML file that lists the count files by tier"},
         "--tables": {"required": True, "help": "folder of tables"},
         "--tier": {"action": "append", "choices": TIERS, "help": "may be repeated; default: dynamic"},
+        "--store": {"required": True, "help": "folder of the stored readings"},
+        "--output": {"required": True, "help": "folder or bucket to publish to"},
+        "--prefix": {"default": DEFAULT_PREFIX, "help": "folder of the report within the output"},
         "--save": {"help": "write the whole result to this new Parquet folder instead of showing its start"},
     }
     site = {"action": "append", "type": _site, "metavar": "NAME|DIRECTION", "help": "may be repeated"}
@@ -123,25 +143,29 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for flag in (*flags, "--save"):
             added.add_argument(flag, **shared[flag])
+        if "--sources" in flags:
+            added.add_argument("--time-format", help=f"pattern or '{INFER}', for sources without one; default: ISO")
         added.set_defaults(run=run)
         return added
 
     command("sites", _sites, "--register")
 
-    report = command("report", _report, "--register", "--sources", "--tier")
-    report.add_argument("--store", help="keep all readings in this folder, so that later runs fetch only --tier")
+    report = command("report", _report, "--register", "--sources", "--tier", "--output", "--prefix")
+    report.add_argument("--store", help="keep all readings in this folder, so that closed years are read once")
     report.add_argument("--site", required=True, **site)
-    report.add_argument("--output", required=True, help="folder or bucket to publish to")
-    report.add_argument("--prefix", default=DEFAULT_PREFIX, help="folder of the report within the output")
     report.add_argument("--title", default=PAGE_TITLE, help="page title in the index")
     report.add_argument("--format", default="parquet", choices=SERIES_FORMATS, help="file format of the series")
     report.add_argument("--charts", action="store_true", help="also write a chart per counter and index.html")
 
+    restore = command("restore", _restore, "--output", "--prefix")
+    restore.add_argument("edition", type=int, help="its number in the report's folder index/current")
+
     fetch = command("fetch", _fetch, "--sources", "--tier")
     fetch.add_argument("--landing", required=True, help="folder for the files, shared by all executors")
 
-    refresh = command("refresh", _refresh, "--sources", "--tier")
-    refresh.add_argument("--store", required=True, help="folder of the table")
+    command("sync", _sync, "--sources", "--tier", "--store")
+    command("refresh", _refresh, "--sources", "--tier", "--store")
+    command("ledger", _ledger, "--store")
 
     command("import", _import, "--register", "--sources", "--tables").add_argument("--site", **site)
 

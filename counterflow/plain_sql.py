@@ -11,8 +11,9 @@ _LIBRARY = Path(__file__).parent
 
 def plain_sql() -> dict[str, str]:
     """A complete SQL statement for every query that has one, by query name."""
-    terms = (_LIBRARY / "terms.sql").read_text(encoding="utf-8")
-    return {
-        path.stem: f"{terms}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(_LIBRARY.glob("*/sql/*.sql"))
-    }
+    return {path.stem: with_terms(path.read_text(encoding="utf-8")) for path in sorted(_LIBRARY.glob("*/sql/*.sql"))}
+
+
+def with_terms(query: str) -> str:
+    """Put the shared terms before a query that uses them."""
+    return f"{(_LIBRARY / 'terms.sql').read_text(encoding='utf-8')}SELECT * FROM (\n{query})"

@@ -7,16 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterflow.functions.counts import READING_COLUMNS
-from counterflow.sinks.source_store import SourceStore
+from counterflow.sinks.notices import warn_about
+from counterflow.sinks.source_store import MISSING, STALE, SourceStore
 from counterflow.sinks.tables import StoredTable, rewritten, undivided
-from counterflow.sources.count_files import typed_records
+from counterflow.sources.count_files import VALID, typed_records
 from counterflow.sources.csv_files import CsvFiles
 from counterflow.sources.downloads import describe_landed, download, landed_name
+from counterflow.sources.fetching import fetch
 from counterflow.sources.loading import read_sources
-from counterflow.sources.manifest import DYNAMIC, TIERS, active_sources
+from counterflow.sources.manifest import DYNAMIC, TIERS, TIME_FORMAT, active_sources, with_time_format
 from counterflow.sources.recordings import succeeded
-from counterflow.workspace import checkpointed
+from counterflow.workspace import checkpointed, staged
 
+# The outcome for a stored source that a run had no reason to fetch.
+KEPT = "kept"
+
+_ENTRY = ("source_name", "tier", "url", TIME_FORMAT)
+_STATE = ("n_rows", "loaded_at", "fault", "n_failures")
 _ATTEMPT_SCHEMA = "source_name string, http_status int, response_id bigint, n_bytes bigint, run_no int"
 
 
@@ -63,22 +70,43 @@ def land_missing_sources(manifest: DataFrame, folder: str, recorded: DataFrame |
     )
 
 
+def sync_sources(
+    manifest: DataFrame,
+    store: SourceStore,
+    tiers: Collection[str] = (DYNAMIC,),
+    recorded: DataFrame | None = None,
+    folder: str | None = None,
+) -> DataFrame:
+    """Like `refresh_sources`, but also catch up on every source that the store does not hold as it is configured.
+
+    That is one that is new or has always failed, or whose url, time format or tier has changed. So a year that has
+    just been closed is fetched one last time. Of a name in both tiers only the dynamic entry is used.
+    """
+    entry = F.struct(*_ENTRY)
+    held = store.ledger().where(F.isnull("fault")).select("source_name", entry.alias("held"))
+    configured = with_time_format(active_sources(manifest)).join(held, "source_name", "left")
+    due = configured.where(F.col("tier").isin(_in_order(tiers)) | ~entry.eqNullSafe(F.col("held")))
+    folder = folder or store.path
+    return _completeness(manifest, store, _store(due, store, recorded, folder), folder)
+
+
 def refresh_sources(
     manifest: DataFrame,
     store: SourceStore,
     tiers: Collection[str] = (DYNAMIC,),
     recorded: DataFrame | None = None,
     folder: str | None = None,
-) -> None:
+) -> DataFrame:
     """Replace the stored readings of each source in the chosen tiers whose download is a valid count file.
 
-    Sources that fail keep their rows, as do all sources of other tiers. They get a notice in `folder`, by default
-    that of the store.
+    A download with the digest of the stored version is neither parsed nor written. Sources that fail keep their
+    rows, as do all sources of other tiers. Notices go to `folder`, by default that of the store.
+
+    Returns every configured source with its `n_rows` and `outcome`: `loaded`, `unchanged`, `kept` without a fetch,
+    `stale` if its last fetch failed, or `missing` if the store has no version of it.
     """
-    chosen = manifest.where(F.col("tier").isin(_in_order(tiers)))
-    usable, readings = read_sources(chosen, recorded=recorded, folder=folder or store.path)
-    dynamic = usable.where(F.col("tier") == DYNAMIC)
-    store.replace(dynamic.unionByName(usable.join(dynamic, "source_name", "left_anti")), readings)
+    chosen, folder = manifest.where(F.col("tier").isin(_in_order(tiers))), folder or store.path
+    return _completeness(manifest, store, _store(chosen, store, recorded, folder), folder)
 
 
 def load_leniently(files: CsvFiles, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -91,6 +119,41 @@ def load_leniently(files: CsvFiles, folder: str) -> tuple[DataFrame, DataFrame]:
     return rewritten(readings, folder, "readings"), rewritten(quarantine, folder, "quarantine")
 
 
+def _store(entries: DataFrame, store: SourceStore, recorded: DataFrame | None, folder: str) -> DataFrame:
+    """Fetch the manifest's `entries` and enter them in the store. Only content that it does not hold is parsed."""
+    entries = staged(with_time_format(entries).select(*_ENTRY))
+    fetched = fetch(entries, recorded)
+    content = F.struct("digest", TIME_FORMAT)
+    held = store.ledger().dropna(subset="digest").select("source_name", content.alias("held"))
+    compared = entries.join(fetched.digests(), "url", "left").join(held, "source_name", "left")
+    compared = staged(compared.withColumn("is_new", ~content.eqNullSafe(F.col("held"))).drop("held"))
+
+    new = compared.where("is_new").drop("response_id")
+    checked = read_sources(new, fetched.only(new), folder=folder)
+    parsed = checked.sources.select(*compared.columns, F.nullif("verdict", F.lit(VALID)).alias("fault"))
+    tried = parsed.unionByName(compared.where(~F.col("is_new")), allowMissingColumns=True)
+    # Where both tiers list a name, its static entry counts only if the dynamic one alone fails.
+    best = F.max_by(F.struct("*"), F.struct(F.isnull("fault"), F.col("tier") == DYNAMIC)).alias("best")
+    fetches = staged(tried.groupBy("source_name").agg(best).select("best.*"))
+    return store.record(fetches, checked.readings(checked.files.join(fetches, ["source_name", "tier"], "left_semi")))
+
+
+def _completeness(manifest: DataFrame, store: SourceStore, fetches: DataFrame, folder: str) -> DataFrame:
+    """What the store now holds of each configured source. One that is missing or stale gets a notice in every run."""
+    just_fetched = fetches.select("source_name", F.col("outcome").alias("latest"))
+    standing = F.when(F.isnull("loaded_at"), MISSING).when(F.col("outcome") == STALE, STALE).otherwise(KEPT)
+    state = staged(
+        active_sources(manifest)
+        .select("source_name")
+        .join(store.ledger(), "source_name", "left")
+        .join(just_fetched, "source_name", "left")
+        .select("source_name", F.coalesce("latest", standing).alias("outcome"), *_STATE)
+        .fillna(0, ["n_rows", "n_failures"])
+    )
+    warn_about(state.where(F.col("outcome").isin(MISSING, STALE)), "Incomplete store", folder)
+    return state
+
+
 def _in_order(tiers: Collection[str]) -> list[str]:
     if not tiers or set(tiers) - set(TIERS):
         raise ValueError(f"Choose one or more of the tiers {TIERS}, not {tiers!r}.")

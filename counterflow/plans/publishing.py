@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from counterflow.functions.counts import BIKE_COUNTS
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.ordering import with_row_number
-from counterflow.plans.ingestion import refresh_sources
+from counterflow.plans.ingestion import refresh_sources, sync_sources
 from counterflow.sinks.notices import warn_about
 from counterflow.sinks.reports import ReportFolder
 from counterflow.sinks.source_store import SourceStore
@@ -17,7 +17,7 @@ from counterflow.sources.loading import in_load_order, load_counts
 from counterflow.sources.manifest import DYNAMIC, active_sources
 from counterflow.sources.register_files import read_register_files
 from counterflow.stations.selection import SITE, select_counts, selected_ids, site_counters, unmatched_requests
-from counterflow.traffic.series import DOCUMENT_SCHEMA, day_documents, distinct_stations, first_appearances, with_total
+from counterflow.traffic.series import DOCUMENT_SCHEMA, day_documents
 from counterflow.workspace import staged
 
 
@@ -45,34 +45,29 @@ def report_from_store(
     report: ReportFolder,
     tiers: Collection[str] = (DYNAMIC,),
     recorded: DataFrame | None = None,
+    catch_up: bool = True,
 ) -> None:
-    """The daily job: refresh the chosen tiers in `store`, and publish the requested counters from what it holds.
+    """The daily job: bring `store` up to date, and publish the requested counters from what it holds.
 
-    Closed years are neither fetched nor parsed again, and a source that fails keeps its last good readings.
+    The chosen tiers are fetched, and with `catch_up` also every source that the store lacks. Any that is still
+    missing or stale is listed beside the report. Only files that may hold a requested counter are read.
     """
-    refresh_sources(manifest, store, tiers, recorded, report.folder)
-    selected = select_counts(store.read()[1], _resolved(register, requests, report))
+    update = sync_sources if catch_up else refresh_sources
+    update(manifest, store, tiers, recorded, report.folder)
+    selected = store.readings(_resolved(register, requests, report))
     sources = active_sources(manifest).select("source_name", "load_order")
     _publish_loaded(lookup_join(selected, sources, ["source_name"]), report)
 
 
-def publish(readings: DataFrame, report: ReportFolder, run_no: int = 1) -> None:
-    """Replace the series of the counters in `readings`, then make them the index. Other series stay."""
-    counters = staged(distinct_stations(readings))
-    report.write_series(readings, run_no, counters)
-    report.write_index(counters)
+def publish(readings: DataFrame, report: ReportFolder, run_no: int = 1, force: bool = False) -> DataFrame:
+    """Replace the report in one step by one of the counters in `readings`. Other counters' series stay in storage.
 
-
-def resume(readings: DataFrame, report: ReportFolder, run_no: int) -> None:
-    """Finish a report that stopped at any point, writing only the series that are absent or incomplete.
-
-    A stored series counts as finished if it has the same points as its readings. That needs no record
-    of progress, which could itself be lost, and it also catches a series made from older data.
+    Unless it is told to `force` them, it writes no series that is unchanged or that a failed run has finished. So
+    the way to recover from any crash is to run it again. Returns the `outcome` for each counter.
     """
-    wanted, stored = _fingerprints(with_total(readings)), _fingerprints(report.series())
-    unfinished = wanted.join(stored, wanted.columns, "left_anti").select("station_id")
-    report.write_series(select_counts(readings, unfinished), run_no)
-    report.write_index(distinct_stations(readings))
+    counters = report.write_series(readings, run_no, force)
+    report.write_index(with_row_number(counters, "position", ["first_row_no"]).select("position", "station_id"))
+    return counters.select("station_id", "outcome")
 
 
 def publish_per_prefix(readings: DataFrame, register: DataFrame, requests: DataFrame, report: ReportFolder) -> None:
@@ -86,8 +81,7 @@ def publish_per_prefix(readings: DataFrame, register: DataFrame, requests: DataF
         .distinct()
     )
     selected = select_counts(readings, wanted.select("station_id").distinct())
-    report.write_series(selected)
-    listed = wanted.join(first_appearances(selected), "station_id")
+    listed = wanted.join(report.write_series(selected), "station_id")
     report.write_shared_indexes(
         with_row_number(listed, "position", ["first_row_no"], ["report_prefix"]),
         requests.select("report_prefix").distinct(),
@@ -122,9 +116,3 @@ def _resolved(register: DataFrame, requests: DataFrame, report: ReportFolder) ->
 def _publish_loaded(readings: DataFrame, report: ReportFolder) -> None:
     """Publishing reads its input three times, so the selected readings are put together only once."""
     publish(staged(in_load_order(readings).select("row_no", "station_id", "ts", *BIKE_COUNTS)), report)
-
-
-def _fingerprints(points: DataFrame) -> DataFrame:
-    """The number of each counter's points and a checksum that does not depend on their order."""
-    checksum = F.sum(F.xxhash64("ts", "total").cast("decimal(20,0)"))
-    return points.groupBy("station_id").agg(F.count("*").alias("n_points"), checksum.alias("checksum"))

@@ -5,23 +5,26 @@ its life cycle and returns what it then finds stored.
 """
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from counterflow.functions.clock import date_of, month_of
 from counterflow.functions.counts import bike_total, foot_total
 from counterflow.operators.joins import lookup_join
 from counterflow.plans import archive, charts, importing, ingestion, publishing
 from counterflow.plans.history import ReadingHistory
+from counterflow.sinks.clustering import reading_costs
+from counterflow.sinks.delivery_store import DeliveryStore
 from counterflow.sinks.reports import ReportFolder
 from counterflow.sinks.source_store import SourceStore
 from counterflow.sources import recordings, tables
 from counterflow.sources.manifest import DYNAMIC, TIERS
 from counterflow.sources.register_files import read_register_files
-from counterflow.stations import selection
 from counterflow.traffic.queries import select_counts
 from counterflow.traffic.series import describe_points, distinct_stations
-from counterflow.workspace import run_folder
+from counterflow.workspace import run_folder, staged
 
 # The yearly file that is still being delivered.
 CURRENT_FILE = "counts_2026"
@@ -51,8 +54,8 @@ def refresh_tiers(spark: SparkSession, data_dir: str, folder: str | None = None)
     ingestion.refresh_sources(manifest, store, TIERS, recordings.nth_answers(responses, 1))
     ingestion.refresh_sources(manifest, store, recorded=recordings.latest_answers(responses))
 
-    versions, readings = store.read()
-    figures = readings.groupBy("source_name").agg(
+    versions = store.ledger().select("source_name", "response_id")
+    figures = store.readings().groupBy("source_name").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("station_id").alias("n_counters"),
         F.max("ts").alias("last_ts"),
@@ -63,6 +66,39 @@ def refresh_tiers(spark: SparkSession, data_dir: str, folder: str | None = None)
     return summary.fillna(0, ["n_rows", "n_counters", "sum_total"])
 
 
+def sync_source_store(
+    spark: SparkSession, data_dir: str, folder: str | None = None, n_runs: int = 3, added_later: str = "_2024"
+) -> DataFrame:
+    """Keep a store complete over three daily runs, and tell what each run did with each source.
+
+    Every url gives its next recorded answer in each run. Names that end in `added_later` join in the second.
+    """
+    folder = folder or run_folder(spark, "sources")
+    manifest, responses = tables.manifest(spark, data_dir), tables.responses(spark, data_dir)
+    states = []
+    for run_no in range(1, n_runs + 1):
+        store = SourceStore(spark, folder)
+        configured = manifest if run_no > 1 else manifest.where(~F.col("source_name").endswith(added_later))
+        state = ingestion.sync_sources(configured, store, recorded=recordings.nth_answers(responses, run_no))
+        outcomes = state.select(F.lit(run_no).alias("run_no"), "source_name", "outcome")
+        figures = outcomes.join(_totals(store.readings(), "source_name"), "source_name", "left")
+        states.append(figures.select(*outcomes.columns, "n_rows", "sum_total").fillna(0))
+    return reduce(DataFrame.unionByName, states)
+
+
+def compact_store_by_counter(
+    spark: SparkSession, data_dir: str, folder: str | None = None, rows_per_file: int = 50_000
+) -> DataFrame:
+    """Store the archive as monthly deliveries, compact it, and tell what a load of each counter then has to read."""
+    readings = tables.readings(spark, data_dir)
+    store = DeliveryStore(spark, folder or run_folder(spark, "deliveries"), readings.schema.toDDL())
+    store.append(readings, "file_name", month_of(date_of("ts")))
+    store.compact(rows_per_file)
+    files = store.files()
+    costs = reading_costs(files, staged(_totals(store.readings(), "station_id")))
+    return costs.withColumn("store_files", F.lit(files.count()).cast("bigint"))
+
+
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load all downloads leniently and return the lines set aside, with how many of their file were kept."""
     files = tables.downloaded_files(spark, data_dir)
@@ -111,7 +147,7 @@ def daily_report_from_store(spark: SparkSession, data_dir: str, folder: str | No
     runs = (TIERS, recordings.nth_answers(responses, 1)), ([DYNAMIC], recordings.latest_answers(responses))
     for tiers, recorded in runs:
         store, report = SourceStore(spark, f"{folder}/store"), ReportFolder(spark, folder)
-        publishing.report_from_store(register, requests, manifest, store, report, tiers, recorded)
+        publishing.report_from_store(register, requests, manifest, store, report, tiers, recorded, catch_up=False)
     published = publishing.describe_series(report.indexed_series())
     return published.select("station_id", "n_points", "first_ts", "last_ts", "sum_total")
 
@@ -136,26 +172,12 @@ def republish_station_series(
     """Publish all counters' closed years, then the requested counters in full, and tell what each series is now."""
     report = _report_in(spark, folder)
     publishing.publish(tables.readings(spark, data_dir).where(F.col("file_name") != current_file), report, run_no=1)
-    publishing.publish(select_counts(spark, data_dir), report, run_no=2)
+    publishing.publish(select_counts(spark, data_dir), report, run_no=2, force=True)
     stored = publishing.describe_series(report.series()).join(report.index(), "station_id", "left")
     in_index = F.col("position").isNotNull().alias("in_index")
     return stored.select("station_id", "written_in_run", in_index, "n_points", "last_ts", "sum_total")
 
 
-def resume_interrupted_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Stop a report after half of its series, finish it in a second run, and tell which run wrote what."""
-    folder = folder or run_folder(spark, "report")
-    readings = select_counts(spark, data_dir)
-    counters = distinct_stations(readings)
-    first_half = counters.where(F.col("position") * 2 <= counters.count() + 1).select("station_id")
-    ReportFolder(spark, folder).write_series(selection.select_counts(readings, first_half), run_no=1)
-
-    report = ReportFolder(spark, folder)
-    publishing.resume(readings, report, run_no=2)
-    published = report.index().join(publishing.describe_series(report.series()), "station_id")
-    return published.select("station_id", "position", "n_points", "sum_total", "written_in_run")
-
-
 def publish_report_per_prefix(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish every user's report over one shared set of series; one row per index entry."""
     report = _report_in(spark, folder)
@@ -230,5 +252,9 @@ def refresh_daily_stats(
     return figures.read()
 
 
+def _totals(readings: DataFrame, key: str) -> DataFrame:
+    return readings.groupBy(key).agg(F.count("*").alias("n_rows"), F.sum(bike_total()).alias("sum_total"))
+
+
 def _report_in(spark: SparkSession, folder: str | None) -> ReportFolder:
     return ReportFolder(spark, folder or run_folder(spark, "report"))

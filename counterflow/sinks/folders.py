@@ -2,47 +2,66 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterflow.operators.joins import lookup_join
-from counterflow.sinks.tables import StoredTable, committing_in_tasks, read_partitioned, undivided
+from counterflow.sinks.tables import StoredTable, committing_in_tasks, named_paths, read_partitioned, undivided
 
 _MOST_CATALOG_COMMITS = 16
 
 
 class FolderTable:
-    """Rows kept in one folder per value of the column `key`, each folder replaced as a whole.
+    """Rows kept in one folder per value of a key column, each folder replaced as a whole.
 
-        <path>/run=<id>/<key>=<value>/part-*
+        <path>/run=<id>_<number of keys>/<key>=<value>/part-*
         <path>/catalog/
 
     Tasks write and commit their folders under a new run. One commit of the catalog, which names the current run
     of every key, then makes them count. So no folder is ever moved or deleted, and a failed run changes nothing.
+    `entry_schema` starts with the key, and may go on with further facts that the catalog keeps about it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, key_type: str, **options):
-        self.spark, self.path, self.key, self.options = spark, path, key, options
-        location = f"run string, {key} {key_type}"
-        self.schema = f"{schema}, {location}"
-        self.catalog = StoredTable(spark, f"{path}/catalog", location, undivided(), [key])
-
-    def replace(self, rows: DataFrame, keys: DataFrame) -> None:
-        """Make `rows` the whole content of the distinct `keys`, and leave the files of all other keys alone."""
-        run = uuid.uuid4().hex
-        committing_in_tasks(rows, self.key).format("parquet").save(f"{self.path}/run={run}", **self.options)
-        self.catalog.append(keys.withColumn("run", F.lit(run)))
+    def __init__(self, spark: SparkSession, path: str, schema: str, entry_schema: str, **options):
+        key_field = entry_schema.split(",")[0]
+        self.spark, self.path, self.key, self.options = spark, path, key_field.split()[0], options
+        self.schema = f"{schema}, run string, {key_field}"
+        self.catalog = StoredTable(spark, f"{path}/catalog", f"run string, {entry_schema}", undivided(), [self.key])
+
+    @staticmethod
+    def new_run(n_keys: int) -> str:
+        return f"{uuid.uuid4().hex}_{n_keys}"
+
+    def run_path(self, run: str) -> str:
+        return f"{self.path}/run={run}"
+
+    def folder(self) -> Column:
+        """The folder of a row's `run` and key, relative to the table's. Keys are numbers or `path_safe`."""
+        escaped = F.replace(F.col(self.key).cast("string"), F.lit("%"), F.lit("%25"))
+        return F.concat(F.lit("run="), "run", F.lit(f"/{self.key}="), escaped)
+
+    def write(self, rows: DataFrame, run: str, **options) -> None:
+        """Put `rows` into the folders of a new run, where no reader looks yet."""
+        committing_in_tasks(rows, self.key).format("parquet").save(self.run_path(run), **self.options, **options)
+
+    def commit(self, entries: DataFrame) -> None:
+        """Replace the catalog's entries for these keys in one step. A key without a `run` has no rows."""
+        self.catalog.append(entries)
         self.catalog.compact(_MOST_CATALOG_COMMITS)
 
-    def paths(self) -> DataFrame:
-        """Each key with the `path` of its folder, relative to the table's."""
-        path = F.format_string(f"run=%s/{self.key}=%s", "run", self.key)
-        return self.catalog.read().select(self.key, path.alias("path"))
-
-    def read(self, paths: DataFrame | None = None) -> DataFrame:
-        """The rows under some `paths`, by default the current ones. A filter on the key reads its folders alone."""
-        run = F.regexp_extract("path", r"run=(\w+)/", 1).alias("run")
-        wanted = (self.paths() if paths is None else paths).select(run, self.key).dropna()
-        runs = [f"{self.path}/run={run}" for (run,) in wanted.select("run").distinct().collect()]
-        rows = read_partitioned(self.spark, runs, self.schema, basePath=self.path, **self.options)
+    def read(self, entries: DataFrame | None = None) -> DataFrame:
+        """The rows of distinct catalog `entries`, by default of all current ones.
+
+        Only their own folders are listed, unless they are most of a run, which tasks then list as a whole.
+        """
+        wanted = (self.catalog.read() if entries is None else entries).select("run", self.key).dropna()
+        n_wanted = dict(wanted.groupBy("run").count().collect())
+        sparse = [run for run, n in n_wanted.items() if 2 * n <= int(run.rpartition("_")[2])]
+        folders = sparse and named_paths(self.path, wanted.where(F.col("run").isin(sparse)).select(self.folder()))
+        whole = n_wanted.keys() - set(sparse if folders else ())
+        rows = self.scan([*map(self.run_path, sorted(whole)), *(folders or ())])
         return lookup_join(rows, wanted, ["run", self.key], "left_semi").select(*rows.columns).drop("run")
+
+    def scan(self, folders: list[str]) -> DataFrame:
+        """All rows under these folders with their `run`, whatever the catalog says."""
+        return read_partitioned(self.spark, folders, self.schema, basePath=self.path, **self.options)

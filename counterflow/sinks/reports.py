@@ -1,26 +1,29 @@
 """The published form of a report: one time-ordered series per counter and an index of them.
 
     <output>/<prefix>/series/run=<id>/station_id=<id>/part-*.parquet   (or .csv)
-    <output>/<prefix>/index/part-*.json                                (each entry has the `path` of its series)
+    <output>/<prefix>/index/edition=<id>/part-*.json                   (each entry has the `path` of its series)
+    <output>/<prefix>/index/current/<number>.json                      (the highest names the published edition)
     <output>/<prefix>/notices/part-*.json                              (what was skipped)
-    <output>/indexes/report=<prefix>/part-*.txt                        (JSON lines, for reports that share series)
+    <output>/indexes/run=<id>/report=<prefix>/part-*.txt               (JSON lines, for reports that share series)
 
-Part files are numbered in sort order, so reading them by name gives the rows in order.
+Nothing is overwritten. A new edition appears with one small file, once all that it refers to is complete, so
+readers who follow the index find a whole report at any moment. Part files are numbered in sort order.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterflow.functions.counts import bike_total
 from counterflow.functions.labels import DEFAULT_PREFIX, PAGE_TITLE, station_labels
 from counterflow.functions.text import path_safe
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.sizing import task_count
 from counterflow.sinks.folders import FolderTable
-from counterflow.sinks.tables import read_partitioned, replacing_partitions
+from counterflow.sinks.series import SeriesTable
+from counterflow.sinks.tables import read_partitioned
+from counterflow.storage import Pointer
 
-SERIES_FORMATS = {"parquet": {"format": "parquet"}, "csv": {"format": "csv", "header": True}}
-SERIES_SCHEMA = "ts timestamp_ntz, total double, written_in_run int"
 INDEX_SCHEMA = (
     "position bigint, station_id bigint, page_title string, label string, chart_title string, "
     "description string, file_name string, object_key string, path string"
@@ -40,71 +43,72 @@ class ReportFolder:
     ):
         self.spark, self.prefix, self.page_title = spark, prefix, page_title
         self.folder = f"{output_dir}/{prefix}"
-        self.index_path = f"{self.folder}/index"
-        self.shared_indexes_path = f"{output_dir}/indexes"
-        self.series_table = FolderTable(
-            spark, f"{self.folder}/series", SERIES_SCHEMA, "station_id", "bigint", **SERIES_FORMATS[series_format]
-        )
-
-    def write_series(self, readings: DataFrame, run_no: int = 1, counters: DataFrame | None = None) -> None:
-        """Replace the series of the counters in `readings` and leave every other counter's files alone.
+        self.series_table = SeriesTable(spark, f"{self.folder}/series", series_format)
+        self._edition = Pointer(spark, f"{self.folder}/index/current")
+        self._shared = FolderTable(spark, f"{output_dir}/indexes", "line string", "report string", format="text")
 
-        Tasks get ranges of counter and time rather than whole counters. An ordinary counter ends up in
-        one file and a very dense one in as many consecutive files as it needs. A caller that has the
-        distinct `counters` at hand saves a pass over the readings.
-        """
-        order = ["station_id", F.asc_nulls_last("ts"), "total"]
-        points = (
-            readings.select("station_id", "ts", bike_total().alias("total"), "row_no")
-            .repartitionByRange(task_count(readings), *order, "row_no")
-            .select("station_id", "ts", "total", F.lit(run_no).alias("written_in_run"))
-            .sortWithinPartitions(*order)
-        )
-        self.series_table.replace(points, readings.select("station_id").distinct() if counters is None else counters)
+    def write_series(self, readings: DataFrame, run_no: int = 1, force: bool = False) -> DataFrame:
+        """Store the series of the counters in `readings`, as `SeriesTable.update` does. The index is not affected."""
+        return self.series_table.update(readings, run_no, force)
 
     def write_index(self, counters: DataFrame) -> None:
-        """Replace the index by one entry per `position` and `station_id`, also if there are none.
+        """Replace the index in one step by one entry per `position` and `station_id`, also if there are none.
 
-        An entry's `path` leads from the report's folder to its series. It is null if none has been published.
+        An entry's `path` leads from the report's folder to its series. It is null if none has been stored.
         """
-        entries = self._with_paths(counters).select(*self._entry_columns(F.lit(self.prefix)))
-        entries.orderBy("position").write.mode("overwrite").json(self.index_path)
+        edition = f"index/edition={uuid.uuid4().hex}"
+        self._edition.read()
+        entries = self._with_paths(counters).orderBy("position").select(*self.entry_columns(F.lit(self.prefix)))
+        entries.write.json(f"{self.folder}/{edition}")
+        self._edition.replace(edition)
+
+    def restore_index(self, number: int) -> None:
+        """Publish the edition that had this `number`, from 1, once more. Its series are still where it says."""
+        edition = self._edition.earlier(number)
+        self._edition.read()
+        self._edition.replace(edition)
 
     def write_shared_indexes(self, counters: DataFrame, prefixes: DataFrame) -> None:
-        """Replace the index of each `report_prefix` in `prefixes` by its entries in `counters`."""
-        entry = F.to_json(F.struct("report_prefix", *self._entry_columns(F.col("report_prefix"))))
+        """Replace the indexes of the distinct `prefixes`, all in one step, by their entries in `counters`."""
+        entry = F.to_json(F.struct("report_prefix", *self.entry_columns(F.col("report_prefix"))))
         entries = self._with_paths(counters).select("report_prefix", "position", entry.alias("line"))
-        # A folder is only replaced if something is written to it. JSON readers skip the blank line.
+        # An empty index is a file with a blank line, which JSON readers skip.
         blanks = prefixes.join(counters.where(F.col("position") == 1), "report_prefix", "left_anti")
+        report, run = path_safe("report_prefix").alias("report"), self._shared.new_run(prefixes.count())
         lines = (
             entries.unionByName(blanks.select("report_prefix", F.lit(0).alias("position"), F.lit("").alias("line")))
-            .select(path_safe("report_prefix").alias("report"), "position", "line")
+            .select(report, "position", "line")
             .repartitionByRange(task_count(counters), "report", "position")
             .sortWithinPartitions("report", "position")
         )
-        replacing_partitions(lines.drop("position"), "report").text(self.shared_indexes_path)
+        self._shared.write(lines.drop("position"), run)
+        self._shared.commit(prefixes.select(report, F.lit(run).alias("run")))
 
-    def series(self) -> DataFrame:
-        """All published points. A filter on `station_id` reads that counter's folder alone."""
-        return self.series_table.read()
+    def series(self, ids: DataFrame | None = None) -> DataFrame:
+        """The newest stored points of the counters in `ids`, or of all, whether or not they are in the index."""
+        return self.series_table.read(ids)
 
-    def indexed_series(self) -> DataFrame:
-        """The points that the entries of the index lead to."""
-        return self.series_table.read(self.index())
+    def indexed_series(self, entries: DataFrame | None = None) -> DataFrame:
+        """The points that some `entries` of an index lead to, by default all of the published one."""
+        run = F.regexp_extract("path", r"run=(\w+)/", 1)
+        return self.series_table.folders.read((self.index() if entries is None else entries).withColumn("run", run))
 
     def index(self) -> DataFrame:
-        """The published index."""
-        return self.spark.read.schema(INDEX_SCHEMA).json(self.index_path)
+        """The published index as of now, which is empty before the first. Later editions do not change the result."""
+        edition = self._edition.read()
+        return read_partitioned(self.spark, edition and f"{self.folder}/{edition}", INDEX_SCHEMA, format="json")
 
     def shared_indexes(self) -> DataFrame:
         """The entries of all reports that share the series, with their `report_prefix`."""
-        schema = f"report_prefix string, {INDEX_SCHEMA}, report string"
-        return read_partitioned(self.spark, self.shared_indexes_path, schema, format="json").drop("report")
+        entry = F.from_json("line", f"report_prefix string, {INDEX_SCHEMA}").alias("entry")
+        return self._shared.read().where(F.col("line") != "").select(entry).select("entry.*")
 
-    def _with_paths(self, counters: DataFrame) -> DataFrame:
-        paths = self.series_table.paths().withColumn("path", F.concat(F.lit("series/"), "path"))
-        return lookup_join(counters, paths, ["station_id"], "left")
-
-    def _entry_columns(self, prefix: Column) -> list[Column | str]:
+    def entry_columns(self, prefix: Column) -> list[Column | str]:
+        """The fields of an index entry, from its `position`, `station_id` and `path`."""
         labels = (label.alias(name) for name, label in station_labels("station_id", prefix).items())
         return ["position", "station_id", F.lit(self.page_title).alias("page_title"), *labels, "path"]
+
+    def _with_paths(self, counters: DataFrame) -> DataFrame:
+        folders = self.series_table.folders
+        paths = folders.catalog.read().select("station_id", F.concat(F.lit("series/"), folders.folder()).alias("path"))
+        return lookup_join(counters, paths, ["station_id"], "left")

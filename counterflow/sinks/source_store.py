@@ -1,46 +1,108 @@
-"""Typed readings kept by the source they came from, each source in one version."""
+"""Typed readings kept by the source they came from, each source in one version, with a ledger of all sources."""
+
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterflow.functions.counts import READING_COLUMNS, READING_SCHEMA
-from counterflow.functions.numbers import whole_quotient
 from counterflow.functions.text import path_safe
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.sizing import task_count
+from counterflow.sinks.clustering import ROWS_PER_FILE, FileRanges, clustered
 from counterflow.sinks.folders import FolderTable
 from counterflow.workspace import staged
 
-_LINES_PER_FILE = 500_000
+# What a fetch led to: a new version, the stored one again, or a failure with or without a version to fall back on.
+LOADED = "loaded"
+UNCHANGED = "unchanged"
+STALE = "stale"
+MISSING = "missing"
+
+_VERSION = ("tier", "url", "time_format", "response_id", "digest")
+_LEDGER_SCHEMA = (
+    "folder string, source_name string, tier string, url string, time_format string, response_id bigint, "
+    "digest string, n_rows bigint, loaded_at timestamp, outcome string, fault string, n_failures int, "
+    "fetched_at timestamp"
+)
+_ROW_SCHEMA = f"source_name string, response_id bigint, line_no bigint, {READING_SCHEMA}"
 
 
 class SourceStore:
-    """A table with one folder per value of the column `source`.
+    """A table with one folder per `source_name`, whose files are ordered by counter and time.
 
-    Besides its readings, each folder holds one row without a counter for each stored file, which names its
-    version. Version and readings are thus replaced together, and a file without records still replaces its
-    predecessor.
+    The catalog of the folders is also the ledger. So readings and what is said about them change in one step, and
+    after a crash the ledger never promises a version that is not there.
     """
 
-    def __init__(self, spark: SparkSession, path: str, source: str = "source_name"):
-        self.path, self.source = path, source
-        schema = f"{source} string, response_id bigint, line_no bigint, {READING_SCHEMA}"
-        self.folders = FolderTable(spark, path, schema, "folder", "string")
-
-    def replace(self, versions: DataFrame, readings: DataFrame) -> None:
-        """Replace each source in `versions` by the `readings` of its `response_id`s; leave the others."""
-        versions = staged(versions.select(self.source, "response_id", path_safe(self.source).alias("folder")))
-        readings = readings.select("response_id", "line_no", *READING_COLUMNS)
-        rows = lookup_join(readings, versions, ["response_id"]).unionByName(versions, allowMissingColumns=True)
-        chunk = whole_quotient(F.zeroifnull("line_no"), _LINES_PER_FILE)
-        spread = rows.repartition(task_count(readings), "folder", "response_id", chunk)
-        self.folders.replace(spread, versions.select("folder").distinct())
-
-    def is_empty(self) -> bool:
-        return self.folders.paths().isEmpty()
-
-    def read(self) -> tuple[DataFrame, DataFrame]:
-        """The `response_id`s stored for each source, and all stored readings."""
-        rows = self.folders.read().drop("folder")
-        is_version = F.col("station_id").isNull()
-        return rows.where(is_version).select(self.source, "response_id"), rows.where(~is_version)
+    def __init__(self, spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE):
+        self.path, self.rows_per_file = path, rows_per_file
+        self._folders = FolderTable(spark, path, _ROW_SCHEMA, _LEDGER_SCHEMA)
+        self._ranges = FileRanges(spark, path, _ROW_SCHEMA)
+
+    def ledger(self) -> DataFrame:
+        """One row per source that has ever been fetched.
+
+        Its last accepted answer has `tier`, `url`, `time_format`, `response_id` and `digest`, all null if there was
+        none, and is stored as `n_rows` readings since `loaded_at`. Its last fetch, `fetched_at`, had an `outcome`
+        and perhaps a `fault`, as did the last `n_failures` in a row.
+        """
+        return self._folders.catalog.read().drop("run", "folder")
+
+    def readings(self, ids: DataFrame | None = None) -> DataFrame:
+        """The readings of the counters in `ids`, or of all. Files that cannot hold one of them are not opened."""
+        if ids is None:
+            return self._folders.read().drop("folder")
+        return self._ranges.load(self.files(), ids, self.readings)
+
+    def files(self) -> DataFrame:
+        """Every current data `file` with its `n_rows`, `lowest_id` and `highest_id`."""
+        entries = self._folders.catalog.read().dropna(subset="run")
+        files = self._ranges.of(run for (run,) in entries.select("run").distinct().collect())
+        placed = files.withColumn("place", F.substring_index("file", "/", 2))
+        current = entries.select(self._folders.folder().alias("place"))
+        return lookup_join(placed, current, ["place"], "left_semi").drop("place")
+
+    def record(self, fetches: DataFrame, readings: DataFrame) -> DataFrame:
+        """Enter one fetch per `source_name` in the ledger, and return the new entries.
+
+        A fetch says where it went and what came back, in the ledger's columns. Without a `fault` it is accepted,
+        and if it also `is_new`, the source's rows in `readings` replace the stored ones, even if there are none.
+        """
+        is_loaded = F.col("fault").isNull() & F.col("is_new")
+        fetches = staged(fetches.withColumns({"folder": path_safe("source_name"), "is_loaded": is_loaded}))
+        loaded = fetches.where("is_loaded").select("source_name", "folder")
+        n_loaded = loaded.count()
+        run, files = self._folders.new_run(n_loaded), self._ranges.of([])
+        if n_loaded:
+            rows = readings.select("source_name", "response_id", "line_no", *READING_COLUMNS)
+            rows = clustered(lookup_join(rows, loaded, ["source_name"]), task_count(readings), "folder")
+            self._folders.write(rows, run, maxRecordsPerFile=self.rows_per_file)
+            files = self._ranges.record(run)
+        entries = staged(self._entries(fetches.withColumn("run", F.lit(run)), files))
+        self._folders.commit(entries)
+        return entries.drop("run", "folder")
+
+    def _entries(self, fetches: DataFrame, files: DataFrame) -> DataFrame:
+        sizes = files.groupBy(F.substring_index("file", "/", 2).alias("place")).agg(F.sum("n_rows").alias("n_rows"))
+        before = self._folders.catalog.read().select("folder", F.struct("*").alias("held"))
+        now, held = F.lit(datetime.now(timezone.utc)), F.col("held")
+        is_accepted, is_loaded = F.col("fault").isNull(), F.col("is_loaded")
+        stored = {"run": F.when(F.col("n_rows") > 0, F.col("run")), "n_rows": F.col("n_rows"), "loaded_at": now}
+        outcome = F.when(is_loaded, LOADED).when(is_accepted, UNCHANGED).when(held.loaded_at.isNotNull(), STALE)
+        return (
+            fetches.withColumn("place", self._folders.folder())
+            .join(sizes, "place", "left")
+            .join(before, "folder", "left")
+            .select(
+                "folder",
+                "source_name",
+                *(F.when(is_accepted, F.col(name)).otherwise(held[name]).alias(name) for name in _VERSION),
+                *(F.when(is_loaded, new).otherwise(held[name]).alias(name) for name, new in stored.items()),
+                outcome.otherwise(MISSING).alias("outcome"),
+                "fault",
+                F.when(is_accepted, 0).otherwise(F.zeroifnull(held.n_failures) + 1).alias("n_failures"),
+                now.alias("fetched_at"),
+            )
+            .fillna({"n_rows": 0})
+        )

@@ -1,6 +1,5 @@
 """Parquet tables that jobs keep up to date. A table has one writer at a time."""
 
-import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,9 +11,12 @@ from pyspark.sql.types import StructType
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.ordering import latest_per_key
 from counterflow.session import temporary_settings
-from counterflow.storage import StoragePath
+from counterflow.storage import Pointer
 from counterflow.workspace import staged
 
+# Spark looks at every path that it is given from the submitting process, but lists a folder's content in tasks.
+MOST_NAMED_PATHS = 50_000
+
 
 def rewritten(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Store `rows` as the table `name` in a job's folder, in place of its last output, and read it back."""
@@ -23,7 +25,7 @@ def rewritten(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def read_partitioned(spark: SparkSession, path: str | list[str], schema: str, **options) -> DataFrame:
+def read_partitioned(spark: SparkSession, path: str | list[str] | None, schema: str, **options) -> DataFrame:
     """Open a table with many partition folders, listing them in one task per core rather than per folder."""
     if not path:
         return spark.range(0).select(F.lit(None).cast(StructType.fromDDL(schema)).alias("row")).select("row.*").limit(0)
@@ -32,14 +34,15 @@ def read_partitioned(spark: SparkSession, path: str | list[str], schema: str, **
         return spark.read.schema(schema).format("parquet").load(path, **options)
 
 
-def replacing_partitions(rows: DataFrame, partition: str) -> DataFrameWriter:
-    """A writer that replaces the partitions that occur in `rows` and leaves all others untouched."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition)
+def named_paths(folder: str, relative: DataFrame) -> list[str] | None:
+    """A column of paths within `folder` as a list for a reader, or nothing if scanning their folders is cheaper."""
+    paths = [f"{folder}/{path}" for (path,) in relative.limit(MOST_NAMED_PATHS + 1).collect()]
+    return paths if len(paths) <= MOST_NAMED_PATHS else None
 
 
-def committing_in_tasks(rows: DataFrame, partition: str) -> DataFrameWriter:
+def committing_in_tasks(rows: DataFrame, *partitions: str) -> DataFrameWriter:
     """A writer whose tasks move their own files into place, for a new folder that nobody reads until it is done."""
-    return rows.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").partitionBy(partition)
+    return rows.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").partitionBy(*partitions)
 
 
 @dataclass(frozen=True)
@@ -85,7 +88,7 @@ class StoredTable:
     ):
         self.spark, self.path, self.schema, self.partitioning, self.key = spark, path, schema, partitioning, list(key)
         self.columns = StructType.fromDDL(schema).names
-        self._n_commits = 0
+        self._commits = Pointer(spark, f"{path}/commits")
 
     def read(self) -> DataFrame:
         """All rows as of now. Later commits do not change the result."""
@@ -140,7 +143,7 @@ class StoredTable:
 
     def _commit(self, rows: DataFrame, replacing: bool) -> None:
         layout, name, written = self._layout(), self.partitioning.name, Observation()
-        commit = f"{self._n_commits + 1}-{uuid.uuid4().hex}"
+        commit = f"{self._commits.number + 1}-{uuid.uuid4().hex}"
         place = {"detail": self.partitioning.detail, name: self.partitioning.value}
         placed = rows.select(*self.columns).withColumns(place)
         # One file per small partition, while a large one is split over as many tasks as it needs.
@@ -150,15 +153,7 @@ class StoredTable:
         if values := written.get["values"]:
             for value in map(str, values):
                 layout[value] = [commit] if replacing else [*layout.get(value, []), commit]
-            self._marker(self._n_commits + 1).create_text(json.dumps(layout))
+            self._commits.replace(layout)
 
     def _layout(self) -> dict[str, list[str]]:
-        """Read the last marker. Their numbers have no gaps, so it is found by galloping rather than by listing."""
-        step = 1
-        while step:
-            found = self._marker(self._n_commits + step).exists()
-            self._n_commits, step = (self._n_commits + step, 2 * step) if found else (self._n_commits, step // 2)
-        return json.loads(self._marker(self._n_commits).read_text()) if self._n_commits else {}
-
-    def _marker(self, number: int) -> StoragePath:
-        return StoragePath(self.spark, f"{self.path}/commits/{number}.json")
+        return self._commits.read(default={})

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from counterflow.functions.clock import parse_timestamp
 from counterflow.functions.counts import COUNTS, READING_COLUMNS, READING_SCHEMA, bike_total
+from counterflow.functions.notations import notation_bits, possible_times
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.ordering import latest_per_key, with_preceding
 from counterflow.sinks.notices import warn_about
@@ -19,6 +20,9 @@ from counterflow.workspace import staged
 
 VALID = "valid"
 
+# An optional setting of a file: its times are to be tried in every known notation.
+INFERRING = "inferring"
+
 # Optional columns. One that is absent or unreadable is null and never makes a record bad.
 COORDINATE_NAMES = {"OST": "ost", "NORD": "nord"}
 RECORD_SCHEMA = f"{READING_SCHEMA}, ost int, nord int"
@@ -34,12 +38,23 @@ def bind_count_columns(files: CsvFiles) -> tuple[DataFrame, DataFrame]:
 
 
 def typed_records(files: CsvFiles) -> tuple[DataFrame, DataFrame]:
-    """The layout of each file and its records, typed. A bad record also has a `reason` and its `raw_line`."""
+    """The layout of each file and its records, typed. A bad record also has a `reason` and its `raw_line`.
+
+    In a file that is `inferring`, a record has no `ts` yet, but its possible `times` and their `notations`.
+    """
     layouts, texts = bind_count_columns(files)
     typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in StructType.fromDDL(RECORD_SCHEMA)}
     texts = texts.withColumn("time", parse_timestamp(F.col("ts"), F.col(TIME_FORMAT) if has_formats(texts) else None))
-    columns = (typed | {"ts": F.col("time").alias("ts")}).values()
-    records = texts.select(files.key, "line_no", "line", _first_fault().alias("reason"), *columns)
+    time = {"ts": F.col("time")}
+    is_real_time = F.col("time").isNotNull()
+    if INFERRING in texts.columns:
+        is_open = F.col(INFERRING) & F.col("ts").isNotNull()
+        texts = texts.withColumn("times", F.explode(F.array(F.when(is_open, possible_times(F.col("ts"))))))
+        notations = F.when(is_open, notation_bits(F.col("times")))
+        time = {"ts": F.when(~is_open, F.col("time")), "times": F.col("times"), "notations": notations}
+        is_real_time = F.coalesce(notations > 0, is_real_time)
+    columns = (value.alias(name) for name, value in (typed | time).items())
+    records = texts.select(files.key, "line_no", "line", _first_fault(is_real_time).alias("reason"), *columns)
     return layouts, records.withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("line"))).drop("line")
 
 
@@ -52,15 +67,18 @@ def check_files(files: CsvFiles, ids: DataFrame | None = None) -> tuple[DataFram
     """Parse every record once, now. Returns a verdict per file and the good records of all files.
 
     Given a table of distinct `ids`, records of other counters are dropped as soon as they are checked. A
-    bad one still counts against its file.
+    bad one still counts against its file, and every one has its say on the notation of the times.
     """
     layouts, records = typed_records(files)
+    is_good = is_wanted = F.col("reason").isNull()
     if ids is not None:
         marked = lookup_join(records, ids.select("station_id", F.lit(True).alias("wanted")), ["station_id"], "left")
-        records = marked.where(F.col("wanted") | F.col("reason").isNotNull()).select(*records.columns)
+        is_evidence = (~is_good | F.col("notations").isNotNull()) if "notations" in records.columns else ~is_good
+        records = marked.where(F.col("wanted") | is_evidence).select(*records.columns, "wanted")
+        is_wanted = is_good & F.col("wanted")
     records = staged(records.drop("raw_line"))
     verdicts = _verdicts(files.key, layouts, records).drop("n_records")
-    return verdicts, records.where(F.col("reason").isNull()).drop("reason")
+    return verdicts, records.where(is_wanted).drop("reason", "wanted")
 
 
 def read_count_files(files: CsvFiles, folder: str | None = None) -> DataFrame:
@@ -106,10 +124,12 @@ def revision_diff(files: CsvFiles, origins: DataFrame) -> DataFrame:
 
 
 def _verdicts(key: str, layouts: DataFrame, records: DataFrame) -> DataFrame:
+    inferred = [name for name in records.columns if name == "notations"]
     tallies = records.groupBy(key).agg(
         F.count("*").alias("n_records"),
         F.count("reason").alias("n_bad"),
         F.min(F.when(F.col("reason").isNotNull(), F.col("line_no"))).alias("first_bad_line"),
+        *(F.bit_and(name).alias(name) for name in inferred),
     )
     is_readable = F.col("has_header") & F.col("missing_columns").isNull()
     verdict = (
@@ -124,14 +144,15 @@ def _verdicts(key: str, layouts: DataFrame, records: DataFrame) -> DataFrame:
         "missing_columns",
         *(F.when(is_readable, F.zeroifnull(name)).alias(name) for name in ("n_records", "n_bad")),
         F.when(is_readable, F.col("first_bad_line")).alias("first_bad_line"),
+        *inferred,
     )
 
 
-def _first_fault() -> Column:
+def _first_fault(is_real_time: Column) -> Column:
     """Why a record's text is bad. A missing time or count is no fault; a missing id is."""
     return (
         F.when(F.col("missing_columns").isNotNull(), "missing_column")
         .when(F.col("station_id").isNull() | ~F.col("station_id").rlike(_STATION_ID), "bad_id")
-        .when(F.col("ts").isNotNull() & F.col("time").isNull(), "bad_time")
+        .when(F.col("ts").isNotNull() & ~is_real_time, "bad_time")
         .when(reduce(or_, (~F.col(name).rlike(_COUNT) for name in COUNTS)), "bad_count")
     )

@@ -1,11 +1,13 @@
-"""Fetching sources in parallel on the executors, from the network, from storage or from recorded responses."""
+"""Landing sources in parallel on the executors, from the network, from storage or from recorded responses."""
 
+import re
+import time
 from collections.abc import Iterator
+from contextlib import suppress
 from http.client import HTTPException
 from urllib.error import HTTPError
-from urllib.request import urlopen
+from urllib.request import Request, urlopen
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,19 +15,21 @@ from counterflow.functions.text import file_name
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.sizing import task_count
 from counterflow.sinks.files import BrokenContent, open_storage, per_file, size_and_digest, write_atomically
-from counterflow.sources import csv_files
-from counterflow.sources.csv_files import CsvFiles
 from counterflow.sources.recordings import succeeded
 from counterflow.storage import StoragePath
-from counterflow.workspace import checkpointed, scratch_path
+from counterflow.workspace import checkpointed
 
 CHUNK_BYTES = 2**20
 TIMEOUT_SECONDS = 120
 
+# A download starts at most this often, and is continued until this many requests in a row have brought nothing.
+ATTEMPTS = 3
+PAUSE_SECONDS = 2
+
 # Any other url is a path in storage that Spark can read.
 WEB_SCHEMES = ("http:", "https:", "ftp:")
-_FOUND = 200
-_ANSWERS = pa.schema({"url": "string", "response_id": "int64", "http_status": "int32", "file_path": "string"})
+FOUND = 200
+_PARTIAL_CONTENT = 206
 
 
 def download(sources: DataFrame, folder: str, recorded: DataFrame | None = None) -> DataFrame:
@@ -60,35 +64,24 @@ def describe_landed(sources: DataFrame, folder: str) -> DataFrame:
     return checkpointed(spread.withColumn("file", describe(landed_name())).select(*sources.columns, "file.*"))
 
 
-def fetch_files(sources: DataFrame, recorded: DataFrame | None = None) -> tuple[DataFrame, CsvFiles]:
-    """Get each distinct `url` once, for reading rather than for keeping.
+def land_url(url: str, folder: str, name: str) -> tuple[int | None, int | None]:
+    """Download into `folder`. Returns the status (none without a complete answer) and the bytes landed.
 
-    Returns `url`, `response_id` and `http_status` of the answers, and the successful ones as CSV files
-    keyed by `response_id`. A path in storage is read where it lies, and answers once for each of its files.
+    A download that is cut off continues at the byte where it stopped. It starts over if the server cannot vouch
+    that the rest belongs to the same version of the file, so two versions are never joined.
     """
-    urls = sources.select("url")
-    if recorded is None:
-        return _fetch_live(urls)
-    answers = lookup_join(recorded, urls, ["url"], "left_semi")
-    files = csv_files.from_bodies(answers.where(succeeded()), "response_id")
-    return answers.select("url", "response_id", "http_status"), files
-
-
-def land_url(url: str, folder: str, name: str) -> tuple[int | None, int | None]:
-    """Download into `folder`. Returns the status (none without a complete answer) and the bytes landed."""
     if not _is_on_the_web(url):
         return _land_stored(url, folder, name)
-    try:
-        answer = urlopen(url, timeout=TIMEOUT_SECONDS)
-    except HTTPError as refusal:
-        return refusal.code, None
-    except (OSError, HTTPException, ValueError):
-        return None, None
-    with answer:
+    for _ in range(ATTEMPTS):
         try:
-            return answer.status or _FOUND, write_atomically(_chunks(answer), folder, name)
-        except BrokenContent:
-            return None, None
+            answer = urlopen(url, timeout=TIMEOUT_SECONDS)
+        except HTTPError as refusal:
+            return refusal.code, None
+        except (OSError, HTTPException, ValueError):
+            break
+        with suppress(BrokenContent):
+            return answer.status or FOUND, write_atomically(_whole_content(url, answer), folder, name)
+    return None, None
 
 
 def landed_name() -> Column:
@@ -110,39 +103,39 @@ def _land_stored(url: str, folder: str, name: str) -> tuple[int | None, int | No
         return _FOUND, write_atomically(iter(lambda: content.read(CHUNK_BYTES), b""), folder, name)
 
 
-def _chunks(answer) -> Iterator[bytes]:
-    n_bytes = 0
-    try:
-        while chunk := answer.read(CHUNK_BYTES):
-            n_bytes += len(chunk)
-            yield chunk
-    except (OSError, HTTPException) as error:
-        raise BrokenContent from error
-    announced = answer.headers.get("Content-Length", "")
-    if announced.isdigit() and int(announced) != n_bytes:
-        raise BrokenContent
-
-
-def _fetch_live(urls: DataFrame) -> tuple[DataFrame, CsvFiles]:
-    """Spark's readers take their paths as a list, so the urls are collected, though never their content."""
-    spark = urls.sparkSession
-    places = {url: (url, None) for (url,) in urls.collect()}
-    if on_the_web := list(filter(_is_on_the_web, places)):
-        folder = scratch_path(spark)
-        named = spark.createDataFrame(pa.table({"url": on_the_web})).withColumn("source_name", F.sha2("url", 256))
-        for url, name, status in download(named, folder).select("url", landed_name(), "http_status").collect():
-            places[url] = (f"{folder}/{name}", status)
-
-    answers, globs = [], {}
-    for url, (path, status) in sorted(places.items()):
-        found = StoragePath(spark, path).visible_files()
-        globs |= found
-        for file_path in sorted(found) or [None]:
-            answer = {"url": url, "http_status": status or (_FOUND if found else None), "file_path": file_path}
-            answers.append(answer | {"response_id": len(answers) + 1})
-    answers = spark.createDataFrame(pa.Table.from_pylist(answers, _ANSWERS))
-    if globs:
-        files = csv_files.from_path(spark, list(globs.values())).keyed_by("response_id", answers)
-    else:
-        files = csv_files.from_bodies(answers.limit(0).withColumn("body", F.lit("")), "response_id")
-    return answers.drop("file_path"), files
+def _whole_content(url: str, answer) -> Iterator[bytes]:
+    """The bytes of the file whose first `answer` this is, over as many connections as it takes."""
+    version, announced = _version(answer), answer.headers.get("Content-Length", "")
+    size = int(announced) if announced.isdigit() else None
+    n_bytes = n_fruitless = 0
+    while True:
+        n_fruitless += 1
+        with suppress(OSError, HTTPException):
+            if answer is None:
+                answer, size = _rest(url, version, n_bytes)
+            with answer:
+                while chunk := answer.read(CHUNK_BYTES):
+                    n_bytes, n_fruitless = n_bytes + len(chunk), 0
+                    yield chunk
+            if size in (None, n_bytes):
+                return
+        if version is None or n_fruitless == ATTEMPTS:
+            raise BrokenContent
+        time.sleep(PAUSE_SECONDS * n_fruitless)
+        answer = None
+
+
+def _rest(url: str, version: str, start: int):
+    """An answer with the bytes from `start` on, and the size of the whole file."""
+    answer = urlopen(Request(url, headers={"Range": f"bytes={start}-", "If-Range": version}), timeout=TIMEOUT_SECONDS)
+    sent = re.fullmatch(rf"bytes {start}-\d+/(\d+)", answer.headers.get("Content-Range", ""))
+    if answer.status == _PARTIAL_CONTENT and sent and _version(answer) in (version, None):
+        return answer, int(sent[1])
+    answer.close()
+    raise BrokenContent
+
+
+def _version(answer) -> str | None:
+    """What names the exact bytes of an answer. A weak entity tag says that nothing does."""
+    tag = answer.headers.get("ETag", "")
+    return None if tag.startswith("W/") else tag or answer.headers.get("Last-Modified")

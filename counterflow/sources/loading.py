@@ -1,46 +1,87 @@
 """Loading the count files that a manifest names. Notices go to `folder`, where the calling job has its output."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from counterflow.functions.notations import is_sound_pattern, notation_place, notations_of
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.ordering import with_row_number
 from counterflow.sinks.notices import warn_about
-from counterflow.sources.count_files import VALID, check_files
-from counterflow.sources.downloads import fetch_files
-from counterflow.sources.manifest import TIME_FORMAT, active_sources, has_formats
+from counterflow.sources.count_files import INFERRING, VALID, check_files
+from counterflow.sources.csv_files import CsvFiles
+from counterflow.sources.fetching import Fetched, fetch
+from counterflow.sources.manifest import INFER, TIME_FORMAT, active_sources, declared_formats, with_time_format
 from counterflow.sources.recordings import succeeded
 from counterflow.workspace import staged
 
 _LINES_PER_FILE = 2**34
+_FAULT_DETAILS = ("http_status", "file_path", "missing_columns", "first_bad_line")
+
+
+@dataclass(frozen=True)
+class CheckedSources:
+    """The outcome of `read_sources`.
+
+    `sources` has one row for each, with its `verdict` and last `response_id`. Where the notation of its times was
+    inferred, that is its `date_format`, which is `ambiguous` if others fit as well. `files` has the valid sources
+    once for each of their files.
+    """
+
+    sources: DataFrame
+    files: DataFrame
+    records: DataFrame
+    key: str
+
+    def readings(self, files: DataFrame | None = None) -> DataFrame:
+        """The readings of all `files`, or of a choice of them, with their `line_no` and their file's columns."""
+        readings = lookup_join(self.records, self.files if files is None else files, [self.key])
+        if "times" in readings.columns:
+            readings = readings.withColumn("ts", F.coalesce("ts", F.get("times", "notation_no")))
+        return readings.drop("times", "notations", "notation_no", "parsing")
 
 
 def read_sources(
-    sources: DataFrame, ids: DataFrame | None = None, recorded: DataFrame | None = None, folder: str | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Fetch and check every source, and report each that fails or has a file that is no valid count file.
+    sources: DataFrame, fetched: Fetched, ids: DataFrame | None = None, folder: str | None = None
+) -> CheckedSources:
+    """Parse what was `fetched` for the sources, and report each that failed or has a file that is no valid count file.
 
-    Returns the remaining sources, once for each of their files, and readings to join to them on `response_id`.
-    A url that several sources share is fetched and parsed once, so they must agree on its time format.
+    A url that several sources share is parsed once for each `time_format` that they give it. A source with an unsound
+    pattern is rejected alone. One that asks for inference is read in the first notation that fits all times in all
+    its files, is reported if several do, and is rejected if none does.
     """
-    answers, files = fetch_files(sources, recorded)
-    answered = lookup_join(sources, answers, ["url"], "left")
-    if has_formats(sources):
-        formats = answered.groupBy("response_id").agg(F.max(TIME_FORMAT).alias(TIME_FORMAT))
-        files = replace(files, headers=files.headers.join(formats, "response_id", "left"))
-    verdicts, readings = check_files(files, ids)
+    formats = declared_formats(sources)
+    unsound = [text for text in formats if text != INFER and not is_sound_pattern(sources.sparkSession, text)]
+    is_unsound = F.col(TIME_FORMAT).isin(unsound).eqNullSafe(True)
+    answered, files = lookup_join(with_time_format(sources), fetched.answers, ["url"], "left"), fetched.files()
+    if formats:
+        parsing = F.struct("response_id", F.array_position(F.lit(formats), F.col(TIME_FORMAT)).alias("format_no"))
+        answered = staged(answered.withColumn("parsing", parsing))
+        files = _per_format(files, answered.where(~is_unsound), inferring=INFER in formats)
+    verdicts, records = check_files(files, ids)
     verdict = (
-        F.when(F.col("http_status").isNull(), "no_response")
+        F.when(is_unsound, "bad_time_format")
+        .when(F.col("http_status").isNull(), "no_response")
         .when(~succeeded(), "http_error")
         .otherwise(F.coalesce("verdict", F.lit("empty")))
     )
-    judged = staged(answered.join(verdicts, "response_id", "left").withColumn("verdict", verdict))
-    details = ("source_name", "url", "verdict", "http_status", "missing_columns", "first_bad_line")
-    failed = judged.where(F.col("verdict") != VALID).select(*details)
-    warn_about(failed, "Skipped source", folder)
-    return judged.join(failed.select("url"), "url", "left_anti").select(*sources.columns, "response_id"), readings
+    source = F.struct(*sources.columns)
+    judged = staged(answered.join(verdicts, files.key, "left").withColumns({"verdict": verdict, "source": source}))
+
+    summary = _per_source(judged)
+    notice = ("source.source_name", "source.url")
+    warn_about(summary.where(F.col("verdict") != VALID).select(*notice, "verdict", "fault.*"), "Skipped source", folder)
+    if INFER in formats:
+        warn_about(summary.where("ambiguous").select(*notice, "date_format", "fitting"), "Ambiguous times", folder)
+    notation_no = notation_place(F.col("date_format")).alias("notation_no")
+    usable = judged.join(summary.where(F.col("verdict") == VALID).select("source", notation_no), "source")
+    return CheckedSources(
+        summary.select("source.*", "response_id", "verdict", "date_format", "ambiguous"),
+        usable.select(*dict.fromkeys([*sources.columns, "response_id", files.key, "notation_no"])),
+        records,
+        files.key,
+    )
 
 
 def load_counts(
@@ -50,8 +91,7 @@ def load_counts(
 
     Repeats stay, and a url listed under two names is loaded under both.
     """
-    usable, readings = read_sources(sources, ids, recorded, folder)
-    return lookup_join(readings, usable, ["response_id"])
+    return read_sources(sources, fetch(sources, recorded), ids, folder).readings()
 
 
 def in_load_order(readings: DataFrame) -> DataFrame:
@@ -61,7 +101,34 @@ def in_load_order(readings: DataFrame) -> DataFrame:
 
 def load_numbered(manifest: DataFrame, recorded: DataFrame | None = None, folder: str | None = None) -> DataFrame:
     """Load both tiers with a whole `row_no` that rises, with gaps, source by source and line by line."""
-    usable, readings = read_sources(active_sources(manifest), recorded=recorded, folder=folder)
-    files = with_row_number(usable, "file_no", ["load_order", "response_id"])
-    row_no = (F.col("file_no") - 1) * _LINES_PER_FILE + F.col("line_no")
-    return lookup_join(readings, files, ["response_id"]).withColumn("row_no", row_no)
+    sources = active_sources(manifest)
+    checked = read_sources(sources, fetch(sources, recorded), folder=folder)
+    files = with_row_number(checked.files, "file_no", ["load_order", "response_id"])
+    return checked.readings(files).withColumn("row_no", (F.col("file_no") - 1) * _LINES_PER_FILE + F.col("line_no"))
+
+
+def _per_format(files: CsvFiles, answered: DataFrame, inferring: bool) -> CsvFiles:
+    """Each file once for every `parsing` that is wanted of it, with that one's settings."""
+    parsings = staged(answered.select("response_id", "parsing", TIME_FORMAT).distinct())
+    pattern = F.nullif(TIME_FORMAT, F.lit(INFER)).alias(TIME_FORMAT)
+    inference = [F.col(TIME_FORMAT).eqNullSafe(INFER).alias(INFERRING)] if inferring else []
+    files = files.keyed_by("parsing", parsings)
+    return replace(files, headers=files.headers.join(parsings.select("parsing", pattern, *inference), "parsing"))
+
+
+def _per_source(judged: DataFrame) -> DataFrame:
+    """Judge each `source` by its first faulty file, and by the notations that fit all of its files."""
+    details = F.struct(*(name for name in _FAULT_DETAILS if name in judged.columns))
+    faulty_file = F.when(F.col("verdict") != VALID, F.zeroifnull("response_id"))
+    notations = F.bit_and("notations") if "notations" in judged.columns else F.lit(None).cast("int")
+    summary = judged.groupBy("source").agg(
+        F.max("response_id").alias("response_id"),
+        F.min_by("verdict", faulty_file).alias("verdict"),
+        F.min_by(details, faulty_file).alias("fault"),
+        notations.alias("notations"),
+    )
+    verdict = F.coalesce("verdict", F.when(F.col("notations") == 0, "mixed_time_formats").otherwise(VALID))
+    fitting = notations_of(F.when(verdict == VALID, F.col("notations")))
+    return summary.withColumns(
+        {"verdict": verdict, "fitting": fitting, "date_format": F.get(fitting, 0), "ambiguous": F.size(fitting) > 1}
+    )

@@ -15,24 +15,27 @@ DYNAMIC = "dynamic"
 # In the order in which they apply: where both have a name, the later tier wins.
 TIERS = (STATIC, DYNAMIC)
 
-# An optional column: the Spark datetime pattern of a source's times, null for the ISO default.
+# An optional column: the Spark datetime pattern of a source's times, `INFER`, or null for the ISO default.
 TIME_FORMAT = "time_format"
+INFER = "infer"
 
 Source = str | Mapping[str, str]
 
 
-def manifest_from_config(spark: SparkSession, data_sources: Mapping[str, Mapping[str, Source] | None]) -> DataFrame:
+def manifest_from_config(
+    spark: SparkSession, data_sources: Mapping[str, Mapping[str, Source] | None], default_format: str | None = None
+) -> DataFrame:
     """Turn `{tier: {name: source}}` into a manifest table. An absent tier is empty.
 
     A source is a url or a path, or a mapping with that as `url` and a `time_format`. A path without a scheme means
-    what it means to Spark.
+    what it means to Spark. Sources that declare no format get `default_format`.
     """
     rows = []
     for tier in TIERS:
         for name, source in (data_sources.get(tier) or {}).items():
             url, time_format = (source, None) if isinstance(source, str) else (source["url"], source.get(TIME_FORMAT))
             url = url if urlparse(url).scheme else StoragePath(spark, url).uri()
-            rows.append((len(rows) + 1, tier, str(name), url, time_format))
+            rows.append((len(rows) + 1, tier, str(name), url, time_format or default_format))
     return spark.createDataFrame(rows, f"{SCHEMAS['source_manifest']}, {TIME_FORMAT} string")
 
 
@@ -40,6 +43,18 @@ def has_formats(rows: DataFrame) -> bool:
     return TIME_FORMAT in rows.columns
 
 
+def with_time_format(sources: DataFrame) -> DataFrame:
+    """The sources with a column `time_format`, which is null if they had none."""
+    return sources if has_formats(sources) else sources.withColumn(TIME_FORMAT, F.lit(None).cast("string"))
+
+
+def declared_formats(sources: DataFrame) -> list[str]:
+    """The distinct time formats, of which there are few however many sources there are."""
+    if not has_formats(sources):
+        return []
+    return sorted(text for (text,) in sources.select(TIME_FORMAT).dropna().distinct().collect())
+
+
 def active_sources(manifest: DataFrame) -> DataFrame:
     """One row per `source_name` with the `url` to read. A dynamic entry takes the place of a static one."""
 

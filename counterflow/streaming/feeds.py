@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from counterflow.operators.joins import lookup_join
 from counterflow.sinks.notices import warn_about
 from counterflow.sinks.source_store import SourceStore
 from counterflow.sources.count_files import VALID, check_files
 from counterflow.sources.csv_files import from_bodies
 from counterflow.sources.recordings import succeeded
 from counterflow.streaming.job import StreamJob
-from counterflow.workspace import checkpointed
+from counterflow.workspace import checkpointed, staged
 
 
 class FeedMirror(StreamJob):
@@ -17,7 +18,7 @@ class FeedMirror(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.mirror = SourceStore(spark, f"{folder}/readings", source="url")
+        self.mirror = SourceStore(spark, f"{folder}/readings")
 
     def store(self, batch: DataFrame) -> None:
         verdicts, readings = check_files(from_bodies(batch.where(succeeded()), "response_id"))
@@ -27,10 +28,12 @@ class FeedMirror(StreamJob):
         warn_about(judged.where(~is_valid), "Rejected count file", self.folder)
 
         newest = judged.where(is_valid).groupBy("url").agg(F.max("response_id").alias("response_id"))
-        held, _ = self.mirror.read()
+        held = self.mirror.ledger()
         is_outdated = (newest.url == held.url) & (newest.response_id <= held.response_id)
-        self.mirror.replace(newest.join(held, is_outdated, "left_anti"), readings)
+        newer = staged(newest.join(held, is_outdated, "left_anti").withColumn("source_name", F.col("url")))
+        unknown = dict.fromkeys(("tier", "time_format", "digest", "fault"), F.lit(None).cast("string"))
+        fetches = newer.withColumns(unknown | {"is_new": F.lit(True)})
+        self.mirror.record(fetches, lookup_join(readings, newer, ["response_id"]))
 
     def result(self) -> DataFrame:
-        _, readings = self.mirror.read()
-        return readings
+        return self.mirror.readings().withColumnRenamed("source_name", "url")

@@ -1,6 +1,7 @@
 """Helpers shared by the tests."""
 
 import io
+import json
 import os
 from contextlib import redirect_stdout
 from datetime import datetime
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from counterflow.functions.counts import READING_SCHEMA
 
+HEADER = "FK_STANDORT,DATUM,VELO_IN,VELO_OUT,FUSS_IN,FUSS_OUT\n"
+
 
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -93,3 +96,9 @@ def data_files(folder: Path) -> dict[str, int]:
     """The visible files under a folder with their modification times."""
     visible = (path for path in folder.rglob("*") if path.is_file() and not path.name.startswith((".", "_")))
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in visible}
+
+
+def notices_in(folder: Path, *fields: str, topic: str | None = None) -> list[tuple]:
+    """Some fields of the notices that jobs left in a folder, of one topic or of all."""
+    notices = (json.loads(line) for part in folder.glob("notices/*.json") for line in part.read_text().splitlines())
+    return sorted(tuple(map(notice.get, fields)) for notice in notices if topic in (None, notice["topic"]))

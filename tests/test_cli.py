@@ -12,7 +12,7 @@ from counterflow.sinks.reports import ReportFolder
 from counterflow.sinks.source_store import SourceStore
 from counterflow.sources import tables
 from counterflow.traffic import queries
-from tests.support import data_dir, rows
+from tests.support import data_dir, notices_in, rows
 
 REGISTER = """\
 "objectid","id1","bezeichnung","richtung_out"
@@ -99,6 +99,24 @@ def test_a_daily_report_needs_only_the_dynamic_tier(spark, inputs, tmp_path):
     assert rows(report.indexed_series(), "station_id", "total") == [(9, 2), (10, 1), (10, 5), (10, 5), (10, 43)]
 
 
+def test_a_daily_report_catches_up_on_a_year_that_was_away_and_can_be_restored(spark, inputs, tmp_path, capsys):
+    place = ["--output", str(tmp_path)]
+    store = ["--store", str(tmp_path / "store")]
+    command = ["report", *inputs, "--site", "Alder Road|North", *place, *store, "--time-format", "infer"]
+    main(command)
+    main(["ledger", *store])
+    assert "no_response" in capsys.readouterr().out
+    (tmp_path / "absent.csv").write_text(COUNTS_2023.replace("2023-12-31T", "31.12.2022 ").replace(",10,", ",11,"))
+    main(command)
+    report = ReportFolder(spark, str(tmp_path))
+    assert report.indexed_series().where("year(ts) = 2022").count() == 1
+    assert notices_in(tmp_path / "plots", "source_name", topic="Incomplete store") == [("absent",)]
+    assert [len(list(tmp_path.glob(f"plots/series/*/station_id={n}"))) for n in (9, 10)] == [2, 1]
+
+    main(["restore", *place, "1"])
+    assert report.indexed_series().where("year(ts) = 2022").isEmpty()
+
+
 def test_after_the_process_all_notices_remain_and_no_staged_table(tmp_path, monkeypatch):
     options = f"--master local[2] --conf spark.checkpoint.dir={tmp_path}/shared pyspark-shell"
     monkeypatch.setenv("PYSPARK_SUBMIT_ARGS", options)
@@ -119,7 +137,7 @@ def test_fetch_and_refresh(spark, inputs, tmp_path):
         "2023.csv": COUNTS_2023,
     }
     main(["refresh", *inputs[2:], "--tier", "static", "--store", str(tmp_path / "store")])
-    assert SourceStore(spark, str(tmp_path / "store")).read()[1].count() == 7
+    assert SourceStore(spark, str(tmp_path / "store")).readings().count() == 7
 
 
 def test_imported_tables_serve_the_ready_made_queries(spark, inputs, tmp_path, caplog):

@@ -2,7 +2,6 @@
 
 import hashlib
 import io
-import json
 from urllib.error import HTTPError
 
 import pytest
@@ -12,9 +11,7 @@ from counterflow.sinks.notices import LOGGED_ROWS, warn_about
 from counterflow.sinks.source_store import SourceStore
 from counterflow.sources import downloads, loading
 from counterflow.sources.manifest import TIERS, active_sources, manifest_from_config, ordered_sources
-from tests.support import at, data_files, rows
-
-HEADER = "FK_STANDORT,DATUM,VELO_IN,VELO_OUT,FUSS_IN,FUSS_OUT\n"
+from tests.support import HEADER, at, data_files, notices_in, rows
 
 
 @pytest.fixture
@@ -96,7 +93,7 @@ def test_a_refresh_replaces_keeps_or_empties_only_dynamic_sources(spark, manifes
     for records, expected in (("2,,7\n", [("open", 7)]), ("2,,broken\n", [("open", 7)]), ("", [])):
         (publisher / "open.csv").write_text(HEADER + records)
         ingestion.refresh_sources(manifest, store)
-        assert rows(store.read()[1], "source_name", "bike_in") == [("closed", 5), *expected]
+        assert rows(store.readings(), "source_name", "bike_in") == [("closed", 5), *expected]
     assert first_files.items() < data_files(tmp_path / "store").items()
     assert len(list(tmp_path.rglob("folder=closed"))) == 1
 
@@ -145,11 +142,6 @@ def test_web_sources_are_downloaded_beside_stored_ones(spark, publisher, tmp_pat
     assert notices_in(tmp_path, "source_name", "verdict") == [("gone", "no_response")]
 
 
-def notices_in(folder, *fields):
-    lines = (line for part in folder.glob("notices/*.json") for line in part.read_text().splitlines())
-    return sorted(tuple(map(json.loads(line).get, fields)) for line in lines)
-
-
 def test_a_long_list_of_notices_is_stored_in_full_beside_the_output(spark, tmp_path, caplog):
     warn_about(spark.range(LOGGED_ROWS * 3), "Example", str(tmp_path))
     assert len(caplog.messages) == LOGGED_ROWS + 1 and str(tmp_path) in caplog.messages[-1]

@@ -1,11 +1,14 @@
 import json
+import time
 from datetime import timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from counterflow.plans import publishing
+from counterflow.sinks import folders, tables
 from counterflow.sinks.reports import ReportFolder
 from tests.support import at, data_files, readings_from, rows, table_of
 
@@ -16,7 +19,17 @@ def report(spark, tmp_path):
 
 
 def series_files(output, station_id):
-    return {name: time for name, time in data_files(output).items() if f"/station_id={station_id}/" in name}
+    return {name: stamp for name, stamp in data_files(output).items() if f"/station_id={station_id}/" in name}
+
+
+def published_edition(output):
+    """Where a reader without this library finds the index."""
+    pointer = max(output.glob("plots/index/current/*.json"), key=lambda path: int(path.stem))
+    return output / "plots" / json.loads(pointer.read_text())
+
+
+def outcomes(counters):
+    return dict(rows(counters, "station_id", "outcome"))
 
 
 def index_on_disk(folder):
@@ -42,7 +55,7 @@ def test_series_can_be_published_as_csv(spark, tmp_path):
 def test_the_index_is_stored_in_order_of_first_appearance(spark, spread_out, report, tmp_path):
     ids = [n * 37 % 23 for n in range(23)]
     publishing.publish(readings_from(spark, [(station_id, None, None) for station_id in ids * 2]), report)
-    assert [entry["station_id"] for entry in index_on_disk(tmp_path / "plots/index")] == ids
+    assert [entry["station_id"] for entry in index_on_disk(published_edition(tmp_path))] == ids
 
 
 def test_publishing_again_leaves_other_counters_files_alone(spark, report, tmp_path):
@@ -51,7 +64,7 @@ def test_publishing_again_leaves_other_counters_files_alone(spark, report, tmp_p
     publishing.publish(readings_from(spark, [(2, "2025-01-01", 9)]), report)
     assert rows(report.series(), "station_id", "total") == [(1, 1), (2, 9)]
     assert rows(report.indexed_series(), "station_id", "total") == [(2, 9)]
-    (entry,) = index_on_disk(tmp_path / "plots/index")
+    (entry,) = index_on_disk(published_edition(tmp_path))
     assert pq.read_table(tmp_path / "plots" / entry["path"])["total"].to_pylist() == [9]
 
     publishing.publish(readings_from(spark, []), report)
@@ -75,7 +88,7 @@ def test_resuming_keeps_finished_series_and_redoes_partial_stale_and_absent_ones
     finished = series_files(tmp_path, 1)
     assert not (tmp_path / "plots/index").exists()
 
-    publishing.resume(readings_from(spark, points), ReportFolder(spark, str(tmp_path)), run_no=2)
+    publishing.publish(readings_from(spark, points), ReportFolder(spark, str(tmp_path)), run_no=2)
     described = rows(publishing.describe_series(report.series()), "station_id", "n_points", "written_in_run")
     assert described == [(1, 2, 1), (2, 2, 2), (3, 2, 2), (4, 2, 2)]
     assert finished and series_files(tmp_path, 1) == finished
@@ -90,7 +103,91 @@ def test_a_report_that_loses_its_counters_gets_an_empty_index(spark, report, tmp
         asked = [("east", "Alder Road", "North"), ("west", name, "North")]
         requests = table_of(spark, asked, "report_prefix string, site_name string, direction_out string")
         publishing.publish_per_prefix(readings, register, requests, report)
-        assert data_files(tmp_path / "indexes/report=west")
-        assert [entry["object_key"] for entry in index_on_disk(tmp_path / "indexes/report=west")] == expected
+        newest = max(tmp_path.glob("indexes/*/report=west"), key=lambda folder: folder.stat().st_mtime_ns)
+        assert data_files(newest) and [entry["object_key"] for entry in index_on_disk(newest)] == expected
+        assert [key for (key,) in rows(report.shared_indexes(), "object_key")] == ["east/station_1.png", *expected]
     assert '"report_prefix":"west"' in caplog.text and "no entry for Gone → North" in caplog.text
     assert report.series().count() == 1
+
+
+def test_only_series_whose_points_differ_are_written_again(spark, report, tmp_path):
+    before = [(n, ts, bikes) for n in range(1, 6) for ts, bikes in (("2024-01-01", 1), ("2024-01-02", 2), (None, 3))]
+    publishing.publish(readings_from(spark, before), report)
+    untouched = series_files(tmp_path, 1)
+    swapped = [(2, "2024-01-01", 2), (2, "2024-01-02", 1), before[5]]
+    after = [*reversed(before[:3]), *swapped, *before[6:9], before[8], *before[9:11], *before[12:], (6, None, None)]
+    changed = outcomes(publishing.publish(readings_from(spark, after), report))
+    assert changed == dict.fromkeys((2, 3, 4, 6), "written") | dict.fromkeys((1, 5), "unchanged")
+    assert series_files(tmp_path, 1) == untouched and report.indexed_series().count() == len(after)
+
+    stored = data_files(tmp_path / "plots/series")
+    assert set(outcomes(publishing.publish(readings_from(spark, after), report)).values()) == {"unchanged"}
+    assert data_files(tmp_path / "plots/series") == stored
+
+
+def test_reading_one_counter_lists_one_folder(spark, report, tmp_path, monkeypatch):
+    for bikes in (1, 2):
+        publishing.publish(readings_from(spark, [(n, None, bikes * (n > 0)) for n in range(8)]), report)
+    listed = []
+    scan = folders.FolderTable.scan
+    monkeypatch.setattr(folders.FolderTable, "scan", lambda table, paths: listed.append(paths) or scan(table, paths))
+
+    assert rows(report.series(spark.range(5, 6).toDF("station_id")), "station_id", "total") == [(5, 2)]
+    assert rows(report.indexed_series(report.index().where("station_id = 3")), "station_id") == [(3,)]
+    # Of the first run only counter 0 is still current, so its other folders are not looked at.
+    everything = rows(report.series())
+    assert [[path.rpartition("/")[2][:12] for path in paths if "station_id" in path] for paths in listed] == [
+        [f"station_id={n}"] for n in (5, 3, 0)
+    ]
+    assert list(map(len, listed)) == [1, 1, 2]
+    monkeypatch.setattr(tables, "MOST_NAMED_PATHS", 0)
+    assert rows(report.series()) == everything
+
+
+def test_a_crash_inside_the_series_write_keeps_the_report_and_all_finished_series(spark, report, tmp_path, monkeypatch):
+    publishing.publish(readings_from(spark, [(1, None, 7)]), report)
+    # Counter 9 spans all four tasks, and the last of them dies when the others have committed.
+    points = [(1, None, 1), (2, None, 1), *((9, at("2024-01-01") + timedelta(hours=n), n) for n in range(400))]
+    output, write = tmp_path, report.series_table.folders.write
+
+    @F.arrow_udf("double")
+    def dying(totals: pa.Array) -> pa.Array:
+        if 399 not in totals.to_pylist():
+            return totals
+        deadline = time.monotonic() + 60
+        while len(list(output.glob("plots/series/*/station_id=9/part-*"))) < 3 and time.monotonic() < deadline:
+            time.sleep(0.2)
+        time.sleep(0.5)
+        raise RuntimeError("made-up failure")
+
+    def write_and_die(arranged, run):
+        write(arranged.withColumn("total", dying("total")), run)
+
+    monkeypatch.setattr(report.series_table.folders, "write", write_and_die)
+    with pytest.raises(Exception, match="made-up failure"):
+        publishing.publish(readings_from(spark, points), report, run_no=2)
+    restarted = ReportFolder(spark, str(tmp_path))
+    assert rows(restarted.indexed_series(), "station_id", "total") == [(1, 7)]
+    finished = series_files(tmp_path, 2)
+
+    done = publishing.publish(readings_from(spark, points), restarted, run_no=3)
+    assert outcomes(done) == {1: "resumed", 2: "resumed", 9: "written"}
+    described = publishing.describe_series(restarted.indexed_series())
+    assert rows(described, "station_id", "n_points", "written_in_run") == [(1, 1, 2), (2, 1, 2), (9, 400, 3)]
+    assert finished and series_files(tmp_path, 2) == finished
+
+
+def test_a_crash_inside_the_index_write_leaves_the_earlier_edition_whole(spark, report, tmp_path, monkeypatch):
+    publishing.publish(readings_from(spark, [(1, None, 1), (2, None, 1)]), report)
+    open_index, newer = report.index(), readings_from(spark, [(3, None, 2), (1, None, 2)])
+    failing = F.when(F.col("position") == 1, "fine").otherwise(F.raise_error("made-up failure")).alias("label")
+    monkeypatch.setattr(report, "entry_columns", lambda prefix: ["position", failing])
+    with pytest.raises(Exception, match="made-up failure"):
+        publishing.publish(newer, report)
+    assert len(list(tmp_path.glob("plots/index/edition=*"))) == 2
+
+    restarted = ReportFolder(spark, str(tmp_path))
+    assert rows(restarted.indexed_series(), "station_id", "total") == [(1, 1), (2, 1)]
+    assert outcomes(publishing.publish(newer, restarted)) == {1: "unchanged", 3: "unchanged"}
+    assert rows(restarted.indexed_series(), "station_id", "total") == [(1, 2), (3, 2)]
+    assert rows(restarted.indexed_series(open_index), "station_id", "total") == [(1, 1), (2, 1)]
