@@ -33,7 +33,8 @@ def find_near_duplicates(
 
     Documents are linked if they share `percent` of all their shingles. A null text or one without words is linked
     with nothing. A null id counts as the largest. `kept` says that `doc_id` equals `component_id`, so it holds for
-    all rows of a component that repeat this id.
+    all rows of a component that repeat this id. An empty table gives no rows. A task holds the shingles of a few
+    megabytes of texts, or of two longer ones.
     """
     grouped = _with_keepers(docs, shingle_words, percent, forest)
     rows = grouped.select("key.doc_id", "n_shingles", F.col("keeper.doc_id").alias("component_id"))

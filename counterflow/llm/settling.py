@@ -1,26 +1,28 @@
 """The exact way for what a forest's nearest neighbours leave open: regions that still hold several components.
 
 Sets that have too many shingles of their own cannot be linked and leave first, which empties the regions that
-mere boilerplate creates. The rest are compared in tiles of a bounded size, so a large region is split over many
-tasks. The members of its largest component are never compared with each other, and no task emits pairs, only the
-merges that it found.
+mere boilerplate creates. Large neighbourhoods are then narrowed by their rarest shingles. The rest are compared in
+tiles of a bounded size, so a large region is split over many tasks. The members of its largest component are never
+compared with each other, and no task emits pairs, only the merges that it found.
 """
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from counterflow.llm import tiling
 from counterflow.llm.linking import component_roots, stars, with_root, with_texts
 from counterflow.llm.minhash import flat_sets, shingle_set
+from counterflow.llm.narrowing import narrowed
+from counterflow.llm.tiling import sides
+from counterflow.operators.joins import lookup_join
 from counterflow.workspace import staged
 
 BLOCK_SHINGLES = 2**18
 
-# Added to the size of each set, so that a block of tiny sets is bounded too.
-_SHINGLES_PER_SET = 256
-_SMALLEST_BLOCK = 1 / 16
+# Narrowing shuffles about as much as sending each text to this many tiles.
+_MOST_COPIES = 4
 _COLUMNS_AT_ONCE = 2048
 
 
@@ -43,7 +45,9 @@ def remaining_links(
     # Similar sets meet in many trees. Merging such regions into one neighbourhood compares them once.
     roots = component_roots(contested.select(F.col("component").alias("a"), F.col("lowest").alias("b")).distinct())
     placed = with_root(contested.select("node", "component").distinct(), "component", roots, "neighbourhood")
-    tiles = _tiles(staged(with_texts(staged(placed), texts, "node")), block_shingles)
+    sets = staged(with_texts(staged(placed), texts, "node"))
+    sets = _without_wide_neighbourhoods(sets, shingle_words, percent, block_shingles)
+    tiles = tiling.tiles(sets, "neighbourhood", block_shingles, "text")
     return tiles.groupBy("tile").applyInArrow(lambda tile: _merges(tile, shingle_words, percent), "a bigint, b bigint")
 
 
@@ -64,37 +68,20 @@ def _too_singular(sets: DataFrame, shingle_words: int, percent: int) -> DataFram
     return own.where(100 * F.col("count") > (100 - percent) * F.col("n_shingles")).select("node")
 
 
-def _tiles(sets: DataFrame, block_shingles: int) -> DataFrame:
-    """Deal each neighbourhood into blocks, those of its largest component last, and pair the others with all.
-
-    Tiles are about square, so a large component is spread over tasks even if only a few sets face it.
-    """
-    weights = sets.groupBy("neighbourhood", "component").agg(
-        (F.sum(F.col("n_shingles") + _SHINGLES_PER_SET) / block_shingles).alias("n_blocks")
-    )
-    others = F.sum("n_blocks") - F.max("n_blocks")
-    side = F.least(F.greatest(others, F.lit(_SMALLEST_BLOCK)), F.lit(1))
-    layouts = weights.groupBy("neighbourhood").agg(
-        F.max_by("component", "n_blocks").alias("largest"),
-        F.ceil(F.max("n_blocks") / side).alias("n_largest"),
-        F.ceil(others).alias("n_others"),
-    )
-    in_largest, lot = F.col("component") == F.col("largest"), F.xxhash64("node")
-    n_largest, n_others = F.col("n_largest"), F.col("n_others")
-    block = F.when(in_largest, n_others + F.pmod(lot, n_largest)).otherwise(F.pmod(lot, n_others))
-    n_partners = F.when(in_largest, n_others).otherwise(n_others + n_largest)
-    tile = F.array("neighbourhood", F.least(block, "partner"), F.greatest(block, "partner"))
-    return (
-        sets.join(staged(layouts), "neighbourhood")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .select(tile.alias("tile"), block.alias("block"), "partner", "component", "text")
-    )
+def _without_wide_neighbourhoods(sets: DataFrame, shingle_words: int, percent: int, block_shingles: int) -> DataFrame:
+    """The sets that have to be compared, with every neighbourhood narrowed whose tiles would copy its texts often."""
+    wide = staged(tiling.layouts(sets, "neighbourhood", block_shingles).where(F.col("n_others") > _MOST_COPIES))
+    if wide.isEmpty():
+        return sets
+    in_wide = staged(lookup_join(sets, wide.select("neighbourhood", "n_sets"), ["neighbourhood"]))
+    regrouped = with_texts(narrowed(in_wide, shingle_words, percent, block_shingles), in_wide, "node")
+    others = lookup_join(sets, wide, ["neighbourhood"], "left_anti")
+    return staged(regrouped.withColumn("neighbourhood", F.col("root")).select(*sets.columns).unionByName(others))
 
 
 def _merges(tile: pa.Table, shingle_words: int, percent: int) -> pa.Table:
     """Intersect every set of one block of a tile with every set of the other, as products of 0/1 matrices."""
-    sides = (tile.filter(pc.equal(tile["block"], tile[side][0])) for side in ("block", "partner"))
-    left, right = (_Block(side, shingle_words) for side in sides)
+    left, right = (_Block(side, shingle_words) for side in sides(tile))
     on_diagonal = tile["block"][0] == tile["partner"][0]
     held = left.shingles if on_diagonal else np.concatenate([np.unique(left.shingles), np.unique(right.shingles)])
     shingles, n_holders = np.unique(held, return_counts=True)

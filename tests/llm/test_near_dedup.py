@@ -1,9 +1,10 @@
+import random
 from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from counterflow.llm import plain_sql, queries
+from counterflow.llm import plain_sql, queries, tiling
 from counterflow.llm.linking import component_roots, stars
 from counterflow.llm.lsh_forest import Forest
 from counterflow.llm.minhash import SIGNATURE_VALUE, shingle_set, sketch
@@ -110,3 +111,21 @@ def test_query_equals_its_sql(spark):
     folder = data_dir("sf0.01")
     expected = run_sql(plain_sql.NEAR_DUPLICATES, folder)
     assert_same_table(queries.near_duplicates(spark, folder).toArrow(), expected)
+
+
+def test_templated_pages_equal_brute_force_with_few_comparisons_and_little_text(spark, monkeypatch):
+    draw, stock = random.Random(0), [prose(2000 + n, 35 + n % 30) for n in range(200)]
+    pages = [" ".join([prose(20, 310), *draw.sample(stock, 4)]) for _ in range(700)]
+    pages += [edited(page, 9 + n % 12, seed=n) for n, page in enumerate(pages[:48])]
+    docs = documents_of(spark, list(enumerate(pages)))
+    texts = docs.select(F.col("doc_id").alias("node"), F.size(shingle_set("text", 4)).alias("n_shingles"), "text")
+    members = texts.select("node", F.lit(0).alias("region"), F.col("node").alias("component"))
+    dealt, tiles = [], tiling.tiles
+    monkeypatch.setattr(tiling, "tiles", lambda *arguments: dealt.append(tiles(*arguments)) or dealt[-1])
+
+    merges = rows(remaining_links(members, texts, 4, 80, block_shingles=2**15))
+    _, roots = stars(*np.array([*merges, *((node, node) for node in range(len(pages)))]).T)
+    assert roots.tolist() == [min(group) for group in components(pages, 4)] and 10 < len(set(roots)) - 690 < 50
+    bounded, compared = (np.array(rows(some.groupBy("tile").count(), "count")) for some in dealt)
+    assert (bounded**2).sum() < len(pages) ** 2 / 8
+    assert compared.sum() < len(pages) / 2 and (compared**2).sum() < 2 * len(pages)
