@@ -22,9 +22,6 @@ from counterflow.operators.joins import lookup_join
 from counterflow.operators.ordering import with_row_number
 from counterflow.workspace import staged
 
-# Rendering every prefix takes time quadratic in the turns, and a training example cannot be endless either.
-TURNS_PER_PART = 512
-
 # The control strings of the ChatML format.
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -70,16 +67,17 @@ def format_conversations(
     turns: DataFrame,
     template: Template = chatml,
     loss_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int = TURNS_PER_PART,
+    turns_per_part: int | None = None,
 ) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `role` and `text` as `formatted` text with one entry of `spans` per turn.
 
     A span gives the code points of the whole turn and of its text, and whether that text is under the `loss` mask.
-    A conversation of more than `turns_per_part` turns becomes several rows, numbered by `part` from 0 and each
-    rendered on its own, so that no turn is lost and no task holds an unbounded conversation.
+    By default a conversation is rendered whole, in the memory of one task and in time quadratic in its turns. With
+    `turns_per_part`, a longer one becomes several rows, numbered by `part` from 0 and each rendered as a conversation
+    of its own. Those join to the whole only under a template that treats every turn by itself, such as `chatml`.
 
     A null role or text is empty. Turns without a number come last, ties are ordered by role and text, and repeated
-    rows are repeated turns. The rows without a `conv_id` are one conversation.
+    rows are repeated turns. The rows without a `conv_id` are one conversation. An empty table gives no rows.
     """
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
@@ -146,9 +144,11 @@ def _common_length(one: np.ndarray, other: np.ndarray) -> int:
     return int(np.append(one[:shorter] != other[:shorter], True).argmax())
 
 
-def _with_part(turns: DataFrame, turns_per_part: int) -> DataFrame:
+def _with_part(turns: DataFrame, turns_per_part: int | None) -> DataFrame:
     """Only the turns of long conversations are numbered, by a sort that spreads each over many tasks."""
     key, first_part = ["conversation"], F.lit(0).cast("bigint")
+    if turns_per_part is None:
+        return turns.withColumn("part", first_part)
     long_ones = staged(turns.groupBy(*key).count().where(F.col("count") > turns_per_part).select(*key))
     if long_ones.isEmpty():
         return turns.withColumn("part", first_part)

@@ -1,5 +1,6 @@
 """All conversations here are made up for the tests."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -81,3 +82,14 @@ def test_odd_rows_and_a_conversation_of_many_parts(spark, spread_out):
 
 def test_empty_table(spark):
     assert rows(format_conversations(turns_of(spark, []))) == []
+
+
+@pytest.mark.parametrize("drops_reasoning", [False, True])
+def test_a_long_conversation_is_rendered_as_the_template_renders_all_its_turns(spark, drops_reasoning):
+    def template(turns):
+        earlier = [(role, text.split("</think>")[-1]) for role, text in turns[:-1]] if drops_reasoning else turns[:-1]
+        return "<s>" + chatml([*earlier, turns[-1]])
+
+    talk = [("system", "be brief"), *TALK * 128]
+    result = format_conversations(turns_of(spark, [(1, n, *turn) for n, turn in enumerate(talk)]), template)
+    assert rows(result, "formatted", "rewrites_history") == [(template(talk), drops_reasoning)]
