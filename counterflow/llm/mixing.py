@@ -31,6 +31,7 @@ class Mix:
 
     sizes: DataFrame
     thresholds: DataFrame
+    shares: tuple[float, ...]
     seed: int
 
     def report(self, share: float) -> DataFrame:
@@ -45,6 +46,8 @@ class Mix:
         return self._with_copies(rows, share).select("row", repeated).select("row.*")
 
     def _with_copies(self, rows: DataFrame, share: float) -> DataFrame:
+        if share not in self.shares:
+            raise ValueError(f"The mix was planned for the shares {self.shares}, not for {share}.")
         ruled = lookup_join(rows, self.thresholds.where(F.col("share") == share), ["source"])
         return ruled.withColumn("copies", F.col("passes") + (F.col("lot") < F.col("threshold")).cast("bigint"))
 
@@ -57,7 +60,8 @@ def plan_mix(docs: DataFrame, weights: Weights, shares: Sequence[float], max_pas
     Documents stay whole, so a source misses its target by at most half a document.
 
     A null source is a source of its own, the last in order. A null text has no words, and a source without words
-    is left out. Rows equal in source, id and text count separately but are taken or left together.
+    is left out. Rows equal in source, id and text count separately but are taken or left together. An empty table
+    gives an empty mix. Texts are counted one at a time where they are read, and never shuffled.
     """
     size = word_count(text_or_empty()).alias("size")
     sizes = staged(docs.select("doc_id", _source_key(), _lot(seed), size))
@@ -66,7 +70,8 @@ def plan_mix(docs: DataFrame, weights: Weights, shares: Sequence[float], max_pas
     split = {"passes": whole_quotient(wanted, available), "remainder": wanted % available}
     targets = staged(_targets(sources, shares, max_passes).withColumns(split))
     found = _thresholds(sizes.where(F.col("size") > 0), targets.where(F.col("remainder") > 0))
-    return Mix(sizes, staged(targets.join(found, ["source", "share"], "left").fillna({"threshold": 0})), seed)
+    thresholds = staged(targets.join(found, ["source", "share"], "left").fillna({"threshold": 0}))
+    return Mix(sizes, thresholds, tuple(shares), seed)
 
 
 def _source_key(source: Column | None = None) -> Column:

@@ -78,3 +78,9 @@ def test_query_meets_every_target_within_half_a_document(spark):
     for source, own in docs.groupby("source"):
         assert own.target.tolist() == pytest.approx([targets[source]] * len(own))
         assert abs(own.taken.sum() - targets[source]) <= own["size"].max() / 2 + 0.5
+
+
+def test_a_share_that_was_not_planned_is_refused(spark):
+    docs = documents_of(spark, [(1, "two words", "web")], ", source string")
+    with pytest.raises(ValueError, match="planned"):
+        plan_mix(docs, [1], [2.0]).apply(docs, 1.0)
