@@ -42,7 +42,8 @@ def find_exact_duplicates(docs: DataFrame, keep: Keep = "smallest", normalise: N
     """For every row: `doc_id`, `keep_id`, `group_size`, `kept` and the `text_sha256` of its normalised text.
 
     A null text is empty. Exactly one row of each group is `kept`, even if that row is repeated. A null id stays
-    only if its group has no other.
+    only if its group has no other. An empty table gives no rows. Spark's sort spills, so a task needs room only for
+    a batch of texts, or for a few of the longest.
     """
     reported = F.struct("row.doc_id", F.sha2("content", 256).alias("text_sha256"))
     runs = staged(_sorted_runs(docs.select("doc_id", "text"), keep, normalise, reported))

@@ -49,15 +49,20 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE, max_documents: int = MAX_DOCUMENTS
+    docs: DataFrame,
+    per_language: int = DOCUMENTS_PER_LANGUAGE,
+    max_documents: int = MAX_DOCUMENTS,
+    windows_per_document: int = WINDOWS_PER_DOCUMENT,
+    max_steps: int = MAX_STEPS,
 ) -> LanguageModel:
     """Learn the values of `lang` from `text`. Rows without a language or without a letter are ignored.
 
     The sample holds about `per_language` documents of each language and at most `max_documents` in all, chosen by a
-    hash of the text, and up to `WINDOWS_PER_DOCUMENT` windows spread evenly over each. Copies count once.
+    hash of the text, and up to `windows_per_document` windows spread evenly over each. Copies count once. Training
+    takes a fixed number of steps per language, up to `max_steps`. An empty table gives a model without languages.
     """
     content = F.col("text").cast("binary")
-    n_windows = F.least(F.ceil(F.length(content) / WINDOW_BYTES), F.lit(WINDOWS_PER_DOCUMENT))
+    n_windows = F.least(F.ceil(F.length(content) / WINDOW_BYTES), F.lit(windows_per_document))
     windows = F.transform(
         F.sequence(F.lit(0), n_windows - 1),
         lambda i: F.substring(content, (i * F.length(content) / n_windows).cast("int") + 1, F.lit(WINDOW_BYTES)),
@@ -82,7 +87,7 @@ def train_language_model(
         return LanguageModel((), None)
     labels = sample["lang"].combine_chunks().dictionary_encode()
     data, bounds = arrays.flat_bytes(sample["window"])
-    n_steps = min(STEPS_PER_LANGUAGE * len(labels.dictionary), MAX_STEPS)
+    n_steps = min(STEPS_PER_LANGUAGE * len(labels.dictionary), max_steps)
     network = train_byte_network(_windows(data, bounds[:-1], bounds[1:]), labels.indices.to_numpy(), n_steps)
     return LanguageModel(tuple(labels.dictionary.to_pylist()), network)
 
@@ -91,7 +96,8 @@ def predicted_language(model: LanguageModel, text: Column) -> Column:
     """A struct of the likeliest language, `lang_pred`, and its probability, `score`.
 
     A text that is null or has no letter is `und` with score 0, as is every text if the model learned no language.
-    Of equally likely languages the first in code-point order wins.
+    Of equally likely languages the first in code-point order wins. A task holds the windows of half a megabyte of
+    texts, or of one longer text.
     """
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if not model.languages:

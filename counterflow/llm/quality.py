@@ -70,7 +70,10 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int =
 
 
 def quality_score(model: AdditiveModel, text: Column | str = "text") -> Column:
-    """How likely the text is good, from 0 to 1. A null text is scored like an empty one."""
+    """How likely the text is good, from 0 to 1. A null text is scored like an empty one.
+
+    An empty table gives no scores. A task holds a batch of texts, and a small multiple of the longest.
+    """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

@@ -43,6 +43,7 @@ def remove_repeated_passages(
     Returns for every row `doc_id`, `n_bytes`, the maximal `removed` byte spans, and the `kept` bytes, which may end
     or begin inside a character. Repeats within one document stay. A null text is empty, a null id is larger than
     all others, and rows with equal ids take nothing from each other. The last three arguments only divide the work.
+    An empty table gives no rows. A task holds about `chunk_bytes` of texts, and more only for a single longer one.
     """
     if not 8 <= min_bytes <= LONGEST_STRING // 2:
         raise ValueError(f"min_bytes must lie between 8 and {LONGEST_STRING // 2}.")
