@@ -18,25 +18,28 @@ from counterflow.workspace import staged
 PIECES_PER_GROUP = 50_000
 
 _SEQUENCE_BITS = 32
+_ID_BYTES = 4
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = PIECES_PER_GROUP) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, pieces_per_group: int = PIECES_PER_GROUP, n_groups: int | None = None
+) -> DataFrame:
     """Add `sequence_id` and `offset` to rows with a `length`, so that no sequence exceeds `capacity`.
 
     Offsets are gapless from 0. Repeated rows are packed separately, and pieces of equal length in input order. A
     null length counts as 0, and one above `capacity` is an error. Input columns with the two names are replaced.
+    An empty table gives no rows. A caller that chooses `n_groups` saves storing the pieces in order to count them.
     """
-    numbered = staged(
-        pieces.drop("sequence_id", "offset").select(
-            F.struct("*").alias("row"),
-            F.greatest(F.col("length").cast("bigint"), F.lit(0)).alias("size"),
-            F.monotonically_increasing_id().alias("row_no"),
-        )
+    numbered = pieces.drop("sequence_id", "offset").select(
+        F.struct("*").alias("row"),
+        F.greatest(F.col("length").cast("bigint"), F.lit(0)).alias("size"),
+        F.monotonically_increasing_id().alias("row_no"),
     )
-    n_pieces, longest = numbered.agg(F.count("*"), F.zeroifnull(F.max("size"))).first()
-    if longest > capacity:
-        raise ValueError(f"A piece of length {longest} does not fit a sequence of {capacity}.")
-    n_groups = max(1, -(-n_pieces // pieces_per_group))
+    if n_groups is None:
+        numbered = staged(numbered)
+        n_pieces, longest = numbered.agg(F.count("*"), F.zeroifnull(F.max("size"))).first()
+        _require_fit(longest, capacity)
+        n_groups = max(1, -(-n_pieces // pieces_per_group))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = bins = None
@@ -56,21 +59,35 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = PIECES
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its `length`, its `ids` joined, and the `doc_ids` and `offsets` of its pieces."""
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    """One row per sequence of packed token pieces: its `length`, its `ids` joined, and where its `pieces` are from."""
+    place = F.struct("doc_id", "piece", "start", "length", "offset").alias("place")
+    pieces = F.sort_array(F.collect_list(F.struct("offset", place, "ids"))).alias("pieces")
     return (
-        packed.groupBy("sequence_id")
+        packed.repartition("sequence_id")
+        .groupBy("sequence_id")
         .agg(F.sum("length").alias("length"), pieces)
         .select(
             "sequence_id",
             "length",
             F.aggregate("pieces.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
-            F.col("pieces.doc_id").alias("doc_ids"),
-            F.col("pieces.offset").alias("offsets"),
+            F.col("pieces.place").alias("pieces"),
         )
     )
 
 
+def split_sequences(sequences: DataFrame) -> DataFrame:
+    """The packed pieces that `assemble_sequences` was given."""
+    first, n_bytes = ((F.col(name) * _ID_BYTES).cast("int") for name in ("offset", "length"))
+    ids = F.substring("ids", first + 1, n_bytes).alias("ids")
+    pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
+    return pieces.select("doc_id", "piece", "start", "length", ids, "sequence_id", "offset")
+
+
+def _require_fit(size: int, capacity: int) -> None:
+    if size > capacity:
+        raise ValueError(f"A piece of length {size} does not fit a sequence of {capacity}.")
+
+
 class OpenBins:
     """Bins by the room that they have left.
 
@@ -92,6 +109,7 @@ class OpenBins:
             chosen = self._bins_by_room[room].pop()
             self._refresh(room)
         else:
+            _require_fit(size, self._capacity)
             room, chosen = self._capacity, self._next_id
             self._next_id += 1
         self._bins_by_room[room - size].append(chosen)

@@ -1,5 +1,6 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -23,8 +24,24 @@ _REMEMBERED_WORDS = 2**20
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([.,]?)")
 
-# Words of all kinds in all kinds of white space, to see whether a tokenizer treats each word on its own.
-_PROBE = f" One word,  two\twords\n\nand it's 12 3\r\ncamelCase {_LATIN_LETTERS}.\x0b\u0301e\u0301 \x0c"
+# Steps of a tokenizer definition under which each word is encoded on its own: any of these normalisers, and a
+# split into letters, digits and marks that drops white space, followed by the spelling of bytes as characters.
+_WORDWISE_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+)
+_WORDWISE_SPLITTERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# An added token of this form can neither span words nor hide in a plain one.
+_CONTROL_TOKEN = re.compile(r"<[!-~]+>|\[[!-~]+\]")
 
 
 def tokenizer_path(file_name: str) -> str:
@@ -38,6 +55,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     Returns `doc_id`, `piece` from 0, the `start` of the piece in its document, its `length`, and its `ids` as
     little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Every row is encoded, whether
     or not its id is null or repeated. The file is in the format of `tokenizers`; executors do not need it.
+    An empty table gives no rows. A task holds the ids of a few megabytes of texts, or of one longer text.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
@@ -66,8 +84,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
 class Encoder:
     """Encodes columns of texts.
 
-    If the tokenizer treats each word on its own, a distinct word is encoded only once. A word of Latin letters then
-    goes straight to the tokenizer's model, past the normalising and splitting that take most of the time.
+    If its definition shows that the tokenizer treats each word on its own, a distinct word is encoded only once. A
+    word of Latin letters then goes straight to the model, past the normalising and splitting that take most of the
+    time. Any other tokenizer encodes whole texts.
     """
 
     def __init__(self, definition: str):
@@ -77,7 +96,7 @@ class Encoder:
         self._model = self._tokenizer.model
         self._spelling = [self._as_the_model_sees(chr(code)) for code in range(256)]
         self._mark_ids = {mark: self._text_ids(mark) for mark in ("", ".", ",")}
-        self._by_word = self._text_ids(_PROBE) == _encoded(self._word_ids, _PROBE.split())[0].tolist()
+        self._by_word = _is_wordwise(json.loads(definition))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -124,6 +143,16 @@ class Encoder:
         return letter if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
 
 
+def _is_wordwise(definition: dict) -> bool:
+    normalizer = definition["normalizer"] or {"normalizers": []}
+    return (
+        all(step in _WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
+        and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_SPLITTERS
+        and all(_CONTROL_TOKEN.fullmatch(token["content"]) for token in definition["added_tokens"])
+        and not definition["model"].get("dropout")
+    )
+
+
 def _encoded(ids_of: Callable[[str], list[int]], texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     ids, bounds = [], [0]
     for text in texts:

@@ -107,3 +107,17 @@ def test_query_packs_every_token_almost_without_waste(spark):
     assert rows(packed.drop("sequence_id", "offset")) == [(*piece, zlib.crc32(ids)) for *piece, ids in pieces]
     filled = filled_sequences(packed, 4096)
     assert len(filled) <= math.ceil(sum(filled) / 4096) + 1
+
+
+@pytest.mark.parametrize("added", ["cyclepath", "cycle path", "path.", "<tool>"])
+def test_added_tokens_are_honoured(added):
+    tokenizer = Tokenizer.from_file(tokenizer_path(queries.TOKENIZER))
+    tokenizer.add_tokens([added])
+    text = f"One {added} here, and another{added}"
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert Encoder(tokenizer.to_str()).encode(pa.array([text]))[0].tolist() == expected
+    assert tokenizer.token_to_id(added) in expected
+
+
+def test_the_production_tokenizer_is_encoded_word_by_word():
+    assert Encoder(Path(tokenizer_path(queries.TOKENIZER)).read_text(encoding="utf-8"))._by_word
