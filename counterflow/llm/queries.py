@@ -13,6 +13,7 @@ from counterflow.llm.packing import pack_pieces
 from counterflow.llm.quality import ACCEPTED_FROM, quality_score, train_quality_model
 from counterflow.llm.secrets import EXAMPLE, LIVE, RULES, scan_secrets, span_list
 from counterflow.llm.sharding import shuffle_into_shards
+from counterflow.llm.spot_signatures import match_classes
 from counterflow.llm.suffix_dedup import remove_repeated_passages
 from counterflow.llm.tokenizing import token_pieces, tokenizer_path
 
@@ -23,6 +24,7 @@ END_OF_DOCUMENT = 1
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 PASSAGE_BYTES = 50
+PROBE_STEP = 50
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +32,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(tables.documents(spark, data_dir), shingle_words=4)
 
 
+def fingerprint_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all documents for those whose fingerprints are like that of every fiftieth."""
+    return match_classes(tables.documents(spark, data_dir), F.col("doc_id") % PROBE_STEP == 0)
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in a uniform shuffle into 16 shards with equal numbers of rows."""
     content = text_or_empty().cast("binary")
@@ -49,8 +56,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Pack any documents with the production settings. A checksum stands in for the ids of each piece."""
-    pieces = token_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(training_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The token ids of any documents under the production settings, in pieces that fit a sequence."""
+    return token_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

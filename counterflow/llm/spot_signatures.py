@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterflow.llm.columns import bound
-from counterflow.operators.joins import Lookup, lookup_join, tiled_join
+from counterflow.operators.joins import Lookup, lookup_join, salted_join, tiled_join
 from counterflow.workspace import staged
 
 # Articles, the commonest prepositions and conjunctions, and forms of "to be", by language.
@@ -24,6 +24,8 @@ COMMON_WORDS = {
 }
 ANCHORS = tuple(sorted({word for words in COMMON_WORDS.values() for word in words.split()}))
 CHAIN_LENGTH = 2
+# More words without an anchor than prose or a menu has.
+LONG_STRETCH = 32
 MATCH_THRESHOLD = 0.44
 
 _SIGNATURE_BITS = 48
@@ -37,25 +39,35 @@ def spot_signatures(text: Column, anchors: Sequence[str] = ANCHORS, chain_length
     """The sorted, distinct hashes of a text's signatures. Case and punctuation make no difference.
 
     Chains skip anchors and may be cut short by the end of the text; of several anchors in a row the last counts.
-    In a text without any chain, every word stands in as an anchor, and a text without words is one signature. Only
-    null and empty texts have none.
+    Where anchors fail, as in other languages, every word stands in as one: in a stretch without any that has
+    `LONG_STRETCH` words or most of the text, and in a text without any chain. A text without words is one signature.
+    Only null and empty texts have none. A text is held as an array of its words, one text at a time.
     """
 
     def signature(*words: Column) -> Column:
         return F.shiftrightunsigned(F.xxhash64(*words), 64 - _SIGNATURE_BITS)
 
+    def unanchored(words: Column, first: Column, n_words: Column) -> Column:
+        places, links = F.sequence(first, first + n_words - 1), range(chain_length + 1)
+        return F.transform(places, lambda at: signature(*(F.get(words, at + step) for step in links)))
+
     def anchored(words: Column, content: Column) -> Column:
-        def chain(at: Column, i: Column) -> Column:
+        def of_stretch(i: Column, end: Column) -> Column:
+            at, n_words = content[i], F.coalesce(end, F.size(content)) - i
             following = (F.get(words, F.get(content, i + step)) for step in range(1, chain_length))
-            after_anchor = at - F.coalesce(F.get(content, i - 1), F.lit(-1)) > 1
-            return F.when(after_anchor, signature(words[at - 1], words[at], *following))
+            chain = F.array(F.when(at > 0, signature(words[at - 1], words[at], *following)))
+            is_long = (n_words >= LONG_STRETCH) | (2 * n_words > F.size(words))
+            return F.when(is_long, F.concat(chain, unanchored(words, at, n_words))).otherwise(chain)
+
+        def of_stretches(starts: Column) -> Column:
+            return F.flatten(F.transform(starts, lambda i, nth: of_stretch(i, F.get(starts, nth + 1))))
 
-        return F.array_compact(F.transform(content, chain))
+        opening = F.transform(content, lambda at, i: F.when(~F.get(content, i - 1).eqNullSafe(at - 1), i))
+        return F.array_compact(bound(F.array_compact(opening), of_stretches))
 
     def of_words(words: Column) -> Column:
         content = F.array_compact(F.transform(words, lambda word, at: F.when(~word.isin(*anchors), at)))
-        links = range(chain_length + 1)
-        everywhere = F.transform(words, lambda _, at: signature(*(F.get(words, at + step) for step in links)))
+        everywhere = unanchored(words, F.lit(0), F.size(words))
         otherwise = F.when(F.size(words) > 0, everywhere).otherwise(F.array(signature(text)))
         chains = bound(content, lambda places: anchored(words, places))
         return bound(chains, lambda found: F.when(F.size(found) > 0, found).otherwise(otherwise))
@@ -95,7 +107,7 @@ def find_matches(probes: DataFrame, docs: DataFrame, threshold: float = MATCH_TH
     """Every `probe_id` and `doc_id` whose texts have a `likeness` of at least `threshold`, which must be above 0.
 
     Both inputs are documents. Those with equal signatures are compared once, by `matching_sets`, and only the result
-    names each of them. It finds all matches, and gives repeated rows once.
+    names each of them. It finds all matches, and gives repeated rows once. An empty table matches nothing.
     """
     probes, docs = (staged(_signed(rows)) for rows in (probes, docs))
     matches = staged(matching_sets(probes, docs, threshold))
@@ -108,6 +120,23 @@ def find_matches(probes: DataFrame, docs: DataFrame, threshold: float = MATCH_TH
     return tiled_join(members(docs, "doc"), asking, ["doc_set"]).select("probe_id", "doc_id", "likeness")
 
 
+def match_classes(docs: DataFrame, is_probe: Column, threshold: float = MATCH_THRESHOLD) -> DataFrame:
+    """What `find_matches` finds for some rows of a table among all its rows, without a pair for every copy.
+
+    Documents with equal signatures are a class, named by its smallest id. The result has `doc_id`, `class_id` and
+    their `likeness` under two values of `relation`: `member` for every row and its own class, and `match` for
+    the name of each class with a probe and every other class that is like it.
+    """
+    signed = staged(_signed(docs, is_probe.alias("is_probe")))
+    names = staged(signed.groupBy("set").agg(F.min("doc_id").alias("class_id")))
+    pairs = matching_sets(signed.where("is_probe"), signed, threshold).where(F.col("probe_set") != F.col("doc_set"))
+    for side, name in (("probe_set", "doc_id"), ("doc_set", "class_id")):
+        pairs = salted_join(staged(pairs), names.toDF(side, name), [side])
+    members = salted_join(signed.select("doc_id", "set"), names, ["set"]).withColumn("likeness", F.lit(1.0))
+    columns = ("doc_id", "class_id", "likeness")
+    return members.select(F.lit("member").alias("relation"), *columns).union(pairs.select(F.lit("match"), *columns))
+
+
 def matching_sets(probes: DataFrame, docs: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Every `probe_set` and `doc_set` with a `likeness` of at least `threshold`, from rows of `set` and `signatures`.
 
@@ -141,9 +170,9 @@ def candidate_sets(probes: DataFrame, docs: DataFrame, threshold: float) -> Data
     return met.select("probe_set", "doc_set").distinct()
 
 
-def _signed(docs: DataFrame) -> DataFrame:
+def _signed(docs: DataFrame, *more: Column) -> DataFrame:
     signatures = spot_signatures(F.col("text")).alias("signatures")
-    signed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), signatures)
+    signed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), signatures, *more)
     return signed.withColumn("set", F.unhex(F.sha2(fingerprint(F.col("signatures")), 256)))
 
 

@@ -3,12 +3,12 @@
 import random
 import re
 from functools import cache
-from itertools import islice
+from itertools import groupby, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterflow.llm.spot_signatures import ANCHORS
+from counterflow.llm.spot_signatures import ANCHORS, LONG_STRETCH
 from tests.support import table_of
 
 # Names that the operators use for their own columns, and one that needs quoting.
@@ -69,6 +69,10 @@ def spot_chains(text: str | None) -> set[tuple]:
         for i in range(len(words) - 1)
         if is_anchor[i] and not is_anchor[i + 1]
     }
+    for in_anchors, places in groupby(range(len(words)), is_anchor.__getitem__):
+        stretch = [] if in_anchors else list(places)
+        if len(stretch) >= LONG_STRETCH or 2 * len(stretch) > len(words):
+            chains |= {tuple(words[i : i + 3]) for i in stretch}
     return chains or {tuple(words[i : i + 3]) for i in range(len(words))} or ({(text,)} if text else set())
 
 

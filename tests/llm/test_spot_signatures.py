@@ -1,7 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from counterflow.llm import queries
 from counterflow.llm.spot_signatures import (
+    MATCH_THRESHOLD,
     candidate_sets,
     find_matches,
     fingerprint,
@@ -59,3 +61,25 @@ def test_a_footer_on_every_page_makes_no_candidates(spark):
 
 def test_empty_table(spark):
     assert rows(find_matches(documents_of(spark, [(1, "the end")]), documents_of(spark, []))) == []
+
+
+@pytest.mark.parametrize(("n_words", "margin"), [(1000, 0.01), (25, 0.25)])
+def test_a_footer_does_not_stand_for_a_text_in_another_language(spark, n_words, margin):
+    one, other = (" ".join(f"слово{seed}ж{n}" for n in range(n_words)) for seed in (1, 2))
+    footer = " Powered by Example Press"
+    pairs = table_of(spark, [(one + footer, other + footer), (one + footer, one)], "one string, other string")
+    (unrelated,), (same,) = rows(pairs.select(likeness(*(spot_signatures(F.col(name)) for name in pairs.columns))))
+    assert unrelated < margin / 5 and same > 1 - margin
+
+
+def test_classes_and_their_matches_equal_brute_force(spark, tmp_path):
+    texts = [edited(prose(i % 7, 60 + i % 3), i % 4, seed=i % 90) for i in range(300)]
+    texts += [None, "", *[prose(9, 20)] * 48, prose(4, 110_000), edited(prose(4, 110_000), 50, seed=0)]
+    documents_of(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    names = {frozenset(spot_chains(text)): doc_id for doc_id, text in reversed(list(enumerate(texts)))}
+    classes = [names[frozenset(spot_chains(text))] for text in texts]
+    compared = ((a, b, spot_likeness(texts[a], texts[b])) for a in set(classes[::50]) for b in set(classes) - {a})
+    assert rows(queries.fingerprint_matches(spark, str(tmp_path))) == [
+        *sorted(("match", *pair) for pair in compared if pair[2] >= MATCH_THRESHOLD),
+        *(("member", doc_id, class_id, 1.0) for doc_id, class_id in enumerate(classes)),
+    ]
