@@ -7,6 +7,7 @@ them out as the matrix says, and each target permutes what it received. A shard
 keep them small, and the matrix is itself a distributed table that holds only its non-zero entries.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +22,11 @@ ROWS_PER_TARGET = 50_000
 
 # `monotonically_increasing_id` counts the rows of a partition in this many low bits.
 _PLACE_BITS = 33
-_HALVINGS_PER_STAGE = 4
+_HALVINGS_PER_STEP = 4
+# From this variance on, Stirling's series is exact to a double for all outcomes that matter.
+_WIDE_VARIANCE = 64
+# Seven proposals in ten are accepted, so all of these fail less often than once in 10**30.
+_PROPOSALS = 60
 
 
 def shuffle_into_shards(
@@ -30,7 +35,8 @@ def shuffle_into_shards(
     """Add `shard` and a gapless `slot` from 0, so that every order is equally likely. Shard sizes differ by at most 1.
 
     The values of the rows play no part, so nulls, copies and hot keys are rows like any other. Input columns with
-    the two names are replaced. The result repeats for the same seed and the same input partitions.
+    the two names are replaced. The result repeats for the same seed and the same input partitions. An empty table
+    gives no rows. Rows are sorted by Spark, which spills, so a task needs room only for the longest.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -51,10 +57,11 @@ def shuffle_into_shards(
     return dealt.select("row", shard.cast("int").alias("shard"), slot.alias("slot")).select("row.*", "shard", "slot")
 
 
-def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write one folder per shard. Its files, in the order of their names, hold the rows in slot order."""
+def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
+    """Write one folder per shard and read them back. A shard's files, by name, hold its rows in slot order."""
     in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(folder)
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(folder)
 
 
 def communication_matrix(
@@ -62,32 +69,61 @@ def communication_matrix(
 ) -> DataFrame:
     """Draw how many rows (`n`) each `origin` sends to each `target`, which takes the rows from its start to the next.
 
-    A range of targets knows how many rows it gets from each origin. It is halved again and again, and the lower
-    half draws its rows from those without replacement.
+    Merging origins or targets gives a matrix with the same law. So it starts as a few blocks and is refined along
+    each side in turn. A step splits every block of one side on its own, and thus has the more tasks the larger it is.
     """
-    first, end, supply = F.col("first"), F.col("end"), F.col("supply")
-    middle = whole_quotient(first + end, 2)
-
-    def part(lower: Column, upper: Column, drawn: Column, n_of: Callable[[Column, Column], Column]) -> Column:
-        entries = F.transform(supply, lambda entry, i: entry.withField("n", n_of(entry.n, drawn[i])))
-        return F.struct(lower.alias("first"), upper.alias("end"), F.filter(entries, lambda e: e.n > 0).alias("supply"))
-
-    halves = bound(
-        _multivariate_hypergeometric(supply, start_of(middle) - start_of(first), F.xxhash64(F.lit(seed), first, end)),
-        lambda drawn: F.array(
-            part(first, middle, drawn, lambda _, n_drawn: n_drawn),
-            part(middle, end, drawn, lambda n, n_drawn: n - n_drawn),
-        ),
-    )
-    # One entry per input partition, however many rows there are.
-    spans = supplies.agg(F.sort_array(F.collect_list(F.struct("origin", "n"))).alias("supply"))
-    spans = spans.withColumns({"first": F.lit(0).cast("bigint"), "end": F.lit(n_targets).cast("bigint")})
+    target, targets = F.col("target"), supplies.sparkSession.range(n_targets).toDF("target")
+    demands = targets.withColumn("n", start_of(target + 1) - start_of(target))
+    margins = {"target": demands, "origin": supplies.select(F.col("origin").cast("bigint"), "n")}
+    last = {"target": n_targets - 1, "origin": supplies.agg(F.zeroifnull(F.max("origin"))).first()[0]}
+    # A block is all origins, or all targets, whose numbers differ only in this many low bits.
+    open_bits = {"target": last["target"].bit_length(), "origin": (last["origin"] >> _HALVINGS_PER_STEP).bit_length()}
+
+    def blocks_of(side: str) -> DataFrame:
+        return margins[side].groupBy(F.shiftright(side, open_bits[side]).alias("block")).agg(F.sum("n").alias("n"))
+
+    cells = blocks_of("origin").toDF("origin", "n").withColumn("target", F.lit(0).cast("bigint"))
     most_tasks = int(supplies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    for level in range((n_targets - 1).bit_length()):
-        if level and level % _HALVINGS_PER_STAGE == 0:
-            spans = spans.repartition(min(2**level, most_tasks), "first")
-        spans = spans.select(F.inline(halves)).where(F.size(supply) > 0)
-    return spans.select(first.alias("target"), F.inline(supply))
+    halves = _halves()
+    while any(open_bits.values()):
+        for side, other in (("target", "origin"), ("origin", "target")):
+            if not (n_halvings := min(open_bits[side], _HALVINGS_PER_STEP)):
+                continue
+            spread = cells.repartition(min((last[side] >> open_bits[side]) + 1, most_tasks), side)
+            urns = spread.withColumnRenamed(other, "block").groupBy(side).agg(_block_list().alias("urn"))
+            open_bits[side] -= n_halvings
+            parts = blocks_of(side).groupBy(F.shiftright("block", n_halvings).alias(side))
+            stream = F.xxhash64(F.lit(f"{seed} {side} {open_bits[side]}")).alias("stream")
+            spans = urns.join(parts.agg(_block_list().alias("parts")), side).select("parts", "urn", stream)
+            for _ in range(n_halvings):
+                spans = spans.select("stream", F.inline(halves)).where(F.size("urn") > 0)
+            cells = spans.select(F.col("parts")[0].block, F.inline("urn")).toDF(side, other, "n")
+    return cells.select("target", F.col("origin").cast("int"), "n")
+
+
+def _block_list() -> Column:
+    """At most one entry per input partition or target, however many rows there are."""
+    return F.sort_array(F.collect_list(F.struct("block", "n")))
+
+
+def _halves() -> Column:
+    """Split a row's `parts` in two. The lower half draws its rows from the `urn`, and the upper half gets the rest."""
+    parts, urn = F.col("parts"), F.col("urn")
+    n_lower = F.shiftright(F.size(parts), 1)
+    lower, upper = F.slice(parts, 1, n_lower), F.slice(parts, n_lower + 1, F.size(parts))
+
+    def half(own: Column, drawn: Column, n_of: Callable[[Column, Column], Column]) -> Column:
+        entries = F.transform(urn, lambda entry, i: entry.withField("n", n_of(entry.n, drawn[i])))
+        return F.struct(own.alias("parts"), F.filter(entries, lambda entry: entry.n > 0).alias("urn"))
+
+    return bound(
+        _multivariate_hypergeometric(urn, _total(lower), F.xxhash64("stream", parts[0].block, F.size(parts))),
+        lambda drawn: F.array(half(lower, drawn, lambda _, took: took), half(upper, drawn, lambda n, took: n - took)),
+    )
+
+
+def _total(entries: Column) -> Column:
+    return F.aggregate(entries, F.lit(0).cast("bigint"), lambda n, entry: n + entry.n)
 
 
 def _permuted_locally(rows: DataFrame, seed: int) -> DataFrame:
@@ -111,7 +147,8 @@ def _multivariate_hypergeometric(urn: Column, n_draws: Column, stream: Column) -
     """How many of `n_draws` fall on each entry of `urn`, found by splitting the draws between halves of the urn."""
 
     def total(first: Column, width: Column) -> Column:
-        return F.aggregate(F.slice(urn, first + 1, width), F.lit(0).cast("bigint"), lambda n, entry: n + entry.n)
+        # A slice would copy the whole urn.
+        return _total(F.array_compact(F.transform(F.sequence(first, first + width - 1), lambda i: F.get(urn, i))))
 
     def split(draws: Column, i: Column, half: Column) -> Column:
         sides = F.struct(total(2 * i * half, half).alias("left"), total((2 * i + 1) * half, half).alias("right"))
@@ -128,21 +165,63 @@ def _multivariate_hypergeometric(urn: Column, n_draws: Column, stream: Column) -
 
 
 def _hypergeometric(good: Column, bad: Column, draws: Column, stream: Column) -> Column:
-    """The number of good items among `draws` taken without replacement.
+    """The number of good items among `draws` taken without replacement, in a time that does not grow with them."""
+    mean = draws * (good / (good + bad))
+    variance = mean * (bad / (good + bad)) * (1 - draws / (good + bad))
+    fields = {"good": good, "bad": bad, "draws": draws, "mean": mean, "variance": variance, "stream": stream}
+    return bound(
+        F.struct(*(value.alias(name) for name, value in fields.items())),
+        lambda law: F.when(law.variance < _WIDE_VARIANCE, _by_walking(law)).otherwise(_by_rejection(law)),
+    )
+
 
-    One walk over the outcomes picks each with its share of the probability passed so far, which needs only the
-    ratio of neighbouring probabilities. Outcomes too unlikely for a double to express are not visited.
+def _by_walking(law: Column) -> Column:
+    """One walk over the outcomes picks each with its share of the probability passed so far.
+
+    That needs only the ratio of neighbouring probabilities. Outcomes too unlikely for a double are not visited.
     """
-    mean = draws * (good / (good + bad))
-    reach = 9 * F.sqrt(mean * (bad / (good + bad)) * (1 - draws / (good + bad))) + 20
-    lowest = F.greatest(F.lit(0), draws - bad, F.floor(mean - reach))
-    highest = F.least(good, draws, F.ceil(mean + reach))
+    reach = 9 * F.sqrt(law.variance) + 20
+    lowest = F.greatest(F.lit(0), law.draws - law.bad, F.floor(law.mean - reach))
+    highest = F.least(law.good, law.draws, F.ceil(law.mean + reach))
 
     def step(state: Column, k: Column) -> Column:
-        uniform = F.shiftrightunsigned(F.xxhash64(stream, k), 11) / 2**53
-        odds = state.share * ((good - k) / (k + 1)) * ((draws - k) / (bad - draws + k + 1))
-        pick = F.when(uniform < state.share, k).otherwise(state.pick)
+        odds = state.share * ((law.good - k) / (k + 1)) * ((law.draws - k) / (law.bad - law.draws + k + 1))
+        pick = F.when(_uniform(law.stream, k) <= state.share, k).otherwise(state.pick)
         return F.struct((odds / (1 + odds)).alias("share"), pick.alias("pick"))
 
     start = F.struct(F.lit(1.0).alias("share"), lowest.alias("pick"))
     return F.aggregate(F.sequence(lowest, highest), start, step, lambda state: state.pick)
+
+
+def _by_rejection(law: Column) -> Column:
+    """The ratio-of-uniforms method (Stadlober, 1990), which compares a proposal's probability with that of the mode."""
+    width = 2 * math.sqrt(2 / math.e) * F.sqrt(law.variance + 1) + (3 - 2 * math.sqrt(3 / math.e))
+    mode = F.floor((law.draws + 1) / (law.good + law.bad + 2) * (law.good + 1))
+
+    def four_counts(k: Column) -> Column:
+        return F.array(k, law.good - k, law.draws - k, law.bad - law.draws + k)
+
+    def accepted(k: Column, height: Column) -> Column:
+        terms = F.zip_with(four_counts(mode), four_counts(k), lambda a, b: _log_gamma_ratio(a + 1.0, b + 1.0))
+        is_possible = k.between(F.greatest(F.lit(0), law.draws - law.bad), F.least(law.good, law.draws))
+        return F.when(is_possible, F.when(2 * F.log(height) <= F.aggregate(terms, F.lit(0.0), lambda a, b: a + b), k))
+
+    def propose(pick: Column, nth: Column) -> Column:
+        height, offset = _uniform(law.stream, nth), _uniform(law.stream, -nth) - 0.5
+        return F.coalesce(pick, bound(F.floor(law.mean + 0.5 + width * offset / height), lambda k: accepted(k, height)))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_PROPOSALS)), F.lit(None).cast("bigint"), propose)
+
+
+def _log_gamma_ratio(a: Column, b: Column) -> Column:
+    """Stirling's series, arranged so that two close arguments lose no digits however large they are."""
+
+    def tail(z: Column) -> Column:
+        return (1 / 12 - (1 / 360 - 1 / (1260 * z * z)) / (z * z)) / z
+
+    return (b - 0.5) * F.log1p((a - b) / b) + (a - b) * (F.log(a) - 1) + tail(a) - tail(b)
+
+
+def _uniform(stream: Column, nth: Column) -> Column:
+    """A number above 0 and at most 1."""
+    return (F.shiftrightunsigned(F.xxhash64(stream, nth), 11) + 1) / 2**53

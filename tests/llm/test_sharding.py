@@ -1,3 +1,4 @@
+import zlib
 from collections import Counter
 from math import comb
 
@@ -6,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from counterflow.llm import queries
 from counterflow.llm.sharding import _hypergeometric, communication_matrix, shuffle_into_shards, write_shards
-from tests.llm.corpus import documents_of, odd_documents
+from tests.llm.corpus import documents_of, in_order, odd_documents
 from tests.support import plan_of, rows, table_of
 
 
@@ -31,6 +33,15 @@ def test_draws_follow_the_hypergeometric_law(spark, good, bad, draws):
         assert seen[k] / 20_000 == pytest.approx(chance, abs=0.012)
 
 
+@pytest.mark.parametrize(("good", "bad", "draws"), [(600, 700, 500), (70, 10**4, 900), (80 * 10**3, 10**9, 10**6)])
+def test_wide_draws_follow_it_too(spark, good, bad, draws):
+    urn = (F.lit(n).cast("bigint") for n in (good, bad, draws))
+    seen = np.bincount(spark.range(20_000).select(_hypergeometric(*urn, F.col("id"))).toArrow()[0])
+    k = np.arange(min(good, 2 * len(seen), draws))
+    chances = np.cumprod([1, *((good - k) / (k + 1) * (draws - k) / (bad - draws + k + 1))])
+    assert np.abs(seen.cumsum() / 20_000 - (chances.cumsum() / chances.sum())[: len(seen)]).max() < 0.012
+
+
 def test_matrix_keeps_its_margins_and_varies_as_chance_does(spark):
     supplies = [(origin, 64 * (10**8 if origin < 2 else 1000)) for origin in range(11)]
     per_target = sum(n for _, n in supplies) // 64
@@ -57,3 +68,20 @@ def test_the_order_is_random_repeatable_and_written_as_it_is(spark, tmp_path):
     write_shards(first, str(tmp_path / "shards"))
     files = sorted(tmp_path.glob("shards/shard=*/*.parquet"))
     assert [number for file in files for number in pq.read_table(file)["id"].to_pylist()] == order
+
+
+def test_a_matrix_refined_along_both_sides_has_the_law_of_a_permutation(spark):
+    supplies = [(3 * origin, 4000) for origin in range(100)]
+    matrix = communication_matrix(table_of(spark, supplies, "origin int, n bigint"), 40, lambda n: n * 10_000, seed=1)
+    counts = matrix.toPandas().pivot(index="origin", columns="target", values="n").to_numpy()
+    assert set(counts.sum(axis=1)) == {4000} and set(counts.sum(axis=0)) == {10_000}
+    assert counts.var() == pytest.approx(100 * 0.99 * 0.975, rel=0.07)
+    assert counts.reshape(20, 5, 10, 4).sum(axis=(1, 3)).var() == pytest.approx(2000 * 0.95 * 0.9, rel=0.3)
+    assert "hashpartitioning(origin" in plan_of(matrix) and "hashpartitioning(target" in plan_of(matrix)
+
+
+def test_the_query_describes_every_text(spark, tmp_path):
+    documents_of(spark, odd_documents()).write.parquet(f"{tmp_path}/documents.parquet")
+    contents = ((doc_id, (text or "").encode()) for doc_id, text in odd_documents())
+    expected = [(doc_id, len(content) + 1, zlib.crc32(content), "rows", None) for doc_id, content in contents]
+    assert rows(queries.shuffled_shards(spark, str(tmp_path)).drop("shard", "slot")) == in_order(expected)
