@@ -2,21 +2,32 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
 return rows of their input with all its columns. An empty input gives an empty output, and a null text is empty.
+Every stage reads a text of any length whole, and needs a small multiple of the longest in a task's memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from counterflow.llm import tables
 from counterflow.llm.exact_dedup import drop_exact_duplicates
 from counterflow.llm.mixing import plan_mix
 from counterflow.llm.near_dedup import drop_near_duplicates
+from counterflow.llm.packing import assemble_sequences, pack_pieces, split_sequences
 from counterflow.llm.quality import keep_good_documents, train_quality_model
-from counterflow.llm.queries import MIX_SHARE, SOURCE_WEIGHTS, packing_plan
-from counterflow.workspace import staged
+from counterflow.llm.queries import MIX_SHARE, N_SHARDS, SEQUENCE_TOKENS, SOURCE_WEIGHTS, training_pieces
+from counterflow.llm.sharding import shuffle_into_shards, write_shards
+from counterflow.workspace import run_folder, staged
+
+# A group is packed in one task. Besides its text, every document is reckoned at a fixed number of bytes.
+BYTES_PER_PACKING_GROUP = 2**25
+BYTES_PER_DOCUMENT = 512
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the folder's labels rejects. Without labels all stay."""
+    """Drop the documents that a classifier trained on the folder's labels rejects.
+
+    Without labels all stay. Repeated rows stay or go together.
+    """
     return keep_good_documents(docs, train_quality_model(docs, tables.training_labels(spark, sf_dir)))
 
 
@@ -31,13 +42,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document not at all, once or twice, so that the sources (null being one) meet their weights."""
+    """Take each document not at all, once or twice, so that the sources (null being one) meet their weights.
+
+    Repeated rows count separately, and are taken equally often.
+    """
     return plan_mix(docs, SOURCE_WEIGHTS, [MIX_SHARE]).apply(docs, MIX_SHARE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the token pieces of every row in sequences. A document that was taken twice is packed twice."""
-    return packing_plan(docs)
+    """Cut every row into pieces of token `ids` and place them in sequences. A repeated row is packed as often."""
+    n_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text"))) + F.count("*") * BYTES_PER_DOCUMENT).first()[0]
+    return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS, n_groups=n_bytes // BYTES_PER_PACKING_GROUP + 1)
 
 
 STAGES = [
@@ -49,9 +64,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to shared storage as Parquet and reread."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is written to shared storage as Parquet and reread.
+
+    The sequences are then joined, shuffled and stored for training as shards in a new `folder`, by default one in
+    shared storage that the log names. Returns the rows of the last stage as those shards hold them.
+    """
     docs = tables.documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
-    return docs
+    sharded = shuffle_into_shards(assemble_sequences(docs), N_SHARDS)
+    return split_sequences(write_shards(sharded, folder or run_folder(spark, "training-shards")))
