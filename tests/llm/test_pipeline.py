@@ -1,10 +1,13 @@
 from collections import Counter
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from counterflow.workspace import staged
+from counterflow.llm.queries import N_SHARDS, SEQUENCE_TOKENS, TOKENIZER
+from counterflow.workspace import scratch_scope, staged
 from tests.llm.corpus import documents_of, edited, odd_documents, prose
+from tests.llm.test_packing import expected_pieces
 from tests.support import rows, table_of
 
 
@@ -40,3 +43,21 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_empty_folder(spark, tmp_path):
     write_folder(spark, tmp_path, [], [])
     assert rows(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "sequence_id") == []
+
+
+def test_the_shards_outlast_the_run_and_hold_the_ids_of_every_document(spark, tmp_path):
+    records = [(2 * n, prose(n, 50 + 70 * n)) for n in range(30)]
+    write_folder(spark, tmp_path, records, [])
+    with scratch_scope(spark):
+        result = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "shards"))
+    sequences = pq.read_table(tmp_path / "shards").to_pylist()
+    stored = [
+        (*place, sequence["ids"][4 * offset : 4 * (offset + place[-1])])
+        for sequence in sequences
+        for *place, offset in map(dict.values, sequence["pieces"])
+    ]
+    # The one source is taken one and a half times, so every document is there once or twice.
+    assert set(stored) == set(expected_pieces(records, TOKENIZER, SEQUENCE_TOKENS))
+    assert set(Counter(stored).values()) == {1, 2} and sorted(stored) == rows(result.drop("sequence_id", "offset"))
+    assert {sequence["shard"] for sequence in sequences} == set(range(N_SHARDS))
+    assert max(len(sequence["ids"]) for sequence in sequences) == 4 * SEQUENCE_TOKENS
