@@ -29,11 +29,11 @@ class SeriesTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, series_format: str = "parquet"):
-        self.spark = spark
+        self.spark, self.series_format = spark, series_format
         self.folders = FolderTable(
             spark, path, SERIES_SCHEMA, "station_id bigint, checksum string", **SERIES_FORMATS[series_format]
         )
-        self._unfinished = Pointer(spark, f"{path}/unfinished")
+        self._unfinished = Pointer(spark, f"{path}/unfinished/{series_format}")
 
     def update(self, readings: DataFrame, run_no: int = 1, force: bool = False) -> DataFrame:
         """Make `readings` the series of their counters, and leave every other counter's files alone.
@@ -66,7 +66,8 @@ class SeriesTable:
 
     def _plan(self, points: DataFrame, unfinished: list[str], force: bool) -> DataFrame:
         """Each wanted series with the `run` that has it already, if one does. A current one is preferred."""
-        content, version = checksum("ts", "total").alias("checksum"), ["station_id", "checksum"]
+        content = checksum("ts", "total", F.lit(self.series_format)).alias("checksum")
+        version = ["station_id", "checksum"]
         wanted = points.groupBy("station_id").agg(content, F.min("row_no").alias("first_row_no"))
         current = self.folders.catalog.read().where(F.lit(not force)).withColumn("outcome", F.lit(UNCHANGED))
         remains = [path for path in map(self.folders.run_path, unfinished) if StoragePath(self.spark, path).exists()]

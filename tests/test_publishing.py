@@ -52,6 +52,12 @@ def test_series_can_be_published_as_csv(spark, tmp_path):
     assert all(name.endswith(".csv") for name in series_files(tmp_path, 1) | series_files(tmp_path, -2))
 
 
+def test_an_unchanged_series_is_written_again_in_another_format(spark, report, tmp_path):
+    readings, as_csv = readings_from(spark, [(1, None, 2)]), ReportFolder(spark, str(tmp_path), series_format="csv")
+    report.write_series(readings)
+    assert outcomes(as_csv.write_series(readings)) == {1: "written"} and rows(as_csv.series(), "total") == [(2,)]
+
+
 def test_the_index_is_stored_in_order_of_first_appearance(spark, spread_out, report, tmp_path):
     ids = [n * 37 % 23 for n in range(23)]
     publishing.publish(readings_from(spark, [(station_id, None, None) for station_id in ids * 2]), report)
