@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from counterflow.functions.numbers import whole_quotient
 from counterflow.sinks.files import write_files
 from counterflow.sinks.reports import ReportFolder
+from counterflow.sinks.tables import StoredTable, undivided
 from counterflow.traffic.series import pixel_envelope
+from counterflow.workspace import staged
 
 WIDTH = 2100
 HEIGHT = 900
 
+_SHOWN_SCHEMA = "station_id bigint, path string"
+
 # Placeholders: title, highest total, lowest total, first time, last time, points of the line.
 _CHART = f"""\
 <svg xmlns="http://www.w3.org/2000/svg" viewBox="-200 -90 {WIDTH + 240} {HEIGHT + 160}" font-size="28">
@@ -33,11 +37,17 @@ _NEXT_PAGE = '<p><a href="%s">More counters</a></p>'
 def publish_charts(report: ReportFolder, charts_per_page: int = 200) -> DataFrame:
     """Write `station_<id>.svg` for every indexed counter, then `index.html`; return the files and their sizes.
 
-    No file grows with the data: a chart has at most four points per pixel column, and a long index
-    continues on further pages.
+    A chart that already shows the series to which the index leads is not drawn again. No file grows with the data:
+    a chart has at most four points per pixel column, and a long index continues on further pages.
     """
     index = report.index().withColumn("chart_file", F.regexp_replace("file_name", r"\.png\z", ".svg"))
-    charts = write_files(_charts(report.indexed_series(), index), report.folder)
+    shown = StoredTable(report.spark, f"{report.folder}/charted", _SHOWN_SCHEMA, undivided(), ["station_id"])
+    due = staged(index.join(shown.read(), shown.columns, "left_anti"))
+    # Should the drawing fail, nobody knows which series these charts show.
+    shown.append(due.withColumn("path", F.lit(None).cast("string")))
+    charts = write_files(_charts(report.indexed_series(due), due), report.folder)
+    shown.append(due)
+    shown.compact()
     return charts.unionByName(write_files(_pages(index, report.page_title, charts_per_page), report.folder))
 
 

@@ -39,3 +39,10 @@ def test_every_indexed_counter_of_rough_tables_gets_a_chart(spark, rough_dir):
     indexed = rows(queries.write_report_index(spark, rough_dir), "station_id")
     written = {name for (name,) in rows(queries.publish_station_charts(spark, rough_dir), "file_name")}
     assert written == {"index.html", *(f"station_{station_id}.svg" for (station_id,) in indexed)}
+
+
+def test_only_the_charts_of_changed_series_are_drawn_again(spark, tmp_path):
+    report = ReportFolder(spark, str(tmp_path))
+    for bikes, expected in ((5, ["station_1.svg", "station_2.svg"]), (6, ["station_2.svg"])):
+        publishing.publish(readings_from(spark, [(1, "2024-01-01", 1), (2, "2024-01-01", bikes)]), report)
+        assert [name for name, _ in rows(charts.publish_charts(report))] == ["index.html", *expected]
