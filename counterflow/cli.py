@@ -53,15 +53,19 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         publishing.report_from_store(register, requests, manifest, store, report, options.tier or [DYNAMIC])
     else:
         publishing.report_from_files(register_files, requests, manifest, report)
-    if options.charts:
-        charts.publish_charts(report)
-    return report.index().orderBy("position")
+    return _finished(report, options)
 
 
 def _restore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish an earlier edition of a report's index and series again."""
-    report = ReportFolder(spark, options.output, options.prefix)
+    report = ReportFolder(spark, options.output, options.prefix, options.title, options.format)
     report.restore_index(options.edition)
+    return _finished(report, options)
+
+
+def _finished(report: ReportFolder, options: argparse.Namespace) -> DataFrame:
+    if options.charts:
+        charts.publish_charts(report)
     return report.index().orderBy("position")
 
 
@@ -111,7 +115,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _manifest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     config = yaml.safe_load(Path(options.sources).read_text(encoding="utf-8"))
-    return manifest_from_config(spark, config["data_sources"], options.time_format)
+    manifest = manifest_from_config(spark, config["data_sources"], options.time_format)
+    return ingestion.landed_manifest(manifest, options.offline) if options.offline else manifest
 
 
 def _site(text: str) -> tuple[str, str]:
@@ -135,8 +140,12 @@ def _parser() -> argparse.ArgumentParser:
         "--store": {"required": True, "help": "folder of the stored readings"},
         "--output": {"required": True, "help": "folder or bucket to publish to"},
         "--prefix": {"default": DEFAULT_PREFIX, "help": "folder of the report within the output"},
+        "--title": {"default": PAGE_TITLE, "help": "title of the pages"},
+        "--format": {"default": "parquet", "choices": SERIES_FORMATS, "help": "file format of the series"},
+        "--charts": {"action": "store_true", "help": "also write a chart per counter and index.html"},
         "--save": {"help": "write the whole result to this new Parquet folder instead of showing its start"},
     }
+    publication = ("--output", "--prefix", "--title", "--format", "--charts")
     site = {"action": "append", "type": _site, "metavar": "NAME|DIRECTION", "help": "may be repeated"}
 
     def command(name, run, *flags):
@@ -145,19 +154,17 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(flag, **shared[flag])
         if "--sources" in flags:
             added.add_argument("--time-format", help=f"pattern or '{INFER}', for sources without one; default: ISO")
+            added.add_argument("--offline", metavar="LANDING", help="read the copies that fetch has put there")
         added.set_defaults(run=run)
         return added
 
     command("sites", _sites, "--register")
 
-    report = command("report", _report, "--register", "--sources", "--tier", "--output", "--prefix")
+    report = command("report", _report, "--register", "--sources", "--tier", *publication)
     report.add_argument("--store", help="keep all readings in this folder, so that closed years are read once")
     report.add_argument("--site", required=True, **site)
-    report.add_argument("--title", default=PAGE_TITLE, help="page title in the index")
-    report.add_argument("--format", default="parquet", choices=SERIES_FORMATS, help="file format of the series")
-    report.add_argument("--charts", action="store_true", help="also write a chart per counter and index.html")
 
-    restore = command("restore", _restore, "--output", "--prefix")
+    restore = command("restore", _restore, *publication)
     restore.add_argument("edition", type=int, help="its number in the report's folder index/current")
 
     fetch = command("fetch", _fetch, "--sources", "--tier")

@@ -70,6 +70,11 @@ def land_missing_sources(manifest: DataFrame, folder: str, recorded: DataFrame |
     )
 
 
+def landed_manifest(manifest: DataFrame, folder: str) -> DataFrame:
+    """The manifest with the copies in a landing `folder` in place of its urls, so that any job can run offline."""
+    return manifest.withColumn("url", F.concat(F.lit(f"{folder}/"), landed_name()))
+
+
 def sync_sources(
     manifest: DataFrame,
     store: SourceStore,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterflow.functions.clock import date_of, month_of
-from counterflow.functions.counts import bike_total, foot_total
+from counterflow.functions.counts import READING_COLUMNS, bike_total, foot_total
 from counterflow.operators.joins import lookup_join
 from counterflow.plans import archive, charts, importing, ingestion, publishing
 from counterflow.plans.history import ReadingHistory
@@ -19,15 +19,17 @@ from counterflow.sinks.clustering import reading_costs
 from counterflow.sinks.delivery_store import DeliveryStore
 from counterflow.sinks.reports import ReportFolder
 from counterflow.sinks.source_store import SourceStore
-from counterflow.sources import recordings, tables
-from counterflow.sources.manifest import DYNAMIC, TIERS
+from counterflow.sources import loading, recordings, tables
+from counterflow.sources.manifest import DYNAMIC, TIERS, active_sources
 from counterflow.sources.register_files import read_register_files
+from counterflow.stations.selection import selected_ids
 from counterflow.traffic.queries import select_counts
 from counterflow.traffic.series import describe_points, distinct_stations
 from counterflow.workspace import run_folder, staged
 
 # The yearly file that is still being delivered.
 CURRENT_FILE = "counts_2026"
+COMPACTED_FILE_ROWS = 50_000
 CUT_OFF = datetime(2026, 4, 8)
 
 
@@ -38,6 +40,14 @@ def ingest_sources(spark: SparkSession, data_dir: str, folder: str | None = None
     return ingestion.land_sources(tables.manifest(spark, data_dir), folder, TIERS, recorded)
 
 
+def load_landed_sources(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Land the last successful answer of every source, and load all readings from those files where they lie."""
+    folder, manifest = folder or run_folder(spark, "landing"), tables.manifest(spark, data_dir)
+    ingestion.land_missing_sources(manifest, folder, recordings.latest_successes(tables.responses(spark, data_dir)))
+    copies = staged(active_sources(ingestion.landed_manifest(manifest, f"{folder}/files")))
+    return loading.load_counts(copies, folder=folder).select("source_name", "line_no", *READING_COLUMNS)
+
+
 def retry_failed_downloads(spark: SparkSession, data_dir: str, folder: str | None = None, n_runs: int = 3) -> DataFrame:
     """Run the download job three times, each url giving its next recorded answer, and tell what landed."""
     folder = folder or run_folder(spark, "landing")
@@ -87,18 +97,23 @@ def sync_source_store(
 
 
 def compact_store_by_counter(
-    spark: SparkSession, data_dir: str, folder: str | None = None, rows_per_file: int = 50_000
+    spark: SparkSession, data_dir: str, folder: str | None = None, rows_per_file: int = COMPACTED_FILE_ROWS
 ) -> DataFrame:
     """Store the archive as monthly deliveries, compact it, and tell what a load of each counter then has to read."""
-    readings = tables.readings(spark, data_dir)
-    store = DeliveryStore(spark, folder or run_folder(spark, "deliveries"), readings.schema.toDDL())
-    store.append(readings, "file_name", month_of(date_of("ts")))
-    store.compact(rows_per_file)
+    store = _compacted_archive(spark, data_dir, folder, rows_per_file)
     files = store.files()
     costs = reading_costs(files, staged(_totals(store.readings(), "station_id")))
     return costs.withColumn("store_files", F.lit(files.count()).cast("bigint"))
 
 
+def select_counts_from_store(
+    spark: SparkSession, data_dir: str, folder: str | None = None, rows_per_file: int = COMPACTED_FILE_ROWS
+) -> DataFrame:
+    """The readings of the requested sites, from only those files of a compacted archive that may hold them."""
+    ids = selected_ids(tables.register(spark, data_dir), tables.requests(spark, data_dir))
+    return _compacted_archive(spark, data_dir, folder, rows_per_file).readings(ids).select("row_no", *READING_COLUMNS)
+
+
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load all downloads leniently and return the lines set aside, with how many of their file were kept."""
     files = tables.downloaded_files(spark, data_dir)
@@ -252,6 +267,14 @@ def refresh_daily_stats(
     return figures.read()
 
 
+def _compacted_archive(spark: SparkSession, data_dir: str, folder: str | None, rows_per_file: int) -> DeliveryStore:
+    readings = tables.readings(spark, data_dir)
+    store = DeliveryStore(spark, folder or run_folder(spark, "deliveries"), readings.schema.toDDL())
+    store.append(readings, "file_name", month_of(date_of("ts")))
+    store.compact(rows_per_file)
+    return store
+
+
 def _totals(readings: DataFrame, key: str) -> DataFrame:
     return readings.groupBy(key).agg(F.count("*").alias("n_rows"), F.sum(bike_total()).alias("sum_total"))
 

@@ -33,7 +33,7 @@ class DeliveryStore:
     def append(self, readings: DataFrame, *apart_by: Column | str) -> None:
         """Add readings without looking at what is stored. Those that differ in `apart_by` get separate files."""
         runs = self._runs()
-        delivery = F.md5(F.to_json(F.struct(*apart_by))).alias("delivery")
+        delivery = F.xxhash64(F.struct(*apart_by, *map(F.isnull, apart_by))).alias("delivery")
         rows = readings.select(*StructType.fromDDL(self.schema).names, delivery).hint("rebalance", "delivery")
         self._current.replace([*runs, self._write(committing_in_tasks(rows, "delivery"))])
 

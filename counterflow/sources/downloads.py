@@ -2,9 +2,9 @@
 
 import re
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import suppress
-from http.client import HTTPException
+from http.client import HTTPException, HTTPResponse
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
@@ -31,17 +31,22 @@ WEB_SCHEMES = ("http:", "https:", "ftp:")
 FOUND = 200
 _PARTIAL_CONTENT = 206
 
+# Anything that is called and answers like `urlopen`.
+Opener = Callable[..., HTTPResponse]
 
-def download(sources: DataFrame, folder: str, recorded: DataFrame | None = None) -> DataFrame:
+
+def download(
+    sources: DataFrame, folder: str, recorded: DataFrame | None = None, opener: Opener | None = None
+) -> DataFrame:
     """Land each source's `url` unchanged as `<source_name>.csv` in `folder`, replacing an older copy.
 
     A failure writes nothing and stops no other source. The downloads happen now, and the result is
     `sources` with `http_status` (null without an answer), `response_id` (of a recorded answer) and
-    `n_bytes` (null unless landed).
+    `n_bytes` (null unless landed). An `opener` takes the place of `urlopen`, for example to log in.
     """
     folder = StoragePath(sources.sparkSession, folder).uri()
     if recorded is None:
-        fetch = per_file(lambda url, name: land_url(url, folder, name), http_status="int", n_bytes="bigint")
+        fetch = per_file(lambda url, name: land_url(url, folder, name, opener), http_status="int", n_bytes="bigint")
         spread = sources.repartition(task_count(sources), "source_name")
         done = spread.withColumns({"done": fetch("url", landed_name()), "response_id": F.lit(None).cast("bigint")})
         return checkpointed(done.select(*sources.columns, "done.http_status", "response_id", "done.n_bytes"))
@@ -64,7 +69,7 @@ def describe_landed(sources: DataFrame, folder: str) -> DataFrame:
     return checkpointed(spread.withColumn("file", describe(landed_name())).select(*sources.columns, "file.*"))
 
 
-def land_url(url: str, folder: str, name: str) -> tuple[int | None, int | None]:
+def land_url(url: str, folder: str, name: str, opener: Opener | None = None) -> tuple[int | None, int | None]:
     """Download into `folder`. Returns the status (none without a complete answer) and the bytes landed.
 
     A download that is cut off continues at the byte where it stopped. It starts over if the server cannot vouch
@@ -72,15 +77,16 @@ def land_url(url: str, folder: str, name: str) -> tuple[int | None, int | None]:
     """
     if not _is_on_the_web(url):
         return _land_stored(url, folder, name)
+    opener = opener or urlopen
     for _ in range(ATTEMPTS):
         try:
-            answer = urlopen(url, timeout=TIMEOUT_SECONDS)
+            answer = opener(url, timeout=TIMEOUT_SECONDS)
         except HTTPError as refusal:
             return refusal.code, None
         except (OSError, HTTPException, ValueError):
             break
         with suppress(BrokenContent):
-            return answer.status or FOUND, write_atomically(_whole_content(url, answer), folder, name)
+            return answer.status or FOUND, write_atomically(_whole_content(url, answer, opener), folder, name)
     return None, None
 
 
@@ -100,10 +106,10 @@ def _land_stored(url: str, folder: str, name: str) -> tuple[int | None, int | No
     except (OSError, ValueError):
         return None, None
     with content:
-        return _FOUND, write_atomically(iter(lambda: content.read(CHUNK_BYTES), b""), folder, name)
+        return FOUND, write_atomically(iter(lambda: content.read(CHUNK_BYTES), b""), folder, name)
 
 
-def _whole_content(url: str, answer) -> Iterator[bytes]:
+def _whole_content(url: str, answer: HTTPResponse, opener: Opener) -> Iterator[bytes]:
     """The bytes of the file whose first `answer` this is, over as many connections as it takes."""
     version, announced = _version(answer), answer.headers.get("Content-Length", "")
     size = int(announced) if announced.isdigit() else None
@@ -112,7 +118,7 @@ def _whole_content(url: str, answer) -> Iterator[bytes]:
         n_fruitless += 1
         with suppress(OSError, HTTPException):
             if answer is None:
-                answer, size = _rest(url, version, n_bytes)
+                answer, size = _rest(url, version, n_bytes, opener)
             with answer:
                 while chunk := answer.read(CHUNK_BYTES):
                     n_bytes, n_fruitless = n_bytes + len(chunk), 0
@@ -125,9 +131,9 @@ def _whole_content(url: str, answer) -> Iterator[bytes]:
         answer = None
 
 
-def _rest(url: str, version: str, start: int):
+def _rest(url: str, version: str, start: int, opener: Opener) -> tuple[HTTPResponse, int]:
     """An answer with the bytes from `start` on, and the size of the whole file."""
-    answer = urlopen(Request(url, headers={"Range": f"bytes={start}-", "If-Range": version}), timeout=TIMEOUT_SECONDS)
+    answer = opener(Request(url, headers={"Range": f"bytes={start}-", "If-Range": version}), timeout=TIMEOUT_SECONDS)
     sent = re.fullmatch(rf"bytes {start}-\d+/(\d+)", answer.headers.get("Content-Range", ""))
     if answer.status == _PARTIAL_CONTENT and sent and _version(answer) in (version, None):
         return answer, int(sent[1])
@@ -135,7 +141,7 @@ def _rest(url: str, version: str, start: int):
     raise BrokenContent
 
 
-def _version(answer) -> str | None:
+def _version(answer: HTTPResponse) -> str | None:
     """What names the exact bytes of an answer. A weak entity tag says that nothing does."""
     tag = answer.headers.get("ETag", "")
     return None if tag.startswith("W/") else tag or answer.headers.get("Last-Modified")

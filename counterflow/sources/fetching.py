@@ -97,12 +97,15 @@ def fetch(sources: DataFrame, recorded: DataFrame | None = None) -> Fetched:
 def _places(urls: DataFrame) -> DataFrame:
     """Each `url` with its `path` in storage. Those on the web are downloaded first, and have an `http_status`."""
     spark, url = urls.sparkSession, F.col("url")
-    folder = StoragePath(spark, scratch_path(spark)).uri()
     is_on_the_web = F.lower(F.regexp_extract(url, r"\A\w+:", 0)).isin(*WEB_SCHEMES)
-    stored = urls.where(~is_on_the_web).select(url, _qualified(spark, url).alias("path"))
+    unasked = F.lit(None).cast("int").alias("http_status")
+    stored = urls.where(~is_on_the_web).select(url, _qualified(spark, url).alias("path"), unasked)
+    if urls.where(is_on_the_web).isEmpty():
+        return stored
+    folder = StoragePath(spark, scratch_path(spark)).uri()
     downloaded = download(urls.where(is_on_the_web).withColumn("source_name", F.sha2(url, 256)), folder)
     landed = F.when(F.col("n_bytes").isNotNull(), F.concat(F.lit(f"{folder}/"), landed_name()))
-    return downloaded.select(url, landed.alias("path"), "http_status").unionByName(stored, allowMissingColumns=True)
+    return downloaded.select(url, landed.alias("path"), "http_status").unionByName(stored)
 
 
 def _qualified(spark: SparkSession, path: Column) -> Column:

@@ -47,8 +47,9 @@ _PACKED_BY_HADOOP = (".deflate", ".lz4", ".snappy")
 
 
 def list_files(paths: DataFrame) -> DataFrame:
-    """The visible files that each distinct `path`, a file, folder or glob with a scheme, stands for.
+    """The files that each distinct `path`, a file, folder or glob with a scheme, stands for.
 
+    A path that exists is never taken for a glob, and a hidden file counts only if it is named in full.
     Each has a `file_path`, `n_bytes` and the time it was `modified`. A path that `needs_spark` has one row without.
     """
 
@@ -104,7 +105,8 @@ def _listed(path: str, storages: _Storages) -> list[dict]:
         literal = storage.get_file_info(arrow_root + rest)
         matches = _glob(storage, arrow_root, rest) if literal.type == fs.FileType.NotFound else [literal]
         entries = (entry for hit in matches for entry in ([hit] if hit.is_file else _entries(storage, hit.path)))
-        files = {entry.path: entry for entry in entries if entry.is_file and not entry.base_name.startswith((".", "_"))}
+        visible = (entry for entry in entries if literal.is_file or not entry.base_name.startswith((".", "_")))
+        files = {entry.path: entry for entry in visible if entry.is_file}
     except (OSError, ValueError, NotImplementedError):
         return for_spark
     if any(name.endswith(_PACKED_BY_HADOOP) for name in files):

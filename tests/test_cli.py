@@ -138,6 +138,9 @@ def test_fetch_and_refresh(spark, inputs, tmp_path):
     }
     main(["refresh", *inputs[2:], "--tier", "static", "--store", str(tmp_path / "store")])
     assert SourceStore(spark, str(tmp_path / "store")).readings().count() == 7
+    (tmp_path / "2024.csv").unlink()
+    main(["sync", *inputs[2:], "--offline", str(tmp_path / "raw"), "--store", str(tmp_path / "copy")])
+    assert SourceStore(spark, str(tmp_path / "copy")).readings().count() == 7
 
 
 def test_imported_tables_serve_the_ready_made_queries(spark, inputs, tmp_path, caplog):
