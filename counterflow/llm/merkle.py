@@ -9,16 +9,18 @@ resumes that state and feeds only the replacement and the siblings to its right.
 """
 
 import hashlib
+import json
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from counterflow.functions.numbers import whole_quotient
 from counterflow.operators.joins import lookup_join, salted_join
 from counterflow.operators.ordering import with_preceding
+from counterflow.storage import StoragePath
 from counterflow.workspace import staged
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -150,6 +152,13 @@ class Manifest:
         verified = F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False))
         return listed.unionByName(added, allowMissingColumns=True).withColumn("verified", verified)
 
+    def save(self, folder: str) -> None:
+        """Store the manifest in a new folder for `load_manifest`. The file with the root is written last."""
+        self.leaves.write.parquet(f"{folder}/leaves")
+        self.chunks.write.parquet(f"{folder}/chunks")
+        seal = {"root": self.root, "fields": self.fields, "shape": asdict(self.shape)}
+        StoragePath(self.leaves.sparkSession, f"{folder}/root.json").create_text(json.dumps(seal))
+
     def _described(self, leaves: DataFrame) -> DataFrame:
         root = F.lit(self.root).cast("string").alias("root")
         proved = _handed_down([leaves], self.chunks, self.shape)
@@ -179,6 +188,13 @@ def build_manifest(
     return Manifest(root.agg(F.max("digest")).first()[0], leaves.drop("origin"), chunks, fields, shape)
 
 
+def load_manifest(spark: SparkSession, folder: str) -> Manifest:
+    """A saved manifest. Only its `root` has to be trusted: altered leaves or proofs do not fold to it."""
+    seal = json.loads(StoragePath(spark, f"{folder}/root.json").read_text())
+    leaves, chunks = (spark.read.parquet(f"{folder}/{name}") for name in ("leaves", "chunks"))
+    return Manifest(seal["root"], leaves, chunks, seal["fields"], Shape(**seal["shape"]))
+
+
 def leaf_digest(fields: Sequence[str] = FIELDS) -> Column:
     """The SHA-256 of a row's fields, each as its number of UTF-8 bytes, `:` and its text, or `-` if it is null."""
     texts = (F.col(name).cast("string") for name in fields)

@@ -3,7 +3,7 @@ from itertools import groupby
 
 import pytest
 
-from counterflow.llm.merkle import Parent, Shape, build_manifest, fold, parse_proof, proof_siblings
+from counterflow.llm.merkle import Parent, Shape, build_manifest, fold, load_manifest, parse_proof, proof_siblings
 from tests.llm.corpus import documents_of, in_order, odd_documents
 from tests.support import rows
 
@@ -81,12 +81,13 @@ def test_a_parent_resumes_before_any_slot_and_can_do_so_again():
         assert fold(children[slot], [resumption]) == parent.digest == sha(*children)
 
 
-def test_verifying_names_exactly_the_changed_lost_and_added_rows(spark):
+def test_verifying_names_exactly_the_changed_lost_and_added_rows(spark, tmp_path):
     records = [(n, f"text {n}", "en" if n % 3 else "de", "web", 6) for n in range(20)]
     records += [(None, text, None, None, None) for text in ("one", "two", "two")]
     copy = [record for record in records if record[0] not in (4, 5, 6)]
     changed = [(4, "text 4!", "en", "web", 6), (5, "text 5", "fr", "web", 6)]
-    manifest = build_manifest(table(spark, records), shape=Shape(2, 2))
+    build_manifest(table(spark, records), shape=Shape(2, 2)).save(str(tmp_path))
+    manifest = load_manifest(spark, str(tmp_path))
     checked = manifest.verify(table(spark, [*copy, *changed, (99, "new", "en", "web", 3)]))
 
     paths = {doc_id: path for doc_id, *_, path in plain_manifest(records)}
