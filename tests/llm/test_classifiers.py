@@ -1,12 +1,14 @@
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from counterflow.llm import queries, tables
-from counterflow.llm.additive_model import fit_additive_model
-from counterflow.llm.byte_network import WINDOW_BYTES, ByteNetwork, train_byte_network
-from counterflow.llm.language import predicted_language, train_language_model
+from counterflow.llm.additive_model import LEAF_PENALTY, LEARNING_RATE, fit_additive_model
+from counterflow.llm.byte_network import PADDING, WIDEST, WINDOW_BYTES, ByteNetwork, train_byte_network
+from counterflow.llm.language import LanguageModel, predicted_language, train_language_model
 from counterflow.llm.quality import FEATURES, keep_good_documents, quality_score, text_features, train_quality_model
 from tests.llm.corpus import documents_of, odd_documents, prose
 from tests.support import data_dir, rows, table_of
@@ -23,6 +25,36 @@ def test_pair_tables_learn_what_single_tables_cannot():
     assert np.mean((without.probabilities(values[3000:]) > 0.5) == labels[3000:]) < 0.6
 
 
+def test_a_boosting_step_is_the_tree_that_a_plain_search_finds():
+    random = np.random.default_rng(1)
+    values = random.uniform(0, 1, (600, 1))
+    labels = (np.sin(9 * values[:, 0]) > random.normal(0, 0.5, 600)).astype(float)
+    model = fit_additive_model(values, labels, n_cycles=1, n_pairs=0)
+    (term,), share = model.terms, 1 / (1 + np.exp(-model.intercept))
+
+    def step(chosen):
+        return (labels[chosen] - share).sum() / (chosen.sum() * share * (1 - share) + LEAF_PENALTY)
+
+    def best_halves(chosen):
+        cuts = [(chosen & (values[:, 0] <= edge), chosen & (values[:, 0] > edge)) for edge in term.edges[0]]
+        real = (halves for halves in cuts if all(half.any() for half in halves))
+        return max(real, key=lambda halves: sum(step(half) * (labels[half] - share).sum() for half in halves))
+
+    for leaf in (quarter for half in best_halves(np.ones(600, bool)) for quarter in best_halves(half)):
+        assert term.table[term.cells(values[leaf])] == pytest.approx(LEARNING_RATE * step(leaf))
+
+
+def test_a_score_is_the_plain_sum_of_one_entry_of_each_table():
+    values = np.random.default_rng(2).uniform(-1, 1, (300, 3))
+    model = fit_additive_model(values, (values.prod(axis=1) > 0).astype(float), n_cycles=5, n_pairs=2)
+    for row, probability in zip(1.2 * values, model.probabilities(1.2 * values), strict=True):
+        log_odds = model.intercept
+        for term in model.terms:
+            bins = (sum(edges < row[feature]) for feature, edges in zip(term.features, term.edges, strict=True))
+            log_odds += term.table[tuple(bins)]
+        assert probability == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
 def test_features_of_a_text_do_not_depend_on_its_neighbours():
     values = text_features(pa.array(["go", None, "Go go go go\nnow!", "", "now!"]))
     assert not values[[1, 3]].any()
@@ -79,6 +111,29 @@ def test_gradients_equal_finite_differences():
         assert loss(name, step) - loss(name, -step) == pytest.approx(2 * (step * gradient).sum(), rel=0.02)
 
 
+def test_a_text_gets_the_vote_of_a_plain_forward_pass_over_its_windows(spark):
+    windows = np.random.default_rng(0).integers(97, 123, (6, WINDOW_BYTES)).astype(np.uint8)
+    network = train_byte_network(windows, np.arange(6) % 3, n_steps=5)
+
+    def forward(window):
+        window = list(window.ljust(WINDOW_BYTES, bytes([PADDING])))
+        patches = [network.embedding[window[at : at + WIDEST]].ravel() for at in range(WINDOW_BYTES - WIDEST + 1)]
+        strongest = [max(patch @ weights for patch in patches) for weights in network.filters.T]
+        odds = np.exp(np.maximum(strongest + network.filter_bias, 0) @ network.output + network.output_bias)
+        return odds / odds.sum()
+
+    def vote(content, stride=WINDOW_BYTES - WIDEST + 1):
+        windows = (content[start : start + WINDOW_BYTES] for start in range(0, len(content), stride))
+        return sum(forward(window) * len(window[:stride]) for window in windows) / len(content)
+
+    texts, model = ["A", "Ünï 漢字 " * 30, prose(1, 150).upper(), "x" * 124], LanguageModel(("de", "en", "fr"), network)
+    expected = np.array([vote(text.encode().lower()) for text in texts])
+    assert model.probabilities(pa.array(texts)) == pytest.approx(expected, abs=1e-5)
+
+    undecided = replace(model, network=replace(network, output=0 * network.output, output_bias=np.zeros(3)))
+    assert rows(spark.range(1).select(predicted_language(undecided, F.lit("tie")).lang_pred)) == [("de",)]
+
+
 def test_language_is_that_of_most_of_the_text(spark):
     alphabets = {"latin": "abcdefgh", "greek": "αβγδεζηθ"}
     taught = [(i, prose(i, 5 + i, letters), lang) for lang, letters in alphabets.items() for i in range(30)]
