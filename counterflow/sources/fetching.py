@@ -4,6 +4,8 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,10 +118,16 @@ def _qualified(spark: SparkSession, path: Column) -> Column:
 
 
 def _listed_by_spark(paths: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The files of paths that only Spark can open, and a glob for each. These alone are listed by this process."""
+    """The files of paths that only Spark can open, and a glob for each. These alone are listed by this process.
+
+    A path that Spark cannot open either has no files, so its source is reported and stops no other.
+    """
     spark, rows, globs = paths.sparkSession, [], {}
     for (path,) in paths.select("path").collect():
-        found = StoragePath(spark, path).visible_files()
+        try:
+            found = StoragePath(spark, path).visible_files()
+        except (Py4JJavaError, IllegalArgumentException):
+            continue
         rows += ({"path": path, "file_path": file_path} for file_path in found)
         globs |= found
     files = pa.Table.from_pylist(rows, pa.schema({"path": "string", "file_path": "string"}))

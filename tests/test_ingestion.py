@@ -137,9 +137,10 @@ def test_web_sources_are_downloaded_beside_stored_ones(spark, publisher, tmp_pat
     host, real_urlopen = "https://counts.invalid", downloads.urlopen
     monkeypatch.setattr(downloads, "urlopen", lambda url, timeout: real_urlopen(url.replace(host, publisher.as_uri())))
     tier = {"open": f"{host}/open.csv", "gone": f"{host}/gone.csv", "closed": f"{publisher}/closed.csv"}
+    tier["mistyped"] = "htps://counts.invalid/open.csv"
     loaded = loading.load_counts(active_sources(manifest_from_config(spark, {"static": tier})), folder=str(tmp_path))
     assert rows(loaded, "source_name", "bike_in") == [("closed", 5), ("open", 6)]
-    assert notices_in(tmp_path, "source_name", "verdict") == [("gone", "no_response")]
+    assert notices_in(tmp_path, "source_name", "verdict") == [("gone", "no_response"), ("mistyped", "no_response")]
 
 
 def test_a_long_list_of_notices_is_stored_in_full_beside_the_output(spark, tmp_path, caplog):
