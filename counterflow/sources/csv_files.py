@@ -50,7 +50,7 @@ def from_bodies(bodies: DataFrame, key: str) -> CsvFiles:
         bodies.withColumn("header_no", _blank_lines_first("body") + 1)
         .select(key, "header_no", F.posexplode(chunks).alias("chunk_no", "chunk"))
         .repartition(task_count(bodies), key, "chunk_no")
-        .select(key, "header_no", "chunk_no", F.posexplode(F.split("chunk", _LINE_END)).alias("offset", "line"))
+        .select(key, "header_no", "chunk_no", F.posexplode(_lines("chunk")).alias("offset", "line"))
         .where((line_no > F.col("header_no")) & (F.col("line") != ""))
         .select(key, line_no.alias("line_no"), "line")
     )
@@ -101,7 +101,7 @@ def from_blocks(blocks: DataFrame, key: str) -> CsvFiles:
     headers = first_blocks.select(key, _first_text("content").alias("header"))
     line_no = F.col("read_no") + F.col("shift") + F.col("offset")
     records = (
-        placed.select("*", F.posexplode(F.split("content", _LINE_END)).alias("offset", "line"))
+        placed.select("*", F.posexplode(_lines("content")).alias("offset", "line"))
         .where((line_no > header_no) & (F.col("line") != ""))
         .select(key, line_no.alias("line_no"), "line")
     )
@@ -135,6 +135,11 @@ def bind_columns(files: CsvFiles, names: Sequence[str], required: Sequence[str])
     return layouts.drop("places"), split.select(files.key, "line_no", "line", "missing_columns", *settings, columns)
 
 
+def _lines(text: str) -> Column:
+    """The lines without their ends, and empty ones after them. Splitting at one character needs no regex."""
+    return F.split(F.replace(F.concat(text, F.lit("\n")), F.lit("\r\n"), F.lit("\n")), "\n")
+
+
 def _first_text(lines: str) -> Column:
     """The first line that is not empty, or null."""
     return F.nullif(F.regexp_extract(lines, rf"{_BEFORE_HEADER}([^\n]*?)(?:{_LINE_END}|\z)", 1), F.lit(""))
