@@ -56,12 +56,19 @@ class FolderTable:
         """
         wanted = (self.catalog.read() if entries is None else entries).select("run", self.key).dropna()
         n_wanted = dict(wanted.groupBy("run").count().collect())
-        sparse = [run for run, n in n_wanted.items() if 2 * n <= int(run.rpartition("_")[2])]
-        folders = sparse and named_paths(self.path, wanted.where(F.col("run").isin(sparse)).select(self.folder()))
-        whole = n_wanted.keys() - set(sparse if folders else ())
-        rows = self.scan([*map(self.run_path, sorted(whole)), *(folders or ())])
+        folders = list(map(self.run_path, n_wanted))
+        if sparse := [run for run, n in n_wanted.items() if 2 * n <= int(run.rpartition("_")[2])]:
+            single = named_paths(self.path, wanted.where(F.col("run").isin(sparse)).select(self.folder()))
+            if single is not None:
+                folders = [self.run_path(run) for run in n_wanted if run not in sparse] + single
+        rows = self.scan(folders)
         return lookup_join(rows, wanted, ["run", self.key], "left_semi").select(*rows.columns).drop("run")
 
+    def superseded(self) -> DataFrame:
+        """The `path`, relative to the table's, of every folder that the catalog once named and no longer does."""
+        ever, now = (rows.select(self.folder().alias("path")) for rows in (self.catalog.history(), self.catalog.read()))
+        return ever.subtract(now).dropna()
+
     def scan(self, folders: list[str]) -> DataFrame:
         """All rows under these folders with their `run`, whatever the catalog says."""
         return read_partitioned(self.spark, folders, self.schema, basePath=self.path, **self.options)

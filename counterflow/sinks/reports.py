@@ -96,18 +96,35 @@ class ReportFolder:
     def index(self) -> DataFrame:
         """The published index as of now, which is empty before the first. Later editions do not change the result."""
         edition = self._edition.read()
-        return read_partitioned(self.spark, edition and f"{self.folder}/{edition}", INDEX_SCHEMA, format="json")
+        return self._entries([f"{self.folder}/{edition}"] if edition else [])
 
     def shared_indexes(self) -> DataFrame:
         """The entries of all reports that share the series, with their `report_prefix`."""
         entry = F.from_json("line", f"report_prefix string, {INDEX_SCHEMA}").alias("entry")
         return self._shared.read().where(F.col("line") != "").select(entry).select("entry.*")
 
+    def reclaimable(self, n_editions: int) -> DataFrame:
+        """The `path` of every replaced series to which neither the last `n_editions` nor a shared index leads.
+
+        Ask between runs, and after one that succeeded. Deleting them is left to the owner of the storage.
+        """
+        if n_editions < 1:
+            raise ValueError("The published edition must stay.")
+        self._edition.read()
+        kept = {self._edition.earlier(number) for number in range(self._edition.number, 0, -1)[:n_editions]}
+        entries = self._entries([f"{self.folder}/{edition}" for edition in kept])
+        needed = entries.select("path").union(self.shared_indexes().select("path"))
+        replaced = self.series_table.folders.superseded().select(F.concat(F.lit("series/"), "path").alias("path"))
+        return replaced.subtract(needed).select(F.concat(F.lit(f"{self.folder}/"), "path").alias("path"))
+
     def entry_columns(self, prefix: Column) -> list[Column | str]:
         """The fields of an index entry, from its `position`, `station_id` and `path`."""
         labels = (label.alias(name) for name, label in station_labels("station_id", prefix).items())
         return ["position", "station_id", F.lit(self.page_title).alias("page_title"), *labels, "path"]
 
+    def _entries(self, editions: list[str]) -> DataFrame:
+        return read_partitioned(self.spark, editions, INDEX_SCHEMA, format="json")
+
     def _with_paths(self, counters: DataFrame) -> DataFrame:
         folders = self.series_table.folders
         paths = folders.catalog.read().select("station_id", F.concat(F.lit("series/"), folders.folder()).alias("path"))

@@ -63,6 +63,10 @@ class SourceStore:
         current = entries.select(self._folders.folder().alias("place"))
         return lookup_join(placed, current, ["place"], "left_semi").drop("place")
 
+    def reclaimable(self) -> DataFrame:
+        """The `path` of every replaced version of a source. The store needs none of them, but never deletes any."""
+        return self._folders.superseded().select(F.concat(F.lit(f"{self.path}/"), "path").alias("path"))
+
     def record(self, fetches: DataFrame, readings: DataFrame) -> DataFrame:
         """Enter one fetch per `source_name` in the ledger, and return the new entries.
 

@@ -94,6 +94,11 @@ class StoredTable:
         """All rows as of now. Later commits do not change the result."""
         return self._current(self._layout())
 
+    def history(self) -> DataFrame:
+        """Every row that has ever been written, also those since replaced, and some more than once."""
+        data = f"{self.path}/data" if self._layout() else None
+        return read_partitioned(self.spark, data, self.schema, recursiveFileLookup=True)
+
     def matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """The rows that agree in `on` with a row of `wanted`. Only the folders and days of those rows are read."""
         if not (layout := self._layout()):

@@ -197,3 +197,16 @@ def test_a_crash_inside_the_index_write_leaves_the_earlier_edition_whole(spark,
     assert outcomes(publishing.publish(newer, restarted)) == {1: "unchanged", 3: "unchanged"}
     assert rows(restarted.indexed_series(), "station_id", "total") == [(1, 2), (3, 2)]
     assert rows(restarted.indexed_series(open_index), "station_id", "total") == [(1, 1), (2, 1)]
+
+
+def test_only_series_that_no_kept_edition_needs_are_reclaimable(spark, report):
+    assert report.reclaimable(1).isEmpty()
+    for bikes in (1, 2, 3):
+        publishing.publish(readings_from(spark, [(1, None, bikes), (2, None, 9)]), report)
+
+    def reclaimable_totals(n_editions):
+        return sorted(pq.read_table(path)["total"][0].as_py() for (path,) in rows(report.reclaimable(n_editions)))
+
+    assert [reclaimable_totals(n_editions) for n_editions in (1, 2, 5)] == [[1, 2], [1], []]
+    report.restore_index(1)
+    assert reclaimable_totals(1) == [2]

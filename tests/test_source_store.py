@@ -1,5 +1,7 @@
 """Keeping a store of sources complete and current. All count files are made up, the faulty ones on purpose."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +69,8 @@ def test_a_run_catches_up_on_what_the_store_lacks_and_parses_nothing_twice(spark
         ("added", None, 0),
         ("spoilt", "bad_records", 1),
     ]
+    replaced = [path.rpartition("=")[2] for (path,) in rows(store.reclaimable()) if Path(path).is_dir()]
+    assert replaced == ["closing", "moved"]
     notices = notices_in(tmp_path / "store", "source_name", "outcome", topic="Incomplete store")
     assert notices == [("down", "missing"), ("spoilt", "stale")]
 
