@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from counterflow.llm import arrays
+from counterflow.llm.tallying import HIGHEST_COUNT, TagExchange, Tally, added_up
 
 # An anchor in more documents than this would swamp its shard. Its windows travel singly, by their own hash.
 CROWDED_FROM = 8192
@@ -21,7 +22,6 @@ FRAGMENT_SCHEMA = "route bigint, fragment binary, rank bigint, chunk int, start
 
 _HASHED_AT_ONCE = 2**15
 _WINDOWS_AT_ONCE = 2**16
-_TAG_BITS = np.uint64(32)
 
 
 class Chunk:
@@ -60,24 +60,19 @@ class Chunk:
         return starts[real], np.diff(starts, append=len(self.data))[real], arrays.mixed(anchors[real])
 
 
-def shared_fragments(chunks: DataFrame, n_chunks: int, window: int, crowded_from: int) -> DataFrame:
+def shared_fragments(chunks: DataFrame, exchange: TagExchange, window: int, crowded_from: int) -> DataFrame:
     """Fragments that together hold every window which occurs in two texts. Equal windows have equal `route`s.
 
     `chunks` has `chunk`, `rank` and `content`. A fragment lies at `start` in the bytes of its `Chunk`. It is null
     if its chunk has the very same fragment under a lower rank, so a hot passage leaves each chunk only once.
     """
-    tags = chunks.groupBy("chunk").applyInArrow(
-        lambda rows: _announce(Chunk(rows), window, n_chunks), "bucket int, chunk int, tags binary, n_texts binary"
-    )
-    replies = (
-        tags.repartitionById(n_chunks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(lambda heard: _reply(heard, crowded_from), "bucket int, chunk int, tags binary, crowded binary")
-    )
+    answers = exchange.repeated_tags(chunks, lambda rows: _anchor_tally(Chunk(rows), window, exchange))
     return (
         chunks.groupBy("chunk")
-        .cogroup(replies.repartitionById(n_chunks, "chunk").groupBy("chunk"))
-        .applyInArrow(lambda rows, shared: _cut(Chunk(rows), shared, window, n_chunks), FRAGMENT_SCHEMA)
+        .cogroup(answers)
+        .applyInArrow(
+            lambda rows, heard: _cut(Chunk(rows), added_up(heard), window, exchange, crowded_from), FRAGMENT_SCHEMA
+        )
     )
 
 
@@ -94,61 +89,21 @@ def _lowest_hashes(words: np.ndarray, window: int) -> np.ndarray:
     return hashes
 
 
-def _addresses(anchors: np.ndarray, n_buckets: int) -> np.ndarray:
-    """The bucket of each anchor over its tag. Buckets grow in number with the corpus, so tags can stay short."""
-    return ((anchors >> _TAG_BITS) * np.uint64(n_buckets) >> _TAG_BITS) << _TAG_BITS | anchors.astype(np.uint32)
-
-
-def _announce(chunk: Chunk, window: int, n_buckets: int) -> pa.Table:
-    """Tell each bucket which of its tags the chunk has, and in how many texts."""
+def _anchor_tally(chunk: Chunk, window: int, exchange: TagExchange) -> Tally:
+    """The tags of the chunk's anchors, and in how many of its texts each occurs."""
     starts, _, anchors = chunk.anchored_runs(window)
-    once_per_text, _ = arrays.distinct_within(_addresses(anchors, n_buckets), np.searchsorted(starts, chunk.bounds))
-    addresses, n_texts = np.unique(once_per_text, return_counts=True)
-    buckets, firsts = np.unique(addresses >> _TAG_BITS, return_index=True)
-    bounds = np.append(firsts, len(addresses))
-    return pa.table(
-        {
-            "bucket": buckets.astype(np.int32),
-            "chunk": np.full(len(buckets), chunk.number, np.int32),
-            "tags": arrays.binary_column(addresses.astype(np.uint32), bounds),
-            "n_texts": arrays.binary_column(n_texts.clip(max=2**16 - 1).astype(np.uint16), bounds),
-        }
-    )
-
-
-def _reply(heard: pa.Table, crowded_from: int) -> pa.Table:
-    """Tell each chunk which of its tags in one bucket occur in more than one text, and which of those are crowded."""
-    tags, bounds = _unpacked(heard["tags"], np.uint32)
-    _, same_tag = np.unique(tags, return_inverse=True)
-    n_texts = np.bincount(same_tag, _unpacked(heard["n_texts"], np.uint16)[0])[same_tag]
-    shared = n_texts > 1
-    bounds = arrays.bounds_of(arrays.counts_within(shared, bounds))
-    return pa.table(
-        {
-            "bucket": heard["bucket"],
-            "chunk": heard["chunk"],
-            "tags": arrays.binary_column(tags[shared], bounds),
-            "crowded": arrays.binary_column(n_texts[shared] >= crowded_from, bounds),
-        }
-    ).filter(np.diff(bounds) > 0)
-
-
-def _unpacked(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = arrays.flat_bytes(column)
-    return data.view(dtype), bounds // np.dtype(dtype).itemsize
-
+    once_per_text, _ = arrays.distinct_within(exchange.tags_of(anchors), np.searchsorted(starts, chunk.bounds))
+    return np.unique(once_per_text, return_counts=True)
 
-def _cut(chunk: Chunk, replies: pa.Table, window: int, n_buckets: int) -> pa.Table:
-    replies = replies.sort_by("bucket")
-    tags, bounds = _unpacked(replies["tags"], np.uint32)
-    shared = np.repeat(replies["bucket"].to_numpy().astype(np.uint64), np.diff(bounds)) << _TAG_BITS | tags
 
+def _cut(chunk: Chunk, repeated: Tally, window: int, exchange: TagExchange, crowded_from: int) -> pa.Table:
+    shared, n_texts = repeated
     starts, n_windows, anchors = chunk.anchored_runs(window)
-    addresses = _addresses(anchors, n_buckets)
-    by_address = np.argsort(addresses)
-    firsts, ends = (np.searchsorted(addresses[by_address], shared, side) for side in ("left", "right"))
-    wanted = by_address[arrays.ranges(firsts, ends - firsts)]
-    crowded = np.repeat(_unpacked(replies["crowded"], bool)[0], ends - firsts)
+    tags = exchange.tags_of(anchors)
+    by_tag = np.argsort(tags)
+    firsts, ends = (np.searchsorted(tags[by_tag], shared, side) for side in ("left", "right"))
+    wanted = by_tag[arrays.ranges(firsts, ends - firsts)]
+    crowded = np.repeat(n_texts >= min(crowded_from, HIGHEST_COUNT), ends - firsts)
     runs = np.stack([starts[wanted], n_windows[wanted], anchors[wanted].view(np.int64), crowded])
     return pa.concat_tables([_fragments(chunk, some, window) for some in _short_runs(runs, window)])
 

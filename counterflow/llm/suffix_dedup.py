@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterflow.functions.numbers import whole_quotient
@@ -20,6 +20,7 @@ from counterflow.llm.columns import text_or_empty
 from counterflow.llm.fragments import CROWDED_FROM, Chunk, merged_spans, shared_fragments
 from counterflow.llm.induced_sort import LONGEST_STRING, sort_suffixes
 from counterflow.llm.spilling import Budget, Spool
+from counterflow.llm.tallying import FANOUT, TagExchange
 
 CHUNK_BYTES = 2**23
 BUDGET = Budget()
@@ -28,6 +29,7 @@ RESULT_SCHEMA = "doc_id bigint, n_bytes bigint, removed array<struct<start bigin
 
 # Copies of a text meet in one chunk if they come from this many neighbouring input partitions, and no more.
 _PARTITIONS_PER_CHUNK = 256
+_MOST_CHUNKS_PER_TASK = 64
 _LAST_RANK = 2**63 - 1
 
 
@@ -37,32 +39,41 @@ def remove_repeated_passages(
     chunk_bytes: int = CHUNK_BYTES,
     crowded_from: int = CROWDED_FROM,
     budget: Budget = BUDGET,
+    fanout: int = FANOUT,
 ) -> DataFrame:
     """Remove every byte under a string of `min_bytes` UTF-8 bytes that also occurs in a document with a smaller id.
 
     Returns for every row `doc_id`, `n_bytes`, the maximal `removed` byte spans, and the `kept` bytes, which may end
     or begin inside a character. Repeats within one document stay. A null text is empty, a null id is larger than
-    all others, and rows with equal ids take nothing from each other. The last three arguments only divide the work.
+    all others, and rows with equal ids take nothing from each other. The last four arguments only divide the work.
     An empty table gives no rows. A task holds about `chunk_bytes` of texts, and more only for a single longer one.
+    There are as many shards as shuffle partitions, and one that outgrows the `budget` is sorted on disk.
     """
     if not 8 <= min_bytes <= LONGEST_STRING // 2:
         raise ValueError(f"min_bytes must lie between 8 and {LONGEST_STRING // 2}.")
     n_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     n_chunks = max(docs.sparkSession.sparkContext.defaultParallelism, -(-n_bytes // chunk_bytes))
-    chunks = _chunks(docs, n_chunks, min_bytes)
+    n_tasks = _task_count(docs.sparkSession, n_chunks)
+    chunks = _chunks(docs, n_chunks, min_bytes).repartitionById(n_tasks, "chunk")
     spans = (
-        shared_fragments(chunks, n_chunks, min_bytes, crowded_from)
-        .repartition(n_chunks, "route")
+        shared_fragments(chunks, TagExchange(n_chunks, n_tasks, fanout), min_bytes, crowded_from)
+        .repartition(n_tasks, "route")
         .sortWithinPartitions("route", "fragment", "rank")
         .mapInArrow(lambda batches: _search_shard(batches, min_bytes, budget), "chunk int, start int, length int")
     )
     return (
         chunks.groupBy("chunk")
-        .cogroup(spans.repartitionById(n_chunks, "chunk").groupBy("chunk"))
+        .cogroup(spans.repartitionById(n_tasks, "chunk").groupBy("chunk"))
         .applyInArrow(lambda rows, found: _remove(Chunk(rows), found, min_bytes), RESULT_SCHEMA)
     )
 
 
+def _task_count(spark: SparkSession, n_chunks: int) -> int:
+    """The session's number of shuffle partitions, unless that leaves tasks without a chunk or with very many."""
+    configured = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return min(n_chunks, max(configured, -(-n_chunks // _MOST_CHUNKS_PER_TASK)))
+
+
 def _chunks(docs: DataFrame, n_chunks: int, min_bytes: int) -> DataFrame:
     """Deal the rows into chunks by text. Later copies within a task lose everything, so they travel without it."""
 
@@ -88,7 +99,6 @@ def _chunks(docs: DataFrame, n_chunks: int, min_bytes: int) -> DataFrame:
         rows.sortWithinPartitions("hash", "rank")
         .mapInArrow(strip_copies, schema)
         .select(F.pmod(lot, F.lit(n_chunks)).cast("int").alias("chunk"), "doc_id", "rank", "n_bytes", "content")
-        .repartitionById(n_chunks, "chunk")
     )
 
 

@@ -77,8 +77,10 @@ def test_a_shard_is_sorted_in_less_memory_than_its_suffix_array():
     assert np.array_equal(starts, in_memory[0]) and np.array_equal(shared, in_memory[1])
 
 
-@pytest.mark.parametrize(("min_bytes", "crowded_from"), [(50, 8192), (50, 4), (9, 20)])
-def test_removal_equals_brute_force(spark, min_bytes, crowded_from):
+@pytest.mark.parametrize(
+    ("min_bytes", "crowded_from", "fanout"), [(50, 8192, 256), (50, 4, 256), (9, 20, 256), (50, 4, 2)]
+)
+def test_removal_equals_brute_force(spark, min_bytes, crowded_from, fanout):
     passage = prose(20, 40)
     texts = [
         *(f"{prose(100 + i, i % 9)}{passage[i % 7 : 45 + i]}{prose(200 + i, i % 5)}" for i in range(90)),
@@ -89,11 +91,20 @@ def test_removal_equals_brute_force(spark, min_bytes, crowded_from):
     records = [*odd_documents(), *((100 + 37 * i % len(texts), text) for i, text in enumerate(texts))]
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
         result = remove_repeated_passages(
-            documents_of(spark, records), min_bytes, 100_000, crowded_from, Budget(array_bytes=4096, block=512)
+            documents_of(spark, records), min_bytes, 100_000, crowded_from, Budget(array_bytes=4096, block=512), fanout
         )
         assert rows(result) == in_order(brute_force(records, min_bytes))
 
 
+def test_many_chunks_share_few_tasks(spark):
+    passages = [prose(400 + i, 15) for i in range(20)]
+    records = [(i, f"{prose(500 + i, 30)} {passages[i % 20]} {prose(900 + i, 10)}") for i in range(200)]
+    result = remove_repeated_passages(documents_of(spark, records), 50, chunk_bytes=1000, fanout=5)
+    found = [(row.doc_id, row.n_bytes, row.removed, row.kept) for row in result.collect()]
+    assert sorted(found) == sorted(brute_force(records, 50))
+    assert result.rdd.getNumPartitions() == 4
+
+
 def test_matches_do_not_cross_documents(spark):
     docs = documents_of(spark, [(1, "abcdefgh"), (2, "ijklmnop"), (3, "efghijkl"), (4, "-abcdefghijklmnop-")])
     assert rows(remove_repeated_passages(docs, 8), "doc_id", "removed", "kept")[2:] == [
