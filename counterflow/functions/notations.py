@@ -7,11 +7,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from counterflow.functions.clock import parse_timestamp
+from counterflow.functions.clock import date_of, parse_timestamp
 
 # The date notations that can be inferred. Of several that fit, the first is used.
 DATE_NOTATIONS = ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy")
 
+# The only two that can fit the same text.
+_MONTH_FIRST, _DAY_FIRST = DATE_NOTATIONS[2:]
+
 _DATE_FIELDS = {"yyyy": r"(?!0000)\d{4}", "MM": r"0?[1-9]|1[0-2]", "dd": r"0?[1-9]|[12]\d|3[01]"}
 _TIME_OF_DAY = r"(?:[T ](?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)?"
 
@@ -32,23 +35,17 @@ def is_sound_pattern(spark: SparkSession, pattern: str) -> bool:
     return read in (_PROBE, _PROBE.replace(minute=0), _PROBE.replace(hour=0, minute=0))
 
 
-def possible_times(text: Column) -> Column:
-    """What the text means under each of `DATE_NOTATIONS`, null where that is no real time.
+def notation_bits(text: Column) -> Column:
+    """One bit for each of `DATE_NOTATIONS` whose form the text has, so that `bit_and` finds the common ones.
 
     The date may be followed by `T` or a space and `H:mm[:ss]`. Day and month need no leading zero.
     """
-    meanings = []
-    for notation in DATE_NOTATIONS:
-        date = re.sub(r"\w+", lambda field: f"(?<{field[0]}>{_DATE_FIELDS[field[0]]})", re.escape(notation))
-        pattern = rf"\A{date}(?<time>{_TIME_OF_DAY})\z"
-        reordered = F.regexp_replace(text, pattern, "${yyyy}-${MM}-${dd}${time}")
-        meanings.append(F.when(text.rlike(pattern), reordered.try_cast("timestamp_ntz")))
-    return F.array(*meanings)
 
+    def has_form(notation: str) -> Column:
+        date = re.sub(r"\w+", lambda field: f"(?:{_DATE_FIELDS[field[0]]})", re.escape(notation))
+        return text.contains(_separator(notation)) & text.rlike(rf"\A{date}{_TIME_OF_DAY}\z")
 
-def notation_bits(times: Column) -> Column:
-    """One bit for each notation under which `possible_times` found a time, so that `bit_and` finds the common ones."""
-    return sum(times[place].isNotNull().cast("int") * 2**place for place in range(len(DATE_NOTATIONS)))
+    return sum(has_form(notation).cast("int") * 2**place for place, notation in enumerate(DATE_NOTATIONS))
 
 
 def notations_of(bits: Column) -> Column:
@@ -56,6 +53,34 @@ def notations_of(bits: Column) -> Column:
     return F.filter(F.lit(list(DATE_NOTATIONS)), lambda _, place: F.getbit(bits, place) == 1)
 
 
-def notation_place(notation: Column) -> Column:
-    """Where `possible_times` has the meaning under this notation."""
-    return (F.array_position(F.lit(list(DATE_NOTATIONS)), notation) - 1).cast("int")
+def preferred_time(text: Column, bits: Column) -> Column:
+    """What the text means under the first notation of its `bits`. Null without one, or if the date does not exist."""
+    iso_texts = (F.when(_includes(bits, notation), _as_iso(text, notation)) for notation in DATE_NOTATIONS)
+    return F.coalesce(*iso_texts).try_cast("timestamp_ntz")
+
+
+def time_under(notation: Column, preferred: Column, bits: Column) -> Column:
+    """What a text means under any `notation` of its `bits`, given its `preferred_time`. No text is parsed twice."""
+    midnight = date_of(preferred).cast("timestamp_ntz")
+    swapped = F.make_date(F.year(preferred), F.dayofmonth(preferred), F.month(preferred)).cast("timestamp_ntz")
+    is_misread = (notation == _DAY_FIRST) & _includes(bits, _MONTH_FIRST) & _includes(bits, _DAY_FIRST)
+    return F.when(is_misread, swapped + (preferred - midnight)).otherwise(preferred)
+
+
+def _includes(bits: Column, notation: str) -> Column:
+    return F.getbit(bits, F.lit(DATE_NOTATIONS.index(notation))) == 1
+
+
+def _separator(notation: str) -> str:
+    return re.search(r"\W", notation)[0]
+
+
+def _as_iso(text: Column, notation: str) -> Column:
+    """Reorder a text that has the form of the notation. Cutting at separators is far cheaper than a regex."""
+    if notation.startswith("yyyy"):
+        return text
+    separator = _separator(notation)
+    first, last = (F.substring_index(text, separator, side) for side in (1, -1))
+    second = F.substring_index(F.substring_index(text, separator, 2), separator, -1)
+    month, day = (first, second) if notation.startswith("MM") else (second, first)
+    return F.concat(F.concat_ws("-", F.substring(last, 1, 4), month, day), F.substr(last, F.lit(5)))

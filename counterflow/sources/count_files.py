@@ -9,12 +9,12 @@ from pyspark.sql.types import StructType
 
 from counterflow.functions.clock import parse_timestamp
 from counterflow.functions.counts import COUNTS, READING_COLUMNS, READING_SCHEMA, bike_total
-from counterflow.functions.notations import notation_bits, possible_times
+from counterflow.functions.notations import notation_bits, preferred_time
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.ordering import latest_per_key, with_preceding
 from counterflow.sinks.notices import warn_about
 from counterflow.sources.csv_files import CsvFiles, bind_columns
-from counterflow.sources.manifest import TIME_FORMAT, has_formats
+from counterflow.sources.manifest import TIME_FORMAT, declared_formats
 from counterflow.sources.tables import PUBLISHED_NAMES
 from counterflow.workspace import staged
 
@@ -40,21 +40,18 @@ def bind_count_columns(files: CsvFiles) -> tuple[DataFrame, DataFrame]:
 def typed_records(files: CsvFiles) -> tuple[DataFrame, DataFrame]:
     """The layout of each file and its records, typed. A bad record also has a `reason` and its `raw_line`.
 
-    In a file that is `inferring`, a record has no `ts` yet, but its possible `times` and their `notations`.
+    In a file that is `inferring`, a record has the `notations` that fit its time, and the `ts` of the first of them.
     """
     layouts, texts = bind_count_columns(files)
     typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in StructType.fromDDL(RECORD_SCHEMA)}
-    texts = texts.withColumn("time", parse_timestamp(F.col("ts"), F.col(TIME_FORMAT) if has_formats(texts) else None))
-    time = {"ts": F.col("time")}
-    is_real_time = F.col("time").isNotNull()
+    time = _declared_time(declared_formats(layouts))
     if INFERRING in texts.columns:
-        is_open = F.col(INFERRING) & F.col("ts").isNotNull()
-        texts = texts.withColumn("times", F.explode(F.array(F.when(is_open, possible_times(F.col("ts"))))))
-        notations = F.when(is_open, notation_bits(F.col("times")))
-        time = {"ts": F.when(~is_open, F.col("time")), "times": F.col("times"), "notations": notations}
-        is_real_time = F.coalesce(notations > 0, is_real_time)
-    columns = (value.alias(name) for name, value in (typed | time).items())
-    records = texts.select(files.key, "line_no", "line", _first_fault(is_real_time).alias("reason"), *columns)
+        texts = texts.withColumn("notations", F.when(F.col(INFERRING), notation_bits(F.col("ts"))))
+        time = F.when(F.col(INFERRING), preferred_time(F.col("ts"), F.col("notations"))).otherwise(time)
+        typed["notations"] = F.col("notations")
+    columns = (value.alias(name) for name, value in (typed | {"ts": F.col("time")}).items())
+    reason = _first_fault(F.col("time").isNotNull()).alias("reason")
+    records = texts.withColumn("time", time).select(files.key, "line_no", "line", reason, *columns)
     return layouts, records.withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("line"))).drop("line")
 
 
@@ -123,6 +120,15 @@ def revision_diff(files: CsvFiles, origins: DataFrame) -> DataFrame:
     )
 
 
+def _declared_time(patterns: list[str]) -> Column:
+    """Each pattern gets a branch of its own: Spark sets up a literal one once, but one from a column for every row."""
+    text, declared = F.col("ts"), F.col(TIME_FORMAT)
+    if not patterns:
+        return parse_timestamp(text)
+    times = (F.when(declared == pattern, parse_timestamp(text, F.lit(pattern))) for pattern in patterns)
+    return F.coalesce(F.when(declared.isNull(), parse_timestamp(text)), *times)
+
+
 def _verdicts(key: str, layouts: DataFrame, records: DataFrame) -> DataFrame:
     inferred = [name for name in records.columns if name == "notations"]
     tallies = records.groupBy(key).agg(

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterflow.functions.notations import is_sound_pattern, notation_place, notations_of
+from counterflow.functions.notations import is_sound_pattern, notations_of, time_under
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.ordering import with_row_number
 from counterflow.sinks.notices import warn_about
@@ -37,9 +37,9 @@ class CheckedSources:
     def readings(self, files: DataFrame | None = None) -> DataFrame:
         """The readings of all `files`, or of a choice of them, with their `line_no` and their file's columns."""
         readings = lookup_join(self.records, self.files if files is None else files, [self.key])
-        if "times" in readings.columns:
-            readings = readings.withColumn("ts", F.coalesce("ts", F.get("times", "notation_no")))
-        return readings.drop("times", "notations", "notation_no", "parsing")
+        if "notations" in readings.columns:
+            readings = readings.withColumn("ts", time_under(F.col("notation"), F.col("ts"), F.col("notations")))
+        return readings.drop("notations", "notation", "parsing")
 
 
 def read_sources(
@@ -74,11 +74,11 @@ def read_sources(
     warn_about(summary.where(F.col("verdict") != VALID).select(*notice, "verdict", "fault.*"), "Skipped source", folder)
     if INFER in formats:
         warn_about(summary.where("ambiguous").select(*notice, "date_format", "fitting"), "Ambiguous times", folder)
-    notation_no = notation_place(F.col("date_format")).alias("notation_no")
-    usable = judged.join(summary.where(F.col("verdict") == VALID).select("source", notation_no), "source")
+    notation = F.col("date_format").alias("notation")
+    usable = judged.join(summary.where(F.col("verdict") == VALID).select("source", notation), "source")
     return CheckedSources(
         summary.select("source.*", "response_id", "verdict", "date_format", "ambiguous"),
-        usable.select(*dict.fromkeys([*sources.columns, "response_id", files.key, "notation_no"])),
+        usable.select(*dict.fromkeys([*sources.columns, "response_id", files.key, "notation"])),
         records,
         files.key,
     )

@@ -1,9 +1,12 @@
 """Declared and inferred time notations. All count files are made up, the faulty ones on purpose."""
 
+from datetime import datetime
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
-from counterflow.functions.notations import is_sound_pattern, possible_times
+from counterflow.functions.notations import DATE_NOTATIONS, is_sound_pattern, notation_bits, preferred_time, time_under
 from counterflow.sources.fetching import fetch
 from counterflow.sources.loading import read_sources
 from tests.support import HEADER, at, notices_in, rows, table_of
@@ -18,6 +21,17 @@ def read(spark, folder, files, sources, ids=None):
     return read_sources(sources, fetch(sources), ids, str(folder))
 
 
+def meanings_of(spark, texts):
+    """What each text means under each notation, or None."""
+    table = table_of(spark, [(text,) for text in texts], "text string").withColumn("bits", notation_bits(F.col("text")))
+    table = table.withColumn("time", preferred_time(table.text, table.bits))
+    times = (
+        F.when(F.getbit("bits", F.lit(place)) == 1, time_under(F.lit(notation), table.time, table.bits))
+        for place, notation in enumerate(DATE_NOTATIONS)
+    )
+    return dict(table.select("text", F.array(*times)).collect())
+
+
 @pytest.mark.parametrize("pattern", ["dd.MM.yyyy HH:mm", "M/d/yy h:mm:ss a", "yyyyMMddHH", "yyyy-MM-dd'T'HH:mm"])
 def test_sound_patterns(spark, pattern):
     assert is_sound_pattern(spark, pattern)
@@ -37,11 +51,24 @@ def test_a_text_has_one_meaning_under_each_notation_that_makes_it_a_real_time(sp
     }
     impossible = ("29/02/2023", "13/13/2024", "01.01.2024 24:00", "01.01.0000", "1/1/24", "01.01.2024 ", "01x01x2024")
     meanings |= dict.fromkeys(impossible, [None] * 4)
-    texts = table_of(spark, [(text,) for text in meanings], "text string")
-    found = dict(texts.select("text", possible_times(F.col("text"))).collect())
+    found = meanings_of(spark, meanings)
     assert found == {text: [time and at(time) for time in times] for text, times in meanings.items()}
 
 
+def test_every_day_and_month_means_what_it_means_to_strptime(spark):
+    def parsed(text, date_pattern):
+        try:
+            return datetime.strptime(text, f"{date_pattern} %H:%M:%S")
+        except ValueError:
+            return None
+
+    forms = ("{2}-{0:02}-{1}", "{0}.{1:02}.{2}", "{0}/{1}/{2}", "{0:02}/{1:02}/{2}", "{0}/{1}.{2}")
+    dates = product(range(33), range(33), (2023, 2024))
+    texts = [f"{form.format(*date)} 02:30:59" for date in dates for form in forms]
+    date_patterns = ("%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y")
+    assert meanings_of(spark, texts) == {text: [parsed(text, pattern) for pattern in date_patterns] for text in texts}
+
+
 def test_the_notation_is_inferred_from_all_times_of_all_files_of_a_source(spark, tmp_path):
     files = {
         "dotted": "1,31.03.2024 02:30:00\n1,",
