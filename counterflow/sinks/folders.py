@@ -28,8 +28,7 @@ class FolderTable:
         self.schema = f"{schema}, run string, {key_field}"
         self.catalog = StoredTable(spark, f"{path}/catalog", f"run string, {entry_schema}", undivided(), [self.key])
 
-    @staticmethod
-    def new_run(n_keys: int) -> str:
+    def new_run(self, n_keys: int) -> str:
         return f"{uuid.uuid4().hex}_{n_keys}"
 
     def run_path(self, run: str) -> str:

@@ -1,5 +1,8 @@
 """Stored series of bike totals, of which a run writes only those that it does not find already."""
 
+from functools import reduce
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +11,7 @@ from counterflow.functions.counts import bike_total
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.sizing import task_count
 from counterflow.sinks.folders import FolderTable
+from counterflow.sinks.tables import read_partitioned
 from counterflow.storage import Pointer, StoragePath
 from counterflow.workspace import staged
 
@@ -19,6 +23,30 @@ RESUMED = "resumed"
 WRITTEN = "written"
 
 
+class SeriesFolders(FolderTable):
+    """A run's name starts with the format of its files, so older series stay readable when the format changes."""
+
+    def __init__(self, spark: SparkSession, path: str, series_format: str):
+        entry_schema = "station_id bigint, checksum string"
+        super().__init__(spark, path, SERIES_SCHEMA, entry_schema, **SERIES_FORMATS[series_format])
+        self.series_format = series_format
+
+    def new_run(self, n_keys: int) -> str:
+        return f"{self.series_format}_{super().new_run(n_keys)}"
+
+    def scan(self, folders: list[str]) -> DataFrame:
+        parts = [
+            read_partitioned(self.spark, list(own), self.schema, basePath=self.path, **SERIES_FORMATS[series_format])
+            for series_format, own in groupby(sorted(folders, key=self._format_of), self._format_of)
+        ]
+        return reduce(DataFrame.unionByName, parts) if parts else super().scan([])
+
+    def _format_of(self, folder: str) -> str:
+        """A run that names no format is taken to be in the table's own."""
+        named = folder.removeprefix(self.run_path("")).partition("_")[0]
+        return named if named in SERIES_FORMATS else self.series_format
+
+
 class SeriesTable:
     """One folder of time-ordered points per counter, and a catalog with the checksum of each.
 
@@ -30,9 +58,7 @@ class SeriesTable:
 
     def __init__(self, spark: SparkSession, path: str, series_format: str = "parquet"):
         self.spark, self.series_format = spark, series_format
-        self.folders = FolderTable(
-            spark, path, SERIES_SCHEMA, "station_id bigint, checksum string", **SERIES_FORMATS[series_format]
-        )
+        self.folders = SeriesFolders(spark, path, series_format)
         self._unfinished = Pointer(spark, f"{path}/unfinished/{series_format}")
 
     def update(self, readings: DataFrame, run_no: int = 1, force: bool = False) -> DataFrame:

@@ -58,6 +58,16 @@ def test_an_unchanged_series_is_written_again_in_another_format(spark, report, t
     assert outcomes(as_csv.write_series(readings)) == {1: "written"} and rows(as_csv.series(), "total") == [(2,)]
 
 
+def test_series_of_both_formats_are_read_alike_whatever_format_the_reader_writes(spark, report, tmp_path):
+    as_csv = ReportFolder(spark, str(tmp_path), series_format="csv")
+    publishing.publish(readings_from(spark, [(1, None, 1), (2, None, 2)]), report)
+    publishing.publish(readings_from(spark, [(2, None, 20)]), as_csv)
+    for reader in (report, as_csv):
+        assert rows(reader.series(), "station_id", "total") == [(1, 1), (2, 20)]
+    as_csv.restore_index(1)
+    assert rows(as_csv.indexed_series(), "station_id", "total") == [(1, 1), (2, 2)]
+
+
 def test_the_index_is_stored_in_order_of_first_appearance(spark, spread_out, report, tmp_path):
     ids = [n * 37 % 23 for n in range(23)]
     publishing.publish(readings_from(spark, [(station_id, None, None) for station_id in ids * 2]), report)
