@@ -104,8 +104,9 @@ def refresh_sources(
 ) -> DataFrame:
     """Replace the stored readings of each source in the chosen tiers whose download is a valid count file.
 
-    A download with the digest of the stored version is neither parsed nor written. Sources that fail keep their
-    rows, as do all sources of other tiers. Notices go to `folder`, by default that of the store.
+    A download with the digest of the stored version is neither parsed nor written, and one that was rejected last
+    time is rejected again unparsed, unless its time format has changed. Sources that fail keep their rows, as do all
+    sources of other tiers. Notices go to `folder`, by default that of the store.
 
     Returns every configured source with its `n_rows` and `outcome`: `loaded`, `unchanged`, `kept` without a fetch,
     `stale` if its last fetch failed, or `missing` if the store has no version of it.
@@ -125,24 +126,31 @@ def load_leniently(files: CsvFiles, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _store(entries: DataFrame, store: SourceStore, recorded: DataFrame | None, folder: str) -> DataFrame:
-    """Fetch the manifest's `entries` and enter them in the store. Only content that it does not hold is parsed."""
+    """Fetch the manifest's `entries` and enter them in the store. Only content that is new to it is parsed."""
     entries = staged(with_time_format(entries).select(*_ENTRY))
     fetched = fetch(entries, recorded)
-    content = F.struct("digest", TIME_FORMAT)
-    held = store.ledger().dropna(subset="digest").select("source_name", content.alias("held"))
-    compared = entries.join(fetched.digests(), "url", "left").join(held, "source_name", "left")
-    compared = staged(compared.withColumn("is_new", ~content.eqNullSafe(F.col("held"))).drop("held"))
+    compared = staged(_against_ledger(entries.join(fetched.digests(), "url", "left"), store.ledger()))
 
-    new = compared.where("is_new").drop("response_id")
+    new = compared.where("is_new").drop("response_id", "fault")
     checked = read_sources(new, fetched.only(new), folder=folder)
-    parsed = checked.sources.select(*compared.columns, F.nullif("verdict", F.lit(VALID)).alias("fault"))
-    tried = parsed.unionByName(compared.where(~F.col("is_new")), allowMissingColumns=True)
+    parsed = checked.sources.withColumn("fault", F.nullif("verdict", F.lit(VALID))).select(*compared.columns)
+    tried = parsed.unionByName(compared.where(~F.col("is_new")))
     # Where both tiers list a name, its static entry counts only if the dynamic one alone fails.
     best = F.max_by(F.struct("*"), F.struct(F.isnull("fault"), F.col("tier") == DYNAMIC)).alias("best")
     fetches = staged(tried.groupBy("source_name").agg(best).select("best.*"))
     return store.record(fetches, checked.readings(checked.files.join(fetches, ["source_name", "tier"], "left_semi")))
 
 
+def _against_ledger(downloads: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add whether a download `is_new`, and the `fault` of one whose content has been rejected before."""
+    content, rejected = F.struct("digest", TIME_FORMAT), F.col("rejected")
+    known = ledger.select("source_name", F.when(F.col("digest").isNotNull(), content).alias("held"), rejected)
+    fault = F.when(content == rejected.dropFields("fault"), rejected.fault)
+    is_new = F.coalesce(content != F.col("held"), F.lit(True)) & fault.isNull()
+    judged = downloads.join(known, "source_name", "left").withColumns({"is_new": is_new, "fault": fault})
+    return judged.drop("held", "rejected")
+
+
 def _completeness(manifest: DataFrame, store: SourceStore, fetches: DataFrame, folder: str) -> DataFrame:
     """What the store now holds of each configured source. One that is missing or stale gets a notice in every run."""
     just_fetched = fetches.select("source_name", F.col("outcome").alias("latest"))

@@ -23,7 +23,7 @@ _VERSION = ("tier", "url", "time_format", "response_id", "digest")
 _LEDGER_SCHEMA = (
     "folder string, source_name string, tier string, url string, time_format string, response_id bigint, "
     "digest string, n_rows bigint, loaded_at timestamp, outcome string, fault string, n_failures int, "
-    "fetched_at timestamp"
+    "fetched_at timestamp, rejected struct<digest string, time_format string, fault string>"
 )
 _ROW_SCHEMA = f"source_name string, response_id bigint, line_no bigint, {READING_SCHEMA}"
 
@@ -45,7 +45,8 @@ class SourceStore:
 
         Its last accepted answer has `tier`, `url`, `time_format`, `response_id` and `digest`, all null if there was
         none, and is stored as `n_rows` readings since `loaded_at`. Its last fetch, `fetched_at`, had an `outcome`
-        and perhaps a `fault`, as did the last `n_failures` in a row.
+        and perhaps a `fault`, as did the last `n_failures` in a row. The last content among those that was read
+        and found faulty is described by `rejected`.
         """
         return self._folders.catalog.read().drop("run", "folder")
 
@@ -94,6 +95,7 @@ class SourceStore:
         is_accepted, is_loaded = F.col("fault").isNull(), F.col("is_loaded")
         stored = {"run": F.when(F.col("n_rows") > 0, F.col("run")), "n_rows": F.col("n_rows"), "loaded_at": now}
         outcome = F.when(is_loaded, LOADED).when(is_accepted, UNCHANGED).when(held.loaded_at.isNotNull(), STALE)
+        rejected = F.when(F.col("digest").isNotNull(), F.struct("digest", "time_format", "fault"))
         return (
             fetches.withColumn("place", self._folders.folder())
             .join(sizes, "place", "left")
@@ -107,6 +109,7 @@ class SourceStore:
                 "fault",
                 F.when(is_accepted, 0).otherwise(F.zeroifnull(held.n_failures) + 1).alias("n_failures"),
                 now.alias("fetched_at"),
+                F.when(~is_accepted, rejected.otherwise(held.rejected)).alias("rejected"),
             )
             .fillna({"n_rows": 0})
         )

@@ -75,6 +75,20 @@ def test_a_run_catches_up_on_what_the_store_lacks_and_parses_nothing_twice(spark
     assert notices == [("down", "missing"), ("spoilt", "stale")]
 
 
+def test_rejected_content_is_parsed_again_only_under_another_time_format(spark, store, offer, parsed_lines, tmp_path):
+    record = "1,31.03.2024 08:00,5"
+    path = offer("year.csv", record)
+    for _ in range(2):
+        assert outcomes(sync_sources, spark, store, static={"year": path}) == {"year": "missing"}
+    assert parsed_lines == [record]
+    assert rows(store.ledger(), "fault", "n_failures") == [("bad_records", 2)]
+    assert notices_in(tmp_path / "store", "fault", topic="Incomplete store") == [("bad_records",)] * 2
+
+    declared = {"url": path, "time_format": "dd.MM.yyyy HH:mm"}
+    assert outcomes(sync_sources, spark, store, static={"year": declared}) == {"year": "loaded"}
+    assert parsed_lines == [record] * 2 and rows(store.ledger(), "rejected", "n_rows") == [(None, 1)]
+
+
 def test_a_refresh_that_may_not_catch_up_still_names_what_is_missing(spark, store, offer, tmp_path):
     assert outcomes(refresh_sources, spark, store, static={"year": offer("a.csv", "1")}) == {"year": "missing"}
     assert notices_in(tmp_path / "store", "topic", "source_name") == [("Incomplete store", "year")]
