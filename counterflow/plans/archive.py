@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from counterflow.functions.counts import COUNTS, READING_COLUMNS, READING_SCHEMA
 from counterflow.operators.ordering import latest_per_key
 from counterflow.sinks.tables import StoredTable, by_month, undivided
+from counterflow.storage import Snapshots
 from counterflow.traffic.daily import daily_stats
 from counterflow.traffic.series import with_total
 from counterflow.traffic.totals import timed
@@ -17,19 +18,19 @@ UNKNOWN_YEAR = "unknown"
 
 
 def write_by_year(readings: DataFrame, folder: str) -> DataFrame:
-    """Replace `<folder>/readings` by all readings, kept by their own calendar year, and return the table.
+    """Store all readings by their own calendar year as a new snapshot of `<folder>/readings`, and return it.
 
-    A late row thereby leaves the yearly file it arrived in. Fails if the table does not hold every row.
+    A late row thereby leaves the yearly file it arrived in. The snapshot counts only if it holds every row.
     """
-    path = f"{folder}/readings"
     year = F.coalesce(F.year("ts").cast("string"), F.lit(UNKNOWN_YEAR))
     rows = readings.select(*READING_COLUMNS, "file_name", year.alias("year_label"))
-    # No shuffle: there are few years, and most tasks read from only one of them.
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year_label").parquet(path)
-    stored = readings.sparkSession.read.schema(rows.schema).parquet(path)
-    n_given, n_stored = readings.count(), stored.count()
-    if n_given != n_stored:
-        raise RuntimeError(f"{path} holds {n_stored} rows instead of {n_given}.")
+    with Snapshots(readings.sparkSession, f"{folder}/readings").replacing() as path:
+        # No shuffle: there are few years, and most tasks read from only one of them.
+        rows.write.partitionBy("year_label").parquet(path)
+        stored = readings.sparkSession.read.schema(rows.schema).parquet(path)
+        n_given, n_stored = readings.count(), stored.count()
+        if n_given != n_stored:
+            raise RuntimeError(f"{path} holds {n_stored} rows instead of {n_given}.")
     return stored
 
 

@@ -17,6 +17,7 @@ from counterflow.sources.loading import in_load_order, load_counts
 from counterflow.sources.manifest import DYNAMIC, active_sources
 from counterflow.sources.register_files import read_register_files
 from counterflow.stations.selection import SITE, select_counts, selected_ids, site_counters, unmatched_requests
+from counterflow.storage import Snapshots
 from counterflow.traffic.series import DOCUMENT_SCHEMA, day_documents
 from counterflow.workspace import staged
 
@@ -89,9 +90,9 @@ def publish_per_prefix(readings: DataFrame, register: DataFrame, requests: DataF
 
 
 def export_day_documents(readings: DataFrame, folder: str) -> DataFrame:
-    """Write one JSON document per counter and day to `<folder>/documents` and return them as stored."""
-    path = f"{folder}/documents"
-    day_documents(readings).write.mode("overwrite").json(path)
+    """Write one JSON document per counter and day as a new snapshot of `<folder>/documents`, and read them back."""
+    with Snapshots(readings.sparkSession, f"{folder}/documents").replacing() as path:
+        day_documents(readings).write.json(path)
     return readings.sparkSession.read.schema(DOCUMENT_SCHEMA).json(path, mode="FAILFAST")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.ordering import latest_per_key
 from counterflow.session import temporary_settings
-from counterflow.storage import Pointer
+from counterflow.storage import Pointer, Snapshots
 from counterflow.workspace import staged
 
 # Spark looks at every path that it is given from the submitting process, but lists a folder's content in tasks.
@@ -19,9 +19,9 @@ MOST_NAMED_PATHS = 50_000
 
 
 def rewritten(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store `rows` as the table `name` in a job's folder, in place of its last output, and read it back."""
-    path = f"{folder}/{name}"
-    rows.write.mode("overwrite").parquet(path)
+    """Store `rows` as the newest of the `Snapshots` called `name` in a job's folder, and read them back."""
+    with Snapshots(rows.sparkSession, f"{folder}/{name}").replacing() as path:
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -3,10 +3,14 @@
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_SNAPSHOT = "snapshot-"
+
 
 class StoragePath:
     """Any path that Spark can read, such as `hdfs:///counts` or `s3a://bucket/counts`."""
@@ -86,6 +90,33 @@ class Pointer:
         return StoragePath(self.spark, f"{self.path}/{number}.json")
 
 
+class Snapshots:
+    """An output that each run writes whole. Nothing under `path` is deleted, so a failed run leaves the last one.
+
+        <path>/snapshot-<id>/...
+        <path>/current/<number>.json   (the highest names the snapshot that counts)
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._current = Pointer(spark, f"{path}/current")
+
+    def current(self) -> str:
+        """The folder of the last complete snapshot."""
+        if (name := self._current.read()) is None:
+            raise FileNotFoundError(f"{self.path} has no complete snapshot.")
+        return f"{self.path}/{name}"
+
+    @contextmanager
+    def replacing(self) -> Iterator[str]:
+        """An unused folder, which becomes the current one if the block ends without an error."""
+        if not str(self._current.read(default=_SNAPSHOT)).startswith(_SNAPSHOT):
+            raise FileExistsError(f"{self.path} holds another kind of table.")
+        name = f"{_SNAPSHOT}{uuid.uuid4().hex}"
+        yield f"{self.path}/{name}"
+        self._current.replace(name)
+
+
 class ScratchFolder:
     """A new folder under a name of its own, which is removed on request or when the application ends."""
 

@@ -16,6 +16,7 @@ from counterflow.models.day_shapes import unusual_days
 from counterflow.models.usage_types import usage_clusters, working_day_profiles
 from counterflow.models.weather import weather_adjusted_days
 from counterflow.sources import tables
+from counterflow.storage import Snapshots
 from counterflow.traffic.totals import day_totals
 from tests.support import at, data_dir, readings_from, rows, table_of
 
@@ -121,7 +122,7 @@ def assert_beats_baseline(result, folder, model, margin):
     assert len(values) > 200 and all(0 <= value < math.inf for value in values)
     known = rows(result.dropna(subset="actual"), "actual", model, "baseline")
     model_error, baseline_error = (statistics.fmean(abs(row[i] - row[0]) for row in known) for i in (1, 2))
-    stored = result.sparkSession.read.parquet(f"{folder}/errors")
+    stored = result.sparkSession.read.parquet(Snapshots(result.sparkSession, f"{folder}/errors").current())
     assert_close(rows(stored), [(len(known), model_error, baseline_error)])
     assert model_error < margin * baseline_error
 
