@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from counterflow.plans import publishing
-from counterflow.sinks import folders, tables
+from counterflow.sinks import tables
 from counterflow.sinks.reports import ReportFolder
+from counterflow.sinks.series import SeriesFolders
 from tests.support import at, data_files, readings_from, rows, table_of
 
 
@@ -145,8 +146,8 @@ def test_reading_one_counter_lists_one_folder(spark, report, tmp_path, monkeypat
     for bikes in (1, 2):
         publishing.publish(readings_from(spark, [(n, None, bikes * (n > 0)) for n in range(8)]), report)
     listed = []
-    scan = folders.FolderTable.scan
-    monkeypatch.setattr(folders.FolderTable, "scan", lambda table, paths: listed.append(paths) or scan(table, paths))
+    scan = SeriesFolders.scan
+    monkeypatch.setattr(SeriesFolders, "scan", lambda table, paths: listed.append(paths) or scan(table, paths))
 
     assert rows(report.series(spark.range(5, 6).toDF("station_id")), "station_id", "total") == [(5, 2)]
     assert rows(report.indexed_series(report.index().where("station_id = 3")), "station_id") == [(3,)]
