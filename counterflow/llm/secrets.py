@@ -5,6 +5,7 @@ is counted over the whole corpus by distinct repositories and owners. A value th
 copied from a manual, while one that looks random and stays with a single owner is probably theirs and in use.
 """
 
+import codecs
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ SHARED = "shared"
 EXAMPLE = "example"
 PLACEHOLDER = "placeholder"
 
+MASK = "<secret>"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -105,11 +108,59 @@ def scan_secrets(
     return SecretScan(suspects.unionByName(clean), values.drop("looks_live"))
 
 
+def mask_secrets(
+    docs: DataFrame,
+    owner: Column,
+    repository: Column,
+    verdicts: Sequence[str] = (LIVE, SHARED),
+    mask: str = MASK,
+    rules: Sequence[Rule] = RULES,
+    spread: Spread = WIDELY_COPIED,
+) -> DataFrame:
+    """All rows and columns of `docs`, with `mask` in the `text` wherever the scan gives one of the `verdicts`.
+
+    So by default leaks go, while examples and placeholders stay. Findings that overlap or touch share one mask. A null
+    text stays null, copies are masked alike whatever their ids, and an empty table gives no rows. A text is cut in
+    one pass, with a small multiple of its length in memory. Texts are shuffled only if the spans are too many to
+    broadcast.
+    """
+    text_hash = F.unhex(F.sha2(text_or_empty(), 256))
+    held = docs.select(text_hash.alias("doc_id"), "text", owner.alias("owner"), repository.alias("repository"))
+    scanned = scan_secrets(held, F.col("owner"), F.col("repository"), rules, spread).documents
+    chosen = F.filter("findings", lambda found: found.verdict.isin(list(verdicts)))
+    ends = F.sort_array(chosen.end).alias("ends")
+    spans = scanned.select(F.col("doc_id").alias("text_hash"), chosen.start.alias("starts"), ends)
+    leaky = spans.where(F.size("starts") > 0).distinct()
+
+    keyed = docs.select(F.struct("*").alias("row"), text_hash.alias("text_hash"))
+    masked = F.when(F.isnull("starts"), F.col("row.text")).otherwise(_masked(F.col("row.text"), mask))
+    row = F.col("row").withField("text", masked)
+    return lookup_join(keyed, leaky, ["text_hash"], "left").select(F.inline(F.array(row)))
+
+
 def span_list(findings: Column) -> Column:
     """Findings written as `kind:start:end`, with commas between them."""
     return F.array_join(F.transform(findings, lambda found: F.concat_ws(":", found.kind, found.start, found.end)), ",")
 
 
+def _masked(text: Column, mask: str) -> Column:
+    """With `starts` and `ends` each in order, a stretch is left wherever an end comes before the next start.
+
+    Stretches are cut from the text in UTF-32, where finding a code point takes no search.
+    """
+    froms, tos = F.array_prepend("ends", 0), F.array_append("starts", F.length(text))
+    stretches = F.zip_with(froms, tos, lambda first, last: F.struct(first.alias("at"), (last - first).alias("n_chars")))
+    left = F.filter(stretches, lambda stretch, i: (stretch.n_chars > 0) | (i == 0) | (i == F.size("starts")))
+    # Decoding drops a leading byte order mark, which must not be one of the text's own.
+    order_mark = F.lit(codecs.BOM_UTF32_BE)
+
+    def cut(wide: Column) -> Column:
+        pieces = F.transform(left, lambda stretch: F.substring(wide, 4 * stretch.at + 1, 4 * stretch.n_chars))
+        return F.array_join(F.transform(pieces, lambda piece: F.decode(F.concat(order_mark, piece), "UTF-32")), mask)
+
+    return bound(F.encode(text, "UTF-32"), cut)
+
+
 def _candidates(docs: DataFrame, owner: Column, repository: Column, rules: Sequence[Rule]) -> DataFrame:
     """One row per match, and one without a `rule_no` for each document that has none."""
     matches = F.concat(*(_matches(text_or_empty(), rule, rule_no) for rule_no, rule in enumerate(rules)))
