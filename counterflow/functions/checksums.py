@@ -3,12 +3,31 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PARTIAL_CHECKSUM_TYPE = "array<bigint>"
+
 
 def checksum(*columns: Column | str) -> Column:
     """An aggregate of the number of rows and 64 bits of their content, which does not depend on their order.
 
     It is null, and so equal to nothing, if billions of identical rows make a sum overflow.
     """
+    return _as_text(*_sums(*columns))
+
+
+def partial_checksum(*columns: Column | str) -> Column:
+    """An aggregate that stands in for its rows in a `combined_checksum`."""
+    return F.array(*_sums(*columns))
+
+
+def combined_checksum(partial: Column) -> Column:
+    """An aggregate of partial checksums that equals the `checksum` of all their rows, or null if one overflowed."""
+    return _as_text(*(F.when(F.bool_and(partial[i].isNotNull()), F.try_sum(partial[i])) for i in range(3)))
+
+
+def _sums(*columns: Column | str) -> list[Column]:
     bits = F.xxhash64(*columns)
-    high, low = (F.hex(F.try_sum(F.shiftright(half, 32))) for half in (bits, F.shiftleft(bits, 32)))
-    return F.concat(F.count("*"), F.lit(":"), high, F.lit(":"), low)
+    return [F.count("*"), *(F.try_sum(F.shiftright(half, 32)) for half in (bits, F.shiftleft(bits, 32)))]
+
+
+def _as_text(n_rows: Column, high: Column, low: Column) -> Column:
+    return F.concat(n_rows, F.lit(":"), F.hex(high), F.lit(":"), F.hex(low))

@@ -5,8 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from counterflow.functions.checksums import combined_checksum
 from counterflow.functions.counts import BIKE_COUNTS
-from counterflow.operators.joins import lookup_join
+from counterflow.operators.joins import Lookup
 from counterflow.operators.ordering import with_row_number
 from counterflow.plans.ingestion import refresh_sources, sync_sources
 from counterflow.sinks.notices import warn_about
@@ -35,7 +36,9 @@ def report_from_files(
     """
     register = staged(read_register_files(register_files, report.folder).select(*SITE, "station_id"))
     ids = _resolved(register, requests, report)
-    _publish_loaded(load_counts(staged(active_sources(manifest)), ids, recorded, report.folder), report)
+    readings = in_load_order(load_counts(staged(active_sources(manifest)), ids, recorded, report.folder))
+    # Publishing reads its input three times, so the selected readings are put together only once.
+    publish(staged(readings.select("row_no", "station_id", "ts", *BIKE_COUNTS)), report)
 
 
 def report_from_store(
@@ -47,17 +50,27 @@ def report_from_store(
     tiers: Collection[str] = (DYNAMIC,),
     recorded: DataFrame | None = None,
     catch_up: bool = True,
-) -> None:
+) -> DataFrame:
     """The daily job: bring `store` up to date, and publish the requested counters from what it holds.
 
     The chosen tiers are fetched, and with `catch_up` also every source that the store lacks. Any that is still
-    missing or stale is listed beside the report. Only files that may hold a requested counter are read.
+    missing or stale is listed beside the report. The store's holdings tell which series have changed, and only files
+    that may hold one of those counters are read. Returns the `outcome` for each counter.
     """
     update = sync_sources if catch_up else refresh_sources
     update(manifest, store, tiers, recorded, report.folder)
-    selected = store.readings(_resolved(register, requests, report))
-    sources = active_sources(manifest).select("source_name", "load_order")
-    _publish_loaded(lookup_join(selected, sources, ["source_name"]), report)
+    ids = _resolved(register, requests, report)
+    sources = Lookup(staged(active_sources(manifest).select("source_name", "load_order")))
+
+    def configured(rows: DataFrame) -> DataFrame:
+        return in_load_order(sources.join(rows, ["source_name"]))
+
+    def load(due: DataFrame | None) -> DataFrame:
+        return configured(store.readings(ids if due is None else due))
+
+    outline = combined_checksum(F.col("points")).alias("checksum"), F.min("row_no").alias("first_row_no")
+    wanted = configured(select_counts(store.holdings(), ids)).groupBy("station_id").agg(*outline)
+    return _indexed(report.series_table.update_on_demand(wanted, load), report)
 
 
 def publish(readings: DataFrame, report: ReportFolder, run_no: int = 1, force: bool = False) -> DataFrame:
@@ -66,9 +79,7 @@ def publish(readings: DataFrame, report: ReportFolder, run_no: int = 1, force: b
     Unless it is told to `force` them, it writes no series that is unchanged or that a failed run has finished. So
     the way to recover from any crash is to run it again. Returns the `outcome` for each counter.
     """
-    counters = report.write_series(readings, run_no, force)
-    report.write_index(with_row_number(counters, "position", ["first_row_no"]).select("position", "station_id"))
-    return counters.select("station_id", "outcome")
+    return _indexed(report.write_series(readings, run_no, force), report)
 
 
 def publish_per_prefix(readings: DataFrame, register: DataFrame, requests: DataFrame, report: ReportFolder) -> None:
@@ -114,6 +125,6 @@ def _resolved(register: DataFrame, requests: DataFrame, report: ReportFolder) ->
     return selected_ids(register, requests)
 
 
-def _publish_loaded(readings: DataFrame, report: ReportFolder) -> None:
-    """Publishing reads its input three times, so the selected readings are put together only once."""
-    publish(staged(in_load_order(readings).select("row_no", "station_id", "ts", *BIKE_COUNTS)), report)
+def _indexed(counters: DataFrame, report: ReportFolder) -> DataFrame:
+    report.write_index(with_row_number(counters, "position", ["first_row_no"]).select("position", "station_id"))
+    return counters.select("station_id", "outcome")

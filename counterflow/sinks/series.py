@@ -1,9 +1,10 @@
 """Stored series of bike totals, of which a run writes only those that it does not find already."""
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterflow.functions.checksums import checksum
@@ -23,6 +24,11 @@ RESUMED = "resumed"
 WRITTEN = "written"
 
 
+def point() -> list[Column]:
+    """What a series keeps of a reading."""
+    return [F.col("ts"), bike_total().alias("total")]
+
+
 class SeriesFolders(FolderTable):
     """A run's name starts with the format of its files, so older series stay readable when the format changes."""
 
@@ -67,15 +73,28 @@ class SeriesTable:
         Returns each counter's `first_row_no` and `outcome`: `unchanged`, `resumed` from a failed run, or `written`.
         With `force`, all are written.
         """
-        points = readings.select("station_id", "ts", bike_total().alias("total"), "row_no")
+
+        def load(ids: DataFrame | None) -> DataFrame:
+            return readings if ids is None else lookup_join(readings, ids, ["station_id"], "left_semi")
+
+        outline = checksum(*point()).alias("checksum"), F.min("row_no").alias("first_row_no")
+        return self.update_on_demand(readings.groupBy("station_id").agg(*outline), load, run_no, force)
+
+    def update_on_demand(
+        self, wanted: DataFrame, load: Callable[[DataFrame | None], DataFrame], run_no: int = 1, force: bool = False
+    ) -> DataFrame:
+        """Like `update`, for a caller who knows each `wanted` counter's `first_row_no` and `checksum` of its points.
+
+        `load` is asked for the readings of those ids alone whose series have to be written, or with `None` for all
+        that are wanted. If none has to be written, it is not called.
+        """
         unfinished = self._unfinished.read(default=[])
-        plan = staged(self._plan(points, [] if force else unfinished, force))
+        plan = staged(self._plan(wanted, [] if force else unfinished, force))
         n_series = dict(plan.groupBy("outcome").count().collect())
         run = self.folders.new_run(n_series.get(WRITTEN, 0))
         if WRITTEN in n_series:
-            if len(n_series) > 1:
-                due = plan.where(F.col("outcome") == WRITTEN).select("station_id")
-                points = lookup_join(points, due, ["station_id"], "left_semi")
+            due = plan.where(F.col("outcome") == WRITTEN).select("station_id") if len(n_series) > 1 else None
+            points = load(due).select("station_id", *point(), "row_no")
             unfinished.append(run)
             self._unfinished.replace(unfinished)
             self.folders.write(_arranged(points, run_no), run)
@@ -90,13 +109,13 @@ class SeriesTable:
         entries = self.folders.catalog.read()
         return self.folders.read(entries if ids is None else lookup_join(entries, ids, ["station_id"], "left_semi"))
 
-    def _plan(self, points: DataFrame, unfinished: list[str], force: bool) -> DataFrame:
+    def _plan(self, wanted: DataFrame, unfinished: list[str], force: bool) -> DataFrame:
         """Each wanted series with the `run` that has it already, if one does. A current one is preferred."""
-        content = checksum("ts", "total", F.lit(self.series_format)).alias("checksum")
         version = ["station_id", "checksum"]
-        wanted = points.groupBy("station_id").agg(content, F.min("row_no").alias("first_row_no"))
-        current = self.folders.catalog.read().where(F.lit(not force)).withColumn("outcome", F.lit(UNCHANGED))
+        may_stay = F.lit(not force) & F.col("run").startswith(f"{self.series_format}_")
+        current = self.folders.catalog.read().where(may_stay).withColumn("outcome", F.lit(UNCHANGED))
         remains = [path for path in map(self.folders.run_path, unfinished) if StoragePath(self.spark, path).exists()]
+        content = checksum("ts", "total").alias("checksum")
         left_over = self.folders.scan(remains).groupBy("run", "station_id").agg(content)
         finished = left_over.groupBy(*version).agg(F.min("run").alias("failed_run"))
         outcome = F.coalesce("outcome", F.when(F.col("failed_run").isNotNull(), RESUMED).otherwise(WRITTEN))

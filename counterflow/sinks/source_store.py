@@ -5,12 +5,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from counterflow.functions.checksums import PARTIAL_CHECKSUM_TYPE, partial_checksum
 from counterflow.functions.counts import READING_COLUMNS, READING_SCHEMA
 from counterflow.functions.text import path_safe
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.sizing import task_count
 from counterflow.sinks.clustering import ROWS_PER_FILE, FileRanges, clustered
 from counterflow.sinks.folders import FolderTable
+from counterflow.sinks.series import point
+from counterflow.sinks.tables import read_partitioned
 from counterflow.workspace import staged
 
 # What a fetch led to: a new version, the stored one again, or a failure with or without a version to fall back on.
@@ -26,6 +29,10 @@ _LEDGER_SCHEMA = (
     "fetched_at timestamp, rejected struct<digest string, time_format string, fault string>"
 )
 _ROW_SCHEMA = f"source_name string, response_id bigint, line_no bigint, {READING_SCHEMA}"
+_HOLDING_SCHEMA = (
+    "run string, source_name string, response_id bigint, station_id bigint, line_no bigint, "
+    f"points {PARTIAL_CHECKSUM_TYPE}"
+)
 
 
 class SourceStore:
@@ -36,7 +43,7 @@ class SourceStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE):
-        self.path, self.rows_per_file = path, rows_per_file
+        self.spark, self.path, self.rows_per_file = spark, path, rows_per_file
         self._folders = FolderTable(spark, path, _ROW_SCHEMA, _LEDGER_SCHEMA)
         self._ranges = FileRanges(spark, path, _ROW_SCHEMA)
 
@@ -56,11 +63,21 @@ class SourceStore:
             return self._folders.read().drop("folder")
         return self._ranges.load(self.files(), ids, self.readings)
 
+    def holdings(self) -> DataFrame:
+        """What each count file of the stored sources has of each counter, without opening any data file.
+
+        A row has `source_name`, `response_id`, `station_id`, its first `line_no` and the partial checksum of its
+        `points`. That is enough to tell whether a published series is still right.
+        """
+        entries, runs = self._current()
+        holdings = read_partitioned(self.spark, list(map(self._holdings_path, runs)), _HOLDING_SCHEMA)
+        version = ["run", "source_name"]
+        return lookup_join(holdings, entries.select(*version), version, "left_semi").drop("run")
+
     def files(self) -> DataFrame:
         """Every current data `file` with its `n_rows`, `lowest_id` and `highest_id`."""
-        entries = self._folders.catalog.read().dropna(subset="run")
-        files = self._ranges.of(run for (run,) in entries.select("run").distinct().collect())
-        placed = files.withColumn("place", F.substring_index("file", "/", 2))
+        entries, runs = self._current()
+        placed = self._ranges.of(runs).withColumn("place", F.substring_index("file", "/", 2))
         current = entries.select(self._folders.folder().alias("place"))
         return lookup_join(placed, current, ["place"], "left_semi").drop("place")
 
@@ -84,10 +101,25 @@ class SourceStore:
             rows = clustered(lookup_join(rows, loaded, ["source_name"]), task_count(readings), "folder")
             self._folders.write(rows, run, maxRecordsPerFile=self.rows_per_file)
             files = self._ranges.record(run)
+            self._record_holdings(run)
         entries = staged(self._entries(fetches.withColumn("run", F.lit(run)), files))
         self._folders.commit(entries)
         return entries.drop("run", "folder")
 
+    def _current(self) -> tuple[DataFrame, list[str]]:
+        """The catalog's entries of sources with rows, and the runs that wrote them."""
+        entries = self._folders.catalog.read().dropna(subset="run")
+        return entries, [run for (run,) in entries.select("run").distinct().collect()]
+
+    def _holdings_path(self, run: str) -> str:
+        return f"{self.path}/holdings/{run}"
+
+    def _record_holdings(self, run: str) -> None:
+        written = self._folders.scan([self._folders.run_path(run)])
+        figures = F.min("line_no").alias("line_no"), partial_checksum(*point()).alias("points")
+        holdings = written.groupBy("run", "source_name", "response_id", "station_id").agg(*figures)
+        holdings.write.parquet(self._holdings_path(run))
+
     def _entries(self, fetches: DataFrame, files: DataFrame) -> DataFrame:
         sizes = files.groupBy(F.substring_index("file", "/", 2).alias("place")).agg(F.sum("n_rows").alias("n_rows"))
         before = self._folders.catalog.read().select("folder", F.struct("*").alias("held"))

@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from counterflow.plans.ingestion import refresh_sources, sync_sources
+from counterflow.plans.publishing import report_from_store
+from counterflow.sinks.clustering import FileRanges
 from counterflow.sinks.folders import FolderTable
+from counterflow.sinks.reports import ReportFolder
 from counterflow.sinks.source_store import SourceStore
 from counterflow.sources import loading
 from counterflow.sources.manifest import TIERS, manifest_from_config
@@ -120,3 +123,33 @@ def test_two_counters_are_read_from_a_small_share_of_the_store(spark, offer, tmp
     assert rows(selected.groupBy("station_id").count()) == [(17, 40), (150, 40)]
     n_read = sum("/store/" in path for path in selected.inputFiles())
     assert n_read <= 8 and sum(name.startswith("run=") for name in data_files(tmp_path / "store")) >= 80
+
+
+def test_the_daily_report_reads_only_counters_whose_points_changed(spark, store, offer, tmp_path, monkeypatch):
+    site = "site_name string, direction_out string"
+    register = table_of(spark, [(n, "Alder Road", "North") for n in (1, 2, 3)], f"station_id bigint, {site}")
+    requests, report = table_of(spark, [("Alder Road", "North")], site), ReportFolder(spark, str(tmp_path))
+    loaded, load = [], FileRanges.load
+
+    def spy(ranges, files, ids, everything):
+        loaded.append([station_id for (station_id,) in rows(ids)])
+        return load(ranges, files, ids, everything)
+
+    def daily_run(static, records):
+        manifest = manifest_from_config(spark, {"static": static, "dynamic": {"now": offer("now.csv", records)}})
+        report_from_store(register, requests, manifest, store, report)
+        order = [station_id for _, station_id in rows(report.index(), "position", "station_id")]
+        return order, rows(report.indexed_series(), "station_id", "total")
+
+    monkeypatch.setattr(FileRanges, "load", spy)
+    closed = {"old": offer("old.csv", "2,2024-01-01 08:00,5\n1,,1\n1,,1")}
+    assert daily_run(closed, "3,,3\n2,,2\n9,,9") == ([2, 1, 3], [(1, 1), (1, 1), (2, 2), (2, 5), (3, 3)])
+    assert daily_run(closed, "2,,2\n3,,30\n9,,9") == ([2, 1, 3], [(1, 1), (1, 1), (2, 2), (2, 5), (3, 30)])
+    # Checksums added up from the holdings are those of the readings themselves.
+    direct = report.write_series(store.readings().where("station_id < 9").withColumn("row_no", F.col("line_no")))
+    assert rows(direct, "outcome") == [("unchanged",)] * 3
+
+    # A source that is no longer configured leaves the report, and other counters and pedestrians do not affect it.
+    assert daily_run({}, "2,,2\n3,,30\n9,,9") == ([2, 3], [(2, 2), (3, 30)])
+    assert daily_run({}, "9,,90\n3,,30,,7\n2,,2") == ([3, 2], [(2, 2), (3, 30)])
+    assert loaded == [[1, 2, 3], [3], [2]]
