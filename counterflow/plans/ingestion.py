@@ -12,7 +12,7 @@ from counterflow.sinks.source_store import MISSING, STALE, SourceStore
 from counterflow.sinks.tables import StoredTable, rewritten, undivided
 from counterflow.sources.count_files import VALID, typed_records
 from counterflow.sources.csv_files import CsvFiles
-from counterflow.sources.downloads import describe_landed, download, landed_name
+from counterflow.sources.downloads import KNOWN_STAMP, describe_landed, download, landed_name, with_known_stamp
 from counterflow.sources.fetching import fetch
 from counterflow.sources.loading import read_sources
 from counterflow.sources.manifest import DYNAMIC, TIERS, TIME_FORMAT, active_sources, with_time_format
@@ -86,12 +86,16 @@ def sync_sources(
 
     That is one that is new or has always failed, or whose url, time format or tier has changed. So a year that has
     just been closed is fetched one last time. Of a name in both tiers only the dynamic entry is used.
+
+    Any other source is first asked for its stamp: its entity tag, or the names, sizes and times of its files. If that
+    is the one in the ledger, it is `unchanged` without being downloaded or read.
     """
     entry = F.struct(*_ENTRY)
-    held = store.ledger().where(F.isnull("fault")).select("source_name", entry.alias("held"))
+    held = store.ledger().where(F.isnull("fault")).select("source_name", entry.alias("held"), "stamp")
     configured = with_time_format(active_sources(manifest)).join(held, "source_name", "left")
-    due = configured.where(F.col("tier").isin(_in_order(tiers)) | ~entry.eqNullSafe(F.col("held")))
-    folder = folder or store.path
+    is_held = entry.eqNullSafe(F.col("held"))
+    stamped = configured.withColumn(KNOWN_STAMP, F.when(is_held, F.col("stamp")))
+    due, folder = stamped.where(F.col("tier").isin(_in_order(tiers)) | ~is_held), folder or store.path
     return _completeness(manifest, store, _store(due, store, recorded, folder), folder)
 
 
@@ -106,7 +110,7 @@ def refresh_sources(
 
     A download with the digest of the stored version is neither parsed nor written, and one that was rejected last
     time is rejected again unparsed, unless its time format has changed. Sources that fail keep their rows, as do all
-    sources of other tiers. Notices go to `folder`, by default that of the store.
+    sources of other tiers. Notices go to `folder`, by default that of the store. No stamp is taken on trust.
 
     Returns every configured source with its `n_rows` and `outcome`: `loaded`, `unchanged`, `kept` without a fetch,
     `stale` if its last fetch failed, or `missing` if the store has no version of it.
@@ -127,7 +131,7 @@ def load_leniently(files: CsvFiles, folder: str) -> tuple[DataFrame, DataFrame]:
 
 def _store(entries: DataFrame, store: SourceStore, recorded: DataFrame | None, folder: str) -> DataFrame:
     """Fetch the manifest's `entries` and enter them in the store. Only content that is new to it is parsed."""
-    entries = staged(with_time_format(entries).select(*_ENTRY))
+    entries = staged(with_known_stamp(with_time_format(entries)).select(*_ENTRY, KNOWN_STAMP))
     fetched = fetch(entries, recorded)
     compared = staged(_against_ledger(entries.join(fetched.digests(), "url", "left"), store.ledger()))
 
@@ -147,8 +151,9 @@ def _against_ledger(downloads: DataFrame, ledger: DataFrame) -> DataFrame:
     known = ledger.select("source_name", F.when(F.col("digest").isNotNull(), content).alias("held"), rejected)
     fault = F.when(content == rejected.dropFields("fault"), rejected.fault)
     is_new = F.coalesce(content != F.col("held"), F.lit(True)) & fault.isNull()
-    judged = downloads.join(known, "source_name", "left").withColumns({"is_new": is_new, "fault": fault})
-    return judged.drop("held", "rejected")
+    digest = F.coalesce("digest", F.when(F.col("stamp") == F.col(KNOWN_STAMP), F.col("held.digest")))
+    judged = downloads.join(known, "source_name", "left").withColumn("digest", digest)
+    return judged.withColumns({"is_new": is_new, "fault": fault}).drop("held", "rejected", KNOWN_STAMP)
 
 
 def _completeness(manifest: DataFrame, store: SourceStore, fetches: DataFrame, folder: str) -> DataFrame:

@@ -22,10 +22,10 @@ UNCHANGED = "unchanged"
 STALE = "stale"
 MISSING = "missing"
 
-_VERSION = ("tier", "url", "time_format", "response_id", "digest")
+_VERSION = ("tier", "url", "time_format", "response_id", "digest", "stamp")
 _LEDGER_SCHEMA = (
     "folder string, source_name string, tier string, url string, time_format string, response_id bigint, "
-    "digest string, n_rows bigint, loaded_at timestamp, outcome string, fault string, n_failures int, "
+    "digest string, stamp string, n_rows bigint, loaded_at timestamp, outcome string, fault string, n_failures int, "
     "fetched_at timestamp, rejected struct<digest string, time_format string, fault string>"
 )
 _ROW_SCHEMA = f"source_name string, response_id bigint, line_no bigint, {READING_SCHEMA}"
@@ -53,7 +53,8 @@ class SourceStore:
         Its last accepted answer has `tier`, `url`, `time_format`, `response_id` and `digest`, all null if there was
         none, and is stored as `n_rows` readings since `loaded_at`. Its last fetch, `fetched_at`, had an `outcome`
         and perhaps a `fault`, as did the last `n_failures` in a row. The last content among those that was read
-        and found faulty is described by `rejected`.
+        and found faulty is described by `rejected`. A `stamp` tells the accepted answer without its bytes: it is an
+        entity tag, or stands for the names, sizes and times of files.
         """
         return self._folders.catalog.read().drop("run", "folder")
 

@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from http.client import HTTPException, HTTPResponse
+from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
@@ -29,12 +30,24 @@ PAUSE_SECONDS = 2
 # Any other url is a path in storage that Spark can read.
 WEB_SCHEMES = ("http:", "https:", "ftp:")
 FOUND = 200
+NOT_MODIFIED = 304
 _PARTIAL_CONTENT = 206
 
+# The column with what the publisher or the storage last said about the version of a source that the caller has.
+KNOWN_STAMP = "known_stamp"
+
 # Anything that is called and answers like `urlopen`.
 Opener = Callable[..., HTTPResponse]
 
 
+class Landing(NamedTuple):
+    """How a download went: no status without a complete answer, and a tag only if it names the exact bytes."""
+
+    http_status: int | None = None
+    n_bytes: int | None = None
+    entity_tag: str | None = None
+
+
 def download(
     sources: DataFrame, folder: str, recorded: DataFrame | None = None, opener: Opener | None = None
 ) -> DataFrame:
@@ -44,12 +57,10 @@ def download(
     `sources` with `http_status` (null without an answer), `response_id` (of a recorded answer) and
     `n_bytes` (null unless landed). An `opener` takes the place of `urlopen`, for example to log in.
     """
-    folder = StoragePath(sources.sparkSession, folder).uri()
     if recorded is None:
-        fetch = per_file(lambda url, name: land_url(url, folder, name, opener), http_status="int", n_bytes="bigint")
-        spread = sources.repartition(task_count(sources), "source_name")
-        done = spread.withColumns({"done": fetch("url", landed_name()), "response_id": F.lit(None).cast("bigint")})
-        return checkpointed(done.select(*sources.columns, "done.http_status", "response_id", "done.n_bytes"))
+        done = download_changed(with_known_stamp(sources.drop(KNOWN_STAMP)), folder, opener)
+        return done.select(*sources.columns, "http_status", F.lit(None).cast("bigint").alias("response_id"), "n_bytes")
+    folder = StoragePath(sources.sparkSession, folder).uri()
 
     def land_body(body: bytes | None, name: str) -> tuple[int | None]:
         return (None if body is None else write_atomically([body], folder, name),)
@@ -61,6 +72,24 @@ def download(
     return sources.join(outcomes, "source_name", "left")
 
 
+def download_changed(sources: DataFrame, folder: str, opener: Opener | None = None) -> DataFrame:
+    """Like `download`, but a source whose entity tag is still its `known_stamp` is `NOT_MODIFIED` and sends nothing.
+
+    The result is `sources` with `http_status`, `n_bytes` and the present entity tag as `stamp`.
+    """
+    folder = StoragePath(sources.sparkSession, folder).uri()
+    results = {"http_status": "int", "n_bytes": "bigint", "stamp": "string"}
+    fetch = per_file(lambda url, name, tag: land_url(url, folder, name, opener, tag), **results)
+    spread = sources.repartition(task_count(sources), "source_name")
+    done = spread.withColumn("done", fetch("url", landed_name(), F.coalesce(KNOWN_STAMP, F.lit(""))))
+    return checkpointed(done.select(*sources.columns, "done.*"))
+
+
+def with_known_stamp(sources: DataFrame) -> DataFrame:
+    """The sources with a `known_stamp`, which is null if they have no such column."""
+    return sources if KNOWN_STAMP in sources.columns else sources.withColumn(KNOWN_STAMP, F.lit(None).cast("string"))
+
+
 def describe_landed(sources: DataFrame, folder: str) -> DataFrame:
     """Add `n_bytes` and `sha256` of the file that now lies under each `source_name`; null if none does."""
     folder = StoragePath(sources.sparkSession, folder).uri()
@@ -69,8 +98,8 @@ def describe_landed(sources: DataFrame, folder: str) -> DataFrame:
     return checkpointed(spread.withColumn("file", describe(landed_name())).select(*sources.columns, "file.*"))
 
 
-def land_url(url: str, folder: str, name: str, opener: Opener | None = None) -> tuple[int | None, int | None]:
-    """Download into `folder`. Returns the status (none without a complete answer) and the bytes landed.
+def land_url(url: str, folder: str, name: str, opener: Opener | None = None, known_tag: str | None = None) -> Landing:
+    """Download into `folder`, unless the publisher says that the file still has the entity tag `known_tag`.
 
     A download that is cut off continues at the byte where it stopped. It starts over if the server cannot vouch
     that the rest belongs to the same version of the file, so two versions are never joined.
@@ -80,14 +109,16 @@ def land_url(url: str, folder: str, name: str, opener: Opener | None = None) ->
     opener = opener or urlopen
     for _ in range(ATTEMPTS):
         try:
-            answer = opener(url, timeout=TIMEOUT_SECONDS)
+            request = Request(url, headers={"If-None-Match": known_tag}) if known_tag else url
+            answer = opener(request, timeout=TIMEOUT_SECONDS)
         except HTTPError as refusal:
-            return refusal.code, None
+            return Landing(refusal.code, entity_tag=known_tag if refusal.code == NOT_MODIFIED else None)
         except (OSError, HTTPException, ValueError):
             break
         with suppress(BrokenContent):
-            return answer.status or FOUND, write_atomically(_whole_content(url, answer, opener), folder, name)
-    return None, None
+            n_bytes = write_atomically(_whole_content(url, answer, opener), folder, name)
+            return Landing(answer.status or FOUND, n_bytes, _version(answer) if answer.headers.get("ETag") else None)
+    return Landing()
 
 
 def landed_name() -> Column:
@@ -99,14 +130,14 @@ def _is_on_the_web(url: str) -> bool:
     return url.lower().startswith(WEB_SCHEMES)
 
 
-def _land_stored(url: str, folder: str, name: str) -> tuple[int | None, int | None]:
+def _land_stored(url: str, folder: str, name: str) -> Landing:
     try:
         storage, path = open_storage(url)
         content = storage.open_input_stream(path, compression=None)
     except (OSError, ValueError):
-        return None, None
+        return Landing()
     with content:
-        return FOUND, write_atomically(iter(lambda: content.read(CHUNK_BYTES), b""), folder, name)
+        return Landing(FOUND, write_atomically(iter(lambda: content.read(CHUNK_BYTES), b""), folder, name))
 
 
 def _whole_content(url: str, answer: HTTPResponse, opener: Opener) -> Iterator[bytes]:

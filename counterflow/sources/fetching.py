@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from counterflow.functions.checksums import checksum
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.ordering import with_row_number
-from counterflow.sources import csv_files, stored_files
+from counterflow.sources import csv_files, downloads, stored_files
 from counterflow.sources.csv_files import CsvFiles
-from counterflow.sources.downloads import FOUND, WEB_SCHEMES, download, landed_name
+from counterflow.sources.downloads import FOUND, KNOWN_STAMP, NOT_MODIFIED, WEB_SCHEMES, landed_name
 from counterflow.sources.recordings import succeeded
 from counterflow.storage import StoragePath
 from counterflow.workspace import scratch_path, staged
@@ -39,7 +39,10 @@ class Fetched(ABC):
 
     @abstractmethod
     def digests(self) -> DataFrame:
-        """For each `url` that answered in full, its last `response_id` and a `digest` of its bytes, unparsed."""
+        """For each `url` that answered in full, its last `response_id` and a `digest` of its bytes, unparsed.
+
+        It may have a `stamp`, by which a later fetch can recognise these bytes. One that was recognised has no digest.
+        """
 
 
 class _Bodies(Fetched):
@@ -47,7 +50,8 @@ class _Bodies(Fetched):
         return csv_files.from_bodies(self.content, "response_id")
 
     def digests(self) -> DataFrame:
-        return self.content.select("url", "response_id", F.sha2("body", 256).alias("digest"))
+        unstamped = F.lit(None).cast("string").alias("stamp")
+        return self.content.select("url", "response_id", F.sha2("body", 256).alias("digest"), unstamped)
 
 
 class _Blocks(Fetched):
@@ -57,9 +61,11 @@ class _Blocks(Fetched):
     def digests(self) -> DataFrame:
         """A SHA-256 would send each file through one task, so these are checksums over numbered blocks."""
         files = self.content.groupBy("response_id").agg(checksum("block_no", "content").alias("of_file"))
+        was_read = F.bool_and(F.col("http_status") != NOT_MODIFIED)
         described = self.answers.join(files, "response_id", "left").groupBy("url").agg(
             F.max("response_id").alias("response_id"),
-            checksum(F.substring_index("file_path", "/", -1), "of_file").alias("digest"),
+            F.when(was_read, checksum(F.substring_index("file_path", "/", -1), "of_file")).alias("digest"),
+            F.max("url_stamp").alias("stamp"),
             F.bool_and(succeeded().eqNullSafe(True)).alias("is_complete"),
         )
         return described.where("is_complete").drop("is_complete")
@@ -68,20 +74,23 @@ class _Blocks(Fetched):
 def fetch(sources: DataFrame, recorded: DataFrame | None = None) -> Fetched:
     """Get each distinct `url` once. A path in storage is read where it lies, and answers once for each of its files.
 
-    The content is put aside as it is read, so checking it and loading it see the same bytes.
+    The content is put aside as it is read, so checking it and loading it see the same bytes. A url whose stamp is
+    still the `known_stamp` of all its sources answers `NOT_MODIFIED` instead, and none of its bytes are moved.
     """
     urls = sources.select("url")
     if recorded is not None:
         answers = lookup_join(recorded, urls, ["url"], "left_semi")
         return _Bodies(answers.select("url", "response_id", "http_status"), answers.where(succeeded()))
 
-    places = staged(_places(urls.distinct()))
+    places = staged(_places(_distinct_urls(sources)))
     listed = staged(stored_files.list_files(places))
     left_to_spark, globs = _listed_by_spark(listed.where("needs_spark"))
     files = listed.where(~F.col("needs_spark")).unionByName(left_to_spark, allowMissingColumns=True)
-    answers = staged(with_row_number(staged(places.join(files, "path", "left")), "response_id", ["url", "file_path"]))
+    found = staged(_stamped(places, listed).join(files, "path", "left"))
+    answers = staged(with_row_number(found, "response_id", ["url", "file_path"]))
 
-    in_tasks = answers.where(~F.col("needs_spark")).withColumnRenamed("response_id", "file_id")
+    is_due = ~F.col("needs_spark") & ~F.col("http_status").eqNullSafe(NOT_MODIFIED)
+    in_tasks = answers.where(is_due).withColumnRenamed("response_id", "file_id")
     blocks = stored_files.read_blocks(in_tasks).withColumnRenamed("file_id", "response_id")
     blocks = blocks.withColumn("content", F.col("content").cast("string"))
     if globs:
@@ -93,21 +102,39 @@ def fetch(sources: DataFrame, recorded: DataFrame | None = None) -> Fetched:
     broken = blocks.where(F.col("n_lines").isNull()).select("response_id", F.lit(True).alias("is_broken")).distinct()
     status = F.when(F.isnull("is_broken"), F.coalesce("http_status", F.when(F.col("file_path").isNotNull(), FOUND)))
     answers = answers.join(broken, "response_id", "left").withColumn("http_status", status)
-    return _Blocks(answers.select("url", "response_id", "http_status", "file_path"), blocks)
+    return _Blocks(answers.select("url", "response_id", "http_status", "file_path", "url_stamp"), blocks)
+
+
+def _distinct_urls(sources: DataFrame) -> DataFrame:
+    """Each `url` with the `known_stamp` on which all its sources agree, if they do."""
+    lowest = F.min(KNOWN_STAMP)
+    agreed = F.when((F.count(KNOWN_STAMP) == F.count("*")) & (lowest == F.max(KNOWN_STAMP)), lowest)
+    return downloads.with_known_stamp(sources).groupBy("url").agg(agreed.alias(KNOWN_STAMP))
+
+
+def _stamped(places: DataFrame, listed: DataFrame) -> DataFrame:
+    """Give each place a `url_stamp`. One in storage takes it from the listing, and is unmodified if that is known."""
+    is_stored, stamp = F.isnull("http_status"), F.col("stamp")
+    status = F.coalesce("http_status", F.when(stamp == F.col(KNOWN_STAMP), NOT_MODIFIED))
+    return places.join(stored_files.stamps(listed), "path", "left").select(
+        "url", "path", status.alias("http_status"), F.when(is_stored, stamp).otherwise(F.col("tag")).alias("url_stamp")
+    )
 
 
 def _places(urls: DataFrame) -> DataFrame:
-    """Each `url` with its `path` in storage. Those on the web are downloaded first, and have an `http_status`."""
+    """Each `url` with its `path` in storage. Those on the web are downloaded first, with `http_status` and `tag`."""
     spark, url = urls.sparkSession, F.col("url")
     is_on_the_web = F.lower(F.regexp_extract(url, r"\A\w+:", 0)).isin(*WEB_SCHEMES)
-    unasked = F.lit(None).cast("int").alias("http_status")
-    stored = urls.where(~is_on_the_web).select(url, _qualified(spark, url).alias("path"), unasked)
+    unasked = F.lit(None).cast("int").alias("http_status"), F.lit(None).cast("string").alias("tag")
+    stored = urls.where(~is_on_the_web).select(url, KNOWN_STAMP, _qualified(spark, url).alias("path"), *unasked)
     if urls.where(is_on_the_web).isEmpty():
         return stored
     folder = StoragePath(spark, scratch_path(spark)).uri()
-    downloaded = download(urls.where(is_on_the_web).withColumn("source_name", F.sha2(url, 256)), folder)
+    named = urls.where(is_on_the_web).withColumn("source_name", F.sha2(url, 256))
+    downloaded = downloads.download_changed(named, folder)
     landed = F.when(F.col("n_bytes").isNotNull(), F.concat(F.lit(f"{folder}/"), landed_name()))
-    return downloaded.select(url, landed.alias("path"), "http_status").unionByName(stored)
+    on_the_web = downloaded.withColumns({"path": landed, "tag": F.col("stamp")})
+    return on_the_web.select(*stored.columns).union(stored)
 
 
 def _qualified(spark: SparkSession, path: Column) -> Column:

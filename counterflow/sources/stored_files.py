@@ -7,6 +7,7 @@ machine. Tasks reach storage through Arrow. What that cannot open is marked for
 
 import io
 import re
+import time
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
 from itertools import islice
@@ -18,12 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from counterflow.functions.checksums import checksum
 from counterflow.operators.sizing import size_setting, task_count
 from counterflow.sinks.files import open_storage
 
 # Lines are handed on in blocks: those that start within the same stretch of this many bytes.
 BLOCK_BYTES = 2**14
 
+# Storage keeps coarse times and has its own clock, so a file younger than this may change without its time doing so.
+SETTLING_SECONDS = 300
+
 _LISTING = pa.schema(
     {"path": "string", "file_path": "string", "n_bytes": "int64", "modified": "int64", "needs_spark": "bool"}
 )
@@ -62,6 +67,13 @@ def list_files(paths: DataFrame) -> DataFrame:
     return spread.mapInArrow(listing, from_arrow_schema(_LISTING))
 
 
+def stamps(files: DataFrame) -> DataFrame:
+    """For each listed `path`, a `stamp` of its files' names, sizes and times. It is null until all have settled."""
+    is_settled = F.col("modified").between(1, time.time_ns() - SETTLING_SECONDS * 10**9).eqNullSafe(True)
+    stamp = F.when(F.bool_and(is_settled), checksum("file_path", "n_bytes", "modified"))
+    return files.groupBy("path").agg(stamp.alias("stamp"))
+
+
 def read_blocks(files: DataFrame) -> DataFrame:
     """The `content` of listed files with a `file_id`, as blocks of `n_lines` whole lines. Large files are split.
 

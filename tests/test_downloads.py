@@ -53,7 +53,7 @@ def land(monkeypatch, tmp_path):
         publisher = Publisher(turns, **traits)
         monkeypatch.setattr(downloads, "urlopen", publisher)
         monkeypatch.setattr(downloads, "PAUSE_SECONDS", 0)
-        status, _ = downloads.land_url("https://counts.invalid/year.csv", str(tmp_path), "year.csv")
+        status = downloads.land_url("https://counts.invalid/year.csv", str(tmp_path), "year.csv").http_status
         return status, publisher.starts, [path.read_bytes() for path in tmp_path.iterdir()]
 
     return run

@@ -69,7 +69,7 @@ def refuse(url, timeout):
 def test_a_refused_or_cut_off_download_leaves_only_the_old_copy(monkeypatch, tmp_path, answer, status):
     (tmp_path / "year.csv").write_text("old")
     monkeypatch.setattr(downloads, "urlopen", answer)
-    assert downloads.land_url("https://counts.invalid/year.csv", str(tmp_path), "year.csv") == (status, None)
+    assert downloads.land_url("https://counts.invalid/year.csv", str(tmp_path), "year.csv") == (status, None, None)
     assert [(path.name, path.read_text()) for path in tmp_path.iterdir()] == [("year.csv", "old")]
 
 
