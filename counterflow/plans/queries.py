@@ -156,17 +156,18 @@ def station_report_from_files(spark: SparkSession, data_dir: str, folder: str |
 
 def daily_report_from_store(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish from a store of both tiers, then again after refreshing the dynamic one; one row per counter."""
-    folder = folder or run_folder(spark, "daily-report")
-    register, requests = tables.register(spark, data_dir), tables.requests(spark, data_dir)
-    manifest, responses = tables.manifest(spark, data_dir), tables.responses(spark, data_dir)
-    runs = (TIERS, recordings.nth_answers(responses, 1)), ([DYNAMIC], recordings.latest_answers(responses))
-    for tiers, recorded in runs:
-        store, report = SourceStore(spark, f"{folder}/store"), ReportFolder(spark, folder)
-        publishing.report_from_store(register, requests, manifest, store, report, tiers, recorded, catch_up=False)
+    report, _ = _two_daily_runs(spark, data_dir, folder)
     published = publishing.describe_series(report.indexed_series())
     return published.select("station_id", "n_points", "first_ts", "last_ts", "sum_total")
 
 
+def daily_report_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Tell for each counter whether the second daily run had to write its series, or left its readings unread."""
+    report, outcomes = _two_daily_runs(spark, data_dir, folder)
+    published = publishing.describe_series(report.indexed_series())
+    return outcomes.join(published, "station_id").select("station_id", "outcome", "n_points", "sum_total")
+
+
 def write_station_series(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the series of every counter in the archive and describe each as stored."""
     report = _report_in(spark, folder)
@@ -267,6 +268,20 @@ def refresh_daily_stats(
     return figures.read()
 
 
+def _two_daily_runs(spark: SparkSession, data_dir: str, folder: str | None) -> tuple[ReportFolder, DataFrame]:
+    """The report after a run on the first answers of both tiers and one on the last dynamic ones, and its outcomes."""
+    folder = folder or run_folder(spark, "daily-report")
+    register, requests = tables.register(spark, data_dir), tables.requests(spark, data_dir)
+    manifest, responses = tables.manifest(spark, data_dir), tables.responses(spark, data_dir)
+    runs = (TIERS, recordings.nth_answers(responses, 1)), ([DYNAMIC], recordings.latest_answers(responses))
+    for tiers, recorded in runs:
+        store, report = SourceStore(spark, f"{folder}/store"), ReportFolder(spark, folder)
+        outcomes = publishing.report_from_store(
+            register, requests, manifest, store, report, tiers, recorded, catch_up=False
+        )
+    return report, outcomes
+
+
 def _compacted_archive(spark: SparkSession, data_dir: str, folder: str | None, rows_per_file: int) -> DeliveryStore:
     readings = tables.readings(spark, data_dir)
     store = DeliveryStore(spark, folder or run_folder(spark, "deliveries"), readings.schema.toDDL())
