@@ -31,7 +31,7 @@ class FeedMirror(StreamJob):
         held = self.mirror.ledger()
         is_outdated = (newest.url == held.url) & (newest.response_id <= held.response_id)
         newer = staged(newest.join(held, is_outdated, "left_anti").withColumn("source_name", F.col("url")))
-        unknown = dict.fromkeys(("tier", "time_format", "digest", "fault"), F.lit(None).cast("string"))
+        unknown = dict.fromkeys(("tier", "time_format", "digest", "stamp", "fault"), F.lit(None).cast("string"))
         fetches = newer.withColumns(unknown | {"is_new": F.lit(True)})
         self.mirror.record(fetches, lookup_join(readings, newer, ["response_id"]))
 
