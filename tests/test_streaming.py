@@ -76,3 +76,11 @@ def test_the_mirror_never_goes_back_to_an_older_or_invalid_version(spark, tmp_pa
         deliver(job, table_of(spark, delivery, "response_id bigint, url string, http_status int, body string"))
     assert rows(job.result(), "url", "response_id", "bike_in") == [("a", 5, 5), ("c", 3, 3)]
     assert '"response_id":7' in caplog.text
+
+
+def test_the_mirror_enters_a_response_in_its_ledger_without_a_stamp(spark, tmp_path):
+    # A made-up response.
+    delivery = [(1, "a", 200, "FK_STANDORT,DATUM,VELO_IN,VELO_OUT,FUSS_IN,FUSS_OUT\n1,,5")]
+    job = FeedMirror(spark, str(tmp_path))
+    deliver(job, table_of(spark, delivery, "response_id bigint, url string, http_status int, body string"))
+    assert rows(job.mirror.ledger(), "response_id", "stamp", "outcome", "n_rows") == [(1, None, "loaded", 1)]
