@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterflow.operators.joins import lookup_join
+from counterflow.sinks import small_files
 from counterflow.sinks.tables import StoredTable, committing_in_tasks, named_paths, read_partitioned, undivided
+from counterflow.workspace import staged
 
 _MOST_CATALOG_COMMITS = 16
 
@@ -39,9 +41,24 @@ class FolderTable:
         escaped = F.replace(F.col(self.key).cast("string"), F.lit("%"), F.lit("%25"))
         return F.concat(F.lit("run="), "run", F.lit(f"/{self.key}="), escaped)
 
-    def write(self, rows: DataFrame, run: str, **options) -> None:
-        """Put `rows` into the folders of a new run, where no reader looks yet."""
-        committing_in_tasks(rows, self.key).format("parquet").save(self.run_path(run), **self.options, **options)
+    def write(self, rows: DataFrame, run: str, rows_per_file: int = small_files.LARGEST_FILE_ROWS) -> None:
+        """Put `rows`, which each task has sorted by key, into the folders of a new run, where no reader looks yet."""
+        if self.suits_arrow({run: _n_keys(run)}):
+            small_files.write_folders(rows, self.run_path(run), self.key, rows_per_file)
+        else:
+            writer = committing_in_tasks(rows, self.key).format("parquet")
+            writer.save(self.run_path(run), **self.options, maxRecordsPerFile=rows_per_file)
+
+    def suits_arrow(self, n_folders: dict[str, int]) -> bool:
+        """Whether so many folders of each run are better handled as `small_files` than by Spark's writer and reader."""
+        are_many = sum(n_folders.values()) > small_files.MANY_FILES
+        are_parquet = all(self._format_of(self.run_path(run)) == "parquet" for run in n_folders)
+        return are_many and are_parquet and small_files.arrow_opens(self.spark, self.path)
+
+    def files(self, entries: DataFrame, n_entries: int) -> DataFrame:
+        """The `run`, key and `file` of all data files in the folders of these entries, as tasks find them."""
+        places = entries.select("run", self.key, self.folder().alias("place"))
+        return small_files.list_folders(places, self.path, n_entries)
 
     def commit(self, entries: DataFrame) -> None:
         """Replace the catalog's entries for these keys in one step. A key without a `run` has no rows."""
@@ -52,11 +69,16 @@ class FolderTable:
         """The rows of distinct catalog `entries`, by default of all current ones.
 
         Only their own folders are listed, unless they are most of a run, which tasks then list as a whole.
+        Many folders are read now and their rows staged, so that no later step opens all those files again.
         """
         wanted = (self.catalog.read() if entries is None else entries).select("run", self.key).dropna()
         n_wanted = dict(wanted.groupBy("run").count().collect())
+        if self.suits_arrow(n_wanted):
+            n_folders, schema = sum(n_wanted.values()), self.scan([]).drop("run").schema.toDDL()
+            files = self.files(wanted.distinct(), n_folders)
+            return staged(small_files.read_files(files, self.path, schema, n_folders))
         folders = list(map(self.run_path, n_wanted))
-        if sparse := [run for run, n in n_wanted.items() if 2 * n <= int(run.rpartition("_")[2])]:
+        if sparse := [run for run, n in n_wanted.items() if 2 * n <= _n_keys(run)]:
             single = named_paths(self.path, wanted.where(F.col("run").isin(sparse)).select(self.folder()))
             if single is not None:
                 folders = [self.run_path(run) for run in n_wanted if run not in sparse] + single
@@ -71,3 +93,10 @@ class FolderTable:
     def scan(self, folders: list[str]) -> DataFrame:
         """All rows under these folders with their `run`, whatever the catalog says."""
         return read_partitioned(self.spark, folders, self.schema, basePath=self.path, **self.options)
+
+    def _format_of(self, folder: str) -> str:
+        return self.options.get("format", "parquet")
+
+
+def _n_keys(run: str) -> int:
+    return int(run.rpartition("_")[2])

@@ -30,3 +30,9 @@ def rough_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("rough")
     write_rough_tables(folder)
     return str(folder)
+
+
+@pytest.fixture
+def many_files(monkeypatch):
+    """Make a few folders take the paths of very many."""
+    monkeypatch.setattr("counterflow.sinks.small_files.MANY_FILES", 0)
