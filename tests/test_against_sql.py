@@ -43,3 +43,13 @@ def test_with_sliced_sorts_and_salted_joins(spark, spread_out, rough_dir, name):
 @pytest.mark.parametrize("name", ["station_report_from_files", "selected_bike_series", "corrected_daily_counts"])
 def test_on_sample_tables(spark, name):
     check(spark, name, data_dir("sf0.01"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "write_station_series",
+    ],
+)
+def test_with_files_handled_by_tasks(spark, many_files, rough_dir, name):
+    check(spark, name, rough_dir)
