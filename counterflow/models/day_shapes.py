@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from counterflow.functions.clock import is_weekend, month_of
 from counterflow.functions.numbers import share
+from counterflow.operators.sizing import bounded_task_count
 from counterflow.traffic.totals import hour_totals
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
@@ -73,7 +74,7 @@ def _day_shapes(readings: DataFrame) -> DataFrame:
     departure, is_flat = F.abs("shortfall"), (F.count("*") > 1) & (F.min("total") == F.max("total"))
     return (
         hour_totals(readings)
-        .repartition("station_id")
+        .repartition(bounded_task_count(readings), "station_id")
         .withColumns({"is_weekend": is_weekend("reading_date"), "bikes": F.greatest("total", F.lit(0.0))})
         .withColumn("normal", F.median("bikes").over(Window.partitionBy(*_KIND, "hour_of_day")))
         .withColumn("shortfall", normal_share - own_share)

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from counterflow.workspace import checkpointed
 
 BYTES_PER_TASK = 16 * 2**20
+ROWS_PER_TASK = 1_000_000
 
 _FIELD_BYTES = 16
 _UNIT_BYTES = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
@@ -54,3 +55,11 @@ def task_count(rows: DataFrame) -> int:
     spark = rows.sparkSession
     by_size = min(planned_bytes(rows) // BYTES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return max(by_size, spark.sparkContext.defaultParallelism)
+
+
+def bounded_task_count(rows: DataFrame) -> int:
+    """Tasks for a step that holds its rows in memory: one per core, or as many as leave each `ROWS_PER_TASK`.
+
+    The rows are counted now, which for a stored table takes only the footers of its files.
+    """
+    return max(-(-rows.count() // ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)

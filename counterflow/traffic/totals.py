@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from counterflow.functions.clock import at_hour, date_of
 from counterflow.functions.counts import BIKE_COUNTS, bike_total, has_any
+from counterflow.operators.sizing import bounded_task_count
 from counterflow.stations.selection import SITE
 
 
@@ -31,9 +32,14 @@ def day_totals(readings: DataFrame) -> DataFrame:
 
 
 def hour_totals(readings: DataFrame) -> DataFrame:
-    """One `total` per counter and clock hour, with `reading_date`, `hour_of_day` and `hour_start`."""
+    """One `total` per counter and clock hour, with `reading_date`, `hour_of_day` and `hour_start`.
+
+    Most hours have few readings, so summing before the shuffle would keep nearly all of a split in memory. Instead
+    the counters' days are dealt out to tasks of a bounded size first.
+    """
     return (
         bike_readings(readings)
+        .repartition(bounded_task_count(readings), "station_id", "reading_date")
         .groupBy("station_id", "reading_date", F.hour("ts").alias("hour_of_day"))
         .agg(F.sum("total").alias("total"))
         .withColumn("hour_start", at_hour(F.col("reading_date"), F.col("hour_of_day")))
