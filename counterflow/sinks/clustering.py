@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.ordering import with_preceding
+from counterflow.sinks import small_files
 from counterflow.sinks.tables import named_paths, read_partitioned
 from counterflow.workspace import staged
 
@@ -67,6 +68,11 @@ class FileRanges:
         figures.withColumn("file", file).drop("encoded").write.parquet(f"{self.path}/files/{run}")
         return self.of([run])
 
+    def record_listed(self, run: str, files: DataFrame, n_files: int) -> DataFrame:
+        """Like `record`, for a run of many small files, each a `file` in the table `files`."""
+        small_files.file_ranges(files, self.path, "station_id", n_files).write.parquet(f"{self.path}/files/{run}")
+        return self.of([run])
+
     def of(self, runs: Iterable[str]) -> DataFrame:
         """One row per `file` of these runs, named relative to the table's folder."""
         return read_partitioned(self.spark, [f"{self.path}/files/{run}" for run in runs], FILE_SCHEMA)

@@ -9,7 +9,8 @@ from counterflow.functions.checksums import PARTIAL_CHECKSUM_TYPE, partial_check
 from counterflow.functions.counts import READING_COLUMNS, READING_SCHEMA
 from counterflow.functions.text import path_safe
 from counterflow.operators.joins import lookup_join
-from counterflow.operators.sizing import task_count
+from counterflow.operators.sizing import bounded_task_count, task_count
+from counterflow.sinks import small_files
 from counterflow.sinks.clustering import ROWS_PER_FILE, FileRanges, clustered
 from counterflow.sinks.folders import FolderTable
 from counterflow.sinks.series import point
@@ -99,10 +100,7 @@ class SourceStore:
         run, files = self._folders.new_run(n_loaded), self._ranges.of([])
         if n_loaded:
             rows = readings.select("source_name", "response_id", "line_no", *READING_COLUMNS)
-            rows = clustered(lookup_join(rows, loaded, ["source_name"]), task_count(readings), "folder")
-            self._folders.write(rows, run, maxRecordsPerFile=self.rows_per_file)
-            files = self._ranges.record(run)
-            self._record_holdings(run)
+            files = self._write(lookup_join(rows, loaded, ["source_name"]), run, n_loaded, task_count(readings))
         entries = staged(self._entries(fetches.withColumn("run", F.lit(run)), files))
         self._folders.commit(entries)
         return entries.drop("run", "folder")
@@ -115,8 +113,21 @@ class SourceStore:
     def _holdings_path(self, run: str) -> str:
         return f"{self.path}/holdings/{run}"
 
-    def _record_holdings(self, run: str) -> None:
-        written = self._folders.scan([self._folders.run_path(run)])
+    def _write(self, rows: DataFrame, run: str, n_sources: int, n_tasks: int) -> DataFrame:
+        """Store the rows of a run with their holdings, and return the ranges of its files."""
+        if not self._folders.suits_arrow({run: n_sources}):
+            self._folders.write(clustered(rows, n_tasks, "folder"), run, self.rows_per_file)
+            self._record_holdings(self._folders.scan([self._folders.run_path(run)]), run)
+            return self._ranges.record(run)
+        # A few large files are read again far quicker than one per source.
+        rows = staged(rows)
+        self._folders.write(clustered(rows, bounded_task_count(rows), "folder"), run, self.rows_per_file)
+        written = rows.withColumn("run", F.lit(run))
+        self._record_holdings(written, run)
+        files = self._folders.files(written.select("run", "folder").distinct(), n_sources)
+        return self._ranges.record_listed(run, files, n_sources)
+
+    def _record_holdings(self, written: DataFrame, run: str) -> None:
         figures = F.min("line_no").alias("line_no"), partial_checksum(*point()).alias("points")
         holdings = written.groupBy("run", "source_name", "response_id", "station_id").agg(*figures)
         holdings.write.parquet(self._holdings_path(run))
