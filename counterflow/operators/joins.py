@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterflow.operators.sizing import broadcast_limit, may_outgrow_its_files, measured, planned_bytes, task_count
@@ -12,6 +12,7 @@ ROWS_PER_SALT = 200_000
 ROWS_PER_TILE_SIDE = 1000
 
 _KEY_SLOTS = 2**17
+_SLOTS_PER_CLUSTER = 128
 _COMPRESSION_MARGIN = 10
 
 
@@ -42,6 +43,22 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return Lookup(lookup).join(facts, on, how)
 
 
+def with_may_match(facts: DataFrame, keys: DataFrame, cluster: Column) -> DataFrame:
+    """Add `may_match`, which is false only for facts that equal no row of `keys` and so need not be shuffled to them.
+
+    Every key sets one bit in a broadcast table of a fixed size. Those of one `cluster`, such as a day, share a few
+    of its slots, so however many there are, they leave the bits of the other clusters clear.
+    """
+    # Equal keys only hash alike if their types are equal too.
+    keys = keys.select(*(F.col(name).try_cast(facts.schema[name].dataType).alias(name) for name in keys.columns))
+    hashed = F.xxhash64(*keys.columns)
+    slot = F.pmod(F.xxhash64(cluster, F.pmod(hashed, _SLOTS_PER_CLUSTER)), _KEY_SLOTS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(hashed, 58).cast("int"))
+    taken = keys.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_taken"))
+    marked = facts.join(F.broadcast(checkpointed(taken)), slot == F.col("_slot"), "left")
+    return marked.select(*facts.columns, (F.zeroifnull("_taken").bitwiseAND(bit) != 0).alias("may_match"))
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_side: int = ROWS_PER_TILE_SIDE
 ) -> DataFrame:

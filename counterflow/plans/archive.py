@@ -42,7 +42,7 @@ class MergedTable:
 
     def load(self, rows: DataFrame, version: str) -> None:
         """Fill the table with the highest `version` of each key."""
-        self.table.replace_partitions(self._latest(rows, version).withColumn("merge_result", F.lit("kept")))
+        self.table.replace_by_latest(rows.dropna(subset=self.key), self.key, version, merge_result=F.lit("kept"))
 
     def merge(self, rows: DataFrame, version: str) -> None:
         """Upsert the highest `version` of each key. It replaces all values, also by missing ones."""

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from counterflow.operators.joins import lookup_join
+from counterflow.operators.joins import Lookup, with_may_match
 from counterflow.operators.ordering import latest_per_key
+from counterflow.operators.sizing import bounded_task_count
 from counterflow.session import temporary_settings
+from counterflow.sinks.writing import in_small_splits
 from counterflow.storage import Pointer, Snapshots
 from counterflow.workspace import staged
 
@@ -50,22 +52,24 @@ class Partitioning:
     """Whole numbers with a bounded range, derived from a table's own columns.
 
     `value` names the folder of a row. Files are sorted by `detail`, so that readers can skip most of a folder.
+    Both rise with the column `time`, if there is one.
     """
 
     name: str
     value: Column
     detail: Column
+    time: str | None = None
 
 
 def by_month(time: str) -> Partitioning:
     """Folders like `month=202603`, sorted by day. Rows without a time are in month 0."""
     month = F.zeroifnull(F.year(time) * 100 + F.month(time))
-    return Partitioning("month", month, month * 100 + F.zeroifnull(F.dayofmonth(time)))
+    return Partitioning("month", month, month * 100 + F.zeroifnull(F.dayofmonth(time)), time)
 
 
 def by_day(time: str) -> Partitioning:
     """Folders like `day=20260331`."""
-    return Partitioning("day", by_month(time).detail, F.lit(0))
+    return Partitioning("day", by_month(time).detail, F.lit(0), time)
 
 
 def undivided() -> Partitioning:
@@ -106,7 +110,10 @@ class StoredTable:
         places = wanted.select(self.partitioning.value, self.partitioning.detail).distinct().collect()
         touched = self._scan({str(value): layout.get(str(value), []) for value, _ in places})
         nearby = touched.where(F.col("detail").isin([detail for _, detail in places]))
-        return self._latest(lookup_join(nearby, wanted.select(*on), on, "left_semi"))
+        keys = Lookup(wanted.select(*on))
+        if (sifted := self._sifted(nearby, keys)) is not None:
+            nearby = sifted.where("may_match")
+        return self._latest(keys.join(nearby, on, "left_semi"))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at what is stored. Each takes the place of any stored row with its key."""
@@ -121,6 +128,17 @@ class StoredTable:
         """Make `rows` the whole content of the partitions into which they fall."""
         self._commit(rows, replacing=True)
 
+    def replace_by_latest(self, rows: DataFrame, key: Sequence[str], version: str, **fixed: Column) -> None:
+        """Like `replace_partitions`, with the highest `version` of each `key` and the `fixed` columns added.
+
+        One shuffle into bounded stretches of time serves both to choose the rows and to lay them out in files.
+        """
+        order = sorted(key, key=lambda name: name != self.partitioning.time)
+        values = [name for name in self.columns if name not in (*key, *fixed)]
+        stretches = rows.repartitionByRange(bounded_task_count(rows), *order)
+        with in_small_splits(self.spark):
+            self._commit(latest_per_key(stretches, key, version, values).withColumns(fixed), replacing=True, dealt=True)
+
     def compact(self, most_commits: int = 1) -> None:
         """Rewrite the partitions that consist of more than `most_commits`. Their old files stay for open readers."""
         if scattered := {value: commits for value, commits in self._layout().items() if len(commits) > most_commits}:
@@ -132,9 +150,21 @@ class StoredTable:
             return self._scan(layout).select(*self.columns)
         bulk = self._scan({value: commits[:1] for value, commits in layout.items()})
         changes = self._scan({value: commits[1:] for value, commits in layout.items()})
-        unchanged = lookup_join(bulk, changes.select(*self.key), self.key, "left_anti")
+        keys = Lookup(changes.select(*self.key))
+        if (sifted := self._sifted(bulk, keys)) is None:
+            unchanged = keys.join(bulk, self.key, "left_anti")
+        else:
+            cleared = keys.join(sifted.where("may_match"), self.key, "left_anti")
+            unchanged = sifted.where("NOT may_match").unionByName(cleared)
         return unchanged.select(*self.columns).unionByName(self._latest(changes))
 
+    def _sifted(self, stored: DataFrame, keys: Lookup) -> DataFrame | None:
+        """The rows with whether they `may_match`, if the keys have a time and are too many to broadcast."""
+        time = self.partitioning.time
+        if keys.fits or time not in keys.rows.columns:
+            return None
+        return with_may_match(stored, keys.rows, F.col(time).cast("date"))
+
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in self.columns if name not in self.key]
         numbered = versions.withColumn("commit", F.substring_index("commit", "-", 1).cast("bigint"))
@@ -146,13 +176,13 @@ class StoredTable:
         schema = f"{self.schema}, detail int, commit string, {name} int"
         return read_partitioned(self.spark, folders, schema, basePath=data)
 
-    def _commit(self, rows: DataFrame, replacing: bool) -> None:
+    def _commit(self, rows: DataFrame, replacing: bool, dealt: bool = False) -> None:
         layout, name, written = self._layout(), self.partitioning.name, Observation()
         commit = f"{self._commits.number + 1}-{uuid.uuid4().hex}"
         place = {"detail": self.partitioning.detail, name: self.partitioning.value}
         placed = rows.select(*self.columns).withColumns(place)
         # One file per small partition, while a large one is split over as many tasks as it needs.
-        laid_out = placed.hint("rebalance", name).sortWithinPartitions(name, "detail")
+        laid_out = (placed if dealt else placed.hint("rebalance", name)).sortWithinPartitions(name, "detail")
         observed = laid_out.observe(written, F.collect_set(name).alias("values"))
         committing_in_tasks(observed, name).parquet(f"{self.path}/data/commit={commit}")
         if values := written.get["values"]:
