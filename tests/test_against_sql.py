@@ -49,6 +49,7 @@ def test_on_sample_tables(spark, name):
     "name",
     [
         "write_station_series",
+        "refresh_tiers",
     ],
 )
 def test_with_files_handled_by_tasks(spark, many_files, rough_dir, name):
