@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterflow.functions.counts import COUNTS, READING_SCHEMA, bike_total
-from counterflow.operators.ordering import latest_per_key
+from counterflow.functions.counts import READING_SCHEMA, bike_total
+from counterflow.operators.sizing import bounded_task_count
 from counterflow.sinks.tables import StoredTable, by_month
 from counterflow.traffic.totals import timed
 
@@ -22,9 +22,8 @@ class ReadingHistory:
 
     def load(self, readings: DataFrame) -> None:
         """Fill an empty history with the last archived row of each counter and time."""
-        archived = latest_per_key(readings.dropna(subset="ts"), _READING, "row_no", COUNTS)
         unsent = {"message_id": F.lit(None).cast("bigint"), "known_from": F.lit(None).cast("timestamp_ntz")}
-        self.versions.replace_partitions(archived.withColumns(unsent))
+        self.versions.replace_by_latest(readings.dropna(subset="ts"), _READING, "row_no", **unsent)
 
     def receive(self, messages: DataFrame) -> None:
         """Add live messages as further versions. One that is stored already, or delivered twice, is added once."""
@@ -33,16 +32,22 @@ class ReadingHistory:
 
     def restated_days(self, cut_off: datetime) -> DataFrame:
         """Each counter's days as known at the wall-clock time `cut_off` and now, and how many readings changed."""
-        total, message = bike_total(), F.col("message_id")
+        total, message = F.col("total"), F.col("message_id")
 
         def counting(is_known: Column) -> Column:
             return F.coalesce(F.max_by(total, F.when(is_known, message)), F.max(F.when(message.isNull(), total)))
 
         was_known = F.col("known_from") <= F.lit(cut_off.isoformat()).cast("timestamp_ntz")
         totals = counting(was_known).alias("then"), counting(F.lit(True)).alias("now")
+        versions, day = self.versions.read(), ["station_id", "reading_date"]
+        # One shuffle brings together both the versions of a reading and the readings of a day.
         return (
-            timed(self.versions.read().groupBy(*_READING).agg(*totals))
-            .groupBy("station_id", "reading_date")
+            timed(versions)
+            .withColumn("total", bike_total())
+            .repartition(bounded_task_count(versions), *day)
+            .groupBy(*day, "ts")
+            .agg(*totals)
+            .groupBy(*day)
             .agg(
                 F.count("then").alias("n_then"),
                 F.zeroifnull(F.sum("then")).alias("bikes_then"),

@@ -14,6 +14,7 @@ from tests.support import plan_of
     ("name", "n_shuffles"),
     [
         ("unusual_day_shapes", 2),
+        ("restated_totals_as_of", 1),
     ],
 )
 def test_rows_are_dealt_out_before_anything_is_held(spark, rough_dir, monkeypatch, name, n_shuffles):
