@@ -14,6 +14,9 @@ from counterflow.workspace import staged
 ROWS_PER_FILE = 500_000
 FILE_SCHEMA = "file string, n_rows bigint, lowest_id bigint, highest_id bigint"
 
+# A file with fewer rows takes Spark longer to open than to read.
+_SMALL_FILE_ROWS = 10_000
+
 
 def clustered(readings: DataFrame, n_tasks: int, *within: str) -> DataFrame:
     """Give each task one sorted stretch of the order by the columns `within`, counter and time, untimed rows last."""
@@ -80,11 +83,18 @@ class FileRanges:
     def load(self, files: DataFrame, ids: DataFrame, everything: Callable[[], DataFrame]) -> DataFrame:
         """The rows of the counters in `ids`, from those `files` alone that may hold them.
 
-        If these are too many to name, the same rows come from `everything`, a scan of all files.
+        Many small files are read now and their rows staged. If others are too many to name, the same rows come from
+        `everything`, a scan of all files.
         """
         ids = staged(ids.select("station_id"))
-        paths = named_paths(self.path, files_holding(files, ids).select("file"))
-        rows = everything() if paths is None else self._scan(paths)
+        holding = staged(files_holding(files, ids))
+        n_files, n_rows = holding.agg(F.count("*"), F.sum("n_rows")).first()
+        are_small = n_files > small_files.MANY_FILES and n_rows < n_files * _SMALL_FILE_ROWS
+        if are_small and small_files.arrow_opens(self.spark, self.path):
+            rows = staged(small_files.read_files(holding.select("file"), self.path, self.schema, n_files))
+        else:
+            paths = named_paths(self.path, holding.select("file"))
+            rows = everything() if paths is None else self._scan(paths)
         return lookup_join(rows, ids, ["station_id"], "left_semi").select(*rows.columns)
 
     def _scan(self, paths: list[str]) -> DataFrame:

@@ -86,5 +86,12 @@ def test_deliveries_join_a_compacted_store_and_a_faulty_rewrite_replaces_nothing
     assert rows(store.files()) == files
 
 
+def test_many_small_files_are_loaded_without_naming_them_to_spark(spark, compacted, many_files):
+    store = compacted[0]
+    selected = store.readings(ids_of(spark, 12, 21, 21, None, -99))
+    assert rows(selected) == rows(store.readings().where("station_id IN (12, 21)")) != []
+    assert not any(store.path in path for path in selected.inputFiles())
+
+
 def lose_a_file(folder: Path) -> None:
     max(folder.glob("*.parquet")).unlink()
