@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from counterflow.sinks.clustering import ROWS_PER_FILE, FileRanges, clustered
 from counterflow.sinks.tables import committing_in_tasks, read_partitioned
+from counterflow.sinks.writing import fanning_out
 from counterflow.storage import Pointer
 
 # A task's last file is seldom full, so a task that writes more files leaves fewer small ones.
@@ -34,8 +35,11 @@ class DeliveryStore:
         """Add readings without looking at what is stored. Those that differ in `apart_by` get separate files."""
         runs = self._runs()
         delivery = F.xxhash64(F.struct(*apart_by, *map(F.isnull, apart_by))).alias("delivery")
-        rows = readings.select(*StructType.fromDDL(self.schema).names, delivery).hint("rebalance", "delivery")
-        self._current.replace([*runs, self._write(committing_in_tasks(rows, "delivery"))])
+        rows = readings.select(*StructType.fromDDL(self.schema).names, delivery)
+        # No shuffle: bringing rows together is left to `compact`.
+        with fanning_out(self.spark):
+            run = self._write(committing_in_tasks(rows, "delivery"))
+        self._current.replace([*runs, run])
 
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
         """Rewrite the table, with one shuffle, into files that each hold one stretch of the order by counter and time.
