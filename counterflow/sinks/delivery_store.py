@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from counterflow.sinks.clustering import ROWS_PER_FILE, FileRanges, clustered
 from counterflow.sinks.tables import committing_in_tasks, read_partitioned
-from counterflow.sinks.writing import fanning_out
+from counterflow.sinks.writing import fanning_out, in_small_splits
 from counterflow.storage import Pointer
 
 # A task's last file is seldom full, so a task that writes more files leaves fewer small ones.
@@ -54,7 +54,8 @@ class DeliveryStore:
         n_files = -(-n_rows // rows_per_file)
         n_tasks = min(n_files, max(n_files // _FILES_PER_TASK, self.spark.sparkContext.defaultParallelism))
         ordered = committing_in_tasks(clustered(self._scan(runs), n_tasks))
-        run = self._write(ordered.option("maxRecordsPerFile", rows_per_file))
+        with in_small_splits(self.spark):
+            run = self._write(ordered.option("maxRecordsPerFile", rows_per_file))
         if (n_written := self._n_rows([run])) != n_rows:
             raise RuntimeError(f"{self.path} lists {n_rows} rows, but {n_written} were found. It is left as it was.")
         self._current.replace([run])

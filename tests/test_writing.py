@@ -33,3 +33,11 @@ def test_deliveries_are_stored_apart_without_a_shuffle(spark, readings, writes,
     DeliveryStore(spark, str(tmp_path), readings.schema.toDDL()).append(readings, "ts")
     assert writes[0] == (False, str(writing.OPEN_PARQUET_FILES), str(writing.SPLIT_BYTES))
     assert len(list(tmp_path.glob("run=*/delivery=*"))) == 3
+
+
+def test_compaction_reads_small_splits(spark, readings, writes, tmp_path):
+    store = DeliveryStore(spark, str(tmp_path), readings.schema.toDDL())
+    store.append(readings)
+    writes.clear()
+    store.compact(4)
+    assert writes[0] == (True, "0", str(writing.SPLIT_BYTES))
