@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from counterflow.functions.clock import DAY_SECONDS, date_of, is_weekend, seconds_between
+from counterflow.functions.clock import DAY_SECONDS, is_weekend, seconds_between
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.ordering import latest_per_key
 from counterflow.operators.quantiles import with_medians
+from counterflow.operators.sizing import bounded_task_count
 from counterflow.traffic.totals import bike_readings
 
 # Readings are compared with those of the same counter, hour of day and kind of day.
@@ -21,10 +22,10 @@ def stuck_runs(readings: DataFrame, least_readings: int = 4) -> DataFrame:
     Runs are first found within each day. One that lasts a day must touch a day's first or last reading,
     so only those two pieces per day go on to be joined across midnight.
     """
-    current = latest_per_key(bike_readings(readings), ["station_id", "ts"], "row_no", ["total"])
-    in_day = Window.partitionBy("station_id", "reading_date").orderBy("ts")
+    n_tasks, day = bounded_task_count(readings), ["station_id", "reading_date"]
+    in_day = Window.partitionBy(*day).orderBy("ts")
     pieces = (
-        current.withColumn("reading_date", date_of("ts"))
+        latest_per_key(bike_readings(readings).repartition(n_tasks, *day), [*day, "ts"], "row_no", ["total"])
         .withColumns({"starts": _total_changes(in_day), "closes_day": F.lead("ts").over(in_day).isNull()})
         .withColumn("piece_no", F.count_if("starts").over(in_day))
         .groupBy("station_id", "reading_date", "piece_no", "total")
@@ -35,6 +36,7 @@ def stuck_runs(readings: DataFrame, least_readings: int = 4) -> DataFrame:
             F.bool_or("closes_day").alias("closes_day"),
         )
         .where((F.col("piece_no") == 1) | F.col("closes_day"))
+        .repartition(n_tasks, "station_id")
     )
     across_days = Window.partitionBy("station_id").orderBy("run_from")
     runs = (

@@ -16,6 +16,7 @@ from tests.support import plan_of
         ("unusual_day_shapes", 2),
         ("restated_totals_as_of", 1),
         ("weekday_hour_profile", 2),
+        ("stuck_counter_runs", 2),
     ],
 )
 def test_rows_are_dealt_out_before_anything_is_held(spark, rough_dir, monkeypatch, name, n_shuffles):
