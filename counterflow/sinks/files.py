@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterflow.operators.sizing import task_count
+from counterflow.session import temporary_settings
 from counterflow.storage import StoragePath
 from counterflow.workspace import checkpointed
 
+BATCH_BYTES = 2**21
+
 _READ_BYTES = 2**20
 
 
@@ -28,7 +31,13 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     write = per_file(lambda content, name: (write_atomically([content], folder, name),), n_bytes="bigint")
     written = write(F.col("content").cast("binary"), "file_name")
     spread = files.repartition(task_count(files), "file_name")
-    return checkpointed(spread.select("file_name", written.n_bytes.alias("n_bytes")))
+    return transferred(spread.select("file_name", written.n_bytes.alias("n_bytes")))
+
+
+def transferred(outcomes: DataFrame) -> DataFrame:
+    """Carry out transfers whose content is a column, now. Python gets about `BATCH_BYTES` and one file at a time."""
+    with temporary_settings(outcomes.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}):
+        return checkpointed(outcomes)
 
 
 def per_file(transfer: Callable[..., tuple], **result_types: str) -> Callable[..., Column]:

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from counterflow.functions.text import file_name
 from counterflow.operators.joins import lookup_join
 from counterflow.operators.sizing import task_count
-from counterflow.sinks.files import BrokenContent, open_storage, per_file, size_and_digest, write_atomically
+from counterflow.sinks.files import (
+    BrokenContent,
+    open_storage,
+    per_file,
+    size_and_digest,
+    transferred,
+    write_atomically,
+)
 from counterflow.sources.recordings import succeeded
 from counterflow.storage import StoragePath
 from counterflow.workspace import checkpointed
@@ -68,7 +75,7 @@ def download(
     content = F.when(succeeded(), F.col("body").cast("binary"))
     answered = lookup_join(recorded, sources.select("url", "source_name"), ["url"])
     done = answered.withColumn("done", per_file(land_body, n_bytes="bigint")(content, landed_name()))
-    outcomes = checkpointed(done.select("source_name", "http_status", "response_id", "done.n_bytes"))
+    outcomes = transferred(done.select("source_name", "http_status", "response_id", "done.n_bytes"))
     return sources.join(outcomes, "source_name", "left")
 
 
