@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from counterflow.functions.counts import COUNTS, READING_COLUMNS, READING_SCHEMA
 from counterflow.operators.ordering import latest_per_key
 from counterflow.sinks.tables import StoredTable, by_month, undivided
+from counterflow.sinks.writing import fanning_out
 from counterflow.storage import Snapshots
 from counterflow.traffic.daily import daily_stats
 from counterflow.traffic.series import with_total
@@ -26,7 +27,8 @@ def write_by_year(readings: DataFrame, folder: str) -> DataFrame:
     rows = readings.select(*READING_COLUMNS, "file_name", year.alias("year_label"))
     with Snapshots(readings.sparkSession, f"{folder}/readings").replacing() as path:
         # No shuffle: there are few years, and most tasks read from only one of them.
-        rows.write.partitionBy("year_label").parquet(path)
+        with fanning_out(readings.sparkSession):
+            rows.write.partitionBy("year_label").parquet(path)
         stored = readings.sparkSession.read.schema(rows.schema).parquet(path)
         n_given, n_stored = readings.count(), stored.count()
         if n_given != n_stored:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from counterflow.plans.archive import write_by_year
 from counterflow.sinks import writing
 from counterflow.sinks.delivery_store import DeliveryStore
 from tests.support import plan_of, readings_from
@@ -41,3 +42,8 @@ def test_compaction_reads_small_splits(spark, readings, writes, tmp_path):
     writes.clear()
     store.compact(4)
     assert writes[0] == (True, "0", str(writing.SPLIT_BYTES))
+
+
+def test_years_are_written_without_a_sort(readings, writes, tmp_path):
+    assert write_by_year(readings, str(tmp_path)).count() == 20
+    assert writes == [(False, str(writing.OPEN_PARQUET_FILES), str(writing.SPLIT_BYTES))]
