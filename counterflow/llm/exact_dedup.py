@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from counterflow.llm.columns import text_or_empty
+from counterflow.llm.memory import releasing
 from counterflow.workspace import staged
 
 # Every task gets all splitters, so they hold this many bytes, and a hash to tell texts with that start apart.
@@ -79,7 +80,7 @@ def _sorted_runs(docs: DataFrame, keep: Keep, normalise: Normalise, payload: Col
         .select("place", "hash", "content", F.col("row.doc_id").cast("bigint").alias("id"), payload.alias("payload"))
     )
     schema = StructType.fromDDL(_RUN_COLUMNS).add(in_order.schema["payload"]).toNullable()
-    return in_order.mapInArrow(_compare_neighbours, schema)
+    return in_order.mapInArrow(releasing(_compare_neighbours), schema)
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

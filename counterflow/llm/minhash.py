@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from counterflow.llm import arrays
+from counterflow.llm.memory import release_memory
 
 # A signature keeps the low bits of each minimum.
 SIGNATURE_VALUE = np.dtype(np.uint16)
@@ -40,7 +41,9 @@ def sketch(text: Column | str, shingle_words: int, n_hashes: int) -> Column:
 
     @F.arrow_udf("n_shingles bigint, digest binary, signature binary")
     def sketches(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([of_slice(texts[part]) for part in arrays.slices(texts)])
+        sketched = pa.concat_arrays([of_slice(texts[part]) for part in arrays.slices(texts)])
+        release_memory()
+        return sketched
 
     return sketches(text)
 

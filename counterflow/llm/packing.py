@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from counterflow.llm.memory import releasing
 from counterflow.workspace import staged
 
 PIECES_PER_GROUP = 50_000
@@ -54,7 +55,7 @@ def pack_pieces(
     schema = StructType.fromDDL("sequence_id bigint, offset bigint").add(numbered.schema["row"])
     grouped = numbered.withColumn("group", F.pmod(F.xxhash64("row_no"), F.lit(n_groups)))
     dealt = grouped.repartitionById(n_groups, F.col("group").cast("int"))
-    placed = dealt.sortWithinPartitions("group", F.desc("size"), "row_no").mapInArrow(place, schema)
+    placed = dealt.sortWithinPartitions("group", F.desc("size"), "row_no").mapInArrow(releasing(place), schema)
     return placed.select("row.*", "sequence_id", "offset")
 
 

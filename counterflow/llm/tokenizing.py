@@ -15,10 +15,11 @@ from tokenizers import Tokenizer
 
 from counterflow.llm import arrays
 from counterflow.llm.columns import text_or_empty
+from counterflow.llm.memory import releasing
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-_SLICE_BYTES = 2**22
+_SLICE_BYTES = 2**20
 _REMEMBERED_WORDS = 2**20
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
@@ -55,7 +56,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     Returns `doc_id`, `piece` from 0, the `start` of the piece in its document, its `length`, and its `ids` as
     little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Every row is encoded, whether
     or not its id is null or repeated. The file is in the format of `tokenizers`; executors do not need it.
-    An empty table gives no rows. A task holds the ids of a few megabytes of texts, or of one longer text.
+    An empty table gives no rows. A task holds the ids of a megabyte of texts, or of one longer text.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
@@ -78,7 +79,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
                     }
                 )
 
-    return docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text")).mapInArrow(cut, PIECE_SCHEMA)
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    return texts.mapInArrow(releasing(cut), PIECE_SCHEMA)
 
 
 class Encoder:
