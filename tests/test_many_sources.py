@@ -8,10 +8,11 @@ from tests.support import HEADER, rows, table_of
 
 def test_many_sources_are_stored_with_their_ranges_and_holdings(spark, many_files, tmp_path):
     bodies = {"calm 100%": "3,,1\n1,,2", "a/b": "2,,3", "empty": ""}
-    answers = [(name, n, 200, HEADER + body) for n, (name, body) in enumerate(bodies.items())]
+    urls = {name: f"https://counts.invalid/{n}" for n, name in enumerate(bodies)}
+    answers = [(urls[name], n, 200, HEADER + body) for n, (name, body) in enumerate(bodies.items())]
     recorded = table_of(spark, answers, "url string, response_id bigint, http_status int, body string")
     store = SourceStore(spark, str(tmp_path), rows_per_file=1)
-    sync_sources(manifest_from_config(spark, {"static": {name: name for name in bodies}}), store, recorded=recorded)
+    sync_sources(manifest_from_config(spark, {"static": urls}), store, recorded=recorded)
     stored = [("a/b", 2, 2), ("calm 100%", 1, 3), ("calm 100%", 3, 2)]
     for table in (store.readings(), store.holdings()):
         assert rows(table, "source_name", "station_id", "line_no") == stored
