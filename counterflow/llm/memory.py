@@ -4,12 +4,23 @@ An executor reuses several workers in turn, and each would hold on to the most m
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from counterflow.session import temporary_settings
+
+BATCH_BYTES = 2**21
 
 Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
+def in_small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Hand Python about `BATCH_BYTES` at a time. The JVM and the worker each hold several copies of a batch."""
+    return temporary_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def release_memory() -> None:
     """Give the system back what has been freed in Arrow's allocator and in the one that NumPy and others use."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from counterflow.llm.linking import component_roots, sifted, with_root, with_texts
 from counterflow.llm.lsh_forest import Forest
+from counterflow.llm.memory import in_small_batches
 from counterflow.llm.minhash import are_linked, sketch
 from counterflow.llm.settling import remaining_links
 from counterflow.operators.ordering import top_per_group
@@ -61,7 +62,8 @@ def _row_key() -> Column:
 def _with_keepers(docs: DataFrame, shingle_words: int, percent: int, forest: Forest) -> DataFrame:
     texts = docs.select(_row_key(), "text")
     sketches = texts.select("key", sketch("text", shingle_words, forest.n_hashes).alias("sketch"))
-    sketched = staged(sketches.select("key", "sketch.*"))
+    with in_small_batches(docs.sparkSession):
+        sketched = staged(sketches.select("key", "sketch.*"))
     nodes = staged(
         sketched.where(F.col("n_shingles") > 0)
         .groupBy("digest", "n_shingles")
@@ -76,7 +78,8 @@ def _with_keepers(docs: DataFrame, shingle_words: int, percent: int, forest: For
     pairs = _nearest_pairs(neighbours)
     for end in ("a", "b"):
         pairs = pairs.join(node_texts.drop("n_shingles").toDF(end, f"text_{end}").hint("merge"), end)
-    roots = component_roots(pairs.where(are_linked("text_a", "text_b", shingle_words, percent)).select("a", "b"))
+    with in_small_batches(docs.sparkSession):
+        roots = component_roots(pairs.where(are_linked("text_a", "text_b", shingle_words, percent)).select("a", "b"))
 
     labelled = with_root(nodes.select("digest", "key", "node"), "node", roots, "component")
     members = with_root(neighbours.select("node", "region"), "node", roots, "component")

@@ -2,7 +2,8 @@
 
 Spark deals the pieces into random groups of a bounded size and sorts each by falling length. A task then streams
 through its groups and puts every piece into the open sequence that it fills best. A group is a fair sample of all
-lengths, so packing groups apart costs about one sequence per group.
+lengths, so packing groups apart costs about one sequence per group. Python sees only the lengths: token ids and all
+other columns stay in memory that Spark manages and can spill.
 """
 
 from collections.abc import Iterator
@@ -11,9 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from counterflow.llm.memory import releasing
 from counterflow.workspace import staged
 
 PIECES_PER_GROUP = 50_000
@@ -42,21 +41,22 @@ def pack_pieces(
         _require_fit(longest, capacity)
         n_groups = max(1, -(-n_pieces // pieces_per_group))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         current = bins = None
-        for batch in batches:
-            places = np.empty((2, len(batch)), np.int64)
-            for i, (group, size) in enumerate(zip(batch["group"].to_pylist(), batch["size"].to_pylist(), strict=True)):
+        for groups, sizes in batches:
+            places = np.empty((2, len(sizes)), np.int64)
+            for i, (group, size) in enumerate(zip(groups.to_pylist(), sizes.to_pylist(), strict=True)):
                 if group != current:
                     current, bins = group, OpenBins(capacity, first_id=group << _SEQUENCE_BITS)
                 places[:, i] = bins.add(size)
-            yield pa.record_batch({"sequence_id": places[0], "offset": places[1], "row": batch["row"]})
+            yield pa.StructArray.from_arrays(list(places), ["sequence_id", "offset"])
 
-    schema = StructType.fromDDL("sequence_id bigint, offset bigint").add(numbered.schema["row"])
+    # A place depends on the rows before it, so Spark must neither drop the sort nor filter ahead of the packer.
+    placing = F.arrow_udf(place, "sequence_id bigint, offset bigint").asNondeterministic()
     grouped = numbered.withColumn("group", F.pmod(F.xxhash64("row_no"), F.lit(n_groups)))
     dealt = grouped.repartitionById(n_groups, F.col("group").cast("int"))
-    placed = dealt.sortWithinPartitions("group", F.desc("size"), "row_no").mapInArrow(releasing(place), schema)
-    return placed.select("row.*", "sequence_id", "offset")
+    placed = dealt.sortWithinPartitions("group", F.desc("size"), "row_no").withColumn("place", placing("group", "size"))
+    return placed.select("row.*", "place.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from counterflow.llm import memory
+from counterflow.llm import memory, near_dedup
 from counterflow.llm.queries import training_pieces
 from tests.llm.corpus import documents_of
 
@@ -25,3 +26,17 @@ def test_the_tokenizer_holds_the_ids_of_a_megabyte_of_texts_at_a_time(spark, mon
     batch = pa.record_batch({"doc_id": list(range(6)), "text": ["one two " * 2**16] * 6})
     parts = list(training_pieces(docs)(iter([batch])))
     assert [part["doc_id"].unique().to_pylist() for part in parts] == [[0, 1], [2, 3], [4, 5]] and len(releases) == 4
+
+
+def test_texts_are_sketched_a_few_megabytes_at_a_time(spark, monkeypatch):
+    @F.arrow_udf("string")
+    def bounded(texts: pa.Array) -> pa.Array:
+        if texts.nbytes > 2**22:
+            raise ValueError(f"A batch of {texts.nbytes} bytes")
+        return texts
+
+    sketch = near_dedup.sketch
+    monkeypatch.setattr(near_dedup, "sketch", lambda text, *settings: sketch(bounded(text), *settings))
+    text = "repeat(concat(id % 2, 'word '), 10000) AS text"
+    docs = spark.range(100, numPartitions=1).selectExpr("id AS doc_id", text)
+    assert near_dedup.find_near_duplicates(docs).where("kept").count() == 2

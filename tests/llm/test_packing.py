@@ -15,7 +15,7 @@ from counterflow.llm import queries, tables, tokenizing
 from counterflow.llm.packing import OpenBins, assemble_sequences, pack_pieces
 from counterflow.llm.tokenizing import Encoder, token_pieces, tokenizer_path
 from tests.llm.corpus import documents_of, in_order, odd_documents
-from tests.support import data_dir, rows
+from tests.support import data_dir, plan_of, rows
 
 # Made up: characters that tokenizers treat specially, and a control string inside ordinary text.
 SNIPPETS = [*"aZéÉßªµ.,'s19 \t\n\x0b\x0c\r\x1c\x85\xa0́Σİ漢!", "<|endoftext|>", "Word", "n't"]
@@ -121,3 +121,12 @@ def test_added_tokens_are_honoured(added):
 
 def test_the_production_tokenizer_is_encoded_word_by_word():
     assert Encoder(Path(tokenizer_path(queries.TOKENIZER)).read_text(encoding="utf-8"))._by_word
+
+
+def test_the_packer_hands_python_only_lengths_and_a_later_filter_moves_no_piece(spark):
+    pieces = spark.range(300).selectExpr("id", "id * 37 % 64 + 1 AS length", "binary(string(id)) AS ids")
+    packed = pack_pieces(pieces, 64, n_groups=2)
+    (in_python,) = (step for step in plan_of(packed, "simple").splitlines() if "place(" in step)
+    assert "size#" in in_python and "row#" not in in_python and "ids#" not in in_python
+    assert rows(packed, *pieces.columns) == rows(pieces)
+    assert rows(packed.where("length < 9")) == [row for row in rows(packed) if row[1] < 9]
