@@ -24,6 +24,11 @@ def combined_checksum(partial: Column) -> Column:
     return _as_text(*(F.when(F.bool_and(partial[i].isNotNull()), F.try_sum(partial[i])) for i in range(3)))
 
 
+def rows_behind(text: Column | str) -> Column:
+    """The number of rows that went into a `checksum`."""
+    return F.substring_index(text, ":", 1).try_cast("bigint")
+
+
 def _sums(*columns: Column | str) -> list[Column]:
     bits = F.xxhash64(*columns)
     return [F.count("*"), *(F.try_sum(F.shiftright(half, 32)) for half in (bits, F.shiftleft(bits, 32)))]

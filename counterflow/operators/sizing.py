@@ -57,9 +57,10 @@ def task_count(rows: DataFrame) -> int:
     return max(by_size, spark.sparkContext.defaultParallelism)
 
 
-def bounded_task_count(rows: DataFrame) -> int:
+def bounded_task_count(rows: DataFrame, n_rows: int | None = None) -> int:
     """Tasks for a step that holds its rows in memory: one per core, or as many as leave each `ROWS_PER_TASK`.
 
-    The rows are counted now, which for a stored table takes only the footers of its files.
+    Unless `n_rows` is known, they are counted now, which for a stored table takes only the footers of its files.
     """
-    return max(-(-rows.count() // ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    n_rows = rows.count() if n_rows is None else n_rows
+    return max(-(-n_rows // ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)

@@ -172,7 +172,7 @@ def write_station_series(spark: SparkSession, data_dir: str, folder: str | None
     """Publish the series of every counter in the archive and describe each as stored."""
     report = _report_in(spark, folder)
     report.write_series(tables.readings(spark, data_dir))
-    return publishing.describe_series(report.series()).drop("written_in_run")
+    return staged(publishing.describe_series(report.series(once=True)).drop("written_in_run"))
 
 
 def write_report_index(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -65,18 +65,20 @@ class FolderTable:
         self.catalog.append(entries)
         self.catalog.compact(_MOST_CATALOG_COMMITS)
 
-    def read(self, entries: DataFrame | None = None) -> DataFrame:
+    def read(self, entries: DataFrame | None = None, once: bool = False) -> DataFrame:
         """The rows of distinct catalog `entries`, by default of all current ones.
 
         Only their own folders are listed, unless they are most of a run, which tasks then list as a whole.
         Many folders are read now and their rows staged, so that no later step opens all those files again.
+        A caller who goes through the rows just `once`, to aggregate them, is spared that copy.
         """
         wanted = (self.catalog.read() if entries is None else entries).select("run", self.key).dropna()
         n_wanted = dict(wanted.groupBy("run").count().collect())
         if self.suits_arrow(n_wanted):
             n_folders, schema = sum(n_wanted.values()), self.scan([]).drop("run").schema.toDDL()
             files = self.files(wanted.distinct(), n_folders)
-            return staged(small_files.read_files(files, self.path, schema, n_folders))
+            rows = small_files.read_files(files, self.path, schema, n_folders)
+            return rows if once else staged(rows)
         folders = list(map(self.run_path, n_wanted))
         if sparse := [run for run, n in n_wanted.items() if 2 * n <= _n_keys(run)]:
             single = named_paths(self.path, wanted.where(F.col("run").isin(sparse)).select(self.folder()))

@@ -84,9 +84,12 @@ class ReportFolder:
         self._shared.write(lines.drop("position"), run)
         self._shared.commit(prefixes.select(report, F.lit(run).alias("run")))
 
-    def series(self, ids: DataFrame | None = None) -> DataFrame:
-        """The newest stored points of the counters in `ids`, or of all, whether or not they are in the index."""
-        return self.series_table.read(ids)
+    def series(self, ids: DataFrame | None = None, once: bool = False) -> DataFrame:
+        """The newest stored points of the counters in `ids`, or of all, whether or not they are in the index.
+
+        Many series are first copied into a few large files, unless the caller goes through them just `once`.
+        """
+        return self.series_table.read(ids, once)
 
     def indexed_series(self, entries: DataFrame | None = None) -> DataFrame:
         """The points that some `entries` of an index lead to, by default all of the published one."""

@@ -7,12 +7,13 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterflow.functions.checksums import checksum
+from counterflow.functions.checksums import checksum, rows_behind
 from counterflow.functions.counts import bike_total
 from counterflow.operators.joins import lookup_join
-from counterflow.operators.sizing import task_count
+from counterflow.operators.sizing import bounded_task_count, task_count
 from counterflow.sinks.folders import FolderTable
 from counterflow.sinks.tables import read_partitioned
+from counterflow.sinks.writing import in_small_splits
 from counterflow.storage import Pointer, StoragePath
 from counterflow.workspace import staged
 
@@ -90,24 +91,27 @@ class SeriesTable:
         """
         unfinished = self._unfinished.read(default=[])
         plan = staged(self._plan(wanted, [] if force else unfinished, force))
-        n_series = dict(plan.groupBy("outcome").count().collect())
+        sizes = plan.groupBy("outcome").agg(F.count("*"), F.sum(rows_behind("checksum"))).collect()
+        n_series, n_points = {outcome: n for outcome, n, _ in sizes}, {outcome: n for outcome, _, n in sizes}
         run = self.folders.new_run(n_series.get(WRITTEN, 0))
         if WRITTEN in n_series:
             due = plan.where(F.col("outcome") == WRITTEN).select("station_id") if len(n_series) > 1 else None
             points = load(due).select("station_id", *point(), "row_no")
             unfinished.append(run)
             self._unfinished.replace(unfinished)
-            self.folders.write(_arranged(points, run_no), run)
+            with in_small_splits(self.spark):
+                self.folders.write(_arranged(points, run_no, n_points[WRITTEN]), run)
         if n_series.keys() - {UNCHANGED}:
             self.folders.commit(plan.where(F.col("outcome") != UNCHANGED).fillna({"run": run}))
         if unfinished:
             self._unfinished.replace([])
         return plan.select("station_id", "first_row_no", "outcome")
 
-    def read(self, ids: DataFrame | None = None) -> DataFrame:
-        """The points of the counters in `ids`, or of all."""
+    def read(self, ids: DataFrame | None = None, once: bool = False) -> DataFrame:
+        """The points of the counters in `ids`, or of all. See `FolderTable.read` for `once`."""
         entries = self.folders.catalog.read()
-        return self.folders.read(entries if ids is None else lookup_join(entries, ids, ["station_id"], "left_semi"))
+        wanted = entries if ids is None else lookup_join(entries, ids, ["station_id"], "left_semi")
+        return self.folders.read(wanted, once)
 
     def _plan(self, wanted: DataFrame, unfinished: list[str], force: bool) -> DataFrame:
         """Each wanted series with the `run` that has it already, if one does. A current one is preferred."""
@@ -123,11 +127,11 @@ class SeriesTable:
         return found.withColumns({"outcome": outcome, "run": F.coalesce("run", "failed_run")})
 
 
-def _arranged(points: DataFrame, run_no: int) -> DataFrame:
+def _arranged(points: DataFrame, run_no: int, n_points: int | None) -> DataFrame:
     """Tasks get ranges of counter and time, so a very dense counter fills as many consecutive files as it needs."""
     order = ["station_id", F.asc_nulls_last("ts"), "total"]
     return (
-        points.repartitionByRange(task_count(points), *order, "row_no")
+        points.repartitionByRange(max(task_count(points), bounded_task_count(points, n_points)), *order, "row_no")
         .select("station_id", "ts", "total", F.lit(run_no).alias("written_in_run"))
         .sortWithinPartitions(*order)
     )

@@ -27,6 +27,8 @@ MANY_FILES = 200
 LARGEST_FILE_ROWS = 1_000_000
 
 _FILES_PER_TASK = 2000
+_BATCH_ROWS = 10_000
+_BATCH_FILES = 500
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -125,6 +127,19 @@ def _pieces(batches: Iterator[pa.RecordBatch], key: str, rows_per_file: int) ->
                 start += length
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the batches of small files, since handing one over to Spark has a price whatever its size."""
+    waiting, n_rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_rows += len(batch)
+        if n_rows >= _BATCH_ROWS or len(waiting) == _BATCH_FILES:
+            yield pa.concat_batches(waiting)
+            waiting, n_rows = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _spread(paths: DataFrame, column: str, n_paths: int) -> DataFrame:
     n_cores = paths.sparkSession.sparkContext.defaultParallelism
     return paths.repartition(max(n_paths // _FILES_PER_TASK, n_cores), column)
@@ -141,4 +156,4 @@ def _visited(
             with storage.open_input_file(f"{root}/{entry['file']}") as opened:
                 yield from visit(entry, pq.ParquetFile(opened))
 
-    return files.mapInArrow(each, schema)
+    return files.mapInArrow(lambda batches: _gathered(each(batches)), schema)

@@ -4,7 +4,8 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 
-from counterflow.sinks import small_files
+from counterflow.operators import sizing
+from counterflow.sinks import folders, small_files
 from counterflow.sinks.reports import ReportFolder
 from tests.support import at, readings_from, rows, table_of
 
@@ -30,3 +31,19 @@ def test_files_are_bounded_and_a_repeated_task_replaces_its_own(spark, tmp_path)
         small_files.write_folders(table, str(tmp_path), "name", rows_per_file=2)
     assert rows(spark.read.parquet(str(tmp_path)), "name", "n") == rows(table)
     assert [pq.read_metadata(part).num_rows for part in sorted(tmp_path.glob("name=a*/*"))] == [2, 2, 1]
+
+
+def test_writing_tasks_grow_in_number_with_the_points(spark, many_files, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 20)
+    points = [(1, at("2024-01-01 00:00") + timedelta(minutes=n), n) for n in range(200)]
+    ReportFolder(spark, str(tmp_path)).write_series(readings_from(spark, points))
+    parts = [pq.ParquetFile(part).read() for part in sorted(tmp_path.glob("plots/series/*/station_id=1/part-*"))]
+    assert len(parts) == 10 and [total for part in parts for total in part["total"].to_pylist()] == list(range(200))
+
+
+def test_series_that_are_read_once_are_not_copied(spark, many_files, tmp_path, monkeypatch):
+    points = [(n, at("2024-01-01 00:00"), n) for n in range(30)]
+    report = ReportFolder(spark, str(tmp_path))
+    report.write_series(readings_from(spark, points))
+    monkeypatch.setattr(folders, "staged", None)
+    assert rows(report.series(once=True), "station_id", "ts", "total") == points
