@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterflow.functions.counts import READING_COLUMNS
+from counterflow.operators.sizing import task_count
 from counterflow.sinks.notices import warn_about
 from counterflow.sinks.source_store import MISSING, STALE, SourceStore
 from counterflow.sinks.tables import StoredTable, rewritten, undivided
@@ -142,7 +143,12 @@ def _store(entries: DataFrame, store: SourceStore, recorded: DataFrame | None, f
     # Where both tiers list a name, its static entry counts only if the dynamic one alone fails.
     best = F.max_by(F.struct("*"), F.struct(F.isnull("fault"), F.col("tier") == DYNAMIC)).alias("best")
     fetches = staged(tried.groupBy("source_name").agg(best).select("best.*"))
-    return store.record(fetches, checked.readings(checked.files.join(fetches, ["source_name", "tier"], "left_semi")))
+    # All choices are made among the files, so that the readings meet one narrow table in one join.
+    chosen = checked.files.join(fetches, ["source_name", "tier"], "left_semi")
+    files = chosen.select(*dict.fromkeys(["source_name", "response_id", checked.key, "notation"]))
+    return store.record_on_demand(
+        fetches, lambda sources: checked.readings(files.join(sources, "source_name")), task_count(checked.records)
+    )
 
 
 def _against_ledger(downloads: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -65,14 +65,14 @@ def refresh_tiers(spark: SparkSession, data_dir: str, folder: str | None = None)
     ingestion.refresh_sources(manifest, store, recorded=recordings.latest_answers(responses))
 
     versions = store.ledger().select("source_name", "response_id")
-    figures = store.readings().groupBy("source_name").agg(
+    figures = store.readings(once=True).groupBy("source_name").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("station_id").alias("n_counters"),
         F.max("ts").alias("last_ts"),
         F.sum(bike_total()).alias("sum_total"),
     )
     names = manifest.where(F.col("tier").isin(*TIERS)).select("source_name").distinct()
-    summary = names.join(versions, "source_name", "left").join(figures, "source_name", "left")
+    summary = names.join(versions, "source_name", "left").join(staged(figures), "source_name", "left")
     return summary.fillna(0, ["n_rows", "n_counters", "sum_total"])
 
 

@@ -71,9 +71,9 @@ class FileRanges:
         figures.withColumn("file", file).drop("encoded").write.parquet(f"{self.path}/files/{run}")
         return self.of([run])
 
-    def record_listed(self, run: str, files: DataFrame, n_files: int) -> DataFrame:
-        """Like `record`, for a run of many small files, each a `file` in the table `files`."""
-        small_files.file_ranges(files, self.path, "station_id", n_files).write.parquet(f"{self.path}/files/{run}")
+    def record_measured(self, run: str, files: DataFrame) -> DataFrame:
+        """Like `record`, for `files` that were measured as they were written, named relative to the run's folder."""
+        files.withColumn("file", F.concat(F.lit(f"run={run}/"), "file")).write.parquet(f"{self.path}/files/{run}")
         return self.of([run])
 
     def of(self, runs: Iterable[str]) -> DataFrame:

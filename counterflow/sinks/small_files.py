@@ -6,7 +6,7 @@ files on the submitting process. Here the paths are rows of a table, relative to
 
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from counterflow.sinks.files import open_storage
 from counterflow.storage import StoragePath
+from counterflow.workspace import staged
 
 # Up to this many files or folders, Spark's reader is as quick.
 MANY_FILES = 200
@@ -47,21 +48,22 @@ def write_folders(rows: DataFrame, folder: str, key: str, rows_per_file: int = L
 
     A task holds the rows of one file, which appears only when it is whole. A repeated task replaces its own files.
     """
-    uri = StoragePath(rows.sparkSession, folder).uri()
+    _written(rows, folder, key, rows_per_file, lambda file, content: (), "nothing int").collect()
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (storage, root), task_no = open_storage(uri), TaskContext.get().partitionId()
-        for (value, file_no), pieces in groupby(_pieces(batches, key, rows_per_file), itemgetter(0)):
-            content = pa.Table.from_batches([piece for _, piece in pieces])
-            own = f"{root}/{key}={_NULL_FOLDER if value is None else str(value).replace('%', '%25')}"
-            partial = f"{own}/.{uuid.uuid4().hex}.partial"
-            storage.create_dir(own)
-            with storage.open_output_stream(partial, compression=None, buffer_size=2**16) as output:
-                pq.write_table(content, output, store_schema=False)
-            storage.move(partial, f"{own}/part-{task_no:05}-c{file_no:05}.snappy.parquet")
-        yield from ()
 
-    rows.mapInArrow(write, "nothing int").collect()
+def write_ranged(rows: DataFrame, folder: str, key: str, rows_per_file: int, column: str) -> DataFrame:
+    """Like `write_folders`, but return each `file` with its `n_rows`, and the `lowest_id` and `highest_id` in `column`.
+
+    The tasks take these from the rows in their hands, so no file has to be found and opened again.
+    """
+    schema = "file string, n_rows bigint, lowest_id bigint, highest_id bigint"
+    described = to_arrow_schema(StructType.fromDDL(schema))
+
+    def range_of(file: str, content: pa.Table) -> Iterator[pa.RecordBatch]:
+        ends = pc.min_max(content[column]).as_py()
+        yield pa.record_batch([[file], [len(content)], [ends["min"]], [ends["max"]]], schema=described)
+
+    return staged(_written(rows, folder, key, rows_per_file, range_of, schema))
 
 
 def list_folders(places: DataFrame, folder: str, n_places: int) -> DataFrame:
@@ -100,17 +102,30 @@ def read_files(files: DataFrame, folder: str, schema: str, n_files: int) -> Data
     return _visited(_spread(files, "file", n_files), folder, rows_of, schema)
 
 
-def file_ranges(files: DataFrame, folder: str, column: str, n_files: int) -> DataFrame:
-    """Each `file` with its `n_rows`, and the `lowest_id` and `highest_id` in a `column` of whole numbers."""
-    schema = "file string, n_rows bigint, lowest_id bigint, highest_id bigint"
-    described = to_arrow_schema(StructType.fromDDL(schema))
+def _written(
+    rows: DataFrame,
+    folder: str,
+    key: str,
+    rows_per_file: int,
+    describe: Callable[[str, pa.Table], Iterable[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    uri = StoragePath(rows.sparkSession, folder).uri()
 
-    def range_of(entry: dict, content: pq.ParquetFile) -> Iterator[pa.RecordBatch]:
-        ids = content.read([column], use_threads=False)[column]
-        ends = pc.min_max(ids).as_py()
-        yield pa.record_batch([[entry["file"]], [len(ids)], [ends["min"]], [ends["max"]]], schema=described)
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (storage, root), task_no = open_storage(uri), TaskContext.get().partitionId()
+        for (value, file_no), pieces in groupby(_pieces(batches, key, rows_per_file), itemgetter(0)):
+            content = pa.Table.from_batches([piece for _, piece in pieces])
+            place = f"{key}={_NULL_FOLDER if value is None else str(value).replace('%', '%25')}"
+            file = f"{place}/part-{task_no:05}-c{file_no:05}.snappy.parquet"
+            partial = f"{root}/{place}/.{uuid.uuid4().hex}.partial"
+            storage.create_dir(f"{root}/{place}")
+            with storage.open_output_stream(partial, compression=None, buffer_size=2**16) as output:
+                pq.write_table(content, output, store_schema=False)
+            storage.move(partial, f"{root}/{file}")
+            yield from describe(file, content)
 
-    return _visited(_spread(files.select("file"), "file", n_files), folder, range_of, schema)
+    return rows.mapInArrow(lambda batches: _gathered(write(batches)), schema)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], key: str, rows_per_file: int) -> Iterator[tuple[tuple, pa.RecordBatch]]:

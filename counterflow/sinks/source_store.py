@@ -1,5 +1,6 @@
 """Typed readings kept by the source they came from, each source in one version, with a ledger of all sources."""
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from counterflow.sinks.clustering import ROWS_PER_FILE, FileRanges, clustered
 from counterflow.sinks.folders import FolderTable
 from counterflow.sinks.series import point
 from counterflow.sinks.tables import read_partitioned
+from counterflow.sinks.writing import in_small_splits
 from counterflow.workspace import staged
 
 # What a fetch led to: a new version, the stored one again, or a failure with or without a version to fall back on.
@@ -30,6 +32,7 @@ _LEDGER_SCHEMA = (
     "fetched_at timestamp, rejected struct<digest string, time_format string, fault string>"
 )
 _ROW_SCHEMA = f"source_name string, response_id bigint, line_no bigint, {READING_SCHEMA}"
+_ROW_COLUMNS = ("source_name", "response_id", "line_no", *READING_COLUMNS)
 _HOLDING_SCHEMA = (
     "run string, source_name string, response_id bigint, station_id bigint, line_no bigint, "
     f"points {PARTIAL_CHECKSUM_TYPE}"
@@ -59,10 +62,13 @@ class SourceStore:
         """
         return self._folders.catalog.read().drop("run", "folder")
 
-    def readings(self, ids: DataFrame | None = None) -> DataFrame:
-        """The readings of the counters in `ids`, or of all. Files that cannot hold one of them are not opened."""
+    def readings(self, ids: DataFrame | None = None, once: bool = False) -> DataFrame:
+        """The readings of the counters in `ids`, or of all. Files that cannot hold one of them are not opened.
+
+        A caller who goes through all readings just `once` is spared the copy that is made of many small files.
+        """
         if ids is None:
-            return self._folders.read().drop("folder")
+            return self._folders.read(once=once).drop("folder")
         return self._ranges.load(self.files(), ids, self.readings)
 
     def holdings(self) -> DataFrame:
@@ -93,14 +99,25 @@ class SourceStore:
         A fetch says where it went and what came back, in the ledger's columns. Without a `fault` it is accepted,
         and if it also `is_new`, the source's rows in `readings` replace the stored ones, even if there are none.
         """
+
+        def load(sources: DataFrame) -> DataFrame:
+            return lookup_join(readings.select(*_ROW_COLUMNS), sources, ["source_name"])
+
+        return self.record_on_demand(fetches, load, task_count(readings))
+
+    def record_on_demand(self, fetches: DataFrame, load: Callable[[DataFrame], DataFrame], n_tasks: int) -> DataFrame:
+        """Like `record`, for a caller who has to join the readings to their sources anyway.
+
+        `load` gets the `source_name` and `folder` of the sources to replace, and returns only their readings, with
+        both columns. If there are none, it is not called. A run of few sources is written by `n_tasks`.
+        """
         is_loaded = F.col("fault").isNull() & F.col("is_new")
         fetches = staged(fetches.withColumns({"folder": path_safe("source_name"), "is_loaded": is_loaded}))
         loaded = fetches.where("is_loaded").select("source_name", "folder")
         n_loaded = loaded.count()
         run, files = self._folders.new_run(n_loaded), self._ranges.of([])
         if n_loaded:
-            rows = readings.select("source_name", "response_id", "line_no", *READING_COLUMNS)
-            files = self._write(lookup_join(rows, loaded, ["source_name"]), run, n_loaded, task_count(readings))
+            files = self._write(load(loaded).select(*_ROW_COLUMNS, "folder"), run, n_loaded, n_tasks)
         entries = staged(self._entries(fetches.withColumn("run", F.lit(run)), files))
         self._folders.commit(entries)
         return entries.drop("run", "folder")
@@ -121,11 +138,11 @@ class SourceStore:
             return self._ranges.record(run)
         # A few large files are read again far quicker than one per source.
         rows = staged(rows)
-        self._folders.write(clustered(rows, bounded_task_count(rows), "folder"), run, self.rows_per_file)
-        written = rows.withColumn("run", F.lit(run))
-        self._record_holdings(written, run)
-        files = self._folders.files(written.select("run", "folder").distinct(), n_sources)
-        return self._ranges.record_listed(run, files, n_sources)
+        ordered, path = clustered(rows, bounded_task_count(rows), "folder"), self._folders.run_path(run)
+        with in_small_splits(self.spark):
+            files = small_files.write_ranged(ordered, path, "folder", self.rows_per_file, "station_id")
+        self._record_holdings(rows.withColumn("run", F.lit(run)), run)
+        return self._ranges.record_measured(run, files)
 
     def _record_holdings(self, written: DataFrame, run: str) -> None:
         figures = F.min("line_no").alias("line_no"), partial_checksum(*point()).alias("points")

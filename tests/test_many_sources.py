@@ -1,6 +1,7 @@
 """Stores with so many sources that tasks write, list and read the files themselves. The count files are made up."""
 
 from counterflow.plans.ingestion import sync_sources
+from counterflow.sinks import small_files, source_store
 from counterflow.sinks.source_store import SourceStore
 from counterflow.sources.manifest import manifest_from_config
 from tests.support import HEADER, rows, table_of
@@ -19,3 +20,16 @@ def test_many_sources_are_stored_with_their_ranges_and_holdings(spark, many_file
     assert rows(store.ledger(), "source_name", "n_rows") == [("a/b", 1), ("calm 100%", 2), ("empty", 0)]
     files = rows(store.files(), "lowest_id", "highest_id", "file")
     assert [(low, high) for low, high, file in files if (tmp_path / file).is_file()] == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_storing_neither_joins_the_readings_again_nor_lists_what_it_wrote(spark, many_files, tmp_path, monkeypatch):
+    urls = {name: f"https://counts.invalid/{name}" for name in ("good", "bad")}
+    answers = [(urls["good"], 1, 200, HEADER + "7,,1\n7,,2"), (urls["bad"], 2, 200, HEADER + "8,,1\n8,,two")]
+    recorded = table_of(spark, answers, "url string, response_id bigint, http_status int, body string")
+    store = SourceStore(spark, str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.setattr(small_files, "list_folders", None)
+        patch.setattr(source_store, "lookup_join", None)
+        sync_sources(manifest_from_config(spark, {"static": urls}), store, recorded=recorded)
+    assert rows(store.files(), "n_rows", "lowest_id", "highest_id") == [(2, 7, 7)]
+    assert rows(store.readings(once=True), "source_name", "bike_in") == [("good", 1), ("good", 2)]
