@@ -157,7 +157,7 @@ def station_report_from_files(spark: SparkSession, data_dir: str, folder: str |
 def daily_report_from_store(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish from a store of both tiers, then again after refreshing the dynamic one; one row per counter."""
     report, _ = _two_daily_runs(spark, data_dir, folder)
-    published = publishing.describe_series(report.indexed_series())
+    published = staged(publishing.describe_series(report.indexed_series(once=True)))
     return published.select("station_id", "n_points", "first_ts", "last_ts", "sum_total")
 
 

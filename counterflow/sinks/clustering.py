@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterflow.operators.joins import lookup_join
+from counterflow.operators.joins import Lookup
 from counterflow.operators.ordering import with_preceding
 from counterflow.sinks import small_files
 from counterflow.sinks.tables import named_paths, read_partitioned
@@ -83,19 +83,23 @@ class FileRanges:
     def load(self, files: DataFrame, ids: DataFrame, everything: Callable[[], DataFrame]) -> DataFrame:
         """The rows of the counters in `ids`, from those `files` alone that may hold them.
 
-        Many small files are read now and their rows staged. If others are too many to name, the same rows come from
-        `everything`, a scan of all files.
+        Many small files are read now and the wanted rows staged. If others are too many to name, the same rows come
+        from `everything`, a scan of all files.
         """
         ids = staged(ids.select("station_id"))
-        holding = staged(files_holding(files, ids))
+        holding, wanted = staged(files_holding(files, ids)), Lookup(ids)
+
+        def chosen(rows: DataFrame) -> DataFrame:
+            return wanted.join(rows, ["station_id"], "left_semi").select(*rows.columns)
+
         n_files, n_rows = holding.agg(F.count("*"), F.sum("n_rows")).first()
         are_small = n_files > small_files.MANY_FILES and n_rows < n_files * _SMALL_FILE_ROWS
         if are_small and small_files.arrow_opens(self.spark, self.path):
-            rows = staged(small_files.read_files(holding.select("file"), self.path, self.schema, n_files))
-        else:
-            paths = named_paths(self.path, holding.select("file"))
-            rows = everything() if paths is None else self._scan(paths)
-        return lookup_join(rows, ids, ["station_id"], "left_semi").select(*rows.columns)
+            rows = small_files.read_files(holding.select("file"), self.path, self.schema, n_files)
+            # A join that cannot broadcast goes through the rows twice.
+            return staged(chosen(rows)) if wanted.fits else chosen(staged(rows))
+        paths = named_paths(self.path, holding.select("file"))
+        return chosen(everything() if paths is None else self._scan(paths))
 
     def _scan(self, paths: list[str]) -> DataFrame:
         return read_partitioned(self.spark, paths, self.schema, recursiveFileLookup=True)

@@ -91,10 +91,10 @@ class ReportFolder:
         """
         return self.series_table.read(ids, once)
 
-    def indexed_series(self, entries: DataFrame | None = None) -> DataFrame:
-        """The points that some `entries` of an index lead to, by default all of the published one."""
-        run = F.regexp_extract("path", r"run=(\w+)/", 1)
-        return self.series_table.folders.read((self.index() if entries is None else entries).withColumn("run", run))
+    def indexed_series(self, entries: DataFrame | None = None, once: bool = False) -> DataFrame:
+        """Like `series`, the points that some `entries` of an index lead to, by default all of the published one."""
+        entries, run = self.index() if entries is None else entries, F.regexp_extract("path", r"run=(\w+)/", 1)
+        return self.series_table.folders.read(entries.withColumn("run", run), once)
 
     def index(self) -> DataFrame:
         """The published index as of now, which is empty before the first. Later editions do not change the result."""

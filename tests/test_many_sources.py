@@ -2,6 +2,7 @@
 
 from counterflow.plans.ingestion import sync_sources
 from counterflow.sinks import small_files, source_store
+from counterflow.sinks.clustering import FileRanges
 from counterflow.sinks.source_store import SourceStore
 from counterflow.sources.manifest import manifest_from_config
 from tests.support import HEADER, rows, table_of
@@ -33,3 +34,11 @@ def test_storing_neither_joins_the_readings_again_nor_lists_what_it_wrote(spark,
         sync_sources(manifest_from_config(spark, {"static": urls}), store, recorded=recorded)
     assert rows(store.files(), "n_rows", "lowest_id", "highest_id") == [(2, 7, 7)]
     assert rows(store.readings(once=True), "source_name", "bike_in") == [("good", 1), ("good", 2)]
+
+
+def test_a_load_from_small_files_copies_only_the_wanted_counters(spark, many_files, tmp_path):
+    spark.range(10, numPartitions=2).toDF("station_id").write.parquet(str(tmp_path / "run=first"))
+    ranges = FileRanges(spark, str(tmp_path), "station_id bigint")
+    ids = table_of(spark, [(2,), (2,), (7,), (None,)], "station_id bigint")
+    loaded = ranges.load(ranges.record("first"), ids, everything=None)
+    assert rows(loaded) == rows(spark.read.parquet(*loaded.inputFiles())) == [(2,), (7,)]
